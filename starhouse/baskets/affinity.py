@@ -10,7 +10,7 @@ from starhouse.model import WALK_IN_CUSTOMER
 from starhouse.operators.frames import union_all
 from starhouse.operators.graph import page_rank
 from starhouse.operators.pairs import BLOCK_SIZE, large_groups, pairs_within
-from starhouse.operators.skew import lookup
+from starhouse.operators.skew import Probe, lookup
 from starhouse.sources.scratch import materialize
 
 BASKET = ("customer_id", "store_id", "sale_date")
@@ -60,7 +60,8 @@ def frequent_pairs(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     counted = pairs_within(pairable, BASKET, "product_id", baskets.large).groupBy("a", "b").count()
     pairs = candidates = materialize(counted.where(F.col("count") >= min_baskets - len(skipped)))
     for side in ("a", "b"):
-        pairs = lookup(pairs, products.toDF(side, f"baskets_{side}", f"mask_{side}"), side, skewed_like=candidates)
+        details = products.toDF(side, f"baskets_{side}", f"mask_{side}")
+        pairs = lookup(pairs, details, side, probe=Probe(candidates))
 
     together = F.col("count") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
     confidence = together / F.col("baskets_a")
@@ -119,7 +120,7 @@ def centrality(pairs: DataFrame) -> DataFrame:
 def _basket_bit(chosen: list[Row]) -> Column:
     """A bit of its own for the items of each chosen basket, and 0 for all other items."""
     bits = [
-        F.when(all_of(F.col(name) == F.lit(basket[name]) for name in BASKET), 1 << position)
+        F.when(all_of(F.col(name) == str(basket[name]) for name in BASKET), 1 << position)
         for position, basket in enumerate(chosen)
     ]
     return F.coalesce(*bits, F.lit(0)).cast("bigint")

@@ -97,7 +97,8 @@ def infer_types(lines: DataFrame, missing_markers: Sequence[str] = MISSING_MARKE
     cells = (
         _split(lines)
         .where(F.col("content") != "")
-        .select("file_name", "line_no", F.size("fields").alias("width"), F.posexplode("fields").alias("position", "field"))
+        .withColumn("width", F.size("fields"))
+        .select("file_name", "line_no", "width", F.posexplode("fields").alias("position", "field"))
         .withColumn("field", _unquoted(F.col("field")))
     )
     value = F.trim("field")
@@ -112,7 +113,11 @@ def infer_types(lines: DataFrame, missing_markers: Sequence[str] = MISSING_MARKE
     findings = (
         cells.where(~_is_header())
         .groupBy(*column)
-        .agg(F.max(narrowest).alias("rank"), F.count_if(~is_missing).alias("values"), F.count_if(is_missing).alias("gaps"))
+        .agg(
+            F.max(narrowest).alias("rank"),
+            F.count_if(~is_missing).alias("values"),
+            F.count_if(is_missing).alias("gaps"),
+        )
     )
     return (
         cells.where(_is_header())

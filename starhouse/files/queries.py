@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starhouse.files import export, generator, landing
 from starhouse.history.changes import apply_moves
 from starhouse.model import CUSTOMERS, DIM_CUSTOMER, PRODUCTS, RUN_DATE, SALES, Entity
-from starhouse.plans.queries import warehouse_with_gold
+from starhouse.plans.trial import warehouse_with_gold
 from starhouse.plans.warehouse import Warehouse, store
 from starhouse.sources.csv import CsvTable
 from starhouse.sources.inputs import INPUT_TYPES, Inputs

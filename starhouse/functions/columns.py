@@ -3,6 +3,7 @@
 import operator
 import string
 from collections.abc import Iterable, Mapping
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column
@@ -46,6 +47,11 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, part.cast("double") / whole.cast("double"))
 
 
+def date_literal(day: date | None) -> Column:
+    """A date constant. ``lit`` would pass it through Java's old calendar, which lacks some early days."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def month_of(day: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")

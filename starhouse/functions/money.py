@@ -5,6 +5,8 @@ partitioning. Prices have at most 15 digits, so each converts back to the decima
 Totals are summed in decimals and rounded once, at the end.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,12 +31,17 @@ def money_or_zero(exact: Column | str) -> Column:
     return F.coalesce(money(exact), F.lit(0.0))
 
 
+def divide_down(total: Column, divisor: Column, decimals: int) -> Column:
+    """A decimal over a whole number, cut towards zero after so many decimals; null if the divisor is 0."""
+    divisor = F.nullif(divisor, F.lit(0))
+    excess = total % (divisor * F.lit(Decimal(10) ** -decimals))
+    return (total - excess) / divisor
+
+
 def average_money(total: Column, count: Column) -> Column:
     """``total / count`` rounded to cents; null if the count is 0.
 
     Decimal division rounds its own result, which can push a mean just below half a cent over it.
     Cutting the quotient to whole thousandths first leaves a single rounding.
     """
-    count = F.nullif(count, F.lit(0))
-    excess = total % (count * F.lit("0.001").cast("decimal(3,3)"))
-    return money((total - excess) / count)
+    return money(divide_down(total, count, decimals=3))

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.functions.columns import month_of
+from starhouse.functions.columns import date_literal, month_of
 from starhouse.functions.money import exact_amount, money
 from starhouse.operators.dedup import first_per_key
 from starhouse.operators.intervals import as_of_join, timeline
 from starhouse.operators.ordering import max_before, scan_groups
+from starhouse.operators.skew import Probe
 
 
 def with_version_at_sale(sales: DataFrame, versions: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -17,7 +18,8 @@ def with_version_at_sale(sales: DataFrame, versions: DataFrame, columns: Sequenc
 
     Of overlapping versions the one with the highest key counts, so sales are never multiplied.
     """
-    dated = as_of_join(sales, _customer_timeline(versions, columns), "customer_id", "sale_date")
+    entries = _customer_timeline(versions, columns)
+    dated = as_of_join(sales, entries, "customer_id", "sale_date", Probe(sales, "sale_id"))
     return dated.select(*sales.columns, "version.*")
 
 
@@ -28,8 +30,8 @@ def sales_by_state_then_and_now(sales: DataFrame, versions: DataFrame) -> DataFr
     )
     now = first_per_key(versions, ["customer_id"], [F.desc("customer_sk")])
     then = (
-        with_version_at_sale(days, versions, ["state"])
-        .groupBy("customer_id", F.col("state").alias("state_then"))
+        as_of_join(days, _customer_timeline(versions, ["state"]), "customer_id", "sale_date", Probe(sales, "sale_id"))
+        .groupBy("customer_id", F.col("version.state").alias("state_then"))
         .agg(F.sum("transactions").alias("transactions"), F.sum("amount").alias("amount"))
     )
     return (
@@ -50,7 +52,7 @@ def month_end_headcount(versions: DataFrame) -> DataFrame:
     only after summing, so customers are never multiplied by months.
     """
     months = versions.agg(month_of(F.min("effective_date")), month_of(F.max("effective_date"))).first()
-    first, last = (F.lit(month).cast("date") for month in months)
+    first, last = map(date_literal, months)
     stays = (
         _customer_timeline(versions, ["state"])
         .withColumn("until", F.lead("day").over(Window.partitionBy("customer_id").orderBy("day")))

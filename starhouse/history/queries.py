@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starhouse.history import as_of, audit, changes, replay
 from starhouse.model import CUSTOMERS, DIM_CUSTOMER, PRODUCTS, RUN_DATE, SALES
 from starhouse.plans.gold import build_dimension
-from starhouse.plans.queries import warehouse_with_dimension
 from starhouse.plans.silver import clean, clean_input
+from starhouse.plans.trial import warehouse_with_dimension
 from starhouse.plans.warehouse import Warehouse, store
 from starhouse.sources.inputs import Inputs
 from starhouse.sources.tables import Table

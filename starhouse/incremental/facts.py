@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.columns import month_label, month_of
 from starhouse.functions.money import exact_amount, money_or_zero
-from starhouse.model import SALES
-from starhouse.operators.dedup import first_per_key
-from starhouse.operators.merge import apply_changes, in_key_range, matching_rows, net_changes
+from starhouse.history.as_of import with_version_at_sale
+from starhouse.model import DIM_CUSTOMER, SALES
+from starhouse.operators.dedup import first_per_key, repeated_keys
+from starhouse.operators.merge import SIGN, apply_changes, in_key_range, matching_rows, net_changes
+from starhouse.operators.skew import lookup
 from starhouse.plans.gold import keyed_by
 from starhouse.plans.silver import identified
 from starhouse.plans.warehouse import Warehouse
@@ -45,6 +47,22 @@ def merge_updates(warehouse: Warehouse, feed: DataFrame) -> list[str]:
     return apply_changes(warehouse.fact, fact_changes(warehouse, latest_updates(feed)), "sale_id")
 
 
+def rebind_customers(warehouse: Warehouse) -> list[str]:
+    """Points stored sales at the customer version in force on their day. Returns the months it rewrote.
+
+    Needed after history was backfilled, since a load binds sales to the version that is current then. A
+    sale keeps its key if no version covers its day. Only customers with several versions are looked at.
+    """
+    versions, fact = warehouse.dimension(DIM_CUSTOMER).read(), warehouse.fact.read()
+    movers = materialize(lookup(versions, repeated_keys(versions, "customer_id"), "customer_id", "semi"))
+    sales = materialize(lookup(fact, movers.select("customer_sk", "customer_id"), "customer_sk", "inner"))
+    dated = with_version_at_sale(sales.withColumnRenamed("customer_sk", "stored_sk"), movers, [])
+    both_keys = F.stack(F.lit(2), "stored_sk", F.lit(-1), "rebound_sk", F.lit(1)).alias("customer_sk", SIGN)
+    misbound = dated.withColumnRenamed("customer_sk", "rebound_sk").where("rebound_sk != stored_sk")
+    changes = materialize(misbound.select("*", both_keys).select(*fact.columns, SIGN))
+    return apply_changes(warehouse.fact, changes, "sale_id")
+
+
 def compare_months(before: DataFrame, after: DataFrame, rewritten: list[str]) -> DataFrame:
     """Rows and revenue per month before and after :func:`merge_updates`, and whether it was rewritten."""
     both = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))

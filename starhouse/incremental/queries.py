@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.history.changes import apply_moves
+from starhouse.history.replay import replay_moves
 from starhouse.incremental import dimensions, facts, totals
 from starhouse.model import CUSTOMERS, DIM_CUSTOMER, DIM_PRODUCT, RUN_DATE, SALES
 from starhouse.plans.gold import load_dimensions, load_fact
-from starhouse.plans.queries import warehouse_with_dimension, warehouse_with_gold
 from starhouse.plans.silver import clean, clean_input, load_silver_table
+from starhouse.plans.trial import warehouse_with_dimension, warehouse_with_gold
 from starhouse.plans.warehouse import Warehouse
 from starhouse.sources.inputs import Inputs
 
@@ -41,11 +42,21 @@ def fact_month_rewrite(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.compare_months(before, warehouse.fact.read(), rewritten)
 
 
+def fact_rebind_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact after customer history was backfilled and each sale was bound to the version of its day."""
+    inputs = Inputs(spark, source_dir)
+    warehouse = warehouse_with_gold(inputs)
+    customers = warehouse.dimension(DIM_CUSTOMER)
+    customers.replace(replay_moves(customers.read(), inputs.read("customer_moves")))
+    facts.rebind_customers(warehouse)
+    return warehouse.fact.read()
+
+
 def daily_totals_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored totals per day and store, moved along with the merge by the changed sales only."""
     inputs = Inputs(spark, source_dir)
     warehouse = warehouse_with_gold(inputs)
-    totals.merge_and_refresh(warehouse, inputs.read("sales_updates"), batch="sales_updates")
+    totals.merge_and_refresh(warehouse, inputs.read("sales_updates"))
     return totals.daily_store_totals(warehouse).read()
 
 

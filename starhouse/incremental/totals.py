@@ -29,9 +29,9 @@ class StoredTotals:
     def create_if_missing(self) -> None:
         self.table.create_if_missing({**self.groups, **_MEASURES})
 
-    def rebuild(self, sales: DataFrame) -> None:
+    def rebuild(self, sales: DataFrame, batch: str) -> None:
         """Replaces the totals by those of the given sales."""
-        self.table.replace(self._summed(self._terms(sales.withColumn(SIGN, F.lit(1)))))
+        self.table.replace(self._summed(self._terms(sales.withColumn(SIGN, F.lit(1)))), batch)
 
     def add(self, changes: DataFrame, batch: str) -> None:
         """Adds signed sales to the totals, unless ``batch`` is the one that was added last."""
@@ -62,15 +62,20 @@ def daily_store_totals(warehouse: Warehouse) -> StoredTotals:
     return StoredTotals(warehouse.table("gold", "daily_store_totals"), {"sale_date": "date", "store_sk": "bigint"})
 
 
-def merge_and_refresh(warehouse: Warehouse, feed: DataFrame, batch: str) -> None:
-    """Merges a named batch of updates into the fact, and moves the daily store totals by the same changes.
+def merge_and_refresh(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Merges a batch of updates into the fact, and moves the daily store totals by the same changes.
 
-    The totals go first and remember the batch. After a stop between the two writes, running the batch
-    again skips the totals and completes the fact. Once the fact has it, a batch yields no changes.
+    A batch that the fact already has yields no changes, so it counts once. The totals note the version of
+    the fact that they describe, and are summed afresh only if that is not the current one: at first, after
+    a stop between the two writes, or when another job has changed the fact.
     """
-    totals = daily_store_totals(warehouse)
-    if not totals.table.exists():
-        totals.rebuild(warehouse.fact.read())
+    fact, totals = warehouse.fact, daily_store_totals(warehouse)
+    if totals.table.last_batch() != _version_name(fact):
+        totals.rebuild(fact.read(), _version_name(fact))
     changes = fact_changes(warehouse, latest_updates(feed))
-    totals.add(changes, batch)
-    apply_changes(warehouse.fact, changes, "sale_id")
+    apply_changes(fact, changes, "sale_id")
+    totals.add(changes, _version_name(fact))
+
+
+def _version_name(fact: Table) -> str:
+    return f"fact-{fact.version()}"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.skew import lookup
+from starhouse.operators.skew import Probe, lookup
 
 # Equal ratios of different prices, such as 0.9 / 1 and 2.7 / 3, can differ in a double's last bits.
 _RATIO_NOISE = 1e-15
@@ -15,7 +15,8 @@ def price_elasticity(sales: DataFrame, products: DataFrame) -> DataFrame:
     Its slope is the ``elasticity``. It and the intercept are null if the price ratio never varies.
     Only sales whose quantity and two prices are positive take part.
     """
-    priced = lookup(sales, products.select("product_id", "category", "price"), "product_id", "inner")
+    list_prices = products.select("product_id", "category", "price")
+    priced = lookup(sales, list_prices, "product_id", "inner", Probe(sales, "sale_id"))
     price_ratio = F.col("unit_price") / F.col("price")
     x, y = F.ln(price_ratio), F.ln("quantity")
     varies = F.max(price_ratio) > F.min(price_ratio) * (1 + _RATIO_NOISE)

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.functions.columns import date_literal
+
 
 def cutoff_before_end(sales: DataFrame, days: int) -> Column:
     """The date ``days`` before the latest ``sale_date``, as a constant; null if there are no sales."""
-    latest = sales.agg(F.unix_date(F.max("sale_date"))).first()[0]
-    return F.date_sub(F.date_from_unix_date(F.lit(latest)), days)
+    return F.date_sub(date_literal(sales.agg(F.max("sale_date")).first()[0]), days)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starhouse.baskets.affinity import Baskets, frequent_pairs
 from starhouse.operators.dedup import top_per_key
 from starhouse.operators.ordering import number_rows
-from starhouse.operators.skew import lookup
+from starhouse.operators.skew import Probe, lookup
 from starhouse.sources.scratch import materialize
 
 # Baskets added to a rule's denominator, which discounts the confidence of rarely bought products.
@@ -53,7 +53,7 @@ def recommend(baskets: Baskets, count: int = 10, min_confidence: float = 0.03) -
         .agg(F.zeroifnull(F.sum("confidence")).cast("double").alias("pull"), F.max("is_owned").alias("is_owned"))
         .where(F.isnull("is_owned"))
     )
-    scored = lookup(lookup(candidates, popular, "product_id"), customers, "customer_id", skewed_like=candidates)
+    scored = lookup(lookup(candidates, popular, "product_id"), customers, "customer_id", probe=Probe(candidates))
     scored = scored.withColumn("score", F.col("share") + F.col("pull") / F.col("owned"))
     best = top_per_key(scored, ["customer_id"], [F.desc("score"), "product_id"], count, "rec_rank")
     return best.select("customer_id", "rec_rank", "product_id", "score")

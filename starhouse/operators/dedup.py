@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhouse.sources.scratch import materialize
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -21,3 +23,8 @@ def top_per_key(
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key. Unlike ``dropDuplicates`` it picks the same row on every run."""
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
+
+
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that occur more than once, and their ``count``. Only that column is shuffled."""
+    return materialize(rows.groupBy(key).count().where(F.col("count") > 1))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.skew import SALT, HotKeys, lookup
+from starhouse.operators.skew import SALT, Probe, lookup
 from starhouse.sources.scratch import materialize
 
 _ITERATIONS_PER_PLAN = 5
@@ -23,12 +23,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = F.least(_lot("node", len(passes)), F.min(_lot("neighbour", len(passes))))
         leaders = materialize(arcs.groupBy("node").agg(lowest["node"].alias("leader")))
         passes.append(leaders)
-        contracted = _relabel(_relabel(arcs, "node", leaders, arcs), "neighbour", leaders, arcs)
+        contracted = _relabel(_relabel(arcs, "node", leaders), "neighbour", leaders, Probe(arcs))
         arcs = materialize(contracted.where("node != neighbour").distinct())
 
     leaders = passes.pop()
     for earlier in reversed(passes):
-        leaders = _relabel(earlier, "leader", leaders, earlier)
+        leaders = _relabel(earlier, "leader", leaders)
     leaders = materialize(leaders)
     components = leaders.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(leaders, components, "leader").drop("leader")
@@ -41,7 +41,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     even_share = 1 / max(nodes.count(), 1)
 
     # Hubs are salted once. Within a plan Spark then reuses the shuffled arcs for every iteration.
-    hubs = HotKeys.find(arcs, ["node"])
+    hubs = Probe(arcs).hot_keys(["node"])
     share = (F.col("weight") / F.col("total")).alias("share")
     shares = materialize(hubs.scatter(lookup(arcs, nodes, "node").select("node", "neighbour", share)))
     new_score = ((1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
@@ -65,8 +65,8 @@ def _lot(node: str, draw: int) -> Column:
     return F.struct(number.alias("number"), F.col(node).alias("node"))
 
 
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame, skewed_like: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, leaders: DataFrame, probe: Probe | None = None) -> DataFrame:
     """Replaces the nodes in ``column`` by their leaders, where they have one."""
     renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    joined = lookup(rows, renamed, column, skewed_like=skewed_like)
+    joined = lookup(rows, renamed, column, probe=probe)
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.skew import SALT, HotKeys, lookup
+from starhouse.functions.columns import date_literal
+from starhouse.operators.skew import SALT, Probe, lookup
 from starhouse.sources.scratch import materialize
 
-_DAY_ZERO = date.min
 _DAY_COUNT = date.max.toordinal()
 _LEVELS = _DAY_COUNT.bit_length()
 
@@ -41,18 +41,18 @@ def timeline(versions: DataFrame, key: str, start: str, end: str, rank: str) ->
     winners = undisputed.unionByName(_highest_in_force(points.where("_open > 1"), spans, key, rank))
     return winners.join(versions, [key, rank], "left").select(
         key,
-        F.date_add(_day_zero(), "_day").alias("day"),
+        F.date_add(date_literal(date.min), "_day").alias("day"),
         F.struct(*[name for name in versions.columns if name not in (key, start, end)]).alias("version"),
     )
 
 
-def as_of_join(rows: DataFrame, entries: DataFrame, key: str, day: str) -> DataFrame:
+def as_of_join(rows: DataFrame, entries: DataFrame, key: str, day: str, probe: Probe | None = None) -> DataFrame:
     """Adds to each row the ``version`` of the last :func:`timeline` entry on or before its ``day``.
 
     It is null for an undated row and before the key's first entry. The rows are shuffled once, and
     those of a hot key are scattered over several tasks, each with a copy of that key's timeline.
     """
-    hot = HotKeys.find(rows, [key])
+    hot = (probe or Probe(rows)).hot_keys([key])
     both = hot.scatter(rows).unionByName(
         hot.replicate(entries.withColumnRenamed("day", day)), allowMissingColumns=True
     )
@@ -88,10 +88,6 @@ def _highest_in_force(points: DataFrame, spans: DataFrame, key: str, rank: str)
     )
 
 
-def _day_zero() -> Column:
-    return F.lit(_DAY_ZERO.isoformat()).cast("date")
-
-
 def _day_number(day: str) -> Column:
     """Days since 0001-01-01, held within the calendar; 0 for null."""
-    return F.least(F.greatest(F.datediff(day, _day_zero()), F.lit(0)), F.lit(_DAY_COUNT))
+    return F.least(F.greatest(F.datediff(day, date_literal(date.min)), F.lit(0)), F.lit(_DAY_COUNT))

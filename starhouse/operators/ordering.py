@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.skew import HotKeys
+from starhouse.operators.skew import Probe
 from starhouse.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -80,7 +80,7 @@ def scan_groups(rows: DataFrame, key: str, order: Sequence[str], **scans: Scan)
     ``key`` must not be null and ``order`` must be unique within a key. Plain windows do the work
     unless a key is hot.
     """
-    if not HotKeys.find(rows, [key]):
+    if not Probe(rows).hot_keys([key]):
         return rows.withColumns({name: scan.over(scan.value, [key], order) for name, scan in scans.items()})
 
     sliced = _sorted_slices(rows, [key, *order])

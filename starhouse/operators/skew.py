@@ -11,12 +11,12 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
 
-_PROBED_SHARE = 0.01
+_PROBE_ONE_IN = 100
 _FEWEST_SIGHTINGS = 20
 
 
@@ -33,25 +33,6 @@ class HotKeys:
     keys: Sequence[str]
     hashes_by_splits: Mapping[int, Sequence[int]]
 
-    @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Finds the keys, null included, that would fill more than half of an even shuffle partition.
-
-        There can be at most two of them per partition. Their shares are estimated from a probe of
-        the key columns, which steers only how the work is split, never what the result is.
-        """
-        if is_small(rows):
-            return cls(keys, {})
-        slots = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        probe = rows.select(F.xxhash64(*keys).alias("hash")).sample(_PROBED_SHARE, seed=0)
-        counts = dict(probe.rollup("hash").count().orderBy(F.desc("count")).take(slots + 1))
-        total = counts.pop(None, 0)
-        hashes_by_splits = defaultdict(list)
-        for key_hash, count in counts.items():
-            if count >= _FEWEST_SIGHTINGS and count * slots > total:
-                hashes_by_splits[2 ** math.ceil(math.log2(2 * count * slots / total))].append(key_hash)
-        return cls(keys, dict(hashes_by_splits))
-
     def __bool__(self) -> bool:
         return bool(self.hashes_by_splits)
 
@@ -61,35 +42,70 @@ class HotKeys:
         The salt is no random number, so a retried task sends every row where it went before. The
         partition's number is mixed in to separate identical rows.
         """
-        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._splits()))
+        spread = F.hash(*rows.columns, F.spark_partition_id())
+        return rows.withColumn(SALT, F.pmod(spread, F.expr(self.splits_sql())))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeats each row once per salt of its key."""
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._splits() - 1)))
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.expr(self.splits_sql()) - 1)))
+
+    def splits_sql(self, qualifier: str = "") -> str:
+        """A SQL expression for the number of salts of a row's key, which is 1 unless the key is hot."""
+        key_hash = f"xxhash64({', '.join(f'{qualifier}`{key}`' for key in self.keys)})"
+        cases = [
+            f"WHEN {key_hash} IN ({', '.join(map(str, hashes))}) THEN {splits}"
+            for splits, hashes in self.hashes_by_splits.items()
+        ]
+        return f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1"
+
+
+@dataclass(frozen=True)
+class Probe:
+    """A look at one in a hundred of some rows. It steers only how work is split, never what the result is.
+
+    With a unique ``row_id`` the rows are picked by its hash. Spark can apply that choice at the scan, so a
+    deduplication on that id is not computed in full just for the probe.
+    """
+
+    rows: DataFrame
+    row_id: str | None = None
+
+    def hot_keys(self, keys: Sequence[str]) -> HotKeys:
+        """The keys, null included, that would fill more than half of an even shuffle partition.
+
+        There can be at most two of them per partition, and there are none in a small frame.
+        """
+        if is_small(self.rows):
+            return HotKeys(keys, {})
+        slots = 2 * int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hashes = self._picked().select(F.xxhash64(*keys).alias("hash"))
+        counts = dict(hashes.rollup("hash").count().orderBy(F.desc("count")).take(slots + 1))
+        total = counts.pop(None, 0)
+        hashes_by_splits = defaultdict(list)
+        for key_hash, count in counts.items():
+            if count >= _FEWEST_SIGHTINGS and count * slots > total:
+                hashes_by_splits[2 ** math.ceil(math.log2(2 * count * slots / total))].append(key_hash)
+        return HotKeys(keys, dict(hashes_by_splits))
 
-    def _splits(self) -> Column:
-        key_hash = F.xxhash64(*self.keys)
-        cases = [F.when(key_hash.isin(*hashes), splits) for splits, hashes in self.hashes_by_splits.items()]
-        return F.coalesce(*cases, F.lit(1))
+    def _picked(self) -> DataFrame:
+        if self.row_id is None:
+            return self.rows.sample(1 / _PROBE_ONE_IN, seed=0)
+        return self.rows.where(F.xxhash64(self.row_id).between(0, 2**64 // _PROBE_ONE_IN))
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    skewed_like: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", probe: Probe | None = None
 ) -> DataFrame:
     """Joins ``rows``, which may be skewed, to a ``table`` that has few rows per key.
 
     The table is broadcast if it is small enough. Otherwise both sides are shuffled, with hot keys
-    salted. ``how`` is left, inner, semi or anti. ``skewed_like`` names a frame with the same keys as
-    ``rows`` that is cheaper to probe for hot keys, such as the rows before an earlier join.
+    salted. ``how`` is left, inner, semi or anti. Pass a ``probe`` where the same keys can be had more
+    cheaply than from ``rows``, for instance before an earlier join.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = HotKeys.find(rows if skewed_like is None else skewed_like, keys)
+    hot = (probe or Probe(rows)).hot_keys(keys)
     if not hot:
         return rows.join(table, keys, how)
     return hot.scatter(rows).join(hot.replicate(table), [*keys, SALT], how).drop(SALT)

@@ -6,13 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from starhouse.history.changes import apply_moves
-from starhouse.model import DIM_CUSTOMER
+from starhouse.model import DIM_CUSTOMER, ENTITIES
 from starhouse.operators.frames import side_by_side
 from starhouse.plans.bronze import SourceReader, load_bronze
 from starhouse.plans.gold import load_gold
 from starhouse.plans.silver import load_silver
 from starhouse.plans.star import Star, create_summary_view
 from starhouse.plans.warehouse import Warehouse
+from starhouse.quality.profiling import require_readable
 from starhouse.reports.kpis import HEADLINE_KPIS
 
 log = logging.getLogger(__name__)
@@ -21,14 +22,22 @@ _LOGGED_ROWS = 50
 
 
 def run_warehouse(
-    warehouse: Warehouse, read_source: SourceReader, run_date: date, moves: DataFrame | None = None
+    warehouse: Warehouse,
+    read_source: SourceReader,
+    run_date: date,
+    moves: DataFrame | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Loads bronze, silver and gold, applies the customers' moves, and logs the KPIs.
 
     Each layer is built from the stored layer before it, and every table is replaced whole, so after
     a stop at any point the run can simply be started again. The moves come after the fact: sales
-    stay bound to the address at which they were made. Returns the final row count of each table.
+    stay bound to the address at which they were made. With ``strict``, an unreadable date or number
+    stops the run before anything is written. Returns the final row count of each table.
     """
+    if strict:
+        for entity in ENTITIES:
+            require_readable(read_source(entity.source), entity, entity.source)
     load_bronze(warehouse, read_source)
     load_silver(warehouse)
     load_gold(warehouse, lambda entity: warehouse.table("silver", entity.name).read())

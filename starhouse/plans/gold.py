@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starhouse.model import DIMENSIONS, FACT_TYPES, OPEN_END, SALES, Dimension, Entity
 from starhouse.operators.frames import side_by_side
 from starhouse.operators.ordering import number_rows
-from starhouse.operators.skew import lookup
+from starhouse.operators.skew import Probe, lookup
 from starhouse.plans.silver import with_amount
 from starhouse.plans.warehouse import Warehouse, store
 
@@ -47,7 +47,7 @@ def build_fact(sales: DataFrame, read_dimension: DimensionReader) -> DataFrame:
         if dimension.tracked:
             members = members.where("is_current")
         keys = members.select(dimension.key, dimension.surrogate)
-        fact = lookup(fact, keys, dimension.key, skewed_like=sales)
+        fact = lookup(fact, keys, dimension.key, probe=Probe(sales, "sale_id"))
     return with_amount(fact).select(*FACT_TYPES)
 
 

@@ -1,7 +1,6 @@
 """The load jobs as one-call queries over a folder of input tables, each into a temporary warehouse."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,28 +17,14 @@ from starhouse.model import (
     Dimension,
     Entity,
 )
-from starhouse.plans import bronze, gold, silver
+from starhouse.plans import bronze, silver
 from starhouse.plans.full_run import run_warehouse
 from starhouse.plans.star import create_summary_view
+from starhouse.plans.trial import warehouse_with_dimension, warehouse_with_gold
 from starhouse.plans.warehouse import Warehouse
 from starhouse.sources.inputs import Inputs
 
 
-def warehouse_with_dimension(inputs: Inputs, dimension: Dimension) -> Warehouse:
-    """A temporary warehouse that holds one dimension, freshly built from the inputs."""
-    warehouse = Warehouse.temporary(inputs.spark)
-    gold.load_dimension(warehouse, silver.clean_input(inputs, dimension.entity), dimension)
-    return warehouse
-
-
-def warehouse_with_gold(inputs: Inputs, in_catalog: bool = False) -> Warehouse:
-    """A temporary warehouse that holds the gold layer, freshly built from the inputs."""
-    warehouse = Warehouse.temporary(inputs.spark, in_catalog)
-    warehouse.create_schemas()
-    gold.load_gold(warehouse, partial(silver.clean_input, inputs))
-    return warehouse
-
-
 def warehouse_full_run(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Runs the whole load and returns the row count of each of the twelve tables."""
     inputs = Inputs(spark, source_dir)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.money import exact_amount
-from starhouse.model import DIMENSIONS, FACT, SALES, Dimension
-from starhouse.operators.skew import lookup
+from starhouse.model import DIMENSIONS, SALES, Dimension
+from starhouse.operators.skew import Probe, is_small, lookup
 from starhouse.plans.gold import DimensionReader
 from starhouse.plans.silver import clean_input
 from starhouse.plans.warehouse import Warehouse
@@ -23,16 +23,32 @@ def create_summary_view(warehouse: Warehouse) -> str:
     A sale shows the customer version stored on the fact, even if that has since expired.
     """
     shown = [f"{d.role}.{column} AS {name}" for d in DIMENSIONS for name, column in d.shown.items()]
-    joins = [f"LEFT JOIN {warehouse.sql_name('gold', d.name)} {d.role} USING ({d.surrogate})" for d in DIMENSIONS]
+    joins = [_view_join(warehouse, dimension) for dimension in DIMENSIONS]
     view = warehouse.sql_name("gold", SUMMARY_VIEW)
     warehouse.spark.sql(
         f"CREATE OR REPLACE VIEW {view} AS"
         f" SELECT sale_id, sale_date, {', '.join(shown)}, quantity, unit_price, sales_amount"
-        f" FROM {warehouse.sql_name('gold', FACT)} {' '.join(joins)}"
+        f" FROM {warehouse.fact.catalog_name} fact {' '.join(joins)}"
     )
     return view
 
 
+def _view_join(warehouse: Warehouse, dimension: Dimension) -> str:
+    """The view's join to a dimension, salted if the fact has hot keys and the dimension is too big to broadcast.
+
+    The view stays right when the data changes; recreating it only brings the hot keys up to date.
+    """
+    table, alias = warehouse.dimension(dimension), dimension.role
+    same_key = f"fact.{dimension.surrogate} = {alias}.{dimension.surrogate}"
+    hot = None if is_small(table.read()) else Probe(warehouse.fact.read()).hot_keys([dimension.surrogate])
+    if not hot:
+        return f"LEFT JOIN {table.catalog_name} {alias} ON {same_key}"
+    return (
+        f"LEFT JOIN (SELECT *, explode(sequence(0, {hot.splits_sql()} - 1)) AS salt FROM {table.catalog_name}) {alias}"
+        f" ON {same_key} AND pmod(hash(fact.sale_id), {hot.splits_sql('fact.')}) = {alias}.salt"
+    )
+
+
 @dataclass(frozen=True)
 class Star:
     """A fact with its dimensions. It gives the rows of the summary view, but joins only what is asked for.
@@ -64,9 +80,9 @@ class Star:
 
     def sales(self, *columns: str) -> DataFrame:
         """One row per sale: its date and measures, its exact ``amount`` and the named summary columns."""
-        rows = self.fact
+        rows, probe = self.fact, Probe(self.fact, "sale_id")
         for dimension in _suppliers(columns):
-            rows = lookup(rows, self._labels(dimension, columns), dimension.surrogate, skewed_like=self.fact)
+            rows = lookup(rows, self._labels(dimension, columns), dimension.surrogate, probe=probe)
         return rows.select("sale_date", *columns, "quantity", "sales_amount", exact_amount().alias("amount"))
 
     def totals(self, *columns: str) -> DataFrame:

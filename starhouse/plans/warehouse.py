@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.columns import month_label
 from starhouse.model import ENTITIES, FACT, GOLD_TYPES, Dimension
 from starhouse.operators.frames import union_all
+from starhouse.sources.folders import Folder
 from starhouse.sources.scratch import scratch_folder
 from starhouse.sources.tables import Partitioning, Table
 
@@ -24,33 +25,38 @@ CORE_TABLES = {
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables at ``location/LAYER/NAME``, known to SQL as ``LAYER.NAME``.
-
-    ``schema_prefix`` goes before the schema names, to keep several warehouses apart in one catalog.
-    With ``None`` the warehouse stays out of the catalog.
-    """
+    """Tables at ``location/LAYER/NAME``. If made by :meth:`open`, SQL knows them as ``LAYER.NAME``."""
 
     spark: SparkSession
     location: str
-    schema_prefix: str | None = ""
+    schema_prefix: str | None = None
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str, schema_prefix: str = "") -> "Warehouse":
+        """Creates the three schemas where they are missing, and enters the stored tables in the catalog.
+
+        ``schema_prefix`` goes before the schema names, to keep several warehouses apart.
+        """
+        folder = Folder(spark, location)
+        warehouse = cls(spark, folder.url(), schema_prefix)
+        for layer in CORE_TABLES:
+            path = f"{warehouse.location}/{layer}".replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_prefix}{layer} LOCATION '{path}'")
+            for name in folder.subfolders(layer):
+                table = warehouse.table(layer, name)
+                if table.exists():
+                    table.register()
+        return warehouse
 
     @classmethod
     def temporary(cls, spark: SparkSession, in_catalog: bool = False) -> "Warehouse":
         """An empty warehouse in working storage, which lasts as long as the application."""
-        prefix = f"trial_{uuid4().hex[:8]}_" if in_catalog else None
-        return cls(spark, scratch_folder(spark, "warehouse"), prefix)
+        location = scratch_folder(spark, "warehouse")
+        return cls.open(spark, location, f"trial_{uuid4().hex[:8]}_") if in_catalog else cls(spark, location)
 
     def sql_name(self, layer: str, name: str) -> str | None:
         return None if self.schema_prefix is None else f"{self.schema_prefix}{layer}.{name}"
 
-    def create_schemas(self) -> None:
-        """Creates the bronze, silver and gold schemas where they are missing."""
-        if self.schema_prefix is None:
-            return
-        for layer in CORE_TABLES:
-            path = f"{self.location}/{layer}".replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema_prefix}{layer} LOCATION '{path}'")
-
     def table(self, layer: str, name: str, by_sale_month: bool = False) -> Table:
         partitioning = Partitioning("sale_month", month_label("sale_date")) if by_sale_month else None
         return Table(self.spark, f"{self.location}/{layer}/{name}", partitioning, self.sql_name(layer, name))

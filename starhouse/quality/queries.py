@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starhouse.model import CUSTOMERS, DIMENSIONS, ENTITIES, PRODUCTS, SALES, Dimension
 from starhouse.operators.frames import side_by_side, union_labelled
 from starhouse.plans.gold import build_dimension
-from starhouse.plans.queries import warehouse_with_gold
 from starhouse.plans.silver import clean_input, first_list_prices
+from starhouse.plans.trial import warehouse_with_gold
 from starhouse.plans.warehouse import Warehouse, store
 from starhouse.quality import profiling, reconciliation, sales_checks
 from starhouse.sources.inputs import Inputs
@@ -35,8 +35,8 @@ def source_value_check(spark: SparkSession, source_dir: str, strict: bool = Fals
 def conflicting_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The keys of the four sources whose repeated rows disagree, and the columns in which they do."""
     inputs = Inputs(spark, source_dir)
-    conflicts = {e.source: profiling.conflicting_keys(inputs.read(e.source), e) for e in ENTITIES}
-    return union_labelled(conflicts, "table_name")
+    conflicts = side_by_side(spark, lambda e: profiling.conflicting_keys(inputs.read(e.source), e), ENTITIES)
+    return union_labelled({entity.source: found for entity, found in zip(ENTITIES, conflicts)}, "table_name")
 
 
 def approx_hot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,6 +51,11 @@ def sales_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return store(Warehouse.temporary(spark).table("silver", "sales_quarantine"), dropped).drop("delivered")
 
 
+def sale_id_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ranges of sale numbers that no till ever delivered."""
+    return reconciliation.sale_id_gaps(Inputs(spark, source_dir).read(SALES.source))
+
+
 def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales rows and money per month, from delivery to the stored fact. Fails if a month doesn't balance."""
     inputs = Inputs(spark, source_dir)
@@ -90,6 +95,11 @@ def list_price_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_checks.list_price_check(clean_input(inputs, SALES), list_prices)
 
 
+def returns_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each return traced to the purchase that it undoes, to expose refunds without one or above its price."""
+    return sales_checks.match_returns(materialize(clean_input(Inputs(spark, source_dir), SALES)))
+
+
 def sales_audit_sample(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable one percent sample of each store's sales, with weights for estimating totals."""
     return sales_checks.audit_sample(materialize(clean_input(Inputs(spark, source_dir), SALES)), seed)

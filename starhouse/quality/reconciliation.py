@@ -1,12 +1,14 @@
 """Accounting for every delivered sales row: it is either in the fact or set aside with a reason."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.columns import empty_as_null, month_of
 from starhouse.functions.money import exact_amount, money
 from starhouse.model import DIMENSIONS, SALES
+from starhouse.operators.dedup import repeated_keys
 from starhouse.operators.frames import union_all
+from starhouse.operators.ordering import min_after, scan_groups
 from starhouse.operators.skew import lookup
 from starhouse.plans.silver import has_id, preferred_rows, typed
 from starhouse.quality.errors import DataQualityError
@@ -22,9 +24,8 @@ def dropped_sales(raw: DataFrame) -> DataFrame:
     """
     lacking = F.coalesce(*[F.when(~has_id(SALES, name), f"missing_{name}") for name in SALES.ids])
     rows = typed(raw, SALES, F.struct(*raw.columns).alias("delivered")).withColumn("lacking", lacking)
-    repeated = materialize(rows.groupBy("sale_id").count().where(F.col("count") > 1))
     suspects = materialize(
-        lookup(rows, repeated, "sale_id")
+        lookup(rows, repeated_keys(rows, "sale_id"), "sale_id")
         .where(F.isnotnull("lacking") | F.isnotnull("count"))
         .withColumn("row_id", F.monotonically_increasing_id())
     )
@@ -41,6 +42,27 @@ def dropped_sales(raw: DataFrame) -> DataFrame:
     )
 
 
+def sale_id_gaps(raw: DataFrame) -> DataFrame:
+    """The ranges of sale numbers that were never delivered, although lower and higher ones were.
+
+    Unbroken runs are found inside blocks of 65,536 numbers, and only the runs are then put in order.
+    """
+    ids = raw.where(F.isnotnull("sale_id")).select(F.shiftright("sale_id", 16).alias("block"), "sale_id").distinct()
+    skipped_so_far = F.pmod("sale_id", 2**16) - F.row_number().over(Window.partitionBy("block").orderBy("sale_id"))
+    runs = materialize(
+        ids.withColumn("run", skipped_so_far)
+        .groupBy("block", "run")
+        .agg(F.min("sale_id").alias("first"), F.max("sale_id").alias("last"), F.lit(0).alias("series"))
+    )
+    gap_size = F.try_subtract(F.col("next") - 1, F.col("last"))
+    return (
+        scan_groups(runs, "series", ["first"], next=min_after(F.col("first")))
+        .where(F.col("next") - 1 > F.col("last"))
+        .select(F.col("last") + 1, F.col("next") - 1, gap_size)
+        .toDF("first_missing", "last_missing", "missing_ids")
+    )
+
+
 def reconcile(bronze: DataFrame, fact: DataFrame) -> DataFrame:
     """Rows and money per month in bronze, among the dropped rows and in the fact.
 
@@ -56,7 +78,9 @@ def reconcile(bronze: DataFrame, fact: DataFrame) -> DataFrame:
     def amount_of(*names: str) -> Column:
         return F.zeroifnull(F.sum(F.when(F.col("part").isin(*names), F.col("amount"))))
 
-    counts = {f"{name}_rows": F.count_if(F.col("part") == name) for name in ("bronze", "missing_id", "duplicate", "fact")}
+    counts = {
+        f"{name}_rows": F.count_if(F.col("part") == name) for name in ("bronze", "missing_id", "duplicate", "fact")
+    }
     amounts = {
         "bronze_amount": amount_of("bronze"),
         "dropped_amount": amount_of("missing_id", "duplicate"),

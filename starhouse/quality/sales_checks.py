@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.money import exact_amount, money
-from starhouse.model import Dimension
+from starhouse.model import WALK_IN_CUSTOMER, Dimension
+from starhouse.operators.intervals import as_of_join
 from starhouse.operators.ordering import number_in_groups
-from starhouse.operators.skew import lookup
+from starhouse.operators.skew import Probe, lookup
 from starhouse.sources.scratch import materialize
 
 _LOT_BITS = 10
@@ -38,8 +39,9 @@ def unsold_members(sales: DataFrame, members: DataFrame, dimension: Dimension) -
 
 def sales_before_signup(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers with sales dated before their signup, which a lookup by date would leave unmatched."""
+    signups = customers.select("customer_id", "signup_date")
     return (
-        lookup(sales, customers.select("customer_id", "signup_date"), "customer_id", "inner")
+        lookup(sales, signups, "customer_id", "inner", Probe(sales, "sale_id"))
         .where(F.col("sale_date") < F.col("signup_date"))
         .groupBy("customer_id", "signup_date")
         .agg(
@@ -55,11 +57,41 @@ def list_price_check(sales: DataFrame, list_prices: DataFrame) -> DataFrame:
     """Each sale's price against the ``list_price`` of its product: at, below, above or unknown."""
     gap = F.col("unit_price") - F.col("list_price")
     status = F.when(gap == 0, "at_list").when(gap < 0, "below_list").when(gap > 0, "above_list").otherwise("unknown")
-    return lookup(sales, list_prices, "product_id").select(
+    return lookup(sales, list_prices, "product_id", probe=Probe(sales, "sale_id")).select(
         "sale_id", "product_id", "unit_price", "list_price", gap.alias("price_gap"), status.alias("status")
     )
 
 
+def match_returns(sales: DataFrame) -> DataFrame:
+    """Each dated return with the same customer's latest purchase of that product up to that day.
+
+    ``status`` is ``no_purchase`` without one, ``over_refunded`` if more is paid back per unit than was paid,
+    and else ``matched``. Anonymous shoppers share an account, so their returns cannot be traced.
+    """
+    traceable = sales.where(F.isnotnull("sale_date") & (F.col("customer_id") != WALK_IN_CUSTOMER))
+    traceable = traceable.withColumn("holding", F.struct("customer_id", "product_id"))
+    returns = materialize(traceable.where(F.col("quantity") < 0))
+    returned = returns.select("holding").distinct()
+    purchases = lookup(traceable.where(F.col("quantity") > 0), returned, "holding", "semi", Probe(traceable, "sale_id"))
+    last_of_day = purchases.groupBy("holding", F.col("sale_date").alias("day")).agg(
+        F.max(F.struct("sale_id", "sale_date", "unit_price")).alias("version")
+    )
+    status = (
+        F.when(F.isnull("version"), "no_purchase")
+        .when(F.col("unit_price") > F.col("version.unit_price"), "over_refunded")
+        .otherwise("matched")
+    )
+    return as_of_join(returns, last_of_day, "holding", "sale_date").select(
+        "sale_id",
+        "customer_id",
+        "product_id",
+        "sales_amount",
+        F.col("version.sale_id").alias("purchase_id"),
+        F.datediff("sale_date", "version.sale_date").cast("bigint").alias("days_kept"),
+        status.alias("status"),
+    )
+
+
 def audit_sample(sales: DataFrame, seed: int, one_in: int = 100) -> DataFrame:
     """Exactly ``ceil(n / one_in)`` of each store's n sales, with weights that add up to n.
 

@@ -1,12 +1,14 @@
 """The headline figures of the business."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.functions.columns import month_of
+from starhouse.functions.columns import any_of, month_of
 from starhouse.functions.money import average_money, money
 from starhouse.plans.star import Star
 
+_CUBE_AXES = {"store_state": 4, "category": 2, "sale_month": 1}
+
 
 def overall(star: Star) -> DataFrame:
     """One row for the whole business. Sales of unknown customers count in all but ``unique_customers``."""
@@ -43,23 +45,53 @@ def cube(star: Star) -> DataFrame:
 
     ``rollup_level`` adds 4 if the state is summed over, 2 for the category and 1 for the month, which
     tells subtotals from groups whose value really is null.
+
+    A cube with a distinct count would shuffle every sale eight times. Instead each customer is marked
+    once in every group they bought in. That makes all figures additive, and only small totals are cubed.
     """
-    axes = ("store_state", "category", "sale_month")
-    return (
+    marks = _customer_marks()
+    figures = ["transactions", "units_sold", "amount", *marks]
+    cells = (
         star.sales("store_state", "category", "customer_id")
         .withColumn("sale_month", month_of("sale_date"))
-        .cube(*axes)
-        .agg(
-            F.grouping_id().cast("bigint").alias("rollup_level"),
-            F.count("*").alias("transactions"),
-            F.sum("quantity").alias("units_sold"),
-            money(F.sum("amount")).alias("total_sales"),
-            F.count_distinct("customer_id").alias("unique_customers"),
+        .groupBy("customer_id", *_CUBE_AXES)
+        .agg(F.count("*").alias("transactions"), F.sum("quantity").alias("units_sold"), F.sum("amount").alias("amount"))
+        .withColumns(marks)
+        .groupBy(*_CUBE_AXES)
+        .agg(*[F.sum(name).alias(name) for name in figures])
+    )
+    level = F.grouping_id().cast("bigint").alias("rollup_level")
+    return (
+        cells.cube(*_CUBE_AXES)
+        .agg(level, *[F.sum(name).alias(name) for name in figures])
+        .select(
+            "rollup_level",
+            *_CUBE_AXES,
+            "transactions",
+            "units_sold",
+            money("amount").alias("total_sales"),
+            F.get(F.array(*marks), F.col("rollup_level").cast("int")).alias("unique_customers"),
         )
-        .select("rollup_level", *axes, "transactions", "units_sold", "total_sales", "unique_customers")
     )
 
 
+def _customer_marks() -> dict[str, Column]:
+    """For each rollup level in turn, 1 on a known customer's first row in each group, and otherwise 0.
+
+    Every subset of three axes starts one of their three rotations, so three sorts serve all eight levels.
+    The windows see one row per cell of the cube at most, however much the customer buys.
+    """
+    axes, marks = list(_CUBE_AXES), {}
+    for turn in range(len(axes)):
+        order = axes[turn:] + axes[:turn]
+        window = Window.partitionBy("customer_id").orderBy(*order)
+        for kept in range(len(order) + 1):
+            group = ("customer_id", *order[:kept])
+            is_first = any_of(~F.lag(name).over(window).eqNullSafe(F.col(name)) for name in group)
+            marks[sum(_CUBE_AXES[name] for name in order[kept:])] = is_first & F.isnotnull("customer_id")
+    return {f"customers_{level}": marks[level].cast("int") for level in sorted(marks)}
+
+
 def _highest_first(totals: DataFrame, *tie_breaks: str) -> DataFrame:
     return totals.orderBy(F.desc_nulls_last("total_sales"), *map(F.asc_nulls_last, tie_breaks))
 

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.columns import month_of, ratio
-from starhouse.functions.money import money, money_or_zero, to_cents
+from starhouse.functions.money import divide_down, money, money_or_zero, to_cents
 from starhouse.operators.dedup import top_per_key
 from starhouse.operators.ordering import running_total
 from starhouse.plans.star import Star
+from starhouse.sources.scratch import materialize
 
 
 def monthly_category_growth(star: Star) -> DataFrame:
@@ -40,6 +41,44 @@ def monthly_category_growth(star: Star) -> DataFrame:
     )
 
 
+def revenue_bridge(star: Star) -> DataFrame:
+    """Explains each category's change in monthly revenue since the same month a year earlier.
+
+    For a product that sold in both months, ``volume_effect`` values the change in units at the earlier
+    average price, in whole cents, and ``price_effect`` is the rest. The change of all other products is the
+    ``range_effect``. Only months that have sales, and had some a year earlier, are explained.
+    """
+    products = materialize(
+        star.sales("category", "product_id")
+        .dropna(subset=["product_id", "sale_date", "amount"])
+        .groupBy("category", "product_id", month_of("sale_date").alias("sale_month"))
+        .agg(F.sum("quantity").alias("units"), F.sum("amount").alias("amount"))
+    )
+    earlier = products.withColumnsRenamed({"units": "prior_units", "amount": "prior_amount"})
+    earlier = earlier.withColumn("sale_month", F.add_months("sale_month", 12))
+    explained = products.select("sale_month").distinct().intersect(earlier.select("sale_month").distinct())
+
+    change = F.col("amount") - F.col("prior_amount")
+    sold_in_both = (F.col("units") > 0) & (F.col("prior_units") > 0)
+    volume = divide_down(F.col("prior_amount") * (F.col("units") - F.col("prior_units")), F.col("prior_units"), 2)
+    figures = {
+        "prior_year_sales": F.col("prior_amount"),
+        "volume_effect": F.when(sold_in_both, volume),
+        "price_effect": F.when(sold_in_both, change - volume),
+        "range_effect": F.when(~sold_in_both, change),
+        "total_sales": F.col("amount"),
+    }
+    return (
+        products.unionByName(earlier, allowMissingColumns=True)
+        .groupBy("category", "product_id", "sale_month")
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("units", "amount", "prior_units", "prior_amount")])
+        .groupBy("category", "sale_month")
+        .agg(*[money_or_zero(F.sum(figure)).alias(name) for name, figure in figures.items()])
+        .join(explained, "sale_month", "semi")
+        .select("category", "sale_month", *figures)
+    )
+
+
 def top_per_category(star: Star, count: int = 10) -> DataFrame:
     """The products with the highest revenue in each category; ties go to the lower id."""
     totals = star.totals("category", "product_id", "product_name").where(F.isnotnull("product_id"))

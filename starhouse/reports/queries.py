@@ -42,6 +42,11 @@ def monthly_category_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return products.monthly_category_growth(_star(spark, source_dir))
 
 
+def revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's monthly change on the year before, split into volume, price and range effects."""
+    return products.revenue_bridge(_star(spark, source_dir))
+
+
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten products with the highest revenue in each category."""
     return products.top_per_category(_star(spark, source_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.functions.columns import ratio
+from starhouse.functions.columns import date_literal, ratio
 from starhouse.functions.money import money_or_zero, to_cents
 from starhouse.model import DIM_STORE
 from starhouse.plans.star import Star
@@ -17,7 +17,7 @@ def daily_series(star: Star) -> DataFrame:
         .groupBy("store_id", "sale_date")
         .agg(F.count("*").alias("transactions"), F.sum("amount").alias("amount"))
     )
-    first, last = (F.lit(day).cast("date") for day in days.agg(F.min("sale_date"), F.max("sale_date")).first())
+    first, last = map(date_literal, days.agg(F.min("sale_date"), F.max("sale_date")).first())
     stores = star.read_dimension(DIM_STORE)
     calendar = stores.select("store_id", F.explode(F.sequence(first, last)).alias("sale_date"))
     by_day = Window.partitionBy("store_id").orderBy("sale_date")

@@ -4,38 +4,40 @@ Spark's defaults would alter data: the writer trims values, quotes are escaped b
 break inside quotes ends the record, and a value of the wrong type silently becomes null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starhouse.model import ddl
 from starhouse.sources.tables import Table
 
-_DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8", "dateFormat": "yyyy-MM-dd"}
+_DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
 def read_csv(
     spark: SparkSession,
     paths: Sequence[str],
-    schema: StructType | str,
+    types: Mapping[str, str] | None = None,
     *,
+    null_markers: Sequence[str] = (),
     keep_empty_text: bool = False,
     line_breaks: bool = True,
 ) -> DataFrame:
-    """Reads CSV files, and fails on a header or a value that does not fit the schema.
+    """Reads CSV files, and fails on a header or a value that does not fit the ``types``.
 
-    Empty fields are null; with ``keep_empty_text`` a quoted one is empty text. A file whose values
-    may hold line breaks is read by one task. Pass ``line_breaks=False`` for large single files that
-    are known to have none, and Spark will split them.
+    Without types they are inferred, which costs a second pass. Empty fields are null, and so is text among
+    the ``null_markers``; with ``keep_empty_text`` a quoted empty field is empty text. A file whose values
+    may hold line breaks is read by one task. Pass ``line_breaks=False`` for large single files that are
+    known to have none, and Spark will split them.
     """
     reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST")
     if keep_empty_text:
         # Spark reads "" as null only because "" is its default null marker. This one occurs nowhere.
         reader = reader.option("nullValue", uuid4().hex)
-    return reader.schema(schema).csv(list(paths))
+    rows = reader.csv(list(paths), schema=ddl(types) if types else None, inferSchema=not types)
+    return rows.replace(list(null_markers), None) if null_markers else rows
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -66,21 +68,14 @@ class CsvTable(Table):
     delivered by another system.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, name: str, types: Mapping[str, str], **read_options: bool
-    ):
+    def __init__(self, spark: SparkSession, folder: str, name: str, types: Mapping[str, str], **read_options):
         super().__init__(spark, f"{folder}/{name}")
         self.name = name
         self.types = types
         self._read_options = read_options
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        if self.exists():
-            return super().read(partitions)
-        return self._read_files([f"{self.path}.csv"], None)
-
-    def _read_files(self, paths: list[str], schema: StructType | None) -> DataFrame:
-        return read_csv(self.spark, paths, ddl(self.types), **self._read_options)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        return read_csv(self.spark, self.folders() or [f"{self.path}.csv"], self.types, **self._read_options)
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
         write_csv(rows.select(*self.types), path)

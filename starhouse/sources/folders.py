@@ -16,6 +16,10 @@ class Folder:
     def _child(self, name: str):
         return self._make_path(self._root, name)
 
+    def url(self) -> str:
+        """The folder's full address, which means the same from any working directory."""
+        return self._files.makeQualified(self._root).toString()
+
     def absolute_path(self) -> str:
         """The folder's path from the root of its file system, without scheme or host."""
         return self._files.makeQualified(self._root).toUri().getPath()
@@ -24,8 +28,8 @@ class Folder:
         return self._files.exists(self._child(name))
 
     def subfolders(self, name: str = ".") -> list[str]:
-        """Sorted names of the folders directly inside ``name``."""
-        entries = self._files.listStatus(self._child(name))
+        """Sorted names of the folders directly inside ``name``; none if that does not exist."""
+        entries = self._files.listStatus(self._child(name)) if self.has(name) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def read_text(self, name: str) -> str:
@@ -46,9 +50,15 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(self._child(name).toString())
 
-    def create_temporary(self, prefix: str) -> str:
-        """Makes a new, uniquely named subfolder that is removed when the application ends."""
-        made = self._child(f"{prefix}-{uuid4().hex}")
-        self._files.mkdirs(made)
-        self._files.deleteOnExit(made)
-        return made.toString()
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder below ``parent``. It is removed when the application ends, or on request."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._root)
+        self._files.delete(self._root, True)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from starhouse.model import CUSTOMERS, DIM_CUSTOMER, PRODUCTS, SALES, STORES, ddl
 
@@ -47,7 +48,11 @@ class Inputs:
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """The table's files as a stream, under the declared schema."""
-        reader = self.spark.readStream.schema(ddl(INPUT_TYPES[name]))
         # A file stream refuses a plain path to a single file, but takes a pattern that matches one.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return file_stream(self.spark, files_per_batch).schema(ddl(INPUT_TYPES[name])).parquet(pattern)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader for arriving files. By default Spark would skip those that are a week older than the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starhouse.operators.skew import lookup
 from starhouse.sources.folders import Folder
+from starhouse.sources.inputs import file_stream
 from starhouse.sources.scratch import materialize
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
@@ -18,7 +19,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The lines of files as they appear below a folder. Pass each batch to :func:`number_lines`."""
-    return _with_origin(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, **_TEXT_OPTIONS))
+    return _with_origin(file_stream(spark, files_per_batch).text(folder, **_TEXT_OPTIONS))
 
 
 def number_lines(lines: DataFrame, folder: str) -> DataFrame:

@@ -3,16 +3,36 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.sources.folders import Folder
+from starhouse.sources.folders import TemporaryFolder
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new empty folder under ``spark.checkpoint.dir``, kept until the application ends."""
-    return Folder(spark, _shared_root(spark)).create_temporary(purpose)
+    """A new empty folder under ``spark.checkpoint.dir``, kept until the application or the scope ends."""
+    folder = TemporaryFolder(spark, _shared_root(spark), purpose)
+    _made_in_scope.get([]).append(folder)
+    return folder.url()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, removes the working folders that this thread made inside. For long-lived applications."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -92,8 +92,9 @@ class Table:
         note = self._note()
         if not note["version"]:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        wanted = [f for f in note["folders"] if partitions is None or _label(f) in partitions]
-        return self._read_files([f"{self.path}/{f}" for f in wanted], StructType.fromJson(note["schema"]))
+        wanted = [folder for folder in note["folders"] if partitions is None or _label(folder) in partitions]
+        reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in wanted])
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Makes ``rows`` the table's whole content. They may be derived from the table itself."""
@@ -124,6 +125,10 @@ class Table:
             self._publish(merge(self.read(touched)), note, lambda folder: _label(folder) not in touched, batch)
         return touched
 
+    def compact(self) -> None:
+        """Gathers the many small folders that appends leave into one, or one per partition."""
+        self.replace(self.read(), self.last_batch())
+
     def register(self) -> None:
         """Points the catalog name at the current folders, in one step."""
         pattern = f"{self.path}/{{{','.join(self._note()['folders'])}}}".replace("`", "``")
@@ -148,9 +153,6 @@ class Table:
     def _leaves(self, name: str) -> list[str]:
         return [f"{name}/{partition}" for partition in self._folder.subfolders(name)] or [name]
 
-    def _read_files(self, paths: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths)
-
     def _write_files(self, rows: DataFrame, path: str) -> None:
         if self.partitioning is None:
             rows.write.parquet(path, compression="snappy")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from starhouse.sources.scratch import scratch_scope
 from starhouse.sources.tables import Table
 
 
@@ -20,7 +21,8 @@ def feed_table(
     def load_once(rows: DataFrame, number: int) -> None:
         batch = f"stream-{number}"
         if table.last_batch() != batch:
-            load(rows, batch)
+            with scratch_scope():
+                load(rows, batch)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(load_once)
     return writer.option("checkpointLocation", f"{table.path}/_stream")

@@ -1,7 +1,6 @@
 """Type 2 customer history, maintained from address changes that arrive out of order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starhouse.history.replay import address_history, daily_moves

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.model import DIM_CUSTOMER, PRODUCTS, SALES, STORES
 from starhouse.operators.ordering import number_in_groups
-from starhouse.plans.queries import warehouse_with_dimension, warehouse_with_gold
 from starhouse.plans.silver import clean_input
+from starhouse.plans.trial import warehouse_with_dimension, warehouse_with_gold
 from starhouse.plans.warehouse import Warehouse
 from starhouse.sources.inputs import Inputs
 from starhouse.streaming import monitors, sales

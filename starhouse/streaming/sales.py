@@ -10,7 +10,7 @@ from starhouse.incremental.facts import fact_changes, latest_updates
 from starhouse.incremental.totals import StoredTotals
 from starhouse.model import SALES
 from starhouse.operators.merge import SIGN, apply_changes, in_key_range, matching_rows, net_changes
-from starhouse.operators.skew import lookup
+from starhouse.operators.skew import Probe, lookup
 from starhouse.plans.silver import identified, with_amount
 from starhouse.plans.warehouse import Warehouse
 from starhouse.sources.scratch import materialize
@@ -76,7 +76,7 @@ def maintain_daily_kpis(
 
     def add(changes: DataFrame, batch: str) -> None:
         with_category = lookup(changes, categories, "product_id")
-        totals.add(lookup(with_category, states, "store_id", skewed_like=changes), batch)
+        totals.add(lookup(with_category, states, "store_id", probe=Probe(changes)), batch)
 
     return maintain_silver_sales(warehouse, deliveries, add)
 
