@@ -24,7 +24,12 @@ _SHORTHANDS = {
 
 
 def plain_sql(name: str, *other_roots: Path) -> str:
-    """The statement in ``NAME.sql``, made self-contained so that it needs only the input tables.
+    """The statement in ``NAME.sql``, made :func:`self_contained`."""
+    return self_contained(f"SELECT * FROM {name}", *other_roots)
+
+
+def self_contained(select: str, *other_roots: Path) -> str:
+    """Puts the statements that a SELECT builds on in front of it, so that it needs only the input tables.
 
     ``other_roots`` are folders of further packages whose statements build on the library's.
     """
@@ -32,17 +37,17 @@ def plain_sql(name: str, *other_roots: Path) -> str:
     files = {path.stem: path for root in roots for path in root.glob("*/sql/*.sql")}
     needed: dict[str, str] = {}
 
-    def include(part: str) -> None:
-        text = files[part].read_text(encoding="utf-8")
-        for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-            if source in files and source not in needed:
-                include(source)
-        needed[part] = text
+    def include_sources_of(statement: str) -> None:
+        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statement):
+            if name in files and name not in needed:
+                text = files[name].read_text(encoding="utf-8")
+                include_sources_of(text)
+                needed[name] = text
 
-    include(name)
-    steps = ",\n".join(f"{part} AS (\n{text})" for part, text in needed.items())
+    include_sources_of(select)
+    steps = ",\n".join(f"{name} AS (\n{text})" for name, text in needed.items())
     return re.sub(
         rf"({'|'.join(_SHORTHANDS)})\(([^()]+)\)",
         lambda use: _SHORTHANDS[use[1]].replace("@", f"trim({use[2]}, ' ')"),
-        f"WITH {steps}\nSELECT * FROM {name}",
+        f"WITH {steps}\n{select}" if steps else select,
     )

@@ -137,7 +137,8 @@ class AwkwardInputs:
 
     def version(self) -> tuple:
         end = self.pick(OPEN_END, self.day(), self.day(), self.day())
-        return *self.customer()[:5], self.maybe(self.day()), end, self.usually(end == OPEN_END, [True, False])
+        customer_id, *details, _ = self.customer()
+        return customer_id or "", *details, self.maybe(self.day()), end, self.usually(end == OPEN_END, [True, False])
 
     def master(self, make, count: int) -> list[tuple]:
         rows = [(3 * number - 4, *make()) for number in range(count)]
