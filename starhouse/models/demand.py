@@ -5,7 +5,7 @@ chain saw over the same weeks a year earlier. Only the level is fitted per store
 little on a day for their own patterns to be more than noise.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.models.holdout import cutoff_before_end
@@ -15,12 +15,20 @@ _HALF_LIFE_WEEKS = 6
 _WEEKS_PER_YEAR = 52
 _SEASON_REACH_WEEKS = 2
 
+# A day counts as at most this many of the store's median days, so one bulk order or typo moves no forecast.
+_BULK_FACTOR = 10
+
+# A chain whose sales halve or double within weeks is opening or closing; that is no season to repeat.
+_SEASON_RANGE = (0.5, 2.0)
+
 
 def forecast_units(days: DataFrame, cutoff: Column, horizon_days: int = 28) -> DataFrame:
     """``forecast_units`` per store for each day after ``cutoff``, from daily ``units_sold`` up to it."""
+    units = F.greatest(F.zeroifnull("units_sold"), F.lit(0))
+    plausible = _BULK_FACTOR * F.greatest(F.median(units).over(Window.partitionBy("store_id")), F.lit(1))
     known = days.where(F.col("sale_date") <= cutoff).select(
         "store_id",
-        F.greatest(F.zeroifnull("units_sold"), F.lit(0)).alias("units"),
+        F.least(units, plausible).alias("units"),
         F.weekday("sale_date").alias("weekday"),
         F.floor(F.datediff(cutoff, "sale_date") / 7).alias("weeks_ago"),
     )
@@ -64,6 +72,7 @@ def _chain_patterns(known: DataFrame, weeks_ahead: int) -> tuple[list[float], li
     seasons = []
     for week in range(1, weeks_ahead + 1):
         around = units_if(F.abs(a_year_back + week) <= _SEASON_REACH_WEEKS) / (7 * (2 * _SEASON_REACH_WEEKS + 1))
-        seasons.append(F.when(F.max(a_year_back) >= _HALF_LIFE_WEEKS, F.try_divide(around, _level(a_year_back))))
+        change = F.try_divide(around, _level(a_year_back))
+        seasons.append(F.when((F.max(a_year_back) >= _HALF_LIFE_WEEKS) & change.between(*_SEASON_RANGE), change))
     factors = known.agg(*[F.coalesce(factor, F.lit(1.0)) for factor in weekdays + seasons]).first()
     return list(factors[:7]), list(factors[7:])

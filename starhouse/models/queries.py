@@ -1,17 +1,13 @@
 """The models as one-call queries over a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starhouse.baskets.affinity import BASKET, Baskets
-from starhouse.model import PRODUCTS, SALES, WALK_IN_CUSTOMER
+from starhouse.model import PRODUCTS, SALES
 from starhouse.models import categories, demand, elasticity, recommendations, repeat_purchase, segments
-from starhouse.models.holdout import cutoff_before_end
 from starhouse.plans.silver import clean_input
 from starhouse.plans.star import Star
 from starhouse.reports.customers import rfm_measures
 from starhouse.sources.inputs import Inputs
-from starhouse.sources.scratch import materialize
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -31,11 +27,7 @@ def store_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, source_dir: str, held_out_days: int = 90) -> DataFrame:
     """Ten new products for each customer, learned without the latest days so that these can test them."""
-    sales = _star(spark, source_dir).sales("customer_id", "product_id", "store_id")
-    known = sales.dropna(subset=["product_id", "sale_date"]).where(F.col("customer_id") != WALK_IN_CUSTOMER)
-    known = materialize(known.select(*BASKET, "product_id").fillna({"store_id": ""}))
-    training = known.where(F.col("sale_date") <= cutoff_before_end(known, held_out_days))
-    return recommendations.recommend(Baskets.from_sales(training))
+    return recommendations.recommend(recommendations.training_baskets(_star(spark, source_dir), held_out_days))
 
 
 def product_category_fill(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,16 +7,28 @@ rules that lead to it from the products the customer has bought.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.baskets.affinity import Baskets, frequent_pairs
+from starhouse.baskets.affinity import BASKET, Baskets, frequent_pairs
+from starhouse.model import WALK_IN_CUSTOMER
+from starhouse.models.holdout import cutoff_before_end
 from starhouse.operators.dedup import top_per_key
 from starhouse.operators.ordering import number_rows
 from starhouse.operators.skew import Probe, lookup
+from starhouse.plans.star import Star
 from starhouse.sources.scratch import materialize
 
 # Baskets added to a rule's denominator, which discounts the confidence of rarely bought products.
 _PRIOR_BASKETS = 10
 
 
+def training_baskets(star: Star, held_out_days: int) -> Baskets:
+    """The baskets of known customers and products, without the latest days."""
+    sales = star.sales("customer_id", "product_id", "store_sk")
+    known = sales.dropna(subset=["product_id", "sale_date"]).where(F.col("customer_id") != WALK_IN_CUSTOMER)
+    store = F.coalesce(F.col("store_sk").cast("string"), F.lit(""))
+    known = materialize(known.withColumn("store_id", store).select(*BASKET, "product_id"))
+    return Baskets.from_sales(known.where(F.col("sale_date") <= cutoff_before_end(known, held_out_days)))
+
+
 def basket_rules(baskets: Baskets, min_confidence: float) -> DataFrame:
     """Rules from a ``product_id`` to a ``companion`` that is in at least that share of its baskets."""
     pairs = frequent_pairs(baskets)

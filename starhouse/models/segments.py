@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.frames import side_by_side
+from starhouse.operators.ordering import number_rows
+from starhouse.operators.skew import lookup
 from starhouse.sources.scratch import materialize
 
 _FEATURES = {"recency_z": "recency_days", "frequency_z": "frequency", "monetary_z": "monetary"}
@@ -28,13 +30,16 @@ def standardize(rfm: DataFrame) -> DataFrame:
 def segment_customers(rfm: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each customer's standard scores and ``segment``, from the best of a few k-means runs.
 
-    Customers with equal measures are trained on as one weighted point.
+    Customers with equal measures are trained on as one weighted point. If there are no more such points than
+    segments, each is its own.
     """
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     customers = standardize(rfm)
-    points = assembler.transform(materialize(customers.groupBy(*_FEATURES).count()))
-    if points.isEmpty():
-        return customers.withColumn("segment", F.lit(0).cast("bigint"))
+    distinct = materialize(customers.groupBy(*_FEATURES).count())
+    if distinct.count() <= segments:
+        own_segments = number_rows(distinct.drop("count"), list(_FEATURES), "segment", after=-1)
+        return lookup(customers, own_segments, list(_FEATURES)).select(*customers.columns, "segment")
+    points = assembler.transform(distinct)
 
     def fit(attempt: int) -> KMeansModel:
         start = {"initMode": _STARTS[attempt], "seed": seed + attempt}

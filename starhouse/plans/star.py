@@ -79,7 +79,7 @@ class Star:
         return cls(clean_input(inputs, SALES).withColumnsRenamed(renames), read_dimension)
 
     def sales(self, *columns: str) -> DataFrame:
-        """One row per sale: its date and measures, its exact ``amount`` and the named summary columns."""
+        """One row per sale: its date and measures, its exact ``amount`` and the named summary or fact columns."""
         rows, probe = self.fact, Probe(self.fact, "sale_id")
         for dimension in _suppliers(columns):
             rows = lookup(rows, self._labels(dimension, columns), dimension.surrogate, probe=probe)

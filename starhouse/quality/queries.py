@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.model import CUSTOMERS, DIMENSIONS, ENTITIES, PRODUCTS, SALES, Dimension
+from starhouse.model import CUSTOMERS, DIMENSIONS, ENTITIES, PRODUCTS, SALES
 from starhouse.operators.frames import side_by_side, union_labelled
 from starhouse.plans.gold import build_dimension
 from starhouse.plans.silver import clean_input, first_list_prices
@@ -65,21 +65,15 @@ def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer, product and store ids on sales that no master file knows, with their revenue."""
     inputs = Inputs(spark, source_dir)
-    sales = clean_input(inputs, SALES)
-    orphans = {d.role: sales_checks.orphan_keys(sales, clean_input(inputs, d.entity), d) for d in DIMENSIONS}
-    return union_labelled(orphans, "dimension")
+    masters = {dimension: clean_input(inputs, dimension.entity) for dimension in DIMENSIONS}
+    return sales_checks.orphan_keys(clean_input(inputs, SALES), masters)
 
 
 def members_without_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customers, products and stores that no sale refers to."""
     inputs = Inputs(spark, source_dir)
-    sales = clean_input(inputs, SALES)
-
-    def unsold(dimension: Dimension) -> tuple[str, DataFrame]:
-        members = build_dimension(clean_input(inputs, dimension.entity), dimension)
-        return dimension.role, sales_checks.unsold_members(sales, members, dimension)
-
-    return union_labelled(dict(side_by_side(spark, unsold, DIMENSIONS)), "dimension")
+    built = side_by_side(spark, lambda d: build_dimension(clean_input(inputs, d.entity), d), DIMENSIONS)
+    return sales_checks.unsold_members(clean_input(inputs, SALES), dict(zip(DIMENSIONS, built)))
 
 
 def sales_before_signup(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,40 +1,50 @@
 """Checks of silver sales against the master tables, and a sample of them for auditors."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.money import exact_amount, money
 from starhouse.model import WALK_IN_CUSTOMER, Dimension
+from starhouse.operators.frames import union_labelled
 from starhouse.operators.intervals import as_of_join
 from starhouse.operators.ordering import number_in_groups
 from starhouse.operators.skew import Probe, lookup
 from starhouse.sources.scratch import materialize
 
+_MEMBER = ["dimension", "natural_key"]
 _LOT_BITS = 10
 
 
-def orphan_keys(sales: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """The ids on sales that a master table lacks, with the revenue and the dates that each carries."""
+def orphan_keys(sales: DataFrame, masters: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """The ids on sales that their master table lacks, with the revenue and the dates that each carries."""
+    known = {d.role: members.select(F.col(d.key).alias("natural_key")) for d, members in masters.items()}
     return (
-        sales.groupBy(dimension.key)
+        _mentions(sales, masters)
+        .groupBy(*_MEMBER)
         .agg(
             F.count("*").alias("sale_count"),
-            money(F.sum(exact_amount())).alias("total_sales"),
+            money(F.sum("amount")).alias("total_sales"),
             F.min("sale_date").alias("first_sale_date"),
             F.max("sale_date").alias("last_sale_date"),
         )
-        .join(members, dimension.key, "anti")
-        .withColumnRenamed(dimension.key, "natural_key")
+        .join(union_labelled(known, "dimension"), _MEMBER, "anti")
     )
 
 
-def unsold_members(sales: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """The rows of a dimension whose id occurs on no sale."""
-    return members.join(sales.select(dimension.key).distinct(), dimension.key, "anti").select(
-        F.col(dimension.surrogate).alias("surrogate_key"),
-        F.col(dimension.key).alias("natural_key"),
-        F.col(f"{dimension.role}_name").alias("member_name"),
-    )
+def unsold_members(sales: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """The dimension rows whose id occurs on no sale."""
+    shown = ["surrogate_key", "natural_key", "member_name"]
+    members = {d.role: rows.select(d.surrogate, d.key, f"{d.role}_name").toDF(*shown) for d, rows in dimensions.items()}
+    sold = _mentions(sales, dimensions).select(*_MEMBER).distinct()
+    return union_labelled(members, "dimension").join(sold, _MEMBER, "anti").select("dimension", *shown)
+
+
+def _mentions(sales: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
+    """One row per sale and dimension, so that a single pass over the sales serves all their keys."""
+    keys = [F.col(dimension.key).alias(dimension.role) for dimension in dimensions]
+    return sales.withColumn("amount", exact_amount()).unpivot(["sale_date", "amount"], keys, *_MEMBER)
 
 
 def sales_before_signup(sales: DataFrame, customers: DataFrame) -> DataFrame:

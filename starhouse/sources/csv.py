@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starhouse.model import ddl
 from starhouse.sources.tables import Table
 
-_DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
+_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def read_csv(

@@ -18,6 +18,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from itertools import groupby
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,7 +95,8 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         wanted = [folder for folder in note["folders"] if partitions is None or _label(folder) in partitions]
         reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in wanted])
+        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in wanted or note["folders"][:1]])
+        return rows if wanted else rows.limit(0)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Makes ``rows`` the table's whole content. They may be derived from the table itself."""
@@ -131,8 +133,18 @@ class Table:
 
     def register(self) -> None:
         """Points the catalog name at the current folders, in one step."""
-        pattern = f"{self.path}/{{{','.join(self._note()['folders'])}}}".replace("`", "``")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name} AS SELECT * FROM parquet.`{pattern}`")
+        writes = groupby(self._note()["folders"], key=lambda folder: folder.partition("/")[0])
+        selects = [self._select(name, list(folders)) for name, folders in writes]
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name} AS {' UNION ALL '.join(selects)}")
+
+    def _select(self, name: str, folders: list[str]) -> str:
+        """SQL for what is still in use of one write: all of it, or some of its partitions."""
+        files = f"parquet.`{self.path.replace('`', '``')}/{name}`"
+        if folders == [name]:
+            return f"SELECT * FROM {files}"
+        by = folders[0].removeprefix(f"{name}/").partition("=")[0]
+        labels = ", ".join(f"'{_label(folder)}'" for folder in folders)
+        return f"SELECT * EXCEPT ({by}) FROM {files} WHERE {by} IN ({labels})"
 
     def _note(self) -> dict:
         version = self.version()

@@ -1,7 +1,10 @@
 """The learned models against simple baselines on held-out data, and against leaks from that data."""
 
+from datetime import date, timedelta
+
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from starhouse.baskets.affinity import Baskets
@@ -45,13 +48,12 @@ def test_segments_are_compact_and_lie_on_standard_scores(spark, medium):
     assert distances[np.arange(len(own)), own].sum() <= 1.1 * min(k_means_cost(points, seed) for seed in range(10))
 
 
-def test_five_distinct_customers_fill_five_segments(spark):
-    rows = [(f"C{number}", min(number, 4) * 30, 1, -5.0) for number in range(60)]
+@pytest.mark.parametrize("distinct", [1, 5, 6])
+def test_few_distinct_customers_fill_as_many_segments_as_they_can(spark, distinct):
+    rows = [(f"C{number}", min(number, distinct - 1) * 30, 1, -5.0) for number in range(60)]
     rfm = frame(spark, "customer_id string, recency_days long, frequency long, monetary double", rows)
-    found = segments.segment_customers(rfm)
-    assert sorted(rows_of(found.select("segment", "frequency_z", "monetary_z").distinct())) == [
-        (segment, 0.0, 0.0) for segment in range(5)
-    ]
+    found = segments.segment_customers(rfm).select("segment", "frequency_z", "monetary_z").distinct()
+    assert_same_rows(found, [(segment, 0.0, 0.0) for segment in range(min(distinct, 5))])
 
 
 def test_repeat_purchase_scores_beat_recency_and_the_base_rate(spark, medium):
@@ -91,6 +93,15 @@ def test_the_forecast_beats_zero_and_repeating_the_last_week(spark, medium):
     assert error(forecast.forecast_units) < min(error(0), error(last_week))
 
 
+def test_the_forecast_follows_the_weekdays_and_shrugs_off_a_typo(spark):
+    cutoff = date(2026, 6, 28)
+    days = [cutoff - timedelta(days=back) for back in range(500)]
+    rows = [("S", day, 10**9 if day == cutoff else 200 if day.weekday() == 5 else 100) for day in days]
+    history = frame(spark, "store_id string, sale_date date, units_sold long", rows)
+    for _, day, units in rows_of(demand.forecast_units(history, F.lit(cutoff))):
+        assert units == pytest.approx(200 if day.weekday() == 5 else 100, rel=0.3)
+
+
 def test_sales_after_the_cutoff_influence_no_prediction(small):
     star = Star.from_inputs(small)
     for member, predict in (("customer_id", repeat_purchase.predict_return), ("store_id", demand.forecast_units)):

@@ -82,7 +82,7 @@ def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):
 
 @pytest.mark.parametrize("keep_empty_text", [False, True])
 def test_every_short_text_survives_csv(spark, tmp_path, keep_empty_text):
-    letters = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "a", "\U0001f600"]
+    letters = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "a", "\U0001f600"]
     texts = [None, *("".join(parts) for size in range(4) for parts in itertools.product(letters, repeat=size))]
     types = {"first": "string", "id": "bigint", "last": "string"}
     table = CsvTable(spark, str(tmp_path), "texts", types, keep_empty_text=keep_empty_text)
