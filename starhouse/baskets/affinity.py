@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.functions.columns import all_of
 from starhouse.model import WALK_IN_CUSTOMER
 from starhouse.operators.frames import union_all
 from starhouse.operators.graph import page_rank
+from starhouse.operators.ordering import number_rows
 from starhouse.operators.pairs import BLOCK_SIZE, large_groups, pairs_within
 from starhouse.operators.skew import Probe, lookup
 from starhouse.sources.scratch import materialize
@@ -42,23 +42,26 @@ class Baskets:
 def frequent_pairs(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     """The pairs of products that share at least ``min_baskets`` baskets, with confidence and lift.
 
-    Two exact shortcuts keep the pairing small. Products in fewer baskets than that are removed first.
-    And the largest baskets, up to ``min_baskets - 1`` of them, are not paired up at all: any frequent
-    pair shows in some other basket too. Each product carries a bit per such basket, from which the
-    pair's count is then completed.
+    Two exact shortcuts keep the pairing small. Products in fewer baskets than that are removed first. And
+    the largest baskets are counted through bit masks on the products, not by pairing. A frequent pair need
+    only be discovered in the smallest basket that it shares, so in a masked basket only those products are
+    paired that are in ``min_baskets - 1`` larger ones as well.
     """
-    skipped = []
-    if baskets.large is not None:
-        skipped = baskets.large.orderBy(F.desc("size")).take(min(min_baskets - 1, _MASK_BITS))
-    items = baskets.items.withColumn("mask", _basket_bit(skipped))
+    items = _with_basket_bit(baskets)
     products = materialize(
         items.groupBy("product_id")
-        .agg(F.count("*").alias("baskets"), F.bit_or("mask").alias("mask"))
+        .agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("mask"))
         .where(F.col("baskets") >= min_baskets)
     )
-    pairable = lookup(items.where(F.col("mask") == 0), products.select("product_id"), "product_id", "semi")
-    counted = pairs_within(pairable, BASKET, "product_id", baskets.large).groupBy("a", "b").count()
-    pairs = candidates = materialize(counted.where(F.col("count") >= min_baskets - len(skipped)))
+    is_ordinary = F.col("bit") == 0
+    larger_baskets = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
+    pairable = lookup(items, products, "product_id", "inner").where(is_ordinary | (larger_baskets >= min_baskets - 1))
+    counted = (
+        pairs_within(pairable, BASKET, "product_id", baskets.large, carried=["bit"])
+        .groupBy("a", "b")
+        .agg(F.count_if(is_ordinary).alias("count"))
+    )
+    pairs = candidates = materialize(counted.where(F.col("count") >= min_baskets) if baskets.large is None else counted)
     for side in ("a", "b"):
         details = products.toDF(side, f"baskets_{side}", f"mask_{side}")
         pairs = lookup(pairs, details, side, probe=Probe(candidates))
@@ -117,10 +120,10 @@ def centrality(pairs: DataFrame) -> DataFrame:
     return page_rank(links).withColumnRenamed("node", "product_id")
 
 
-def _basket_bit(chosen: list[Row]) -> Column:
-    """A bit of its own for the items of each chosen basket, and 0 for all other items."""
-    bits = [
-        F.when(all_of(F.col(name) == str(basket[name]) for name in BASKET), 1 << position)
-        for position, basket in enumerate(chosen)
-    ]
-    return F.coalesce(*bits, F.lit(0)).cast("bigint")
+def _with_basket_bit(baskets: Baskets) -> DataFrame:
+    """The items with a ``bit`` for each of the largest baskets, the lowest for the very largest, and else 0."""
+    if baskets.large is None:
+        return baskets.items.withColumn("bit", F.lit(0).cast("bigint"))
+    ranked = number_rows(baskets.large, [F.desc("size"), *BASKET], "place", after=-1)
+    bits = ranked.where(F.col("place") < _MASK_BITS).select(*BASKET, F.expr("shiftleft(1L, int(place))").alias("bit"))
+    return lookup(baskets.items, bits, BASKET).fillna({"bit": 0})

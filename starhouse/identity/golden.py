@@ -17,6 +17,7 @@ from starhouse.functions.columns import ascii_lower, empty_as_null, is_filled
 from starhouse.functions.money import exact_amount, money_or_zero
 from starhouse.identity.matching import links_by_shared, real_email
 from starhouse.model import WALK_IN_CUSTOMER
+from starhouse.operators.dedup import repeated_keys
 from starhouse.operators.graph import connected_components
 from starhouse.operators.near_matches import one_edit_apart
 from starhouse.operators.skew import lookup
@@ -103,6 +104,8 @@ def _purchases(sales: DataFrame) -> DataFrame:
 def _people_by_email(records: DataFrame) -> DataFrame:
     outline = F.concat(F.substring("name", 1, 1), F.substring_index("name", " ", -1))
     known = _comparable(records, "email").select("customer_id", "email", "name", outline.alias("outline"))
+    shared_emails = repeated_keys(known.select("email", "customer_id").distinct(), "email")
+    known = materialize(lookup(known, shared_emails, "email", "semi"))
     # An account may have had two spellings, so its id alone does not identify one.
     spellings = known.groupBy("email", "name").agg(F.min("customer_id").alias("customer_id"))
     spellings = materialize(spellings.withColumn("key", F.struct("customer_id", F.xxhash64("email", "name"))))
@@ -114,9 +117,11 @@ def _people_by_habits(accounts: DataFrame) -> DataFrame:
     """The ``only_fit`` among the people with an email, for the accounts that have none."""
     habits = ["address", "home_store"]
     buyers = _comparable(accounts, *habits)
+    unknown = buyers.where(F.isnull("email"))
+    neighbours = lookup(buyers, unknown.select(*habits).distinct(), habits, "semi")
     known_person = F.when(F.isnotnull("email"), F.col("person"))
     spellings = materialize(
-        buyers.groupBy(*habits, "name").agg(
+        neighbours.groupBy(*habits, "name").agg(
             F.min("customer_id").alias("key"), F.min(known_person).alias("least"), F.max(known_person).alias("greatest")
         )
     )
@@ -131,5 +136,4 @@ def _people_by_habits(accounts: DataFrame) -> DataFrame:
         .join(spellings, "key")
         .select(*habits, "name", "only_fit")
     )
-    unknown = buyers.where(F.isnull("email"))
     return lookup(unknown, fits, [*habits, "name"], "inner").select("customer_id", "only_fit")

@@ -48,8 +48,7 @@ def name_matches(customers: DataFrame) -> DataFrame:
     users = materialize(lookup(people, spellings, spelling).drop("name"))
 
     namesakes = users.where(F.col("users") > 1)
-    group = [*PLACE, "spelling_id"]
-    same = pairs_within(namesakes, group, "customer_id", large_groups(namesakes, group))
+    same = pairs_within(namesakes, ["spelling_id"], "customer_id", large_groups(namesakes, ["spelling_id"]), PLACE)
 
     near = materialize(one_edit_apart(spellings, PLACE, "name", "spelling_id"))
     # The spelling with more users stays on the side of the join that can be salted.

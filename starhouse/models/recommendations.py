@@ -53,19 +53,23 @@ def recommend(baskets: Baskets, count: int = 10, min_confidence: float = 0.03) -
     popular = popular.select("product_id", "place", F.try_divide("count", F.lit(bought.count())).alias("share"))
     customers = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("owned")))
 
-    places = customers.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("owned") + count)).alias("place"))
-    by_popularity = lookup(places, popular, "place", "inner").select("customer_id", "product_id")
-    by_rule = lookup(bought, materialize(basket_rules(baskets, min_confidence)), "product_id", "inner").select(
-        "customer_id", F.col("companion").alias("product_id"), F.col("confidence").cast("decimal(8,7)")
+    places = customers.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
+    by_popularity = lookup(places, popular, "place", "inner").drop("place")
+
+    rules = basket_rules(baskets, min_confidence)
+    rules = materialize(lookup(rules, popular.select(F.col("product_id").alias("companion"), "share"), "companion"))
+    by_rule = lookup(lookup(bought, customers, "customer_id"), rules, "product_id", "inner", Probe(bought)).select(
+        "customer_id", "owned", F.col("companion").alias("product_id"), "share", "confidence"
     )
-    candidates = materialize(
+
+    # Decimals add up the same in any order, which keeps ties between products stable.
+    pull = F.zeroifnull(F.sum(F.col("confidence").cast("decimal(8,7)"))).cast("double")
+    scored = (
         by_rule.unionByName(by_popularity, allowMissingColumns=True)
         .unionByName(bought.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(F.zeroifnull(F.sum("confidence")).cast("double").alias("pull"), F.max("is_owned").alias("is_owned"))
+        .agg((F.max("share") + pull / F.max("owned")).alias("score"), F.max("is_owned").alias("is_owned"))
         .where(F.isnull("is_owned"))
     )
-    scored = lookup(lookup(candidates, popular, "product_id"), customers, "customer_id", probe=Probe(candidates))
-    scored = scored.withColumn("score", F.col("share") + F.col("pull") / F.col("owned"))
     best = top_per_key(scored, ["customer_id"], [F.desc("score"), "product_id"], count, "rec_rank")
     return best.select("customer_id", "rec_rank", "product_id", "score")

@@ -82,7 +82,7 @@ def _highest_in_force(points: DataFrame, spans: DataFrame, key: str, rank: str)
     return (
         points.select(key, "_day", levels.alias("_level"))
         .withColumn("_block", F.expr("shiftright(_day, _level)"))
-        .join(best_per_block, [key, "_level", "_block"])
+        .join(best_per_block.hint("merge"), [key, "_level", "_block"])
         .groupBy(key, "_day")
         .agg(F.max(rank).alias(rank))
     )

@@ -16,8 +16,10 @@ def large_groups(items: DataFrame, group: Sequence[str]) -> DataFrame:
     return materialize(items.groupBy(*group).agg(F.count("*").alias("size")).where(F.col("size") > BLOCK_SIZE))
 
 
-def pairs_within(items: DataFrame, group: Sequence[str], item: str, large: DataFrame | None) -> DataFrame:
-    """Each two distinct items of a group once, as the group's columns and ``a`` < ``b``.
+def pairs_within(
+    items: DataFrame, group: Sequence[str], item: str, large: DataFrame | None, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Each two distinct items of a group once, as ``a`` < ``b``, with the group and its ``carried`` columns.
 
     The :func:`large_groups`, if there are any, are cut into blocks, and each two blocks meet under a
     join key of their own. So no task holds a large group whole, and its pairs are shared out evenly.
@@ -25,16 +27,16 @@ def pairs_within(items: DataFrame, group: Sequence[str], item: str, large: DataF
     """
     sized = items.withColumn("size", F.lit(1)) if large is None else lookup(items, large, group)
     blocks = F.coalesce(F.ceil(F.col("size") / BLOCK_SIZE), F.lit(1)).cast("int")
-    placed = sized.select(
-        *group,
-        item,
-        F.pmod(F.hash(item), blocks).alias("_own"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_met"),
-    ).select(*group, item, "_own", F.least("_own", "_met").alias("_low"), F.greatest("_own", "_met").alias("_high"))
-    left = placed.withColumnsRenamed({item: "a", "_own": "_block_a"})
-    right = placed.withColumnsRenamed({item: "b", "_own": "_block_b"})
+    tile = {"_low": F.least("_own", "_met"), "_high": F.greatest("_own", "_met")}
+    placed = (
+        sized.withColumn("_own", F.pmod(F.hash(item), blocks))
+        .withColumn("_met", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns(tile)
+    )
+    keys = [*group, *carried, *tile]
+    left, right = (placed.select(*keys, item, "_own").toDF(*keys, side, f"_block_{side}") for side in ("a", "b"))
     return (
-        left.join(right.hint("merge"), [*group, "_low", "_high"])
+        left.join(right.hint("merge"), keys)
         .where("a < b AND (_block_a != _block_b OR _low = _high)")
-        .select(*group, "a", "b")
+        .select(*group, *carried, "a", "b")
     )

@@ -133,19 +133,17 @@ class Table:
 
     def register(self) -> None:
         """Points the catalog name at the current folders, in one step."""
-        writes = groupby(self._note()["folders"], key=lambda folder: folder.partition("/")[0])
-        selects = [self._select(name, list(folders)) for name, folders in writes]
+        folders, root = self._note()["folders"], self.path.replace("`", "``")
+        selects = []
+        if whole := [folder for folder in folders if not _label(folder)]:
+            pattern = whole[0] if len(whole) == 1 else "{" + ",".join(whole) + "}"
+            selects.append(f"SELECT * FROM parquet.`{root}/{pattern}`")
+        for prefix, partitions in groupby(filter(_label, folders), key=lambda folder: folder.partition("=")[0]):
+            write, column = prefix.split("/")
+            labels = ", ".join(f"'{_label(folder)}'" for folder in partitions)
+            selects.append(f"SELECT * EXCEPT ({column}) FROM parquet.`{root}/{write}` WHERE {column} IN ({labels})")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name} AS {' UNION ALL '.join(selects)}")
 
-    def _select(self, name: str, folders: list[str]) -> str:
-        """SQL for what is still in use of one write: all of it, or some of its partitions."""
-        files = f"parquet.`{self.path.replace('`', '``')}/{name}`"
-        if folders == [name]:
-            return f"SELECT * FROM {files}"
-        by = folders[0].removeprefix(f"{name}/").partition("=")[0]
-        labels = ", ".join(f"'{_label(folder)}'" for folder in folders)
-        return f"SELECT * EXCEPT ({by}) FROM {files} WHERE {by} IN ({labels})"
-
     def _note(self) -> dict:
         version = self.version()
         if not version:

@@ -25,18 +25,33 @@ def contents() -> list[set[str]]:
 
 @pytest.fixture(scope="module")
 def baskets(spark, contents) -> Baskets:
+    return baskets_of(spark, contents)
+
+
+def baskets_of(spark, contents: list[set[str]]) -> Baskets:
     rows = [(f"C{number}", "S", date(2026, 1, 1), item) for number, items in enumerate(contents) for item in items]
     rows += rows[:50] + [("CU1", "S", date(2026, 1, 1), "P1"), ("C0", "S", None, "P2")]
     sales = frame(spark, "customer_id string, store_id string, sale_date date, product_id string", rows)
     return Baskets.from_sales(sales)
 
 
+def pair_counts(contents: list[set[str]], min_baskets: int) -> list[tuple]:
+    counts = Counter(pair for items in contents for pair in itertools.combinations(sorted(items), 2))
+    return [(*pair, count) for pair, count in counts.items() if count >= min_baskets]
+
+
 @pytest.mark.parametrize("min_baskets", [3, 6])
 def test_pairs_count_the_large_baskets_that_were_not_paired_up(baskets, contents, min_baskets):
-    counts = Counter(pair for items in contents for pair in itertools.combinations(sorted(items), 2))
-    expected = [(*pair, count) for pair, count in counts.items() if count >= min_baskets]
     assert baskets.count == len(contents) and baskets.large.count() == 4
-    assert_same_rows(frequent_pairs(baskets, min_baskets).select("product_a", "product_b", "pair_baskets"), expected)
+    found = frequent_pairs(baskets, min_baskets)
+    assert_same_rows(found.select("product_a", "product_b", "pair_baskets"), pair_counts(contents, min_baskets))
+
+
+def test_pairs_that_only_large_baskets_share_are_found_beyond_the_masked_ones(spark):
+    draw = random.Random(8)
+    contents = [{f"P{item}" for item in draw.sample(range(3000), BLOCK_SIZE + 1 + extra)} for extra in range(70)]
+    found = frequent_pairs(baskets_of(spark, contents))
+    assert_same_rows(found.select("product_a", "product_b", "pair_baskets"), pair_counts(contents, 3))
 
 
 def test_sets_of_every_size_are_found(baskets, contents):
