@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.files import export, generator
 from starhouse.files.cleaning import clean_files
+from starhouse.files.landing import LANDED_ENTITIES
 from starhouse.files.layout import raw_csv
 from starhouse.files.modelling import build_star_files, version_customer_file
 from starhouse.history.changes import apply_moves
@@ -19,10 +20,28 @@ from starhouse.plans.bronze import SourceReader
 from starhouse.plans.full_run import run_warehouse
 from starhouse.plans.star import Star
 from starhouse.plans.warehouse import Warehouse
-from starhouse.reports.kpis import HEADLINE_KPIS
+from starhouse.reports import customers, kpis, products, stores
 from starhouse.sources.csv import read_csv
+from starhouse.sources.folders import Folder
 from starhouse.sources.inputs import INPUT_TYPES, Inputs
 from starhouse.sources.tables import Table
+from starhouse.streaming.batches import drain
+from starhouse.streaming.landing import load_landing_folder
+
+_REPORTS = {
+    **kpis.HEADLINE_KPIS,
+    "cube": kpis.cube,
+    "category_growth": products.monthly_category_growth,
+    "revenue_bridge": products.revenue_bridge,
+    "top_products": products.top_per_category,
+    "abc_classes": products.abc_classes,
+    "store_days": stores.daily_series,
+    "store_scorecard": stores.scorecard,
+    "unusual_days": stores.unusual_days,
+    "rfm": customers.rfm_scores,
+    "cohorts": customers.cohort_retention,
+    "active_customers": customers.rolling_active,
+}
 
 _OPTIONS = {
     "--source-format": {
@@ -37,7 +56,7 @@ _OPTIONS = {
     "--seed": {"type": int, "default": 0},
     "--output": {"help": "a new folder for the whole result, as Parquet"},
     "--superseded": {"action": "store_true", "help": "list the folders that are no longer in use instead"},
-    "kpi": {"choices": list(HEADLINE_KPIS)},
+    "title": {"choices": list(_REPORTS)},
 }
 
 
@@ -63,9 +82,17 @@ def merge_sales(spark: SparkSession, location: str, feed: str) -> DataFrame:
     return warehouse.row_counts("gold")
 
 
-def report(spark: SparkSession, location: str, kpi: str) -> DataFrame:
-    """Shows a headline KPI of a loaded warehouse."""
-    return HEADLINE_KPIS[kpi](Star.stored(Warehouse(spark, location)))
+def load_landed(spark: SparkSession, landing_folder: str, location: str) -> None:
+    """Appends the CSV files that have landed in customers/ and sales/ since the last call to bronze."""
+    warehouse = Warehouse.open(spark, location)
+    for entity in LANDED_ENTITIES:
+        if Folder(spark, landing_folder).has(entity.name):
+            drain(load_landing_folder(warehouse, landing_folder, entity))
+
+
+def report(spark: SparkSession, location: str, title: str, output: str | None) -> DataFrame:
+    """Computes a KPI or another report from a loaded warehouse."""
+    return _saved(_REPORTS[title](Star.stored(Warehouse(spark, location))), output)
 
 
 def generate(spark: SparkSession, source: str, raw_folder: str, source_format: str, count: int, seed: int) -> DataFrame:
@@ -84,11 +111,7 @@ def query(spark: SparkSession, name: str, source: str, output: str | None) -> Da
     queries = named_queries()
     if name not in queries:
         raise SystemExit(f"There is no query {name}. Choose from: {', '.join(sorted(queries))}")
-    result = queries[name](spark, source)
-    if output is None:
-        return result
-    result.write.parquet(output)
-    return spark.read.parquet(output)
+    return _saved(queries[name](spark, source), output)
 
 
 def folders(spark: SparkSession, table_path: str, superseded: bool) -> None:
@@ -102,7 +125,8 @@ _COMMANDS: dict[str, tuple[Callable[..., DataFrame | None], str]] = {
     "load": (load, "source location --source-format --moves --run-date --strict"),
     "record-moves": (record_moves, "location feed --run-date"),
     "merge-sales": (merge_sales, "location feed"),
-    "report": (report, "location kpi"),
+    "load-landed": (load_landed, "landing_folder location"),
+    "report": (report, "location title --output"),
     "generate": (generate, "source raw_folder --source-format --count --seed"),
     "clean-files": (clean_files, "raw_folder processed_folder --strict"),
     "build-files": (build_star_files, "processed_folder gold_folder"),
@@ -142,5 +166,12 @@ def _source_reader(spark: SparkSession, source: str, source_format: str) -> Sour
     return Inputs(spark, source).read_as_stored
 
 
+def _saved(result: DataFrame, output: str | None) -> DataFrame:
+    if output is None:
+        return result
+    result.write.parquet(output)
+    return result.sparkSession.read.parquet(output)
+
+
 def _read_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     return read_csv(spark, [path], INPUT_TYPES[name]) if path.endswith(".csv") else spark.read.parquet(path)

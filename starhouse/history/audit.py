@@ -7,6 +7,8 @@ from starhouse.functions.columns import any_of, differs, names_where
 from starhouse.model import OPEN_END, Dimension
 from starhouse.operators.ordering import Scan, max_after, max_before, min_after, number_in_groups, scan_groups
 from starhouse.operators.skew import lookup
+from starhouse.sources.scratch import materialize
+from starhouse.sources.tables import Table
 
 
 def history_of(versions: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -76,6 +78,13 @@ def repair(versions: DataFrame, dimension: Dimension) -> DataFrame:
     return scanned.withColumns({**sound, "repaired": repaired}).select(*dimension.columns, "repaired")
 
 
+def store_repaired(table: Table, versions: DataFrame, dimension: Dimension) -> DataFrame:
+    """Replaces a stored dimension by the :func:`repair` of ``versions``, its own or inherited, and returns that."""
+    repaired = materialize(repair(versions, dimension))
+    table.replace(repaired.drop("repaired"))
+    return repaired
+
+
 def key_remap(old_versions: DataFrame, rebuilt: DataFrame, dimension: Dimension) -> DataFrame:
     """Maps each old surrogate key to the member's key in a rebuilt dimension, and says what is lost."""
     old_key, new_key = f"old_{dimension.surrogate}", f"new_{dimension.surrogate}"

@@ -58,8 +58,8 @@ def scd2_integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scd2_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     """The inherited dimension, stored with abutting intervals and one current row per customer."""
-    table = Warehouse.temporary(spark).table("gold", "dim_customer_repaired")
-    return store(table, audit.repair(_inherited(spark, source_dir), DIM_CUSTOMER))
+    table = Warehouse.temporary(spark).dimension(DIM_CUSTOMER)
+    return audit.store_repaired(table, _inherited(spark, source_dir), DIM_CUSTOMER)
 
 
 def latest_customer_version(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,10 +9,8 @@ from starhouse.sources.scratch import scratch_scope
 from starhouse.sources.tables import Table
 
 
-def feed_table(
-    stream: DataFrame, table: Table, load: Callable[[DataFrame, str], None], output_mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that calls ``load(rows, batch)`` for each batch, and keeps its progress beside the table.
+def feed_table(stream: DataFrame, table: Table, load: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+    """A writer that calls ``load(rows, batch)`` for each batch of a stream without state.
 
     After a stop Spark delivers the last batch again. ``load`` must write ``table`` last and hand it the
     batch's name: then a batch that was completed is recognised and skipped here.
@@ -24,8 +22,17 @@ def feed_table(
             with scratch_scope():
                 load(rows, batch)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(load_once)
-    return writer.option("checkpointLocation", f"{table.path}/_stream")
+    return _writer(stream, table).foreachBatch(load_once)
+
+
+def mirror_in_table(
+    totals: DataFrame, table: Table, present: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataStreamWriter:
+    """A writer that replaces ``table`` by ``present(all rows of a streaming aggregation)`` after each batch.
+
+    A batch that is delivered again must not be skipped, because Spark saves its state only by computing it.
+    """
+    return _writer(totals, table).outputMode("complete").foreachBatch(lambda rows, _: table.replace(present(rows)))
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -35,3 +42,8 @@ def drain(writer: DataStreamWriter) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _writer(stream: DataFrame, table: Table) -> DataStreamWriter:
+    """The stream's progress is kept inside the table's folder, so the two are copied or retired together."""
+    return stream.writeStream.option("checkpointLocation", f"{table.path}/_stream")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starhouse.functions.columns import is_filled
 from starhouse.functions.parsing import parse_date
 from starhouse.sources.tables import Table
-from starhouse.streaming.batches import feed_table
+from starhouse.streaming.batches import mirror_in_table
 
 _SPELL_TYPES = {
     "store_id": "string",
@@ -39,7 +39,7 @@ def monitor_lateness(deliveries: DataFrame, table: Table, allowed_days: int = 2)
         )
     )
     table.create_if_missing(dict(hours.dtypes))
-    return feed_table(hours, table, table.replace, output_mode="complete")
+    return mirror_in_table(hours, table)
 
 
 def monitor_uptime(deliveries: DataFrame, table: Table, longest_pause_days: int = 2) -> DataStreamWriter:
@@ -56,12 +56,8 @@ def monitor_uptime(deliveries: DataFrame, table: Table, longest_pause_days: int
         .groupBy("store_id", F.col("received_at").cast("date").alias("day"))
         .agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"), F.count("*").alias("rows"))
     )
-
-    def load(all_days: DataFrame, batch: str) -> None:
-        table.replace(_spells(all_days, timedelta(days=longest_pause_days)), batch)
-
     table.create_if_missing(_SPELL_TYPES)
-    return feed_table(days, table, load, output_mode="complete")
+    return mirror_in_table(days, table, lambda all_days: _spells(all_days, timedelta(days=longest_pause_days)))
 
 
 def _spells(days: DataFrame, longest_pause: timedelta) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -88,15 +88,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-@contextmanager
-def stopped_before_publishing(table_name: str) -> Iterator[None]:
+def stopped_before_publishing(table_name: str) -> AbstractContextManager:
     """Expects the code inside to write that table, and stops it after the files but before they count."""
+    return _stopped_at(table_name, is_published=False)
+
+
+def stopped_after_publishing(table_name: str) -> AbstractContextManager:
+    """Expects the code inside to write that table, and stops it as soon as the change counts."""
+    return _stopped_at(table_name, is_published=True)
+
+
+@contextmanager
+def _stopped_at(table_name: str, is_published: bool) -> Iterator[None]:
     publish = Folder.create_text
 
-    def publish_others(folder: Folder, name: str, text: str) -> None:
-        if folder.url().endswith(f"/{table_name}"):
+    def publish_and_stop(folder: Folder, name: str, text: str) -> None:
+        is_target = folder.url().endswith(f"/{table_name}")
+        if is_published or not is_target:
+            publish(folder, name, text)
+        if is_target:
             raise InterruptedError("stopped on purpose")
-        publish(folder, name, text)
 
-    with mock.patch.object(Folder, "create_text", publish_others), pytest.raises(Exception, match="stopped on purpose"):
+    with mock.patch.object(Folder, "create_text", publish_and_stop), pytest.raises(Exception, match="on purpose"):
         yield

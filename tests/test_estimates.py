@@ -2,6 +2,8 @@
 
 from bisect import bisect_left, bisect_right
 
+import pytest
+
 from starhouse.model import SALES
 from starhouse.plans.silver import clean_input
 from starhouse.quality import queries as quality
@@ -10,27 +12,32 @@ from starhouse.reports import queries as reports
 from tests.support import ask, assert_same_rows, rows_of
 
 
-def test_distinct_customers_are_estimated_closely_at_every_level(spark, medium):
+@pytest.fixture(params=["medium", "awkward"])
+def inputs(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_distinct_customers_are_estimated_closely_at_every_level(spark, inputs):
     exact = ask(
-        medium,
+        inputs,
         "SELECT ['state_month', 'state', NULL, 'all'][grouping(store_state, sale_month) + 1], store_state, sale_month,"
         " count(*), count(DISTINCT customer_id)"
         " FROM exact_summary WHERE customer_id IS NOT NULL GROUP BY ROLLUP (store_state, sale_month)",
     )
     truth = {row[:4]: row[4] for row in exact}
-    estimates = {row[:4]: row[4] for row in rows_of(reports.approx_unique_customers(spark, medium.folder))}
+    estimates = {row[:4]: row[4] for row in rows_of(reports.approx_unique_customers(spark, inputs.folder))}
     assert estimates.keys() == truth.keys()
     assert all(abs(estimates[group] - count) <= max(2, 0.05 * count) for group, count in truth.items())
 
 
-def test_quantiles_are_real_amounts_near_their_rank(spark, medium):
+def test_quantiles_are_real_amounts_near_their_rank(spark, inputs):
     exact = ask(
-        medium,
+        inputs,
         "SELECT category, list(sales_amount ORDER BY sales_amount)"
         " FROM sales_summary WHERE sales_amount IS NOT NULL GROUP BY category",
     )
     amounts_by_category = dict(exact)
-    for category, count, *found in rows_of(reports.approx_amount_quantiles(spark, medium.folder)):
+    for category, count, *found in rows_of(reports.approx_amount_quantiles(spark, inputs.folder)):
         amounts, slack = amounts_by_category.pop(category), 0.001 * count + 1
         assert count == len(amounts) and found == sorted(found)
         for share, amount in zip((0.5, 0.9, 0.99), found):
@@ -39,28 +46,31 @@ def test_quantiles_are_real_amounts_near_their_rank(spark, medium):
     assert not amounts_by_category
 
 
-def test_every_dominant_key_is_spotted_and_no_rare_one(spark, medium):
+def test_every_dominant_key_is_spotted_and_no_rare_one(spark, inputs):
     exact = ask(
-        medium,
+        inputs,
         "SELECT column_name, trim(cell, ' ') AS id, count(*) FROM source_cells"
         " WHERE table_name = 'raw_sales' AND column_name LIKE '%_id' AND id <> '' GROUP BY ALL",
     )
-    counts, total = {row[:2]: row[2] for row in exact}, medium.read("raw_sales").count()
-    reported = {row[:2]: row[2:] for row in rows_of(quality.approx_hot_keys(spark, medium.folder))}
+    counts, total = {row[:2]: row[2] for row in exact}, inputs.read("raw_sales").count()
+    reported = {row[:2]: row[2:] for row in rows_of(quality.approx_hot_keys(spark, inputs.folder))}
     assert {key for key, count in counts.items() if count >= 0.01 * total} <= reported.keys()
     for key, (estimate, total_rows) in reported.items():
         assert total_rows == total and counts[key] >= 0.005 * total
         assert abs(estimate - counts[key]) <= 0.002 * total + 1
 
 
-def test_the_audit_sample_has_exact_sizes_and_weights_and_no_bias(spark, medium):
-    picked = quality.sales_audit_sample(spark, medium.folder)
+def test_the_audit_sample_has_exact_sizes_and_weights(spark, inputs):
+    picked = quality.sales_audit_sample(spark, inputs.folder)
     sizes = ask(
-        medium,
+        inputs,
         "SELECT store_id, count(*) / ceil(count(*) / 100), ceil(count(*) / 100)::BIGINT FROM silver_sales GROUP BY 1",
     )
     assert_same_rows(picked.groupBy("store_id", "sample_weight").count(), sizes)
 
+
+def test_the_audit_sample_holds_real_sales_and_favours_neither_early_nor_late_ones(spark, medium):
+    picked = quality.sales_audit_sample(spark, medium.folder)
     sales = ask(
         medium,
         "SELECT sale_id, store_id, sale_date, sales_amount, sale_id < median(sale_id) OVER (PARTITION BY store_id)"

@@ -109,6 +109,15 @@ def test_the_warehouse_commands_load_update_and_report(spark, raw, tmp_path, cap
     assert_same_rows(spark.table("silver.sales"), spark.table("delivered_silver.sales"))
 
 
+def test_landed_files_are_loaded_once_by_the_command(spark, tmp_path):
+    (tmp_path / "landing" / "sales").mkdir(parents=True)
+    (tmp_path / "landing" / "sales" / "monday.csv").write_text(RAW_FILES["sales"] + '4,"cut short\n')
+    for _ in range(2):
+        main(["load-landed", f"{tmp_path}/landing", f"{tmp_path}/warehouse"])
+    assert_same_rows(spark.table("bronze.landed_sales").select("line_no", "sale_id"), [(2, 1), (3, 2), (4, 3)])
+    assert rows_of(spark.table("bronze.rejected_sales")) == [("sales/monday.csv", 5, '4,"cut short', "bad_quoting")]
+
+
 def test_a_named_query_can_be_run_and_saved(spark, small, tmp_path):
     main(["query", "kpi_overall", small.folder, "--output", f"{tmp_path}/result"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), sql_rows(small, "kpi_overall"))
@@ -123,13 +132,13 @@ def test_generated_sales_replace_the_raw_ones_at_the_first_list_price(spark, raw
     assert_same_rows(sales.select("product_id", "unit_price").distinct(), [("P1", "10.0"), ("P2", "2.5")])
 
 
-def test_generated_sales_are_drawn_evenly_and_independently(spark, small):
+def test_generated_sales_are_drawn_evenly_and_independently(spark, awkward):
     count = 100_000
-    sales = queries.generate_sales(spark, small.folder, count).toPandas()
+    sales = queries.generate_sales(spark, awkward.folder, count).toPandas()
     choices = {
-        "customer_id": [row[0] for row in sql_rows(small, "silver_customers")],
-        "product_id": [row[0] for row in sql_rows(small, "silver_products")],
-        "store_id": [row[0] for row in sql_rows(small, "silver_stores")],
+        "customer_id": [row[0] for row in sql_rows(awkward, "silver_customers")],
+        "product_id": [row[0] for row in sql_rows(awkward, "silver_products")],
+        "store_id": [row[0] for row in sql_rows(awkward, "silver_stores")],
         "quantity": range(1, 6),
         "sale_date": [date(2026, 1, 1) + timedelta(days=offset) for offset in range(251)],
     }
@@ -142,7 +151,7 @@ def test_generated_sales_are_drawn_evenly_and_independently(spark, small):
     assert sorted(sales.sale_id) == list(range(1, count + 1))
 
     prices = ask(
-        small,
+        awkward,
         "SELECT product_id, coalesce(first(price ORDER BY row_no), -1) FROM typed_products"
         " WHERE product_id <> '' GROUP BY product_id",
     )

@@ -17,12 +17,12 @@ from starhouse.streaming import landing, monitors, queries, sales
 from starhouse.streaming.batches import drain
 from starhouse.streaming.moves import maintain_customer_history
 from tests.awkward_inputs import write_table
-from tests.support import ask, assert_same_rows, rows_of, sql_rows, stopped_before_publishing
+from tests.support import ask, assert_same_rows, rows_of, sql_rows, stopped_after_publishing, stopped_before_publishing
 
 
 @pytest.fixture
 def deliver(spark, tmp_path, awkward_tables):
-    """Streams a table in three batches, and stops the job in the second before each named table is published."""
+    """Streams a table in three batches. The second is stopped before each named table, and after the last."""
 
     def run(name: str, job: Callable[[DataFrame], DataStreamWriter], *stops: str, after_first=lambda: None):
         folder, rows = tmp_path / f"{name}.parquet", awkward_tables[name]
@@ -38,6 +38,8 @@ def deliver(spark, tmp_path, awkward_tables):
         for table_name in stops:
             with stopped_before_publishing(table_name):
                 resume()
+        with stopped_after_publishing(stops[-1]):
+            resume()
         write_table(folder / "backdated.parquet", name, rows[2::3])
         os.utime(folder / "backdated.parquet", (10**9, 10**9))
         resume()
@@ -110,8 +112,9 @@ def test_each_landed_file_is_loaded_once(small, warehouse, tmp_path):
     resume()
     for name, content in files.items():
         (tmp_path / "landing" / name).write_bytes(content.encode())
-    with stopped_before_publishing("landed_sales"):
-        resume()
+    for stopped in (stopped_before_publishing, stopped_after_publishing):
+        with stopped("landed_sales"):
+            resume()
     for _ in range(2):
         resume()
 
