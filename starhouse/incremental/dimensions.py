@@ -43,7 +43,7 @@ def upsert_products(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
 
 def add_placeholders(warehouse: Warehouse, sales: DataFrame) -> None:
-    """Gives each customer who has sales but no current dimension row an empty one, so no fact lacks a key.
+    """Gives each customer who has sales but no dimension row an empty one, so that their facts get a key.
 
     A side table notes which rows were inferred, since a real customer may have empty columns too. It is
     written first: after a stop between the two writes, a second run arrives at the same keys.
@@ -51,7 +51,8 @@ def add_placeholders(warehouse: Warehouse, sales: DataFrame) -> None:
     table, register = warehouse.dimension(DIM_CUSTOMER), _register(warehouse)
     stored = table.read()
     highest = highest_key(stored, DIM_CUSTOMER)
-    unknown = sales.select("customer_id").distinct().join(stored.where("is_current"), "customer_id", "anti")
+    buyers, known = (rows.select("customer_id").distinct() for rows in (sales, stored))
+    unknown = buyers.join(known, "customer_id", "anti")
     numbered = number_rows(unknown, ["customer_id"], "customer_sk", after=highest)
 
     entries = numbered.withColumn("is_placeholder", F.lit(True))

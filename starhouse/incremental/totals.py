@@ -4,7 +4,7 @@ Totals keep their money as exact decimals. Adding the entering sales and subtrac
 therefore gives exactly what a fresh aggregation would, after any number of batches.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,27 +16,35 @@ from starhouse.operators.merge import SIGN, apply_changes
 from starhouse.plans.warehouse import Warehouse
 from starhouse.sources.tables import Table
 
-_MEASURES = {"transactions": "bigint", "units_sold": "bigint", "amount": "decimal(38,6)"}
+_MEASURES = ("transactions", "units_sold", "amount")
 
 
 @dataclass(frozen=True)
 class StoredTotals:
-    """Transactions, units and revenue per combination of the ``groups``, given as names and types."""
+    """Transactions, units and revenue of the ``sales`` table per combination of the ``groups`` columns.
+
+    ``describe`` adds any of these columns that the sales lack.
+    """
 
     table: Table
-    groups: Mapping[str, str]
+    sales: Table
+    groups: Sequence[str]
+    describe: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-    def create_if_missing(self) -> None:
-        self.table.create_if_missing({**self.groups, **_MEASURES})
+    def catch_up(self) -> None:
+        """Sums the sales afresh, unless the totals describe their current version.
 
-    def rebuild(self, sales: DataFrame, batch: str) -> None:
-        """Replaces the totals by those of the given sales."""
-        self.table.replace(self._summed(self._terms(sales.withColumn(SIGN, F.lit(1)))), batch)
+        That is needed at first, after a stop between the two writes of :meth:`apply`, and when another job
+        has changed the sales.
+        """
+        if self.table.last_batch() != self._sales_version():
+            self._store(self._terms(self.sales.read().withColumn(SIGN, F.lit(1))))
 
-    def add(self, changes: DataFrame, batch: str) -> None:
-        """Adds signed sales to the totals, unless ``batch`` is the one that was added last."""
-        if self.table.last_batch() != batch:
-            self.table.replace(self._summed(self._terms(changes).unionByName(self.table.read())), batch)
+    def apply(self, changes: DataFrame, batch: str | None = None) -> None:
+        """Applies signed changes to the sales, and moves the totals by the same changes."""
+        self.catch_up()
+        if apply_changes(self.sales, changes, "sale_id", batch):
+            self._store(self._terms(changes).unionByName(self.table.read()))
 
     def read(self) -> DataFrame:
         """One row per group that has a sale, with revenue in cents and 0 for sums over nothing."""
@@ -50,32 +58,24 @@ class StoredTotals:
     def _terms(self, changes: DataFrame) -> DataFrame:
         values = (F.lit(1), F.col("quantity"), exact_amount())
         signed = [(value * F.col(SIGN)).alias(name) for name, value in zip(_MEASURES, values)]
-        return changes.select(*self.groups, *signed)
+        return self.describe(changes).select(*self.groups, *signed)
 
-    def _summed(self, terms: DataFrame) -> DataFrame:
+    def _store(self, terms: DataFrame) -> None:
         sums = terms.groupBy(*self.groups).agg(*[F.sum(name).alias(name) for name in _MEASURES])
-        return sums.where(F.col("transactions") != 0)
+        self.table.replace(sums.where(F.col("transactions") != 0), self._sales_version())
+
+    def _sales_version(self) -> str:
+        return f"sales-{self.sales.version()}"
 
 
 def daily_store_totals(warehouse: Warehouse) -> StoredTotals:
-    """The warehouse's totals per day and store."""
-    return StoredTotals(warehouse.table("gold", "daily_store_totals"), {"sale_date": "date", "store_sk": "bigint"})
+    """The fact's totals per day and store."""
+    return StoredTotals(warehouse.table("gold", "daily_store_totals"), warehouse.fact, ("sale_date", "store_sk"))
 
 
 def merge_and_refresh(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Merges a batch of updates into the fact, and moves the daily store totals by the same changes.
+    """Merges a batch of updates into the fact, and moves the daily store totals by the changed sales only.
 
-    A batch that the fact already has yields no changes, so it counts once. The totals note the version of
-    the fact that they describe, and are summed afresh only if that is not the current one: at first, after
-    a stop between the two writes, or when another job has changed the fact.
+    A batch that the fact already has yields no changes, so it counts once.
     """
-    fact, totals = warehouse.fact, daily_store_totals(warehouse)
-    if totals.table.last_batch() != _version_name(fact):
-        totals.rebuild(fact.read(), _version_name(fact))
-    changes = fact_changes(warehouse, latest_updates(feed))
-    apply_changes(fact, changes, "sale_id")
-    totals.add(changes, _version_name(fact))
-
-
-def _version_name(fact: Table) -> str:
-    return f"fact-{fact.version()}"
+    daily_store_totals(warehouse).apply(fact_changes(warehouse, latest_updates(feed)))

@@ -22,8 +22,7 @@ _PRIOR_BASKETS = 10
 
 def training_baskets(star: Star, held_out_days: int) -> Baskets:
     """The baskets of known customers and products, without the latest days."""
-    sales = star.sales("customer_id", "product_id", "store_sk")
-    known = sales.dropna(subset=["product_id", "sale_date"]).where(F.col("customer_id") != WALK_IN_CUSTOMER)
+    known = star.dated_sales("product_id", "customer_id", "store_sk").where(F.col("customer_id") != WALK_IN_CUSTOMER)
     store = F.coalesce(F.col("store_sk").cast("string"), F.lit(""))
     known = materialize(known.withColumn("store_id", store).select(*BASKET, "product_id"))
     return Baskets.from_sales(known.where(F.col("sale_date") <= cutoff_before_end(known, held_out_days)))

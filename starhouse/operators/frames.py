@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -35,5 +36,5 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], types: Mapping[s
 def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Runs ``step`` for a few independent items at once, so small tables don't leave the cluster idle."""
     with ThreadPoolExecutor(len(items)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step), item) for item in items]
         return [future.result() for future in started]

@@ -32,6 +32,7 @@ class HotKeys:
 
     keys: Sequence[str]
     hashes_by_splits: Mapping[int, Sequence[int]]
+    row_id: str | None = None
 
     def __bool__(self) -> bool:
         return bool(self.hashes_by_splits)
@@ -39,11 +40,12 @@ class HotKeys:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Gives each row one of its key's salts.
 
-        The salt is no random number, so a retried task sends every row where it went before. The
-        partition's number is mixed in to separate identical rows.
+        The salt is no random number, so a retried task sends every row where it went before. It comes from
+        the unique ``row_id`` if the rows have it, which leaves Spark free to prune columns and push filters
+        down. Otherwise it comes from the whole row and, to separate identical rows, its partition.
         """
-        spread = F.hash(*rows.columns, F.spark_partition_id())
-        return rows.withColumn(SALT, F.pmod(spread, F.expr(self.splits_sql())))
+        varying = [self.row_id] if self.row_id in rows.columns else [*rows.columns, F.spark_partition_id()]
+        return rows.withColumn(SALT, F.pmod(F.hash(*varying), F.expr(self.splits_sql())))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeats each row once per salt of its key."""
@@ -76,7 +78,7 @@ class Probe:
         There can be at most two of them per partition, and there are none in a small frame.
         """
         if is_small(self.rows):
-            return HotKeys(keys, {})
+            return HotKeys(keys, {}, self.row_id)
         slots = 2 * int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         hashes = self._picked().select(F.xxhash64(*keys).alias("hash"))
         counts = dict(hashes.rollup("hash").count().orderBy(F.desc("count")).take(slots + 1))
@@ -85,7 +87,7 @@ class Probe:
         for key_hash, count in counts.items():
             if count >= _FEWEST_SIGHTINGS and count * slots > total:
                 hashes_by_splits[2 ** math.ceil(math.log2(2 * count * slots / total))].append(key_hash)
-        return HotKeys(keys, dict(hashes_by_splits))
+        return HotKeys(keys, dict(hashes_by_splits), self.row_id)
 
     def _picked(self) -> DataFrame:
         if self.row_id is None:

@@ -35,19 +35,20 @@ def build_dimension(members: DataFrame, dimension: Dimension, order: str | None
     return numbered.select(*dimension.columns)
 
 
-def build_fact(sales: DataFrame, read_dimension: DimensionReader) -> DataFrame:
+def build_fact(sales: DataFrame, read_dimension: DimensionReader, ids_repeat: bool = False) -> DataFrame:
     """Swaps the sales' natural keys for surrogate keys. An unknown id gives a null key; the sale stays.
 
     A sale is bound to the customer's current version whatever its date, because many sales precede
-    the signup and would otherwise lose their customer.
+    the signup and would otherwise lose their customer. Set ``ids_repeat`` if ``sale_id`` is not unique, so
+    that the work is not spread by it.
     """
-    fact = sales
+    fact, probe = sales, Probe(sales, None if ids_repeat else "sale_id")
     for dimension in DIMENSIONS:
         members = read_dimension(dimension)
         if dimension.tracked:
             members = members.where("is_current")
         keys = members.select(dimension.key, dimension.surrogate)
-        fact = lookup(fact, keys, dimension.key, probe=Probe(sales, "sale_id"))
+        fact = lookup(fact, keys, dimension.key, probe=probe)
     return with_amount(fact).select(*FACT_TYPES)
 
 

@@ -105,14 +105,18 @@ class Star:
             .agg(*[F.sum(name).alias(name) for name in measures])
         )
 
+    def dated_sales(self, member_id: str, *columns: str) -> DataFrame:
+        """The :meth:`sales` that have a date and whose ``member_id`` is known to its dimension."""
+        return self.sales(member_id, *columns).where(F.isnotnull(member_id) & F.isnotnull("sale_date"))
+
     def daily(self, member_id: str) -> DataFrame:
         """``transactions``, ``units_sold`` and exact ``amount`` per known member and day with a sale.
 
         However busy a member is, it has at most one row per calendar day, so windows over one
         member's rows are safe.
         """
-        dated = self.sales(member_id).dropna(subset=[member_id, "sale_date"])
-        return dated.groupBy(member_id, "sale_date").agg(
+        days = self.dated_sales(member_id).groupBy(member_id, "sale_date")
+        return days.agg(
             F.count("*").alias("transactions"),
             F.sum("quantity").alias("units_sold"),
             F.sum("amount").alias("amount"),

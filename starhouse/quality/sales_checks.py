@@ -37,7 +37,8 @@ def unsold_members(sales: DataFrame, dimensions: Mapping[Dimension, DataFrame])
     """The dimension rows whose id occurs on no sale."""
     shown = ["surrogate_key", "natural_key", "member_name"]
     members = {d.role: rows.select(d.surrogate, d.key, f"{d.role}_name").toDF(*shown) for d, rows in dimensions.items()}
-    sold = _mentions(sales, dimensions).select(*_MEMBER).distinct()
+    # Stored, because Spark would push the join into the union and compute this side once per dimension.
+    sold = materialize(_mentions(sales, dimensions).select(*_MEMBER).distinct())
     return union_labelled(members, "dimension").join(sold, _MEMBER, "anti").select("dimension", *shown)
 
 

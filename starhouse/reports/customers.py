@@ -66,8 +66,7 @@ def _with_scores(rows: DataFrame, merits: Mapping[str, Column]) -> DataFrame:
 def cohort_retention(star: Star) -> DataFrame:
     """Follows each month's first-time buyers: how many buy in each later month, and for how much."""
     months = (
-        star.sales("customer_id")
-        .dropna(subset=["customer_id", "sale_date"])
+        star.dated_sales("customer_id")
         .groupBy("customer_id", month_of("sale_date").alias("month"))
         .agg(F.sum("amount").alias("amount"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))

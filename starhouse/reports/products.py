@@ -49,8 +49,8 @@ def revenue_bridge(star: Star) -> DataFrame:
     ``range_effect``. Only months that have sales, and had some a year earlier, are explained.
     """
     products = materialize(
-        star.sales("category", "product_id")
-        .dropna(subset=["product_id", "sale_date", "amount"])
+        star.dated_sales("product_id", "category")
+        .where(F.isnotnull("sales_amount"))
         .groupBy("category", "product_id", month_of("sale_date").alias("sale_month"))
         .agg(F.sum("quantity").alias("units"), F.sum("amount").alias("amount"))
     )

@@ -24,7 +24,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """On leaving, removes the working folders that this thread made inside. For long-lived applications."""
+    """On leaving, removes the working folders that were made inside. For long-lived applications."""
     made: list[TemporaryFolder] = []
     outer = _made_in_scope.set(made)
     try:

@@ -1,6 +1,6 @@
 """Silver sales, daily KPIs and the gold fact, maintained from streams."""
 
-from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,32 +31,18 @@ def live_sales(warehouse: Warehouse) -> Table:
 
 
 def daily_kpis(warehouse: Warehouse) -> StoredTotals:
-    groups = {"sale_date": "date", "store_state": "string", "category": "string"}
-    return StoredTotals(warehouse.table("gold", "daily_kpis"), groups)
+    """The totals of :func:`live_sales` per day, store state and category."""
+    groups = ("sale_date", "store_state", "category")
+    return StoredTotals(warehouse.table("gold", "daily_kpis"), live_sales(warehouse), groups)
 
 
-def maintain_silver_sales(
-    warehouse: Warehouse, deliveries: DataFrame, on_changes: Callable[[DataFrame, str], None] | None = None
-) -> DataStreamWriter:
-    """Upserts raw deliveries into :func:`live_sales`, keeping the row that a batch load would keep.
-
-    ``on_changes`` gets each batch's signed changes, and the batch's name, before they are applied. After
-    a stop it may get the same batch once more.
-    """
+def maintain_silver_sales(warehouse: Warehouse, deliveries: DataFrame) -> DataStreamWriter:
+    """Upserts raw deliveries into :func:`live_sales`, keeping the row that a batch load would keep."""
     table = live_sales(warehouse)
     table.create_if_missing(_LIVE_SALES_TYPES)
 
     def load(rows: DataFrame, batch: str) -> None:
-        counted = identified(rows, SALES, F.lit(1).alias("deliveries"), F.col("received_at").alias("first_received_at"))
-        arrived = materialize(_one_row_per_sale(counted))
-        stored = materialize(matching_rows(table.read(), arrived, "sale_id"))
-        if stored.isEmpty():
-            changes = arrived.withColumn(SIGN, F.lit(1))
-        else:
-            changes = net_changes(stored, _one_row_per_sale(stored.unionByName(arrived)))
-        if on_changes:
-            on_changes(changes, batch)
-        apply_changes(table, changes, "sale_id", batch)
+        apply_changes(table, _silver_changes(table, rows), "sale_id", batch)
 
     return feed_table(deliveries, table, load)
 
@@ -64,21 +50,25 @@ def maintain_silver_sales(
 def maintain_daily_kpis(
     warehouse: Warehouse, deliveries: DataFrame, products: DataFrame, stores: DataFrame
 ) -> DataStreamWriter:
-    """Runs :func:`maintain_silver_sales`, and keeps :func:`daily_kpis` in step with it.
+    """Does the work of :func:`maintain_silver_sales` in its place, and keeps :func:`daily_kpis` in step.
 
     A resent sale must not count twice, and a corrected one must leave the group it was counted in. So the
     totals follow the changes to the silver table, not the deliveries. Products and stores must stay fixed.
     """
-    totals = daily_kpis(warehouse)
-    totals.create_if_missing()
     categories = materialize(products.select("product_id", "category"))
     states = materialize(stores.select("store_id", F.col("state").alias("store_state")))
 
-    def add(changes: DataFrame, batch: str) -> None:
-        with_category = lookup(changes, categories, "product_id")
-        totals.add(lookup(with_category, states, "store_id", probe=Probe(changes)), batch)
+    def describe(sales: DataFrame) -> DataFrame:
+        return lookup(lookup(sales, categories, "product_id"), states, "store_id", probe=Probe(sales))
+
+    totals = replace(daily_kpis(warehouse), describe=describe)
+    totals.sales.create_if_missing(_LIVE_SALES_TYPES)
+    totals.catch_up()
 
-    return maintain_silver_sales(warehouse, deliveries, add)
+    def load(rows: DataFrame, batch: str) -> None:
+        totals.apply(_silver_changes(totals.sales, rows), batch)
+
+    return feed_table(deliveries, totals.sales, load)
 
 
 def maintain_fact(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
@@ -102,6 +92,16 @@ def maintain_fact(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
     return feed_table(feed, warehouse.fact, load)
 
 
+def _silver_changes(table: Table, deliveries: DataFrame) -> DataFrame:
+    """The signed changes by which the table takes in a batch of raw deliveries."""
+    tally = F.lit(1).alias("deliveries"), F.col("received_at").alias("first_received_at")
+    arrived = materialize(_one_row_per_sale(identified(deliveries, SALES, *tally)))
+    stored = materialize(matching_rows(table.read(), arrived, "sale_id"))
+    if stored.isEmpty():
+        return arrived.withColumn(SIGN, F.lit(1))
+    return net_changes(stored, _one_row_per_sale(stored.unionByName(arrived)))
+
+
 def _one_row_per_sale(rows: DataFrame) -> DataFrame:
     """The silver layer's choice of row, written as an aggregate so that deliveries are counted alongside."""
     nulls_last = [part for name in SALES.attributes for part in (F.isnull(name), F.col(name))]

@@ -82,6 +82,13 @@ def test_fact_and_view_are_right_when_hot_keys_are_salted(spark, tmp_path, like_
     assert_same_rows(summary, sql_rows(inputs, "sales_summary"))
 
 
+def test_salting_keeps_pruning_and_pushdown_at_the_scan_of_the_fact(medium, like_a_cluster):
+    plan = physical_plan(Star.stored(warehouse_with_gold(medium)).daily("customer_id").select("customer_id"))
+    (scan,) = (line for line in plan.splitlines() if "FileScan" in line and "sale_id" in line)
+    assert "_salt" in plan
+    assert "IsNotNull(sale_date)" in scan and scan.endswith("struct<sale_id:bigint,sale_date:date,customer_sk:bigint>")
+
+
 def test_reports_over_a_stored_warehouse_with_history_equal_those_over_the_inputs(spark, awkward):
     warehouse = warehouse_with_gold(awkward)
     apply_moves(warehouse.dimension(DIM_CUSTOMER), awkward.read("customer_moves"), RUN_DATE)

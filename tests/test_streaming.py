@@ -49,7 +49,7 @@ def deliver(spark, tmp_path, awkward_tables):
 
 def test_silver_sales_and_daily_kpis(awkward, warehouse, deliver):
     masters = clean_input(awkward, PRODUCTS), clean_input(awkward, STORES)
-    deliver("raw_sales", lambda rows: sales.maintain_daily_kpis(warehouse, rows, *masters), "daily_kpis", "live_sales")
+    deliver("raw_sales", lambda rows: sales.maintain_daily_kpis(warehouse, rows, *masters), "live_sales", "daily_kpis")
     assert_same_rows(sales.live_sales(warehouse).read(), sql_rows(awkward, "stream_silver_sales"))
     assert_same_rows(sales.daily_kpis(warehouse).read(), sql_rows(awkward, "stream_daily_kpis"))
 
