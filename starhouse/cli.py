@@ -75,6 +75,17 @@ def record_moves(spark: SparkSession, location: str, feed: str, run_date: date)
     return apply_moves(dimension, _read_feed(spark, feed, "customer_moves"), run_date)
 
 
+def history(spark: SparkSession, location: str, customer_id: str) -> DataFrame:
+    """Shows all versions of one customer."""
+    versions = Warehouse(spark, location).dimension(DIM_CUSTOMER).read()
+    return versions.where(versions.customer_id == customer_id).orderBy("customer_sk")
+
+
+def counts(spark: SparkSession, location: str) -> DataFrame:
+    """Shows the number of rows in a loaded warehouse's bronze, silver and gold tables."""
+    return Warehouse(spark, location).row_counts()
+
+
 def merge_sales(spark: SparkSession, location: str, feed: str) -> DataFrame:
     """Merges new, corrected and voided sales into a warehouse's fact and daily totals."""
     warehouse = Warehouse.open(spark, location)
@@ -124,6 +135,8 @@ def folders(spark: SparkSession, table_path: str, superseded: bool) -> None:
 _COMMANDS: dict[str, tuple[Callable[..., DataFrame | None], str]] = {
     "load": (load, "source location --source-format --moves --run-date --strict"),
     "record-moves": (record_moves, "location feed --run-date"),
+    "history": (history, "location customer_id"),
+    "counts": (counts, "location"),
     "merge-sales": (merge_sales, "location feed"),
     "load-landed": (load_landed, "landing_folder location"),
     "report": (report, "location title --output"),

@@ -49,11 +49,9 @@ def check_lines(lines: DataFrame, entity: Entity) -> DataFrame:
 
 def accepted_records(checked: DataFrame, entity: Entity) -> DataFrame:
     """The records among :func:`check_lines`, typed but untrimmed. Empty and unreadable values are null."""
-    values = [
-        kind.parse(_unquoted(F.get("fields", position))).alias(name)
-        for position, (name, kind) in enumerate(entity.columns.items())
-    ]
-    return checked.where(F.isnull("rejection") & ~_is_header()).select("file_name", "line_no", *values)
+    texts = [_unquoted(F.get("fields", position)).alias(name) for position, name in enumerate(entity.columns)]
+    records = checked.where(F.isnull("rejection") & ~_is_header()).select("file_name", "line_no", *texts)
+    return records.withColumns({name: kind.parse(F.col(name)) for name, kind in entity.columns.items()})
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
@@ -78,7 +76,7 @@ def manifest(lines: DataFrame, entities: Sequence[Entity] = LANDED_ENTITIES) ->
         _split(lines)
         .groupBy("file_name")
         .agg(
-            F.bool_or(_is_header() & F.col("line_text").startswith("\ufeff")).alias("has_bom"),
+            F.bool_or(_has_mark()).alias("has_bom"),
             header_ok.alias("header_ok"),
             data_lines.alias("data_lines"),
             accepted.alias("accepted_lines"),
@@ -101,23 +99,20 @@ def infer_types(lines: DataFrame, missing_markers: Sequence[str] = MISSING_MARKE
         .select("file_name", "line_no", "width", F.posexplode("fields").alias("position", "field"))
         .withColumn("field", _unquoted(F.col("field")))
     )
-    value = F.trim("field")
-    is_missing = value.isNull() | value.isin(*missing_markers)
+    value, rank = F.col("value"), F.col("rank")
     types = {
-        "empty": is_missing,
+        "empty": value.isNull() | value.isin(*missing_markers),
         "bigint": has_shape(value, "[+-]?[0-9]{1,18}"),
         "double": has_shape(value, r"[+-]?[0-9]+(?:\.[0-9]+)?"),
         "string": F.lit(True),
     }
-    narrowest = F.coalesce(*[F.when(fits, rank) for rank, fits in enumerate(types.values())])
+    narrowest = F.coalesce(*[F.when(fits, number) for number, fits in enumerate(types.values())])
     findings = (
         cells.where(~_is_header())
+        .withColumn("value", F.trim("field"))
+        .withColumn("rank", narrowest)
         .groupBy(*column)
-        .agg(
-            F.max(narrowest).alias("rank"),
-            F.count_if(~is_missing).alias("values"),
-            F.count_if(is_missing).alias("gaps"),
-        )
+        .agg(F.count_if(rank > 0).alias("values"), F.count_if(rank == 0).alias("gaps"), F.max(rank).alias("widest"))
     )
     return (
         cells.where(_is_header())
@@ -126,7 +121,7 @@ def infer_types(lines: DataFrame, missing_markers: Sequence[str] = MISSING_MARKE
             "file_name",
             (F.col("position") + 1).cast("bigint").alias("column_no"),
             F.col("field").alias("column_name"),
-            F.get(F.lit(list(types)), F.zeroifnull("rank")).alias("inferred_type"),
+            F.get(F.lit(list(types)), F.zeroifnull("widest")).alias("inferred_type"),
             F.zeroifnull("values").alias("value_count"),
             F.zeroifnull("gaps").alias("missing_count"),
         )
@@ -135,13 +130,14 @@ def infer_types(lines: DataFrame, missing_markers: Sequence[str] = MISSING_MARKE
 
 def _split(lines: DataFrame) -> DataFrame:
     """Adds the ``content`` without byte order mark or carriage return, and its ``fields`` if well formed."""
-    text = F.when(_is_header(), F.regexp_replace("line_text", "\\A\ufeff", "")).otherwise(F.col("line_text"))
-    content = F.col("content")
+    text, content = F.col("line_text"), F.col("content")
+    unmarked = F.when(_has_mark(), F.substr(text, F.lit(2))).otherwise(text)
+    bare = F.when(text.endswith("\r"), F.left(unmarked, F.length(unmarked) - 1)).otherwise(unmarked)
     terminated = F.concat(content, F.lit(","))
     fields = F.when(~content.contains('"'), F.split(content, ",")).when(
         has_shape(terminated, f"(?:(?:{_FIELD}),)++"), F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"))
     )
-    return lines.withColumn("content", F.regexp_replace(text, r"\r\z", "")).withColumn("fields", fields)
+    return lines.withColumn("content", bare).withColumn("fields", fields)
 
 
 def _unquoted(field: Column) -> Column:
@@ -157,6 +153,10 @@ def _is_header() -> Column:
     return F.col("line_no") == 1
 
 
+def _has_mark() -> Column:
+    return _is_header() & F.col("line_text").startswith("\ufeff")
+
+
 def _is_header_of(entity: Entity) -> Column:
     return _is_header() & (F.col("content") == ",".join(entity.columns))
 

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.frames import side_by_side
-from starhouse.operators.ordering import number_rows
-from starhouse.operators.skew import lookup
 from starhouse.sources.scratch import materialize
 
 _FEATURES = {"recency_z": "recency_days", "frequency_z": "frequency", "monetary_z": "monetary"}
@@ -36,9 +34,11 @@ def segment_customers(rfm: DataFrame, segments: int = 5, seed: int = 0) -> DataF
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     customers = standardize(rfm)
     distinct = materialize(customers.groupBy(*_FEATURES).count())
-    if distinct.count() <= segments:
-        own_segments = number_rows(distinct.drop("count"), list(_FEATURES), "segment", after=-1)
-        return lookup(customers, own_segments, list(_FEATURES)).select(*customers.columns, "segment")
+    position = F.array(*_FEATURES)
+    few = sorted(point for (point,) in distinct.select(position).take(segments + 1))
+    if len(few) <= segments:
+        known = F.lit(few).cast("array<array<double>>")
+        return customers.withColumn("segment", F.array_position(known, position) - 1)
     points = assembler.transform(distinct)
 
     def fit(attempt: int) -> KMeansModel:

@@ -23,16 +23,14 @@ def read_csv(
     *,
     null_markers: Sequence[str] = (),
     keep_empty_text: bool = False,
-    line_breaks: bool = True,
 ) -> DataFrame:
     """Reads CSV files, and fails on a header or a value that does not fit the ``types``.
 
     Without types they are inferred, which costs a second pass. Empty fields are null, and so is text among
-    the ``null_markers``; with ``keep_empty_text`` a quoted empty field is empty text. A file whose values
-    may hold line breaks is read by one task. Pass ``line_breaks=False`` for large single files that are
-    known to have none, and Spark will split them.
+    the ``null_markers``; with ``keep_empty_text`` a quoted empty field is empty text.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST")
+    whole_files = not _should_split(spark, paths)
+    reader = spark.read.options(**_DIALECT, multiLine=whole_files, enforceSchema=False, mode="FAILFAST")
     if keep_empty_text:
         # Spark reads "" as null only because "" is its default null marker. This one occurs nowhere.
         reader = reader.option("nullValue", uuid4().hex)
@@ -40,6 +38,19 @@ def read_csv(
     return rows.replace(list(null_markers), None) if null_markers else rows
 
 
+def _should_split(spark: SparkSession, paths: Sequence[str]) -> bool:
+    """True if a file is too large for one task, and no quoted value holds a line break.
+
+    Only then can a file be cut at any line end. Unless a file is that large, no data is read to decide.
+    """
+    lines = spark.read.text(list(paths))
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if lines.where(F.col("_metadata.file_size") > task_bytes).isEmpty():
+        return False
+    leaves_a_quote_open = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return lines.where(leaves_a_quote_open).isEmpty()
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Writes a new folder of CSV parts: ISO dates, True and False, null as nothing, empty text as ``""``."""
     flags = {name: F.initcap(F.col(name).cast("string")) for name, kind in rows.dtypes if kind == "boolean"}

@@ -100,7 +100,10 @@ def test_the_warehouse_commands_load_update_and_report(spark, raw, tmp_path, cap
     main(["merge-sales", location, f"{raw}/updates.csv"])
     capsys.readouterr()
     main(["report", location, "sales_by_state"])
-    assert "|North|47.5|" in capsys.readouterr().out.replace(" ", "")
+    main(["history", location, "K1"])
+    main(["counts", location])
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|North|47.5|" in shown and "|4|K1|Cy|NULL|Cedar|North|" in shown and "|gold|dim_customer|4|" in shown
     assert spark.table("gold.dim_customer").count() == 4
     assert rows_of(spark.sql("SELECT customer_city FROM gold.v_sales_summary WHERE sale_id = 1")) == [("Alder",)]
 

@@ -14,7 +14,7 @@ from starhouse.sources.csv import CsvTable, file_position, read_csv
 from starhouse.sources.lines import read_lines
 from starhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 from starhouse.sources.tables import Partitioning, Table
-from tests.support import assert_same_rows, frame, rows_of, settings, stopped_before_publishing
+from tests.support import assert_same_rows, frame, largest_partition_share, rows_of, settings, stopped_before_publishing
 
 SCHEMA = "id long, shelf string"
 
@@ -115,11 +115,21 @@ def test_csv_types_can_be_inferred_and_markers_read_as_null(spark, tmp_path):
     assert rows_of(rows) == [(1, 2.5, None), (2, 3.0, "fine")]
 
 
+@pytest.mark.parametrize(("note", "is_split"), [('a "b", c', True), ("a\nb", False), ("a\rb", False)])
+def test_a_large_csv_file_is_split_unless_a_value_holds_a_line_break(spark, tmp_path, note, is_split):
+    quoted = note.replace('"', '""')
+    (tmp_path / "large.csv").write_bytes(("id,note\n" + "".join(f'{n},"{quoted}"\n' for n in range(200))).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        rows = read_csv(spark, [f"{tmp_path}/large.csv"], {"id": "bigint", "note": "string"})
+        assert_same_rows(rows, [(number, note) for number in range(200)])
+        assert (largest_partition_share(rows) < 1) == is_split
+
+
 def test_file_position_orders_rows_across_blocks_and_files(spark, tmp_path):
     for name, numbers in (("part-10", range(500, 1000)), ("part-9", range(500))):
         (tmp_path / f"{name}.csv").write_text("\n".join(["id", *map(str, numbers)]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        rows = read_csv(spark, [str(tmp_path)], {"id": "bigint"}, line_breaks=False)
+        rows = read_csv(spark, [str(tmp_path)], {"id": "bigint"})
         ordered = rows.withColumn("position", file_position()).orderBy("position")
         assert [row.id for row in ordered.collect()] == list(range(1000))
 
