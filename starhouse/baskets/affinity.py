@@ -1,5 +1,6 @@
 """Frequent pairs and sets of products, counted exactly."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -87,7 +88,7 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 3, at_least_one_in: int =
     sets of a basket with the same prefix give a candidate that is one longer. Whatever proves infrequent
     is removed from the baskets before the next size, so no basket's subsets are ever listed in full.
     """
-    needed = max(min_baskets, -(-baskets.count // at_least_one_in))
+    needed = max(min_baskets, math.ceil(baskets.count / at_least_one_in))
     members = ["prefix", "product_id"]
     siblings = [*BASKET, "prefix"]
 

@@ -1,7 +1,7 @@
 WITH base AS (
     SELECT * FROM customer_versions WHERE is_current
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY customer_sk) = 1
-), judged AS (
+), decided AS (
     SELECT customer_id,
            CASE WHEN customer_sk IS NULL THEN 'not_found'
                 WHEN b.city IS NOT DISTINCT FROM m.city AND b.state IS NOT DISTINCT FROM m.state THEN 'unchanged'
@@ -12,4 +12,4 @@ WITH base AS (
 )
 SELECT *, CASE WHEN outcome = 'changed' THEN (SELECT max(customer_sk) FROM customer_versions)
                + row_number() OVER (PARTITION BY outcome ORDER BY customer_id) END AS new_customer_sk
-FROM judged
+FROM decided

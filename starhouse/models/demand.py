@@ -5,6 +5,8 @@ chain saw over the same weeks a year earlier. Only the level is fitted per store
 little on a day for their own patterns to be more than noise.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def forecast_units(days: DataFrame, cutoff: Column, horizon_days: int = 28) -> D
         F.weekday("sale_date").alias("weekday"),
         F.floor(F.datediff(cutoff, "sale_date") / 7).alias("weeks_ago"),
     )
-    weekday_factors, season_factors = _chain_patterns(known, weeks_ahead=-(-horizon_days // 7))
+    weekday_factors, season_factors = _chain_patterns(known, weeks_ahead=math.ceil(horizon_days / 7))
     day = F.date_add(cutoff, "days_ahead")
     season = F.get(F.lit(season_factors), F.floor((F.col("days_ahead") - 1) / 7).cast("int"))
     forecast = F.col("level") * F.get(F.lit(weekday_factors), F.weekday(day)) * season

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.functions.columns import month_of, ratio
+from starhouse.functions.columns import date_literal, month_of, ratio
 from starhouse.functions.money import money, money_or_zero
 from starhouse.operators.ordering import running_total
 from starhouse.plans.star import Star
@@ -29,7 +29,7 @@ def rfm_measures(star: Star) -> DataFrame:
             money_or_zero(F.sum("amount")).alias("monetary"),
         )
     )
-    latest = F.lit(customers.agg(F.max("last_sale")).first()[0])
+    latest = date_literal(customers.agg(F.max("last_sale")).first()[0])
     recency = F.datediff(latest, "last_sale").cast("bigint")
     return customers.select("customer_id", recency.alias("recency_days"), "frequency", "monetary")
 
