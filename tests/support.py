@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from starhouse.model import ddl
 from starhouse.plain_sql import self_contained
 from starhouse.sources.folders import Folder
-from starhouse.sources.inputs import INPUT_TYPES, Inputs
+from starhouse.sources.inputs import Inputs
 
 
 def frame(spark: SparkSession, schema: str | Mapping[str, str], rows: Iterable[tuple]) -> DataFrame:
@@ -51,9 +51,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 def run_in_duckdb(inputs: Inputs, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the input tables."""
     with duckdb.connect() as connection:
-        for name in INPUT_TYPES:
-            path = Path(inputs.folder) / f"{name}.parquet"
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(inputs.folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = connection.sql(statement)
         return list(result.columns), result.fetchall()
 
