@@ -2,14 +2,15 @@
 
 A string in a sensitive place, such as after ``key =``, is often just a name or a placeholder. These resemble
 the code around them or well-known identifiers, so zstandard stores them in a few bytes once it is primed
-with both. A real secret resembles nothing, and costs about as many bits as its alphabet allows.
+with both. A real secret resembles nothing, and costs as much as a random string would.
 """
 
-import math
+import random
 import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from statistics import fmean
 
 import pyarrow as pa
 import zstandard
@@ -38,6 +39,7 @@ _CANDIDATE = re.compile(rf"(?:{_SENSITIVE_PLACE})([\w+/.=!#$%*^~-]{{{_SHORTEST_V
 _ANY_SIGN = rf"(?i:{_SENSITIVE_PLACE}|{_ASSIGN.pattern})|{_ACCESS.pattern}|{_HEX.pattern}"
 _IDENTIFIER_PART = re.compile(r"(?<![0-9a-z])[A-Z]?[a-z]{4,24}(?![0-9a-z])")
 _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, "+/_.=!#$%*^~-")
+_ALPHABET_OF = {char: alphabet for alphabet in _ALPHABETS for char in alphabet}
 
 # Words that names and placeholders of credentials are commonly made of.
 _COMMON_IDENTIFIERS = """
@@ -49,18 +51,21 @@ _COMMON_IDENTIFIERS = """
     signing staging storage store string system test this token user username value variable with your
 """.split()
 _PLACEHOLDERS = ("x" * 16, "X" * 16, string.digits * 2, string.ascii_lowercase, string.ascii_uppercase)
+# Compressed along with every context, so that letters cost what they do in words even where the context is short.
+# Spelt backwards, the words match nothing.
+_LETTER_SAMPLE = "_".join(_COMMON_IDENTIFIERS)[::-1]
 
 
 @dataclass(frozen=True)
 class SecretScanner:
     """Finds matches of the fixed patterns, and ``novel`` strings in sensitive places.
 
-    A string's novelty is the bits that it adds to the compressed ``context_chars`` on each side of it, as a share
-    of the bits that a random string of its length and alphabet holds.
+    A string's novelty is the bytes that it adds to the compressed ``context_chars`` on each side of it, as a share
+    of what random strings of the same shape add.
     """
 
     identifiers: Sequence[str] = ()
-    least_novelty: float = 0.9
+    least_novelty: float = 0.8
     context_chars: int = 512
 
     @classmethod
@@ -83,12 +88,14 @@ class SecretScanner:
     def _novelty(self, compressor: zstandard.ZstdCompressor, text: str, start: int, end: int) -> float:
         value = text[start:end]
         # Further copies of the string are no reason to trust it.
-        context = "".join(self._surroundings(text, start, end)).replace(value, "").encode()
-        added = len(compressor.compress(context + value.encode())) - len(compressor.compress(context))
-        return 8 * added / (len(value) * math.log2(_alphabet_size(value)))
+        context = "".join([_LETTER_SAMPLE, *self._surroundings(text, start, end)]).replace(value, "").encode()
+        alone = len(compressor.compress(context))
+        own, *if_random = (len(compressor.compress(context + s.encode())) for s in [value, *_random_lookalikes(value)])
+        return (own - alone) / max(fmean(if_random) - alone, 1)
 
     def _compressor(self) -> zstandard.ZstdCompressor:
-        spellings = [spell(word) for word in _COMMON_IDENTIFIERS for spell in (str.upper, str.title, str.lower)]
+        styles = (("_", str.upper), ("", str.title), (".", str.lower), ("_", str.lower))
+        spellings = [separator.join(map(spell, _COMMON_IDENTIFIERS)) for separator, spell in styles]
         # Near matches are cheaper than far ones, so the most common words come last.
         content = "_".join([*reversed(self.identifiers), *_PLACEHOLDERS, *spellings, ""]).encode()
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -136,8 +143,7 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
             yield match.start(1), match.start(1) + len(value)
 
 
-def _alphabet_size(value: str) -> int:
-    used = set(value)
-    if used <= set(f"{string.hexdigits}-") and not value.isdigit():
-        return 16
-    return sum(len(alphabet) for alphabet in _ALPHABETS if used.intersection(alphabet))
+def _random_lookalikes(value: str, count: int = 3) -> list[str]:
+    """Strings that have a random digit, letter or sign wherever the value has one."""
+    draw = random.Random(0)
+    return ["".join(draw.choice(_ALPHABET_OF[char]) for char in value) for _ in range(count)]
