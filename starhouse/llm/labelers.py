@@ -123,9 +123,9 @@ def valid_number(candidate: Candidate) -> int:
 
 
 def listed_start(candidate: Candidate) -> int:
-    """Gazetteer: for a value that begins with a given name or a card network's prefix."""
+    """Gazetteer: for a person's name that begins with a given name, and digits with a card network's prefix."""
     if candidate.kind == "name":
-        return int(candidate.words[0] in gazetteers.GIVEN_NAMES)
+        return int(candidate.words[0] in gazetteers.GIVEN_NAMES and not impersonal(candidate))
     return int(candidate.kind == "card" and candidate.value.startswith(gazetteers.CARD_PREFIXES))
 
 
@@ -157,9 +157,9 @@ def titled(candidate: Candidate) -> int:
 
 
 def unannounced(candidate: Candidate) -> int:
-    """Context: against digits in no usual form and names that are not fully listed, if nothing announces them."""
-    if nearest_cue(candidate) > 0 or titled(candidate):
-        return 0
+    """Context: against what is not announced as personal, unless it stands alone and speaks for itself."""
+    if cue := titled(candidate) or nearest_cue(candidate):
+        return min(cue, 0)
     if candidate.kind == "name":
         return -int(not (listed_start(candidate) and listed_end(candidate)))
     return -int(usual_form(candidate) <= 0 and valid_number(candidate) <= 0)

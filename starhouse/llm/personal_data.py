@@ -101,7 +101,7 @@ def likelihoods(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
     return _sigmoid(votes @ np.log(reliabilities / (1 - reliabilities)))
 
 
-def _train(features: np.ndarray, labels: np.ndarray, steps: int = 300, decay: float = 0.01) -> np.ndarray:
+def _train(features: np.ndarray, labels: np.ndarray, steps: int = 300, decay: float = 0.5) -> np.ndarray:
     """Logistic regression on soft labels, by gradient descent with a step size per feature."""
     weights, squares = np.zeros(_FEATURE_SLOTS), np.ones(_FEATURE_SLOTS)
     for _ in range(steps if len(labels) else 0):
