@@ -55,7 +55,6 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         digest.alias("payload_digest"),
         fields["warc-type"].alias("record_type"),
         fields["refers-to-page-id"].cast("bigint").alias("refers_to"),
-        fields["warc-target-uri"].alias("url"),
     )
 
 

@@ -18,6 +18,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.functions.columns import ascii_lower
 from starhouse.llm.storage import create_file, map_file, new_folder
 from starhouse.llm.text import map_texts, spread, valid_text
 from starhouse.sources.scratch import materialize
@@ -26,13 +27,12 @@ from starhouse.sources.scratch import materialize
 _SEED = 42
 # Follows a host in an entry that only says that the host has rules. No host or path contains it.
 _HAS_RULES = "?"
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 
 
 def host_of(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case; else empty."""
-    return F.translate(F.regexp_extract(valid_text(url), _ADDRESS, 1), _UPPER, _UPPER.lower())
+    return ascii_lower(F.regexp_extract(valid_text(url), _ADDRESS, 1))
 
 
 def path_of(url: Column | str) -> Column:
@@ -156,7 +156,7 @@ def judge_urls(pages: DataFrame, rules: DigestArray, blocklist: DigestArray) ->
 
 def _entries(rules: DataFrame) -> DataFrame:
     usable = rules.where("host != '' AND verdict IN ('allow', 'block')").select(
-        F.translate("host", _UPPER, _UPPER.lower()).alias("host"),
+        ascii_lower("host").alias("host"),
         F.regexp_replace(valid_text("path"), "^(?=[^/])", "/").alias("path"),
         (F.col("verdict") == "block").alias("blocks"),
     )
