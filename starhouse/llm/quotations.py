@@ -99,8 +99,9 @@ def _parents(parsed: DataFrame) -> DataFrame:
     text = F.col("text")
     sentences_and_lines = F.concat(F.split(text, _SENTENCE_END), F.split(text, "\n"))
     normalized = F.transform(sentences_and_lines, lambda passage: F.regexp_replace(passage, r"[^\p{L}\p{N}]+", ""))
+    # For a plain inline, Spark would add a filter for empty arrays that parses the text again for every line.
     passages = materialize(
-        parsed.select("message", F.inline("runs"))
+        parsed.select("message", F.inline_outer("runs"))
         .withColumn("text", F.lower(text))
         .select("message", "level", F.explode(F.array_distinct(normalized)).alias("text"))
         .where(text != "")
