@@ -33,6 +33,15 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], types: Mapping[s
     return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
+def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
+    return spark.range(0).select(*[F.lit(None).cast(kind).alias(name) for name, kind in types.items()])
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffles rows that each stand for much work. Spark would otherwise merge their partitions for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Runs ``step`` for a few independent items at once, so small tables don't leave the cluster idle."""
     with ThreadPoolExecutor(len(items)) as pool:

@@ -1,24 +1,20 @@
 """The whole warehouse load as one call."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from starhouse.history.changes import apply_moves
-from starhouse.model import DIM_CUSTOMER, ENTITIES
+from starhouse.history.changes import record_moves
+from starhouse.model import ENTITIES
 from starhouse.operators.frames import side_by_side
 from starhouse.plans.bronze import SourceReader, load_bronze
 from starhouse.plans.gold import load_gold
 from starhouse.plans.silver import load_silver
 from starhouse.plans.star import Star, create_summary_view
-from starhouse.plans.warehouse import Warehouse
+from starhouse.plans.warehouse import Warehouse, store
 from starhouse.quality.profiling import require_readable
 from starhouse.reports.kpis import HEADLINE_KPIS
-
-log = logging.getLogger(__name__)
-
-_LOGGED_ROWS = 50
+from starhouse.sources.scratch import scratch_scope
 
 
 def run_warehouse(
@@ -28,7 +24,7 @@ def run_warehouse(
     moves: DataFrame | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Loads bronze, silver and gold, applies the customers' moves, and logs the KPIs.
+    """Loads bronze, silver and gold, applies the customers' moves, and stores the KPIs.
 
     Each layer is built from the stored layer before it, and every table is replaced whole, so after
     a stop at any point the run can simply be started again. The moves come after the fact: sales
@@ -38,23 +34,23 @@ def run_warehouse(
     if strict:
         for entity in ENTITIES:
             require_readable(read_source(entity.source), entity, entity.source)
-    load_bronze(warehouse, read_source)
-    load_silver(warehouse)
-    load_gold(warehouse, lambda entity: warehouse.table("silver", entity.name).read())
-    if moves is not None:
-        apply_moves(warehouse.dimension(DIM_CUSTOMER), moves, run_date)
-    if warehouse.schema_prefix is not None:
-        create_summary_view(warehouse)
-    log_kpis(warehouse)
+    with scratch_scope():
+        load_bronze(warehouse, read_source)
+        load_silver(warehouse)
+        load_gold(warehouse, lambda entity: warehouse.table("silver", entity.name).read())
+        if moves is not None:
+            record_moves(warehouse, moves, run_date)
+        publish_reports(warehouse)
     return warehouse.row_counts()
 
 
-def log_kpis(warehouse: Warehouse) -> None:
-    """Writes the leading rows of the four headline KPIs to the log."""
+def publish_reports(warehouse: Warehouse) -> None:
+    """Stores the four headline KPIs whole, as ``kpi_NAME`` in gold, and renews the summary view in the catalog."""
+    if warehouse.schema_prefix is not None:
+        create_summary_view(warehouse)
     star = Star.stored(warehouse)
 
-    def report(name: str) -> None:
-        rows = HEADLINE_KPIS[name](star).take(_LOGGED_ROWS)
-        log.info("%s:\n%s", name, "\n".join(f"  {row.asDict()}" for row in rows))
+    def publish(name: str) -> None:
+        store(warehouse.table("gold", f"kpi_{name}"), HEADLINE_KPIS[name](star))
 
-    side_by_side(warehouse.spark, report, list(HEADLINE_KPIS))
+    side_by_side(warehouse.spark, publish, list(HEADLINE_KPIS))

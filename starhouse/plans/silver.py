@@ -9,7 +9,6 @@ from starhouse.model import ENTITIES, PRODUCTS, SALES, Entity
 from starhouse.operators.dedup import first_per_key
 from starhouse.operators.frames import side_by_side
 from starhouse.plans.warehouse import Warehouse, store
-from starhouse.sources.csv import file_position
 from starhouse.sources.inputs import Inputs
 
 
@@ -72,9 +71,9 @@ def clean_in_legacy_order(raw: DataFrame, entity: Entity) -> DataFrame:
 def first_list_prices(raw_products: DataFrame) -> DataFrame:
     """Each product's ``list_price`` as its first row gives it; later rows never stand in.
 
-    Rows count in the order of ``row_no``, or without that column as they stand in their files.
+    Rows count in the order of ``row_no``, or without that column as they are read.
     """
-    position = F.col("row_no") if "row_no" in raw_products.columns else file_position()
+    position = F.col("row_no") if "row_no" in raw_products.columns else F.monotonically_increasing_id()
     first = first_per_key(identified(raw_products, PRODUCTS, position.alias("position")), [PRODUCTS.key], ["position"])
     return first.select(PRODUCTS.key, F.col("price").alias("list_price"))
 

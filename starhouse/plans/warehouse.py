@@ -1,13 +1,16 @@
 """Where the warehouse's tables live, on storage and in the catalog."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.functions.columns import month_label
+from starhouse.functions.columns import date_literal, month_label
 from starhouse.model import ENTITIES, FACT, GOLD_TYPES, Dimension
 from starhouse.operators.frames import union_all
 from starhouse.sources.folders import Folder
@@ -69,6 +72,12 @@ class Warehouse:
         """The sales fact, in monthly folders so that corrections rewrite only the months they touch."""
         return self.table("gold", FACT, by_sale_month=True)
 
+    def sales_between(self, first_day: date, last_day: date) -> DataFrame:
+        """The fact rows of those days and all between them. Other months' folders are not even listed."""
+        first, last = (12 * day.year + day.month - 1 for day in (first_day, last_day))
+        months = {f"{month // 12:04d}-{month % 12 + 1:02d}" for month in range(first, last + 1)}
+        return self.fact.read(months).where(F.col("sale_date").between(*map(date_literal, (first_day, last_day))))
+
     def row_counts(self, *layers: str) -> DataFrame:
         """The number of stored rows in each core table of the given layers, or of all three."""
         return union_all(
@@ -81,8 +90,15 @@ class Warehouse:
 
 
 def store(table: Table, rows: DataFrame) -> DataFrame:
-    """Replaces the table's content, logs how many rows it holds, and returns them as stored."""
-    table.replace(rows)
-    stored = table.read()
-    log.info("%s holds %d rows", table.catalog_name or table.path, stored.count())
-    return stored
+    """Rebuilds the table from the rows, logs how many they are, and returns them as stored."""
+    with counted(rows, table.catalog_name or table.path) as watched:
+        table.rebuild(watched)
+    return table.read()
+
+
+@contextmanager
+def counted(rows: DataFrame, destination: str) -> Iterator[DataFrame]:
+    """Gives the rows to be written once, and then logs how many went by. That costs no scan of its own."""
+    tally = Observation()
+    yield rows.observe(tally, F.count("*").alias("rows"))
+    log.info("%s holds %d rows", destination, tally.get["rows"])

@@ -1,92 +1,121 @@
 """Headed CSV that keeps text exactly as it is.
 
-Spark's defaults would alter data: the writer trims values, quotes are escaped by a backslash, a line
-break inside quotes ends the record, and a value of the wrong type silently becomes null.
+Spark's defaults would alter data: the writer trims values and puts exponents on numbers, quotes are escaped
+by a backslash, a line break inside quotes ends the record, and a value of the wrong type silently becomes null.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+import csv
+from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.model import ddl
-from starhouse.sources.tables import Table
+from starhouse.sources.csv_records import to_records
+from starhouse.sources.folders import Folder
+from starhouse.sources.lines import read_lines
+from starhouse.sources.outputs import NamedOutput
+from starhouse.sources.scratch import scratch_folder
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = {"encoding": "UTF-8", "lineSep": "\n", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_ROWS_PER_PART = 2_000_000
+_OWN_PARTS = "_written_by_starhouse"
 
 
 def read_csv(
     spark: SparkSession,
-    paths: Sequence[str],
+    path: str,
     types: Mapping[str, str] | None = None,
     *,
     null_markers: Sequence[str] = (),
     keep_empty_text: bool = False,
+    position: str | None = None,
 ) -> DataFrame:
-    """Reads CSV files, and fails on a header or a value that does not fit the ``types``.
+    """Reads a CSV file or a folder of them, and fails on a header, record or value that does not fit the ``types``.
 
-    Without types they are inferred, which costs a second pass. Empty fields are null, and so is text among
-    the ``null_markers``; with ``keep_empty_text`` a quoted empty field is empty text.
+    Many tasks share a large file, whatever it holds. Without types they are inferred, which costs more passes.
+    Empty fields are null, and so is text among the ``null_markers``; with ``keep_empty_text`` a quoted empty field
+    is empty text. A column named by ``position`` sorts the rows as they stand in their files.
     """
-    whole_files = not _should_split(spark, paths)
-    reader = spark.read.options(**_DIALECT, multiLine=whole_files, enforceSchema=False, mode="FAILFAST")
-    if keep_empty_text:
-        # Spark reads "" as null only because "" is its default null marker. This one occurs nowhere.
-        reader = reader.option("nullValue", uuid4().hex)
-    rows = reader.csv(list(paths), schema=ddl(types) if types else None, inferSchema=not types)
+    lines = read_lines(spark, path)
+    headers = lines.where("line_no = 1").select("line_text").distinct().collect()
+    names = [next(csv.reader([header.line_text])) for header in headers]
+    expected = list(types or names[0])
+    if misfits := [found for found in names if list(map(str.lower, found)) != list(map(str.lower, expected))]:
+        raise ValueError(f"Malformed CSV header in {path}: {misfits[0]} instead of {expected}")
+
+    # Headers are blanked, because with a mere filter Spark may parse a line before it drops it.
+    records = to_records(lines.withColumn("line_text", F.when(F.col("line_no") > 1, F.col("line_text")).otherwise("")))
+    schema = ddl(types) if types else _inferred_schema(records, expected)
+    parsed = records.withColumn("fields", F.from_csv("record", F.lit(schema), _read_options(keep_empty_text)))
+    rows = parsed.select("fields.*", *_position(position, "file_name", "line_no"))
     return rows.replace(list(null_markers), None) if null_markers else rows
 
 
-def _should_split(spark: SparkSession, paths: Sequence[str]) -> bool:
-    """True if a file is too large for one task, and no quoted value holds a line break.
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Writes a new folder of CSV parts: ISO dates, plain decimals, True and False, and empty text as ``""``."""
+    spellings = {"boolean": F.initcap, "double": _without_exponent}
+    spelt = {name: spellings[kind](F.col(name).cast("string")) for name, kind in rows.dtypes if kind in spellings}
+    writer = rows.withColumns(spelt).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_PART)
+    writer.csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
-    Only then can a file be cut at any line end. Unless a file is that large, no data is read to decide.
-    """
-    lines = spark.read.text(list(paths))
-    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if lines.where(F.col("_metadata.file_size") > task_bytes).isEmpty():
-        return False
-    leaves_a_quote_open = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
-    return lines.where(leaves_a_quote_open).isEmpty()
 
+class CsvTable:
+    """A table kept at ``folder/name.csv``, which is a file or a folder of parts, delivered or written here."""
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Writes a new folder of CSV parts: ISO dates, True and False, null as nothing, empty text as ``""``."""
-    flags = {name: F.initcap(F.col(name).cast("string")) for name, kind in rows.dtypes if kind == "boolean"}
-    writer = rows.withColumns(flags).write.options(**_DIALECT)
-    writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, lineSep="\n")
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, types: Mapping[str, str], keep_empty_text: bool = False
+    ):
+        self.spark = spark
+        self.name = name
+        self.types = types
+        self._keep_empty_text = keep_empty_text
+        self._output = NamedOutput(spark, folder, f"{name}.csv")
+        self.path = self._output.path
 
+    def read(self, position: str | None = None) -> DataFrame:
+        """The rows as by :func:`read_csv`. Use them before the table is replaced, or to replace it."""
+        path = self._output.current_path()
+        if not Folder(self.spark, path).has(_OWN_PARTS):
+            return read_csv(self.spark, path, self.types, keep_empty_text=self._keep_empty_text, position=position)
+        # Parts written here are well formed and small enough for one task each, so one pass reads them.
+        reader = self.spark.read.schema(ddl(self.types)).options(**_read_options(self._keep_empty_text))
+        rows = reader.csv(path, header=True, multiLine=True, enforceSchema=False)
+        return rows.select("*", *_position(position, "_metadata.file_name", F.monotonically_increasing_id()))
 
-def file_position() -> Column:
-    """A value that sorts freshly read rows as they stand in their files.
+    def replace(self, rows: DataFrame) -> None:
+        """Makes ``rows`` the content under the table's name, and keeps what was there as a previous copy."""
 
-    Shorter paths come first, so that ``part-99999`` precedes ``part-100000``.
-    """
-    path = F.col("_metadata.file_path")
-    return F.struct(
-        F.length(path).alias("path_length"),
-        path.alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-    )
+        def write(path: str) -> None:
+            write_csv(rows.select(*self.types), path)
+            Folder(self.spark, path).create_text(_OWN_PARTS, "")
 
+        self._output.replace(write)
 
-class CsvTable(Table):
-    """A table kept as CSV at ``folder/name``.
 
-    Until it is first written here, its content is ``folder/name.csv``: a file, or a folder of parts,
-    delivered by another system.
-    """
+def _read_options(keep_empty_text: bool) -> dict[str, str]:
+    # Spark reads "" as null only because "" is its default null marker. The other one occurs nowhere.
+    return {**_DIALECT, "mode": "FAILFAST", "nullValue": uuid4().hex if keep_empty_text else ""}
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, types: Mapping[str, str], **read_options):
-        super().__init__(spark, f"{folder}/{name}")
-        self.name = name
-        self.types = types
-        self._read_options = read_options
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        return read_csv(self.spark, self.folders() or [f"{self.path}.csv"], self.types, **self._read_options)
+def _position(name: str | None, file: str, row: Column | str) -> list[Column]:
+    """Shorter file names come first, so that ``part-99999`` precedes ``part-100000``."""
+    return [F.struct(F.length(file), file, row).alias(name)] if name else []
+
+
+def _inferred_schema(records: DataFrame, names: Sequence[str]) -> str:
+    parts = f"{scratch_folder(records.sparkSession, 'records')}/parts"
+    records.select("record").write.text(parts)
+    sampled = records.sparkSession.read.options(**_DIALECT).csv(parts, multiLine=True, inferSchema=True)
+    kinds = [kind for _, kind in sampled.dtypes] or ["string"] * len(names)
+    return ddl({f"`{name.replace('`', '``')}`": kind for name, kind in zip(names, kinds, strict=True)})
+
 
-    def _write_files(self, rows: DataFrame, path: str) -> None:
-        write_csv(rows.select(*self.types), path)
+def _without_exponent(number: Column) -> Column:
+    """Moves the point of a number like 1.2E7 or 5.0E-4 instead, so that no digit changes."""
+    sign, digits = F.regexp_extract(number, "^-?", 0), F.regexp_replace(number, r"^-|\.|0?E.*", "")
+    exponent = F.substring_index(number, "E", -1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    large = F.overlay(F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0"), F.lit("."), exponent + 2, 0)
+    return F.when(number.contains("E"), F.concat(sign, F.when(exponent < 0, small).otherwise(large))).otherwise(number)

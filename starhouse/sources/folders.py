@@ -32,6 +32,18 @@ class Folder:
         entries = self._files.listStatus(self._child(name)) if self.has(name) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def data_files(self, name: str) -> list[str]:
+        """Sorted names of the files directly inside the folder ``name``, without those that readers skip."""
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._child(name)) if entry.isFile())
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Renames a file or folder, creating the folders on the way. Fails if the new name is taken."""
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if self.has(new_name) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(target.toString())
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -41,14 +53,13 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Creates a file that appears whole or not at all. Fails if the name is taken."""
-        draft = self._child(f"{name}.{uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid4().hex}.draft"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(self._child(name).toString())
+        self.move(draft, name)
 
 
 class TemporaryFolder(Folder):

@@ -12,9 +12,9 @@ _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _BLOCK = ["file_path", "file_block_start"]
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all files below a folder. Spark's reader drops a file's byte order mark."""
-    return number_lines(_with_origin(spark.read.text(folder, **_TEXT_OPTIONS)), folder)
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines of a file, or of all files below a folder. Spark's reader drops a byte order mark."""
+    return number_lines(_with_origin(spark.read.text(path, **_TEXT_OPTIONS)), path)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -32,14 +32,11 @@ def number_lines(lines: DataFrame, folder: str) -> DataFrame:
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     path = F.url_decode(F.replace(F.parse_url("file_path", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
     root = Folder(lines.sparkSession, folder).absolute_path().rstrip("/") + "/"
+    name = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
     blocks = (
         placed.groupBy(*_BLOCK)
         .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-        .select(
-            *_BLOCK,
-            F.substr(path, F.lit(len(root) + 1)).alias("file_name"),
-            (lines_so_far - F.col("last_position")).alias("shift"),
-        )
+        .select(*_BLOCK, name.alias("file_name"), (lines_so_far - F.col("last_position")).alias("shift"))
     )
     line_no = (F.col("position") + F.col("shift")).alias("line_no")
     return lookup(placed, materialize(blocks), _BLOCK).select("file_name", line_no, "line_text")

@@ -10,8 +10,8 @@ by a small numbered note that lists the folders now making up the table::
         000001-5f0c2a9e/sale_month=2026-08/     superseded
         000002-b41d77c3/sale_month=2026-08/     listed in its place
 
-Nothing is overwritten or deleted, so running readers are never disturbed. Each table must have a
-single writer at a time.
+Where only some of a folder's files were rewritten, the note lists its other files instead. Nothing is
+overwritten or deleted, so running readers are never disturbed. Each table must have a single writer at a time.
 """
 
 import json
@@ -19,15 +19,20 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from itertools import groupby
+from posixpath import basename, dirname
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starhouse.operators.frames import no_rows
 from starhouse.sources.folders import Folder
 
+Transform = Callable[[DataFrame], DataFrame]
+
 _NOTES = "_published"
+_PATH_IN_TABLE = r"[^/]+/([^/]+=[^/]*/)?[^/]+$"
 
 
 @dataclass(frozen=True)
@@ -72,20 +77,24 @@ class Table:
         """The ``batch`` given with the latest change, by which a replayed batch is recognised."""
         return self._note()["batch"]
 
+    def rebuilds(self) -> int:
+        """How often :meth:`rebuild` has discarded the table's earlier content."""
+        return self._note().get("rebuilds", 0)
+
     def folders(self) -> list[str]:
-        """Paths of the folders that hold the table's rows now."""
+        """Paths of the folders, and of single files, that hold the table's rows now."""
         return [f"{self.path}/{folder}" for folder in self._note()["folders"]]
 
     def superseded_folders(self) -> list[str]:
-        """Paths of older or abandoned folders, for a retention job to remove once readers are done."""
+        """Paths of older or abandoned folders and files, for a retention job to remove once readers are done."""
         note = self._note()
         if not note["version"]:
             return []
-        unused = []
+        unused, partly_used = [], {dirname(entry) for entry in note["folders"] if _is_file(entry)}
         for name in self._folder.subfolders():
             number = name.partition("-")[0]
             if number.isdigit() and int(number) <= note["version"]:
-                unused += [folder for folder in self._leaves(name) if folder not in note["folders"]]
+                unused += sorted(set(self._opened(self._leaves(name), partly_used)) - set(note["folders"]))
         return [f"{self.path}/{folder}" for folder in unused]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -94,29 +103,30 @@ class Table:
         if not note["version"]:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         wanted = [folder for folder in note["folders"] if partitions is None or _label(folder) in partitions]
-        reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
-        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in wanted or note["folders"][:1]])
-        return rows if wanted else rows.limit(0)
+        return self._read(note, wanted)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Makes ``rows`` the table's whole content. They may be derived from the table itself."""
-        self._publish(rows, self._note(), lambda folder: False, batch)
+        self._publish(rows, self._note(), [], batch)
+
+    def rebuild(self, rows: DataFrame) -> None:
+        """Replaces the content by rows that owe nothing to it. A stream that fed the table starts over."""
+        note = self._note()
+        self._publish(rows, note | {"rebuilds": note.get("rebuilds", 0) + bool(note["version"])}, [], None)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Adds rows, matching columns by name, and leaves the stored files alone."""
         note = self._note()
         if note["version"]:
             rows = rows.to(self.read(partitions=()).schema)
-        self._publish(rows, note, lambda folder: True, batch)
+        self._publish(rows, note, note["folders"], batch)
 
     def create_if_missing(self, types: Mapping[str, str]) -> None:
         """Starts the table with the given columns and no rows."""
         if not self.exists():
-            self.replace(self.spark.range(0).select(*[F.lit(None).cast(types[name]).alias(name) for name in types]))
+            self.replace(no_rows(self.spark, types))
 
-    def rewrite(
-        self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], batch: str | None = None
-    ) -> list[str]:
+    def rewrite(self, changes: DataFrame, merge: Transform, batch: str | None = None) -> list[str]:
         """Replaces the partitions that ``changes`` fall into by ``merge(their stored rows)``.
 
         Returns the labels of those partitions. The files of all others stay as they are.
@@ -124,20 +134,31 @@ class Table:
         touched = sorted(row[0] for row in changes.select(self.partitioning.label).distinct().collect())
         if touched:
             note = self._note()
-            self._publish(merge(self.read(touched)), note, lambda folder: _label(folder) not in touched, batch)
+            others = [folder for folder in note["folders"] if _label(folder) not in touched]
+            self._publish(merge(self.read(touched)), note, others, batch)
         return touched
 
+    def rewrite_files(self, affected: Transform, merge: Transform, batch: str | None = None) -> None:
+        """Replaces just the files that hold ``affected(the table's rows)`` by ``merge(all rows of those files)``."""
+        note = self._note()
+        located = self.read().withColumn("_file", F.col("_metadata.file_path"))
+        files = affected(located).select("_file").distinct().select(F.regexp_extract("_file", _PATH_IN_TABLE, 0))
+        touched = {row[0] for row in files.collect()}
+        others = [entry for entry in self._opened(note["folders"], set(map(dirname, touched))) if entry not in touched]
+        self._publish(merge(self._read(note, sorted(touched))), note, others, batch)
+
     def compact(self) -> None:
         """Gathers the many small folders that appends leave into one, or one per partition."""
         self.replace(self.read(), self.last_batch())
 
     def register(self) -> None:
         """Points the catalog name at the current folders, in one step."""
-        folders, root = self._note()["folders"], self.path.replace("`", "``")
-        selects = []
+        entries, root = self._note()["folders"], self.path.replace("`", "``")
+        folders, selects = [entry for entry in entries if not _is_file(entry)], []
         if whole := [folder for folder in folders if not _label(folder)]:
-            pattern = whole[0] if len(whole) == 1 else "{" + ",".join(whole) + "}"
-            selects.append(f"SELECT * FROM parquet.`{root}/{pattern}`")
+            selects.append(f"SELECT * FROM parquet.`{root}/{_any_of(whole)}`")
+        for folder, files in groupby(filter(_is_file, entries), key=dirname):
+            selects.append(f"SELECT * FROM parquet.`{root}/{folder}/{_any_of(list(map(basename, files)))}`")
         for prefix, partitions in groupby(filter(_label, folders), key=lambda folder: folder.partition("=")[0]):
             write, column = prefix.split("/")
             labels = ", ".join(f"'{_label(folder)}'" for folder in partitions)
@@ -150,12 +171,22 @@ class Table:
             return {"version": 0, "folders": [], "batch": None}
         return json.loads(self._folder.read_text(_note_name(version)))
 
-    def _publish(self, rows: DataFrame, base: dict, stays: Callable[[str], bool], batch: str | None) -> None:
+    def _read(self, note: dict, entries: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
+        rows = reader.parquet(*[f"{self.path}/{entry}" for entry in entries or note["folders"][:1]])
+        return rows if entries else rows.limit(0)
+
+    def _opened(self, entries: list[str], folders: Collection[str]) -> list[str]:
+        """The entries, with the given folders replaced by their files."""
+        files = [f"{entry}/{name}" for entry in entries if entry in folders for name in self._folder.data_files(entry)]
+        return [entry for entry in entries if entry not in folders] + files
+
+    def _publish(self, rows: DataFrame, base: dict, staying: list[str], batch: str | None) -> None:
         version = base["version"] + 1
         name = f"{version:06d}-{uuid4().hex[:8]}"
         self._write_files(rows, f"{self.path}/{name}")
-        folders = [*filter(stays, base["folders"]), *self._leaves(name)]
-        note = {"version": version, "folders": folders, "batch": batch, "schema": rows.schema.jsonValue()}
+        folders = [*staying, *self._leaves(name)]
+        note = base | {"version": version, "folders": folders, "batch": batch, "schema": rows.schema.jsonValue()}
         self._folder.create_text(_note_name(version), json.dumps(note, indent=1))
         if self.catalog_name:
             self.register()
@@ -181,4 +212,12 @@ def _note_name(version: int) -> str:
 
 
 def _label(folder: str) -> str:
-    return folder.partition("=")[2]
+    return folder.partition("=")[2].partition("/")[0]
+
+
+def _is_file(entry: str) -> bool:
+    return entry.endswith(".parquet")
+
+
+def _any_of(names: list[str]) -> str:
+    return names[0] if len(names) == 1 else "{" + ",".join(names) + "}"

@@ -1,7 +1,10 @@
 """Tables, CSV and working storage. All text here is made up, some of it damaged on purpose."""
 
+import csv
 import gzip
+import io
 import itertools
+import random
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -10,7 +13,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from starhouse.sources.csv import CsvTable, file_position, read_csv
+from starhouse.sources import csv_records
+from starhouse.sources.csv import CsvTable, read_csv
+from starhouse.sources.folders import Folder
 from starhouse.sources.lines import read_lines
 from starhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 from starhouse.sources.tables import Partitioning, Table
@@ -68,6 +73,23 @@ def test_a_rewrite_touches_only_its_partitions_and_may_empty_them(shelves):
     assert Path(second).exists()
 
 
+@pytest.mark.parametrize("is_partitioned", [False, True])
+def test_rewriting_files_leaves_the_other_files_of_their_folder_in_use(spark, tmp_path, is_partitioned):
+    partitioning = Partitioning("part", F.col("shelf")) if is_partitioned else None
+    table = Table(spark, f"{tmp_path}/a=b c", partitioning, "default.patched_shelves")
+    rows = [(number, "ab"[number % 2]) for number in range(8)]
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        table.replace(frame(spark, SCHEMA, rows))
+    before = set(table.read().inputFiles())
+    for gone in (0, 2):
+        table.rewrite_files(lambda stored: stored.where(F.col("id") == gone), lambda stored: stored.limit(0))
+        rows.remove((gone, "a"))
+        assert_same_rows(table.read(), rows)
+        assert_same_rows(spark.table("patched_shelves"), rows)
+    assert len(before - set(table.read().inputFiles())) == 2
+    assert_same_rows(spark.read.parquet(*table.superseded_folders()).select("id"), [(0,), (2,)])
+
+
 def test_the_catalog_name_follows_every_change(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/with space", Partitioning("part", F.col("shelf")), "default.followed_shelves")
     for rows in ([(1, "a"), (2, "b")], [], [(3, "c")]):
@@ -91,46 +113,96 @@ def test_every_short_text_survives_csv(spark, tmp_path, keep_empty_text):
     assert_same_rows(table.read(), [(text, number, text) for number, text in enumerate(kept)])
 
 
-def test_a_delivered_file_is_the_table_until_that_is_replaced(spark, tmp_path):
+def test_a_csv_table_is_whatever_was_last_delivered_or_written_under_its_name(spark, tmp_path):
     delivered = "\ufeffuntil,is_open\r\n9999-12-31,True\r\n2026-01-02,False"
     (tmp_path / "doors.csv").write_bytes(delivered.encode())
     table = CsvTable(spark, str(tmp_path), "doors", {"until": "date", "is_open": "boolean"})
     assert rows_of(table.read()) == [(date.max, True), (date(2026, 1, 2), False)]
     table.replace(table.read().where("is_open"))
-    (part,) = Path(table.folders()[0]).glob("part-*.csv")
+    (part,) = (tmp_path / "doors.csv").glob("part-*.csv")
     assert part.read_text() == "until,is_open\n9999-12-31,True\n"
-    assert (tmp_path / "doors.csv").read_bytes() == delivered.encode()
+    assert [copy.read_bytes() for copy in tmp_path.glob("_previous/doors.csv/2*")] == [delivered.encode()]
+
+    (tmp_path / "doors.csv").rename(tmp_path / "yesterday")
+    (tmp_path / "doors.csv").write_text("until,is_open\n,False")
+    assert rows_of(table.read()) == [(None, False)]
+
+
+@pytest.mark.parametrize("renames", [0, 1, 2, 3])
+def test_a_writer_that_is_killed_at_any_point_leaves_the_old_or_the_new_csv(spark, tmp_path, renames):
+    table, move = CsvTable(spark, str(tmp_path), "ids", {"id": "bigint"}), Folder.move
+    table.replace(spark.range(1))
+    allowed = iter(range(renames))
+
+    def move_until_killed(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*arguments)
+
+    with mock.patch.object(Folder, "move", move_until_killed), pytest.raises(InterruptedError):
+        table.replace(spark.range(2))
+    survivors = 2 if renames == 3 else 1
+    assert table.read().count() == survivors
+    table.replace(table.read().union(spark.range(5)))
+    assert spark.read.csv(table.path, header=True).count() == survivors + 5
+
+
+def test_numbers_are_written_without_exponents_and_lose_no_digit(spark, tmp_path):
+    spelt = ["12000000.0", "0.0005", "-123456789.123456", "-0.0000030000000000000005", "1" + "0" * 30 + ".0", "2.5"]
+    table = CsvTable(spark, str(tmp_path), "prices", {"price": "double"})
+    table.replace(frame(spark, table.types, zip(map(float, spelt))))
+    assert_same_rows(spark.read.csv(table.path, header=True), zip(spelt))
 
 
 @pytest.mark.parametrize("content", ["day,id\n1,2026-01-02\n", "id,day\n1,02-01-2026\n", "id,day\none,2026-01-02\n"])
 def test_csv_that_does_not_fit_its_types_is_an_error(spark, tmp_path, content):
     (tmp_path / "bad.csv").write_text(content)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, [f"{tmp_path}/bad.csv"], {"id": "bigint", "day": "date"}).collect()
+    with pytest.raises(Exception, match="Malformed"):
+        read_csv(spark, f"{tmp_path}/bad.csv", {"id": "bigint", "day": "date"}).collect()
 
 
 def test_csv_types_can_be_inferred_and_markers_read_as_null(spark, tmp_path):
     (tmp_path / "free.csv").write_text("id,price,note\n1,2.5,NA\n2,3,fine\n")
-    rows = read_csv(spark, [f"{tmp_path}/free.csv"], null_markers=["NA"])
+    rows = read_csv(spark, f"{tmp_path}/free.csv", null_markers=["NA"])
     assert rows_of(rows) == [(1, 2.5, None), (2, 3.0, "fine")]
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('a "b", c', True), ("a\nb", False), ("a\rb", False)])
-def test_a_large_csv_file_is_split_unless_a_value_holds_a_line_break(spark, tmp_path, note, is_split):
-    quoted = note.replace('"', '""')
-    (tmp_path / "large.csv").write_bytes(("id,note\n" + "".join(f'{n},"{quoted}"\n' for n in range(200))).encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        rows = read_csv(spark, [f"{tmp_path}/large.csv"], {"id": "bigint", "note": "string"})
-        assert_same_rows(rows, [(number, note) for number in range(200)])
-        assert (largest_partition_share(rows) < 1) == is_split
+@pytest.mark.parametrize("task_bytes", ["300", "128m"])
+def test_csv_reads_alike_at_every_split_size(spark, tmp_path, task_bytes):
+    types = {"id": "bigint", "note": "string"}
+    (tmp_path / "mixed.csv").write_bytes(b"id,note\n" + b'1,y\r\n2,a\rb\n\n3,"c\r"\n4,55"\n' * 50)
+    (tmp_path / "spaces.csv").write_bytes(b"id,note\n" + b"1,y\n" * 200 + b"  \n")
+    (tmp_path / "open.csv").write_bytes(b'id,note\n0,"y\n' + b"1,y\n" * 200)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
+        mixed = read_csv(spark, f"{tmp_path}/mixed.csv", types)
+        assert_same_rows(mixed, [(1, "y"), (2, "a\rb"), (3, "c\r"), (4, '55"')] * 50)
+        for name, complaint in (("spaces", "Malformed"), ("open", "open.csv never ends")):
+            with pytest.raises(Exception, match=complaint):
+                read_csv(spark, f"{tmp_path}/{name}.csv", types).collect()
+
+
+def test_a_large_file_with_quoted_line_breaks_is_shared_by_tasks_and_keeps_its_order(spark, tmp_path, like_a_cluster):
+    draw = random.Random(0)
+
+    def field() -> str:
+        quoted = "".join(draw.choices(['""', ",", "\n", "\n", "\r", "a"], k=draw.choice([0, 1, 2, 3, 5, 40])))
+        return draw.choice([f'"{quoted}"', f'"{quoted}"', "plain", '5" nail', '55"', ""])
+
+    content = "".join(f"{field()},{field()}\n" for _ in range(2000))
+    (tmp_path / "large.csv").write_bytes(f"a,b\n{content}".encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}), mock.patch.object(csv_records, "_BLOCK_LINES", 5):
+        assert largest_partition_share(read_lines(spark, str(tmp_path))) < 0.3
+        rows = read_csv(spark, f"{tmp_path}/large.csv", {"a": "string", "b": "string"}, position="position")
+    expected = [(a or None, b or None) for a, b in csv.reader(io.StringIO(content, newline=""))]
+    assert rows_of(rows.orderBy("position").drop("position")) == expected
+    assert largest_partition_share(rows) < 0.3
 
 
 def test_file_position_orders_rows_across_blocks_and_files(spark, tmp_path):
     for name, numbers in (("part-10", range(500, 1000)), ("part-9", range(500))):
         (tmp_path / f"{name}.csv").write_text("\n".join(["id", *map(str, numbers)]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        rows = read_csv(spark, [str(tmp_path)], {"id": "bigint"})
-        ordered = rows.withColumn("position", file_position()).orderBy("position")
+        ordered = read_csv(spark, str(tmp_path), {"id": "bigint"}, position="position").orderBy("position")
         assert [row.id for row in ordered.collect()] == list(range(1000))
 
 
