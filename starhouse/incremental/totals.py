@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.money import exact_amount, money_or_zero
 from starhouse.incremental.facts import fact_changes, latest_updates
-from starhouse.operators.merge import SIGN, apply_changes
+from starhouse.operators.merge import SIGN, patch
 from starhouse.plans.warehouse import Warehouse
 from starhouse.sources.tables import Table
 
@@ -43,7 +43,7 @@ class StoredTotals:
     def apply(self, changes: DataFrame, batch: str | None = None) -> None:
         """Applies signed changes to the sales, and moves the totals by the same changes."""
         self.catch_up()
-        if apply_changes(self.sales, changes, "sale_id", batch):
+        if patch(self.sales, changes, "sale_id", batch):
             self._store(self._terms(changes).unionByName(self.table.read()))
 
     def read(self) -> DataFrame:

@@ -38,12 +38,24 @@ def net_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return materialize(signed.groupBy(*old.columns).agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) != 0))
 
 
-def apply_changes(table: Table, changes: DataFrame, key: str, batch: str | None = None) -> list[str]:
-    """Applies :func:`net_changes` to a partitioned table and returns the partitions it rewrote."""
-    leaving = changes.where(F.col(SIGN) < 0).select(key)
-    entering = changes.where(F.col(SIGN) > 0).drop(SIGN)
+def apply_changes(table: Table, changes: DataFrame, key: str) -> list[str]:
+    """Applies :func:`net_changes` by rewriting whole partitions, which keeps them tidy. Returns their labels."""
+    return table.rewrite(changes, lambda stored: _merged(stored, changes, key))
+
+
+def patch(table: Table, changes: DataFrame, key: str, batch: str | None = None) -> bool:
+    """Applies :func:`net_changes` at a cost that follows them and not the table. True if there were any.
+
+    Entering rows go to new files, and a stored file is rewritten only if a row leaves it.
+    """
+    if changes.isEmpty():
+        return False
+    leaving = changes.where(F.col(SIGN) < 0)
+    table.rewrite_files(lambda rows: matching_rows(rows, leaving, key), lambda rows: _merged(rows, changes, key), batch)
+    return True
 
-    def merged(stored: DataFrame) -> DataFrame:
-        return stored.join(leaving, key, "anti").unionByName(entering).select(*stored.columns)
 
-    return table.rewrite(changes, merged, batch)
+def _merged(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    leaving = changes.where(F.col(SIGN) < 0).select(key)
+    entering = changes.where(F.col(SIGN) > 0).drop(SIGN)
+    return stored.join(leaving, key, "anti").unionByName(entering).select(*stored.columns)

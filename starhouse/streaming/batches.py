@@ -1,10 +1,11 @@
 """Feeding a stream into tables, batch by batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from starhouse.operators.frames import no_rows
 from starhouse.sources.scratch import scratch_scope
 from starhouse.sources.tables import Table
 
@@ -13,11 +14,15 @@ def feed_table(stream: DataFrame, table: Table, load: Callable[[DataFrame, str],
     """A writer that calls ``load(rows, batch)`` for each batch of a stream without state.
 
     After a stop Spark delivers the last batch again. ``load`` must write ``table`` last and hand it the
-    batch's name: then a batch that was completed is recognised and skipped here.
+    batch's name: then a batch that was completed is recognised and skipped here. A rebuild of the table
+    discards what the stream did, so a running stream then fails, and the next one takes its input from the start.
     """
+    name = _stream_name(table)
 
     def load_once(rows: DataFrame, number: int) -> None:
-        batch = f"stream-{number}"
+        if _stream_name(table) != name:
+            raise RuntimeError(f"{table.path} was rebuilt. Start the stream again to replay its input.")
+        batch = f"{name}-{number}"
         if table.last_batch() != batch:
             with scratch_scope():
                 load(rows, batch)
@@ -25,6 +30,12 @@ def feed_table(stream: DataFrame, table: Table, load: Callable[[DataFrame, str],
     return _writer(stream, table).foreachBatch(load_once)
 
 
+def start_journal(journal: Table, types: Mapping[str, str], table: Table) -> None:
+    """Creates a side table in which the stream into ``table`` notes its batches, or empties it after a rebuild."""
+    if not (journal.last_batch() or "").startswith(f"{_stream_name(table)}-"):
+        journal.replace(no_rows(journal.spark, types))
+
+
 def mirror_in_table(
     totals: DataFrame, table: Table, present: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> DataStreamWriter:
@@ -46,4 +57,8 @@ def drain(writer: DataStreamWriter) -> None:
 
 def _writer(stream: DataFrame, table: Table) -> DataStreamWriter:
     """The stream's progress is kept inside the table's folder, so the two are copied or retired together."""
-    return stream.writeStream.option("checkpointLocation", f"{table.path}/_stream")
+    return stream.writeStream.option("checkpointLocation", f"{table.path}/_{_stream_name(table)}")
+
+
+def _stream_name(table: Table) -> str:
+    return f"stream{table.rebuilds() or ''}"

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from starhouse.history.replay import address_history, daily_moves
 from starhouse.model import DIM_CUSTOMER
 from starhouse.operators.dedup import first_per_key
+from starhouse.operators.merge import matching_rows, net_changes, patch
 from starhouse.operators.ordering import number_rows
 from starhouse.plans.gold import highest_key
 from starhouse.plans.warehouse import Warehouse
 from starhouse.sources.scratch import materialize
-from starhouse.streaming.batches import feed_table
+from starhouse.streaming.batches import feed_table, start_journal
 
 _SLOT = ["customer_id", "moved_on"]
 _LOG_TYPES = {
@@ -32,24 +33,24 @@ def maintain_customer_history(warehouse: Warehouse, moves: DataFrame) -> DataStr
     its key through every replay, and no key is ever used for another.
     """
     dimension, log = warehouse.dimension(DIM_CUSTOMER), warehouse.table("silver", "customer_move_log")
-    log.create_if_missing(_LOG_TYPES)
+    start_journal(log, _LOG_TYPES, dimension)
 
     def load(rows: DataFrame, batch: str) -> None:
-        versions = dimension.read()
         arrived = materialize(daily_moves(rows))
-        if log.last_batch() != batch:
-            log.append(_with_keys(arrived, log.read(), versions), batch)
         named = arrived.select("customer_id").distinct()
-        first_versions = first_per_key(versions.join(named, "customer_id", "semi"), ["customer_id"], ["customer_sk"])
-        replayed = address_history(first_versions, daily_moves(log.read().join(named, "customer_id", "semi")))
-        dimension.replace(replayed.unionByName(versions.join(named, "customer_id", "anti")), batch)
+        versions, logged = (materialize(matching_rows(kept.read(), named, "customer_id")) for kept in (dimension, log))
+        if log.last_batch() != batch:
+            highest = max(highest_key(kept.read(), DIM_CUSTOMER) for kept in (dimension, log))
+            keyed = materialize(_with_keys(arrived, logged, highest))
+            log.append(keyed, batch)
+            logged = logged.unionByName(keyed)
+        replayed = address_history(first_per_key(versions, ["customer_id"], ["customer_sk"]), daily_moves(logged))
+        patch(dimension, net_changes(versions, replayed), "customer_sk", batch)
 
     return feed_table(moves, dimension, load)
 
 
-def _with_keys(arrived: DataFrame, logged: DataFrame, versions: DataFrame) -> DataFrame:
+def _with_keys(arrived: DataFrame, logged: DataFrame, highest: int) -> DataFrame:
     """Gives each move the key of its customer and day: the logged one, or else a new one."""
-    in_use = versions.select("customer_sk").unionByName(logged.select("customer_sk"))
     known = arrived.join(logged.select(*_SLOT, "customer_sk"), _SLOT).distinct()
-    new = number_rows(arrived.join(logged, _SLOT, "anti"), _SLOT, "customer_sk", highest_key(in_use, DIM_CUSTOMER))
-    return known.unionByName(new)
+    return known.unionByName(number_rows(arrived.join(logged, _SLOT, "anti"), _SLOT, "customer_sk", highest))

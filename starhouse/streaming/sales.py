@@ -9,13 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from starhouse.incremental.facts import fact_changes, latest_updates
 from starhouse.incremental.totals import StoredTotals
 from starhouse.model import SALES
-from starhouse.operators.merge import SIGN, apply_changes, in_key_range, matching_rows, net_changes
+from starhouse.operators.merge import SIGN, in_key_range, matching_rows, net_changes, patch
 from starhouse.operators.skew import Probe, lookup
 from starhouse.plans.silver import identified, with_amount
 from starhouse.plans.warehouse import Warehouse
 from starhouse.sources.scratch import materialize
 from starhouse.sources.tables import Table
-from starhouse.streaming.batches import feed_table
+from starhouse.streaming.batches import feed_table, start_journal
 
 _LIVE_SALES_TYPES = {
     **SALES.types,
@@ -42,7 +42,7 @@ def maintain_silver_sales(warehouse: Warehouse, deliveries: DataFrame) -> DataSt
     table.create_if_missing(_LIVE_SALES_TYPES)
 
     def load(rows: DataFrame, batch: str) -> None:
-        apply_changes(table, _silver_changes(table, rows), "sale_id", batch)
+        patch(table, _silver_changes(table, rows), "sale_id", batch)
 
     return feed_table(deliveries, table, load)
 
@@ -78,16 +78,16 @@ def maintain_fact(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
     fact no longer holds, so that an older update cannot bring one back.
     """
     ledger = warehouse.table("gold", "applied_sales_updates")
+    start_journal(ledger, {"sale_id": "bigint", "update_id": "bigint"}, warehouse.fact)
 
     def load(rows: DataFrame, batch: str) -> None:
         updates = latest_updates(rows)
-        if ledger.exists():
-            applied = in_key_range(ledger.read(), updates, "sale_id")
-            is_outdated = (applied.sale_id == updates.sale_id) & (applied.update_id > updates.update_id)
-            updates = materialize(updates.join(applied, is_outdated, "anti"))
+        applied = in_key_range(ledger.read(), updates, "sale_id")
+        is_outdated = (applied.sale_id == updates.sale_id) & (applied.update_id > updates.update_id)
+        updates = materialize(updates.join(applied, is_outdated, "anti"))
         if ledger.last_batch() != batch:
             ledger.append(updates.select("sale_id", "update_id"), batch)
-        apply_changes(warehouse.fact, fact_changes(warehouse, updates), "sale_id", batch)
+        patch(warehouse.fact, fact_changes(warehouse, updates), "sale_id", batch)
 
     return feed_table(feed, warehouse.fact, load)
 

@@ -3,6 +3,8 @@
 import os
 from collections import defaultdict
 from collections.abc import Callable
+from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starhouse.files.landing import LANDED_SALES
 from starhouse.model import DIM_CUSTOMER, PRODUCTS, STORES
+from starhouse.plans.gold import load_gold
 from starhouse.plans.silver import clean_input
 from starhouse.plans.trial import warehouse_with_dimension, warehouse_with_gold
 from starhouse.sources.inputs import Inputs
@@ -17,7 +20,15 @@ from starhouse.streaming import landing, monitors, queries, sales
 from starhouse.streaming.batches import drain
 from starhouse.streaming.moves import maintain_customer_history
 from tests.awkward_inputs import write_table
-from tests.support import ask, assert_same_rows, rows_of, sql_rows, stopped_after_publishing, stopped_before_publishing
+from tests.support import (
+    ask,
+    assert_same_rows,
+    rows_of,
+    settings,
+    sql_rows,
+    stopped_after_publishing,
+    stopped_before_publishing,
+)
 
 
 @pytest.fixture
@@ -81,6 +92,48 @@ def test_customer_history_keeps_its_keys_through_replays(awkward, deliver):
     assert len({(customer, day) for _, customer, day in seen - initial}) == len(seen - initial)
 
 
+def test_a_batch_rewrites_only_the_files_that_rows_leave(spark, small, tmp_path):
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "100"}):
+        warehouse = warehouse_with_gold(small)
+    sale_id = warehouse.fact.read().first().sale_id
+    customer_id = warehouse.dimension(DIM_CUSTOMER).read().first().customer_id
+
+    def files_rewritten(job, table, name: str, row: tuple) -> int:
+        before, version = set(table.read().inputFiles()), table.version()
+        (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+        write_table(tmp_path / f"{name}.parquet" / f"{version}.parquet", name, [row])
+        drain(job(warehouse, Inputs(spark, str(tmp_path)).stream(name)))
+        assert table.version() == version + 1
+        return len(before - set(table.read().inputFiles()))
+
+    sale = ("2026-01-05", "CU2", "PR2", "ST2", "77", "1")
+    assert files_rewritten(sales.maintain_fact, warehouse.fact, "sales_updates", (1, -1, *sale, False)) == 0
+    assert files_rewritten(sales.maintain_fact, warehouse.fact, "sales_updates", (2, sale_id, *sale, False)) == 1
+    move = (1, customer_id, "Elsewhere", "North", date(2030, 1, 1))
+    assert files_rewritten(maintain_customer_history, warehouse.dimension(DIM_CUSTOMER), "customer_moves", move) == 1
+
+
+def test_streams_replay_their_input_after_a_rebuild(small, warehouse):
+    def load_and_drain() -> list[list[tuple]]:
+        load_gold(warehouse, partial(clean_input, small))
+        drain(sales.maintain_fact(warehouse, small.stream("sales_updates")))
+        drain(maintain_customer_history(warehouse, small.stream("customer_moves")))
+        tables = warehouse.fact, warehouse.dimension(DIM_CUSTOMER), warehouse.table("silver", "customer_move_log")
+        return [rows_of(table.read()) for table in tables]
+
+    for first, second in zip(load_and_drain(), load_and_drain()):
+        assert_same_rows(first, second)
+    assert_same_rows(warehouse.fact.read(), sql_rows(small, "fact_merge_updates"))
+
+
+def test_a_stream_that_outlives_its_table_fails(small):
+    warehouse = warehouse_with_gold(small)
+    writer = sales.maintain_fact(warehouse, small.stream("sales_updates"))
+    warehouse.fact.rebuild(warehouse.fact.read())
+    with pytest.raises(Exception, match="was rebuilt"):
+        drain(writer)
+
+
 def test_streamed_versions_are_numbered_in_history_order(spark, awkward):
     numbered = ask(
         awkward,
