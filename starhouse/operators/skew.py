@@ -10,10 +10,14 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.operators.frames import spread_by
+from starhouse.sources.scratch import materialize
+
 SALT = "_salt"
 
 _PROBE_ONE_IN = 100
@@ -66,11 +70,13 @@ class Probe:
     """A look at one in a hundred of some rows. It steers only how work is split, never what the result is.
 
     With a unique ``row_id`` the rows are picked by its hash. Spark can apply that choice at the scan, so a
-    deduplication on that id is not computed in full just for the probe.
+    deduplication on that id is not computed in full just for the probe. If several keys will be asked about,
+    name them as ``columns``: the picked rows are then stored on first use, and one scan serves them all.
     """
 
     rows: DataFrame
     row_id: str | None = None
+    columns: Sequence[str] = ()
 
     def hot_keys(self, keys: Sequence[str]) -> HotKeys:
         """The keys, null included, that would fill more than half of an even shuffle partition.
@@ -80,7 +86,7 @@ class Probe:
         if is_small(self.rows):
             return HotKeys(keys, {}, self.row_id)
         slots = 2 * int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hashes = self._picked().select(F.xxhash64(*keys).alias("hash"))
+        hashes = self._picked.select(F.xxhash64(*keys).alias("hash"))
         counts = dict(hashes.rollup("hash").count().orderBy(F.desc("count")).take(slots + 1))
         total = counts.pop(None, 0)
         hashes_by_splits = defaultdict(list)
@@ -89,10 +95,13 @@ class Probe:
                 hashes_by_splits[2 ** math.ceil(math.log2(2 * count * slots / total))].append(key_hash)
         return HotKeys(keys, dict(hashes_by_splits), self.row_id)
 
+    @cached_property
     def _picked(self) -> DataFrame:
         if self.row_id is None:
-            return self.rows.sample(1 / _PROBE_ONE_IN, seed=0)
-        return self.rows.where(F.xxhash64(self.row_id).between(0, 2**64 // _PROBE_ONE_IN))
+            picked = self.rows.sample(1 / _PROBE_ONE_IN, seed=0)
+        else:
+            picked = self.rows.where(F.xxhash64(self.row_id).between(0, 2**64 // _PROBE_ONE_IN))
+        return materialize(picked.select(*self.columns)) if len(self.columns) > 1 else picked
 
 
 def lookup(
@@ -111,3 +120,33 @@ def lookup(
     if not hot:
         return rows.join(table, keys, how)
     return hot.scatter(rows).join(hot.replicate(table), [*keys, SALT], how).drop(SALT)
+
+
+def expand(
+    rows: DataFrame, table: DataFrame, key: str, probe: Probe | None = None, block_rows: int = 1000
+) -> DataFrame:
+    """A left join in which a key may have very many rows on both sides.
+
+    Where the table has over ``block_rows`` rows of a key, both sides are cut into blocks, and each two blocks meet
+    under a join key of their own. So tasks get equal shares of the result, and not merely of the input.
+    """
+    crowded = table.groupBy(key).agg(F.count("*").alias("_matches")).where(F.col("_matches") > block_rows)
+    if crowded.isEmpty():
+        return lookup(rows, table, key, probe=probe)
+    counts = rows.groupBy(key).count().join(crowded, key)
+    block_counts = F.array(*[F.ceil(F.col(name) / block_rows) for name in ("count", "_matches")])
+    blocks = materialize(counts.select(key, block_counts.alias("_blocks")))
+    tile = [key, "_block_0", "_block_1"]
+
+    def tiled(side: DataFrame, own: int) -> DataFrame:
+        count = F.coalesce("_blocks", F.lit([1, 1]))
+        placed = (
+            lookup(side, blocks, key)
+            .withColumn(f"_block_{own}", F.pmod(F.xxhash64(*side.columns), count[own]))
+            .withColumn(f"_block_{1 - own}", F.explode(F.sequence(F.lit(0), count[1 - own] - 1)))
+        )
+        return spread_by(placed, *tile)
+
+    matches = tiled(table, 1).withColumnRenamed("_blocks", "_met").hint("merge")
+    # A row of a crowded key that meets an empty block has its matches in the other blocks.
+    return tiled(rows, 0).join(matches, tile, "left").where("_blocks <=> _met").drop("_blocks", "_met", *tile[1:])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starhouse.model import DIMENSIONS, FACT_TYPES, OPEN_END, SALES, Dimension, Entity
 from starhouse.operators.frames import side_by_side
 from starhouse.operators.ordering import number_rows
-from starhouse.operators.skew import Probe, lookup
+from starhouse.operators.skew import Probe, expand, lookup
 from starhouse.plans.silver import with_amount
 from starhouse.plans.warehouse import Warehouse, store
 
@@ -39,16 +39,17 @@ def build_fact(sales: DataFrame, read_dimension: DimensionReader, ids_repeat: bo
     """Swaps the sales' natural keys for surrogate keys. An unknown id gives a null key; the sale stays.
 
     A sale is bound to the customer's current version whatever its date, because many sales precede
-    the signup and would otherwise lose their customer. Set ``ids_repeat`` if ``sale_id`` is not unique, so
-    that the work is not spread by it.
+    the signup and would otherwise lose their customer. Set ``ids_repeat`` if the ids of sales or of
+    dimension members are not unique; a sale then gets a row for each combination of its matches.
     """
-    fact, probe = sales, Probe(sales, None if ids_repeat else "sale_id")
+    fact, join = sales, expand if ids_repeat else lookup
+    probe = Probe(sales, None if ids_repeat else "sale_id", [dimension.key for dimension in DIMENSIONS])
     for dimension in DIMENSIONS:
         members = read_dimension(dimension)
         if dimension.tracked:
             members = members.where("is_current")
         keys = members.select(dimension.key, dimension.surrogate)
-        fact = lookup(fact, keys, dimension.key, probe=probe)
+        fact = join(fact, keys, dimension.key, probe=probe)
     return with_amount(fact).select(*FACT_TYPES)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ def create_summary_view(warehouse: Warehouse) -> str:
     A sale shows the customer version stored on the fact, even if that has since expired.
     """
     shown = [f"{d.role}.{column} AS {name}" for d in DIMENSIONS for name, column in d.shown.items()]
-    joins = [_view_join(warehouse, dimension) for dimension in DIMENSIONS]
+    probe = Probe(warehouse.fact.read(), columns=[dimension.surrogate for dimension in DIMENSIONS])
+    joins = [_view_join(warehouse, dimension, probe) for dimension in DIMENSIONS]
     view = warehouse.sql_name("gold", SUMMARY_VIEW)
     warehouse.spark.sql(
         f"CREATE OR REPLACE VIEW {view} AS"
@@ -33,14 +35,14 @@ def create_summary_view(warehouse: Warehouse) -> str:
     return view
 
 
-def _view_join(warehouse: Warehouse, dimension: Dimension) -> str:
+def _view_join(warehouse: Warehouse, dimension: Dimension, probe: Probe) -> str:
     """The view's join to a dimension, salted if the fact has hot keys and the dimension is too big to broadcast.
 
     The view stays right when the data changes; recreating it only brings the hot keys up to date.
     """
     table, alias = warehouse.dimension(dimension), dimension.role
     same_key = f"fact.{dimension.surrogate} = {alias}.{dimension.surrogate}"
-    hot = None if is_small(table.read()) else Probe(warehouse.fact.read()).hot_keys([dimension.surrogate])
+    hot = None if is_small(table.read()) else probe.hot_keys([dimension.surrogate])
     if not hot:
         return f"LEFT JOIN {table.catalog_name} {alias} ON {same_key}"
     return (
@@ -61,9 +63,10 @@ class Star:
     read_dimension: DimensionReader
 
     @classmethod
-    def stored(cls, warehouse: Warehouse) -> "Star":
-        """The gold tables of a warehouse."""
-        return cls(warehouse.fact.read(), lambda dimension: warehouse.dimension(dimension).read())
+    def stored(cls, warehouse: Warehouse, period: tuple[date, date] | None = None) -> "Star":
+        """The gold tables of a warehouse, with all sales or those from a period's first to its last day."""
+        fact = warehouse.sales_between(*period) if period else warehouse.fact.read()
+        return cls(fact, lambda dimension: warehouse.dimension(dimension).read())
 
     @classmethod
     def from_inputs(cls, inputs: Inputs) -> "Star":
@@ -80,8 +83,9 @@ class Star:
 
     def sales(self, *columns: str) -> DataFrame:
         """One row per sale: its date and measures, its exact ``amount`` and the named summary or fact columns."""
-        rows, probe = self.fact, Probe(self.fact, "sale_id")
-        for dimension in _suppliers(columns):
+        suppliers = _suppliers(columns)
+        rows, probe = self.fact, Probe(self.fact, "sale_id", [dimension.surrogate for dimension in suppliers])
+        for dimension in suppliers:
             rows = lookup(rows, self._labels(dimension, columns), dimension.surrogate, probe=probe)
         return rows.select("sale_date", *columns, "quantity", "sales_amount", exact_amount().alias("amount"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.columns import date_literal, ratio
 from starhouse.functions.money import money_or_zero, to_cents
 from starhouse.model import DIM_STORE
+from starhouse.operators.frames import spread_by
 from starhouse.plans.star import Star
 from starhouse.sources.scratch import materialize
 
@@ -18,7 +19,7 @@ def daily_series(star: Star) -> DataFrame:
         .agg(F.count("*").alias("transactions"), F.sum("amount").alias("amount"))
     )
     first, last = map(date_literal, days.agg(F.min("sale_date"), F.max("sale_date")).first())
-    stores = star.read_dimension(DIM_STORE)
+    stores = spread_by(star.read_dimension(DIM_STORE), "store_id")
     calendar = stores.select("store_id", F.explode(F.sequence(first, last)).alias("sale_date"))
     by_day = Window.partitionBy("store_id").orderBy("sale_date")
     return calendar.join(days, ["store_id", "sale_date"], "left").select(

@@ -7,16 +7,19 @@ from pathlib import Path
 import pytest
 
 from starhouse.history.changes import apply_moves
-from starhouse.model import CUSTOMERS, DIM_CUSTOMER, ENTITIES, RUN_DATE
+from starhouse.model import CUSTOMERS, DIM_CUSTOMER, ENTITIES, RUN_DATE, SALES
 from starhouse.operators.frames import side_by_side
 from starhouse.plans import queries, silver
 from starhouse.plans.full_run import run_warehouse
+from starhouse.plans.gold import load_fact
+from starhouse.plans.silver import clean_input
 from starhouse.plans.star import Star
 from starhouse.plans.trial import warehouse_with_gold
 from starhouse.plans.warehouse import CORE_TABLES, Warehouse
 from starhouse.quality.errors import DataQualityError
 from starhouse.reports import customers, kpis, stores
 from starhouse.sources.inputs import Inputs
+from starhouse.sources.scratch import materialize
 from tests.awkward_inputs import AwkwardInputs, write_inputs
 from tests.support import assert_same_rows, frame, physical_plan, sql_rows, stopped_before_publishing
 
@@ -36,7 +39,9 @@ def test_a_run_that_stopped_is_completed_by_the_next_and_a_rerun_changes_nothing
         assert_same_rows(spark.table("restarted_bronze.sales"), small.read("raw_sales"))
         assert_same_rows(spark.table("restarted_gold.dim_customer"), sql_rows(small, "scd2_apply"))
         assert_same_rows(spark.table("restarted_gold.v_sales_summary"), sql_rows(small, "sales_summary"))
-    assert all(f"{name}:" in caplog.text for name in kpis.HEADLINE_KPIS)
+    for name in kpis.HEADLINE_KPIS:
+        assert_same_rows(spark.table(f"restarted_gold.kpi_{name}"), sql_rows(small, f"kpi_{name}"))
+    assert f"gold.fact_sales holds {len(sql_rows(small, 'fact_sales'))} rows" in caplog.text
     assert all(f"{layer}.{name} holds" in caplog.text for layer in CORE_TABLES for name in CORE_TABLES[layer])
 
     Warehouse.open(spark, warehouse.location, "reopened_")
@@ -89,6 +94,26 @@ def test_salting_keeps_pruning_and_pushdown_at_the_scan_of_the_fact(medium, like
     assert "IsNotNull(sale_date)" in scan and scan.endswith("struct<sale_id:bigint,sale_date:date,customer_sk:bigint>")
 
 
+def test_without_broadcasts_the_fact_load_reads_the_sales_once_and_probes_them_once(spark, small, like_a_cluster):
+    warehouse, scanned = warehouse_with_gold(small), spark.sparkContext.accumulator(0)
+    sales = materialize(clean_input(small, SALES))
+
+    def tally(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    load_fact(warehouse, sales.mapInArrow(tally, sales.schema))
+    assert scanned.value == 2 * sales.count()
+
+
+def test_a_period_reads_only_its_months(small):
+    warehouse, period = warehouse_with_gold(small), (date(2025, 12, 30), date(2026, 1, 2))
+    sales = Star.stored(warehouse, period).fact
+    assert {Path(file).parent.name for file in sales.inputFiles()} == {"sale_month=2025-12", "sale_month=2026-01"}
+    assert_same_rows(sales, warehouse.fact.read().where("sale_date BETWEEN '2025-12-30' AND '2026-01-02'"))
+
+
 def test_reports_over_a_stored_warehouse_with_history_equal_those_over_the_inputs(spark, awkward):
     warehouse = warehouse_with_gold(awkward)
     apply_moves(warehouse.dimension(DIM_CUSTOMER), awkward.read("customer_moves"), RUN_DATE)

@@ -16,7 +16,7 @@ from starhouse.operators.intervals import as_of_join, timeline
 from starhouse.operators.merge import update_where
 from starhouse.operators.near_matches import one_edit_apart
 from starhouse.operators.pairs import BLOCK_SIZE, large_groups, pairs_within
-from starhouse.operators.skew import Probe, lookup
+from starhouse.operators.skew import Probe, expand, lookup
 from tests.support import assert_same_rows, frame, largest_partition_share, physical_plan, rows_of
 
 
@@ -42,6 +42,15 @@ def test_a_lookup_spreads_a_hot_key_even_if_its_rows_are_identical(spark, skewed
     assert largest_partition_share(lookup(skewed.select("key"), table, "key")) < 0.3
 
 
+@pytest.mark.parametrize("block_rows", [1, 10])
+def test_a_key_that_repeats_on_both_sides_is_expanded_by_all_tasks(spark, block_rows):
+    rows = spark.range(0, 300, 1, 1).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 5 > 0 THEN id END AS key")
+    table = spark.range(0, 200, 1, 1).selectExpr("id AS found", "IF(id % 3 = 0, 7, id) AS key")
+    expanded = expand(rows, table, "key", block_rows=block_rows)
+    assert_same_rows(expanded, rows.join(table, "key", "left"))
+    assert largest_partition_share(expanded) < 0.25
+
+
 def test_a_lookup_broadcasts_only_a_table_of_checked_size(spark):
     rows = spark.range(100)
     assert "BroadcastHashJoin" in physical_plan(lookup(rows, spark.range(1000), "id"))
