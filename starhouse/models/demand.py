@@ -2,7 +2,8 @@
 
 A forecast is the store's level, times the chain's weekday pattern, times the seasonal change that the
 chain saw over the same weeks a year earlier. Only the level is fitted per store: single stores sell too
-little on a day for their own patterns to be more than noise.
+little on a day for their own patterns to be more than noise. All three are medians over weeks, so a bulk
+order or a typo of any size moves no forecast.
 """
 
 import math
@@ -13,34 +14,28 @@ from pyspark.sql import functions as F
 from starhouse.models.holdout import cutoff_before_end
 from starhouse.sources.scratch import materialize
 
-_HALF_LIFE_WEEKS = 6
+_LEVEL_WEEKS = 13
 _WEEKS_PER_YEAR = 52
 _SEASON_REACH_WEEKS = 2
 
-# A day counts as at most this many of the store's median days, so one bulk order or typo moves no forecast.
-_BULK_FACTOR = 10
-
-# A chain whose sales halve or double within weeks is opening or closing; that is no season to repeat.
-_SEASON_RANGE = (0.5, 2.0)
-
 
 def forecast_units(days: DataFrame, cutoff: Column, horizon_days: int = 28) -> DataFrame:
     """``forecast_units`` per store for each day after ``cutoff``, from daily ``units_sold`` up to it."""
-    units = F.greatest(F.zeroifnull("units_sold"), F.lit(0))
-    plausible = _BULK_FACTOR * F.greatest(F.median(units).over(Window.partitionBy("store_id")), F.lit(1))
     known = days.where(F.col("sale_date") <= cutoff).select(
         "store_id",
-        F.least(units, plausible).alias("units"),
+        F.greatest(F.zeroifnull("units_sold"), F.lit(0)).alias("units"),
         F.weekday("sale_date").alias("weekday"),
         F.floor(F.datediff(cutoff, "sale_date") / 7).alias("weeks_ago"),
     )
-    weekday_factors, season_factors = _chain_patterns(known, weeks_ahead=math.ceil(horizon_days / 7))
+    weeks = _store_weeks(known)
     day = F.date_add(cutoff, "days_ahead")
+    season_factors = _season_factors(weeks, weeks_ahead=math.ceil(horizon_days / 7))
     season = F.get(F.lit(season_factors), F.floor((F.col("days_ahead") - 1) / 7).cast("int"))
-    forecast = F.col("level") * F.get(F.lit(weekday_factors), F.weekday(day)) * season
+    forecast = F.col("level") * F.get(F.lit(_weekday_shares(known)), F.weekday(day)) * season
     return (
-        known.groupBy("store_id")
-        .agg(_level(F.col("weeks_ago")).alias("level"))
+        weeks.where(F.col("weeks_ago") < _LEVEL_WEEKS)
+        .groupBy("store_id")
+        .agg(F.median("units").alias("level"))
         .withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
         .select("store_id", day.alias("sale_date"), forecast.alias("forecast_units"))
     )
@@ -55,26 +50,39 @@ def backtest(days: DataFrame, horizon_days: int = 28) -> DataFrame:
     )
 
 
-def _level(weeks_ago: Column) -> Column:
-    """Mean daily units since the first sale, with weights that fade by the week. Days without a row are 0."""
-    fade = 0.5 ** (1 / _HALF_LIFE_WEEKS)
-    weighted_units = F.sum(F.when(weeks_ago >= 0, F.col("units") * F.pow(fade, weeks_ago)))
-    weighted_days = 7 * (1 - F.pow(fade, F.max(weeks_ago) + 1)) / (1 - fade)
-    return F.try_divide(weighted_units, weighted_days)
+def _store_weeks(known: DataFrame) -> DataFrame:
+    """Each store's ``units`` in every week since its first sale, and its ``age`` in weeks."""
+    store = Window.partitionBy("store_id")
+    next_with_sales = F.lag("weeks_ago", default=-1).over(store.orderBy("weeks_ago"))
+    return (
+        known.groupBy("store_id", "weeks_ago")
+        .agg(F.sum("units").alias("units"))
+        .withColumns({"age": F.max("weeks_ago").over(store), "until": next_with_sales + 1})
+        .withColumn("week", F.explode(F.sequence("until", "weeks_ago")))
+        .selectExpr("store_id", "age", "week AS weeks_ago", "IF(week = weeks_ago, units, 0) AS units")
+    )
 
 
-def _chain_patterns(known: DataFrame, weeks_ahead: int) -> tuple[list[float], list[float]]:
-    """The factor of each weekday from Monday on, and of each coming week; 1 where history is lacking."""
+def _weekday_shares(known: DataFrame) -> list[float]:
+    """Each weekday's usual share of the chain's week, from Monday on; equal shares where history is lacking."""
+    shares = [F.try_divide(F.sum(F.when(F.col("weekday") == day, F.col("units"))), F.sum("units")) for day in range(7)]
+    by_week = known.groupBy("weeks_ago").agg(F.array(*shares).alias("shares"))
+    usual = by_week.agg(*[F.median(F.zeroifnull(F.col("shares")[day])) for day in range(7)]).first()
+    return [share / sum(usual) for share in usual] if any(usual) else [1 / 7] * 7
 
-    def units_if(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("units")).otherwise(0))
 
-    weekdays = [F.try_divide(7 * units_if(F.col("weekday") == day), F.sum("units")) for day in range(7)]
+def _season_factors(weeks: DataFrame, weeks_ahead: int) -> list[float]:
+    """How each coming week compared with the level a year ago; 1 where history is lacking.
+
+    Only stores that were selling before that level's weeks count, because openings are no season to repeat.
+    """
+    established = weeks.where(F.col("age") >= _WEEKS_PER_YEAR + _LEVEL_WEEKS)
+    chain = established.groupBy("weeks_ago").agg(F.sum("units").alias("units"))
     a_year_back = F.col("weeks_ago") - _WEEKS_PER_YEAR
-    seasons = []
-    for week in range(1, weeks_ahead + 1):
-        around = units_if(F.abs(a_year_back + week) <= _SEASON_REACH_WEEKS) / (7 * (2 * _SEASON_REACH_WEEKS + 1))
-        change = F.try_divide(around, _level(a_year_back))
-        seasons.append(F.when((F.max(a_year_back) >= _HALF_LIFE_WEEKS) & change.between(*_SEASON_RANGE), change))
-    factors = known.agg(*[F.coalesce(factor, F.lit(1.0)) for factor in weekdays + seasons]).first()
-    return list(factors[:7]), list(factors[7:])
+
+    def usual_units(condition: Column) -> Column:
+        return F.median(F.when(condition, F.col("units")))
+
+    level = usual_units(a_year_back.between(0, _LEVEL_WEEKS - 1))
+    around = [usual_units(F.abs(a_year_back + week + 1) <= _SEASON_REACH_WEEKS) for week in range(weeks_ahead)]
+    return list(chain.agg(*[F.coalesce(F.try_divide(units, level), F.lit(1.0)) for units in around]).first())

@@ -1,23 +1,25 @@
 """Product recommendations from what is bought together.
 
-A product's score for a customer is its share of all purchases, plus the mean confidence of the basket
-rules that lead to it from the products the customer has bought.
+A product's score for a customer is the best reason to offer it: its share of all purchases, or the confidence
+of a basket rule that leads to it from one of the customer's products, divided by how many those are.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.baskets.affinity import BASKET, Baskets, frequent_pairs
 from starhouse.model import WALK_IN_CUSTOMER
 from starhouse.models.holdout import cutoff_before_end
 from starhouse.operators.dedup import top_per_key
-from starhouse.operators.ordering import number_rows
+from starhouse.operators.frames import union_all
+from starhouse.operators.ordering import number_in_groups
 from starhouse.operators.skew import Probe, lookup
 from starhouse.plans.star import Star
 from starhouse.sources.scratch import materialize
 
 # Baskets added to a rule's denominator, which discounts the confidence of rarely bought products.
 _PRIOR_BASKETS = 10
+_PAGE_GROWTH = 4
 
 
 def training_baskets(star: Star, held_out_days: int) -> Baskets:
@@ -28,47 +30,60 @@ def training_baskets(star: Star, held_out_days: int) -> Baskets:
     return Baskets.from_sales(known.where(F.col("sale_date") <= cutoff_before_end(known, held_out_days)))
 
 
-def basket_rules(baskets: Baskets, min_confidence: float) -> DataFrame:
-    """Rules from a ``product_id`` to a ``companion`` that is in at least that share of its baskets."""
-    pairs = frequent_pairs(baskets)
+def basket_rules(baskets: Baskets) -> DataFrame:
+    """For each frequent pair and both ways round, the share of a ``product_id``'s baskets with the ``companion``."""
     both_ways = F.stack(F.lit(2), "product_a", "product_b", "baskets_a", "product_b", "product_a", "baskets_b")
+    rules = frequent_pairs(baskets).select(both_ways.alias("product_id", "companion", "baskets"), "pair_baskets")
     confidence = F.col("pair_baskets") / (F.col("baskets") + _PRIOR_BASKETS)
-    return (
-        pairs.select(both_ways.alias("product_id", "companion", "baskets"), "pair_baskets")
-        .select("product_id", "companion", confidence.alias("confidence"))
-        .where(F.col("confidence") >= min_confidence)
-    )
+    return rules.select("product_id", "companion", confidence.alias("confidence"))
 
 
-def recommend(baskets: Baskets, count: int = 10, min_confidence: float = 0.03) -> DataFrame:
+def recommend(baskets: Baskets, count: int = 10) -> DataFrame:
     """The ``count`` best scoring products that each customer has not bought.
 
-    The result is the exact top of the whole catalogue, which is never paired with the customers. A product
-    that no rule leads to scores by popularity alone, so it can only place if it is among the ``count``
-    most popular, plus one for each product that the customer already has.
+    The result is the exact top of the whole catalogue, which is never paired with the customers. Every product
+    has a list of its companions, best first, and one more list holds all products by popularity. A customer reads
+    each of their lists page by page until it has shown ``count`` new products, as nothing further down can place.
     """
     bought = materialize(baskets.items.select("customer_id", "product_id").distinct())
-    popular = number_rows(bought.groupBy("product_id").count(), [F.desc("count"), "product_id"], "place")
-    popular = popular.select("product_id", "place", F.try_divide("count", F.lit(bought.count())).alias("share"))
-    customers = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("owned")))
-
-    places = customers.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
-    by_popularity = lookup(places, popular, "place", "inner").drop("place")
+    shares = bought.groupBy("product_id").agg(F.try_divide(F.count("*"), F.lit(bought.count())).alias("strength"))
+    rules = basket_rules(baskets).select(F.array("product_id"), "companion", "confidence")
+    everyone = F.array().cast("array<string>").alias("list")
+    pages = _paged(shares.select(everyone, "product_id", "strength").union(rules), first_page=2 * count)
 
-    rules = basket_rules(baskets, min_confidence)
-    rules = materialize(lookup(rules, popular.select(F.col("product_id").alias("companion"), "share"), "companion"))
-    by_rule = lookup(lookup(bought, customers, "customer_id"), rules, "product_id", "inner", Probe(bought)).select(
-        "customer_id", "owned", F.col("companion").alias("product_id"), "share", "confidence"
+    weights = materialize(bought.groupBy("customer_id").agg((1 / F.count("*")).alias("weight")))
+    readers = (
+        lookup(bought, weights, "customer_id")
+        .select("customer_id", F.array("product_id").alias("list"), "weight")
+        .unionByName(weights.select("customer_id", everyone, F.lit(1.0).alias("weight")))
+        .withColumns({"page": F.lit(0), "found": F.lit(0)})
     )
+    offers, owned = [], bought.withColumn("is_owned", F.lit(True))
+    while not offers or not readers.isEmpty():
+        read = lookup(readers, pages, ["list", "page"], "inner")
+        read = materialize(read.join(owned, ["customer_id", "product_id"], "left"))
+        offers.append(read.where(F.isnull("is_owned")))
+        readers = materialize(
+            read.where("goes_on")
+            .groupBy("customer_id", "list", "weight", (F.col("page") + 1).alias("page"))
+            .agg((F.max("found") + F.count_if(F.isnull("is_owned"))).alias("found"))
+            .where(F.col("found") < count)
+        )
 
-    # Decimals add up the same in any order, which keeps ties between products stable.
-    pull = F.zeroifnull(F.sum(F.col("confidence").cast("decimal(8,7)"))).cast("double")
-    scored = (
-        by_rule.unionByName(by_popularity, allowMissingColumns=True)
-        .unionByName(bought.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg((F.max("share") + pull / F.max("owned")).alias("score"), F.max("is_owned").alias("is_owned"))
-        .where(F.isnull("is_owned"))
-    )
+    score = F.max(F.col("weight") * F.col("strength")).alias("score")
+    scored = union_all(offers).groupBy("customer_id", "product_id").agg(score)
     best = top_per_key(scored, ["customer_id"], [F.desc("score"), "product_id"], count, "rec_rank")
     return best.select("customer_id", "rec_rank", "product_id", "score")
+
+
+def _paged(entries: DataFrame, first_page: int) -> DataFrame:
+    """Puts each ``list``'s entries on pages of growing size, strongest first, and notes if the list ``goes_on``."""
+    ranked = materialize(entries.withColumn("weakness", -F.col("strength")))
+    placed = number_in_groups(ranked, "list", ["weakness", "product_id"], "place")
+
+    def page_of(place: str) -> Column:
+        return F.greatest(F.ceil(F.log(float(_PAGE_GROWTH), F.col(place) / first_page)), F.lit(0)).cast("int")
+
+    sized = lookup(placed, materialize(ranked.groupBy("list").count()), "list", probe=Probe(ranked))
+    paged = sized.withColumns({"page": page_of("place"), "goes_on": page_of("count") > page_of("place")})
+    return materialize(paged.select("list", "page", "product_id", "strength", "goes_on"))

@@ -17,7 +17,9 @@ _STARTS = ("k-means||", "k-means||", "random")
 def standardize(rfm: DataFrame) -> DataFrame:
     """The logarithms of the three measures as standard scores; 0 for a measure that does not vary."""
     logs = {name: F.log1p(F.greatest(measure, F.lit(0))) for name, measure in _FEATURES.items()}
-    moments = rfm.agg(*[F.array(F.avg(value), F.stddev_pop(value)) for value in logs.values()]).first()
+    # Merging partitions leaves rounding noise in the deviation of a constant, so the extremes decide.
+    deviations = {name: F.when(F.min(value) < F.max(value), F.stddev_pop(value)) for name, value in logs.items()}
+    moments = rfm.agg(*[F.array(F.avg(value), deviations[name]) for name, value in logs.items()]).first()
     scores = [
         ((value - mean) / deviation if deviation else F.lit(0.0)).alias(name)
         for (name, value), (mean, deviation) in zip(logs.items(), moments)

@@ -56,6 +56,13 @@ def test_few_distinct_customers_fill_as_many_segments_as_they_can(spark, distinc
     assert_same_rows(found, [(segment, 0.0, 0.0) for segment in range(min(distinct, 5))])
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_measure_that_does_not_vary_scores_zero_under_any_partitioning(spark, partitions):
+    measures = "id AS customer_id", "id AS recency_days", "1 AS frequency", "19.99D AS monetary"
+    rfm = spark.range(0, 1234, numPartitions=partitions).selectExpr(*measures)
+    assert rows_of(segments.standardize(rfm).select("frequency_z", "monetary_z").distinct()) == [(0.0, 0.0)]
+
+
 def test_repeat_purchase_scores_beat_recency_and_the_base_rate(spark, medium):
     scored = queries.repeat_purchase_scores(spark, medium.folder).toPandas()
     facts = ask(
@@ -133,17 +140,19 @@ def test_recommendations_are_new_and_beat_the_most_popular_products(spark, mediu
     assert hits > popular_hits
 
 
-def test_recommendations_are_the_exact_top_of_the_whole_catalogue(small):
+@pytest.mark.parametrize("count", [1, 10])
+def test_recommendations_are_the_exact_top_of_the_whole_catalogue(small, count):
     baskets = Baskets.from_sales(clean_input(small, SALES))
     bought = baskets.items.toPandas()
     owns = pd.crosstab(bought.customer_id, bought.product_id).clip(upper=1)
-    rules = recommendations.basket_rules(baskets, 0.03).toPandas()
-    pull = rules.pivot(index="product_id", columns="companion", values="confidence")
-    pull = pull.reindex(index=owns.columns, columns=owns.columns).fillna(0)
-    scores = ((owns @ pull).div(owns.sum(axis=1), axis=0) + owns.sum() / owns.to_numpy().sum()).where(owns == 0)
-    found = recommendations.recommend(baskets, min_confidence=0.03).orderBy("rec_rank").toPandas()
+    rules = recommendations.basket_rules(baskets).toPandas()
+    pull = bought.merge(rules).pivot_table("confidence", "customer_id", "companion", "max").reindex_like(owns).fillna(0)
+    shares = owns.sum() / owns.to_numpy().sum()
+    scores = pull.div(owns.sum(axis=1), axis=0).clip(lower=shares, axis=1).where(owns == 0)
+    found = recommendations.recommend(baskets, count).orderBy("rec_rank").toPandas()
+    assert set(found.customer_id) == set(owns.index)
     for customer, rows in found.groupby("customer_id"):
-        assert np.allclose(rows.score, scores.loc[customer].dropna().nlargest(10), atol=1e-6)
+        assert np.allclose(rows.score, scores.loc[customer].dropna().nlargest(count))
 
 
 def test_most_held_out_categories_are_predicted(spark, medium):
