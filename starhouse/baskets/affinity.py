@@ -84,28 +84,22 @@ def frequent_pairs(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
 def frequent_sets(baskets: Baskets, min_baskets: int = 3, at_least_one_in: int = 5000) -> DataFrame:
     """The sets of two or more products that reach both a number of baskets and a share of all baskets.
 
-    Sets grow one product at a time. A set is its sorted ``prefix`` plus a last product, and two frequent
-    sets of a basket with the same prefix give a candidate that is one longer. Whatever proves infrequent
-    is removed from the baskets before the next size, so no basket's subsets are ever listed in full.
+    Sets grow from the :func:`frequent_pairs`, one product at a time. A set is its sorted ``prefix`` plus a last
+    product. Two frequent sets of a basket with the same prefix give a longer candidate, if their last products are
+    a frequent pair. Whatever proves infrequent is removed before the next size, so no basket's subsets are listed.
     """
     needed = max(min_baskets, math.ceil(baskets.count / at_least_one_in))
     members = ["prefix", "product_id"]
-    siblings = [*BASKET, "prefix"]
-
-    def frequent_among(sets: DataFrame) -> DataFrame:
-        return materialize(sets.groupBy(*members).count().where(F.col("count") >= needed))
-
-    candidates = baskets.items.withColumn("prefix", F.array().cast("array<string>"))
-    frequent = frequent_among(candidates)
-    found = []
-    while not found or not frequent.groupBy("prefix").count().where("count > 1").isEmpty():
-        kept = materialize(lookup(candidates, frequent.select(*members), members, "semi"))
-        large = None if baskets.large is None else large_groups(kept, siblings)
-        candidates = pairs_within(kept, siblings, "product_id", large).select(
-            *BASKET, F.array_append("prefix", F.col("a")).alias("prefix"), F.col("b").alias("product_id")
-        )
-        frequent = frequent_among(candidates)
-        found.append(frequent)
+    pairs = frequent_pairs(baskets, needed).select("product_a", "product_b", "pair_baskets")
+    pairs = materialize(pairs.toDF("a", "b", "count"))
+    paired = materialize(pairs.select(F.explode(F.array("a", "b")).alias("product_id")).distinct())
+    singles = lookup(baskets.items, paired, "product_id", "semi").withColumn("prefix", F.array().cast("array<string>"))
+
+    candidates = _grown(singles, pairs, baskets)
+    found = [pairs.select(F.array("a").alias("prefix"), F.col("b").alias("product_id"), "count")]
+    while not found[-1].groupBy("prefix").count().where("count > 1").isEmpty():
+        candidates = _grown(lookup(candidates, found[-1].select(*members), members, "semi"), pairs, baskets)
+        found.append(materialize(candidates.groupBy(*members).count().where(F.col("count") >= needed)))
 
     return union_all(found).select(
         F.concat_ws("|", "prefix", "product_id").alias("product_ids"),
@@ -121,6 +115,20 @@ def centrality(pairs: DataFrame) -> DataFrame:
     return page_rank(links).withColumnRenamed("node", "product_id")
 
 
+def _grown(sets: DataFrame, pairs: DataFrame, baskets: Baskets) -> DataFrame:
+    """The candidates that are one longer. Many sets with one prefix are not paired up, but follow the ``pairs``."""
+    siblings, sets = [*BASKET, "prefix"], materialize(sets)
+    if baskets.large is None:
+        longer = pairs_within(sets, siblings, "product_id", None)
+    else:
+        large = large_groups(sets, siblings)
+        few, many = (materialize(lookup(sets, large, siblings, how)) for how in ("anti", "semi"))
+        led_to = lookup(many.withColumnRenamed("product_id", "a"), pairs.select("a", "b"), "a", "inner")
+        followed = led_to.join(many.withColumnRenamed("product_id", "b"), [*siblings, "b"], "semi")
+        longer = pairs_within(few, siblings, "product_id", None).unionByName(followed)
+    return longer.select(*BASKET, F.array_append("prefix", F.col("a")).alias("prefix"), F.col("b").alias("product_id"))
+
+
 def _with_basket_bit(baskets: Baskets) -> DataFrame:
     """The items with a ``bit`` for each of the largest baskets, the lowest for the very largest, and else 0."""
     if baskets.large is None:
