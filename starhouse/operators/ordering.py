@@ -59,6 +59,11 @@ class Scan:
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
+def sum_before(value: Column) -> Scan:
+    """The sum so far, which for a group's first row is null or 0."""
+    return Scan(value, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+
+
 def max_before(value: Column) -> Scan:
     """The greatest value so far. With a struct that starts with the order, this is ``lag``."""
     return Scan(value, F.max, F.greatest)
@@ -106,8 +111,7 @@ def scan_groups(rows: DataFrame, key: str, order: Sequence[str], **scans: Scan)
 
 def number_in_groups(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
     """Adds the column ``name``, which counts each key's rows in ``order`` from 1."""
-    earlier = Scan(F.lit(1), F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
-    return scan_groups(rows, key, order, **{name: earlier}).withColumn(name, F.zeroifnull(name) + 1)
+    return scan_groups(rows, key, order, **{name: sum_before(F.lit(1))}).withColumn(name, F.zeroifnull(name) + 1)
 
 
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:

@@ -90,7 +90,7 @@ def list_price_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def returns_matching(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each return traced to the purchase that it undoes, to expose refunds without one or above its price."""
+    """Each return traced to the purchase that it undoes, to expose refunds without one or beyond its worth."""
     return sales_checks.match_returns(materialize(clean_input(Inputs(spark, source_dir), SALES)))
 
 

@@ -9,7 +9,7 @@ from starhouse.functions.money import exact_amount, money
 from starhouse.model import WALK_IN_CUSTOMER, Dimension
 from starhouse.operators.frames import union_labelled
 from starhouse.operators.intervals import as_of_join
-from starhouse.operators.ordering import number_in_groups
+from starhouse.operators.ordering import number_in_groups, scan_groups, sum_before
 from starhouse.operators.skew import Probe, lookup
 from starhouse.sources.scratch import materialize
 
@@ -74,25 +74,31 @@ def list_price_check(sales: DataFrame, list_prices: DataFrame) -> DataFrame:
 
 
 def match_returns(sales: DataFrame) -> DataFrame:
-    """Each dated return with the same customer's latest purchase of that product up to that day.
+    """Every return, with the same customer's latest purchase of that product up to that day.
 
-    ``status`` is ``no_purchase`` without one, ``over_refunded`` if more is paid back per unit than was paid,
-    and else ``matched``. Anonymous shoppers share an account, so their returns cannot be traced.
+    ``status`` is the first that applies: ``untraceable`` if it is undated or by an anonymous shopper; ``no_purchase``;
+    ``excess_units`` if, with the purchase's earlier returns, more comes back than was bought; ``unknown_price``;
+    ``over_refunded`` if more is paid back per unit than was paid; and else ``matched``.
     """
-    traceable = sales.where(F.isnotnull("sale_date") & (F.col("customer_id") != WALK_IN_CUSTOMER))
-    traceable = traceable.withColumn("holding", F.struct("customer_id", "product_id"))
-    returns = materialize(traceable.where(F.col("quantity") < 0))
-    returned = returns.select("holding").distinct()
-    purchases = lookup(traceable.where(F.col("quantity") > 0), returned, "holding", "semi", Probe(traceable, "sale_id"))
+    is_traceable = F.isnotnull("sale_date") & (F.col("customer_id") != WALK_IN_CUSTOMER)
+    sales = sales.withColumn("holding", F.struct("customer_id", "product_id"))
+    returns, bought = materialize(sales.where("quantity < 0")), sales.where(is_traceable & (F.col("quantity") > 0))
+    purchases = lookup(bought, returns.select("holding").distinct(), "holding", "semi", Probe(bought, "sale_id"))
     last_of_day = purchases.groupBy("holding", F.col("sale_date").alias("day")).agg(
-        F.max(F.struct("sale_id", "sale_date", "unit_price")).alias("version")
+        F.max(F.struct("sale_id", "sale_date", "quantity", "unit_price")).alias("version")
     )
+    traced = as_of_join(returns, last_of_day, "holding", "sale_date")
+    traced = materialize(traced.withColumn("undone", F.coalesce("version.sale_id", "sale_id")))
+    units_back = -(F.col("quantity") + F.zeroifnull("earlier"))
     status = (
-        F.when(F.isnull("version"), "no_purchase")
+        F.when(~is_traceable, "untraceable")
+        .when(F.isnull("version"), "no_purchase")
+        .when(units_back > F.col("version.quantity"), "excess_units")
+        .when(F.isnull("unit_price") | F.isnull("version.unit_price"), "unknown_price")
         .when(F.col("unit_price") > F.col("version.unit_price"), "over_refunded")
         .otherwise("matched")
     )
-    return as_of_join(returns, last_of_day, "holding", "sale_date").select(
+    return scan_groups(traced, "undone", ["sale_date", "sale_id"], earlier=sum_before(F.col("quantity"))).select(
         "sale_id",
         "customer_id",
         "product_id",

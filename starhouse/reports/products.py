@@ -45,27 +45,30 @@ def revenue_bridge(star: Star) -> DataFrame:
     """Explains each category's change in monthly revenue since the same month a year earlier.
 
     For a product that sold in both months, ``volume_effect`` values the change in units at the earlier
-    average price, in whole cents, and ``price_effect`` is the rest. The change of all other products is the
-    ``range_effect``. Only months that have sales, and had some a year earlier, are explained.
+    average price, in whole cents, and ``price_effect`` is the rest. The change of other known products is the
+    ``range_effect``, and that of sales without a known product the ``unknown_product_effect`` of the null category.
+    Only months that have sales, and had some a year earlier, are explained.
     """
     products = materialize(
-        star.dated_sales("product_id", "category")
-        .where(F.isnotnull("sales_amount"))
+        star.sales("product_id", "category")
+        .where(F.isnotnull("sale_date"))
         .groupBy("category", "product_id", month_of("sale_date").alias("sale_month"))
-        .agg(F.sum("quantity").alias("units"), F.sum("amount").alias("amount"))
+        .agg(F.sum(F.when(F.isnotnull("amount"), F.col("quantity"))).alias("units"), F.sum("amount").alias("amount"))
     )
     earlier = products.withColumnsRenamed({"units": "prior_units", "amount": "prior_amount"})
     earlier = earlier.withColumn("sale_month", F.add_months("sale_month", 12))
     explained = products.select("sale_month").distinct().intersect(earlier.select("sale_month").distinct())
 
     change = F.col("amount") - F.col("prior_amount")
-    sold_in_both = (F.col("units") > 0) & (F.col("prior_units") > 0)
+    is_known = F.isnotnull("product_id")
+    sold_in_both = is_known & (F.col("units") > 0) & (F.col("prior_units") > 0)
     volume = divide_down(F.col("prior_amount") * (F.col("units") - F.col("prior_units")), F.col("prior_units"), 2)
     figures = {
         "prior_year_sales": F.col("prior_amount"),
         "volume_effect": F.when(sold_in_both, volume),
         "price_effect": F.when(sold_in_both, change - volume),
-        "range_effect": F.when(~sold_in_both, change),
+        "range_effect": F.when(is_known & ~sold_in_both, change),
+        "unknown_product_effect": F.when(~is_known, change),
         "total_sales": F.col("amount"),
     }
     return (

@@ -1,12 +1,16 @@
-"""Checks that stop a load, and the quarantine."""
+"""Checks that stop a load, the quarantine, and checks of single sales."""
+
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from starhouse.model import SALES
-from starhouse.plans.silver import clean_input
+from starhouse.plans.silver import clean_input, with_amount
 from starhouse.quality import queries, reconciliation
 from starhouse.quality.errors import DataQualityError
+from starhouse.quality.sales_checks import match_returns
+from tests.support import assert_same_rows, frame
 
 
 def test_the_strict_value_check_names_table_column_and_value(spark, small, empty):
@@ -33,3 +37,28 @@ def test_the_quarantine_keeps_rows_as_they_were_delivered(awkward, like_a_cluste
 def test_a_fact_that_does_not_balance_is_an_error(small, damage):
     with pytest.raises(DataQualityError, match="do not balance"):
         reconciliation.reconcile(small.read("raw_sales"), damage(clean_input(small, SALES)))
+
+
+def test_every_return_gets_the_first_status_that_applies(spark):
+    # Sale id, day in January, customer, product, quantity and price. The sales are made up.
+    purchases = [(1, 1, "A", "P", 9, 9.0), (2, 5, "A", "P", 3, 10.0)]
+    purchases += [(3, 5, "A", "Q", 1, None), (4, 1, "CU1", "P", 5, 1.0)]
+    returns = {
+        (10, 2, "A", "P", -1, 9.5): (1, 1, "over_refunded"),
+        (11, 5, "A", "P", -2, 10.0): (2, 0, "matched"),
+        (12, 7, "A", "P", -2, 10.0): (2, 2, "excess_units"),
+        (13, 6, "A", "Q", -1, 4.0): (3, 1, "unknown_price"),
+        (14, 4, "A", "Q", -1, 4.0): (None, None, "no_purchase"),
+        (15, 9, "CU1", "P", -1, 1.0): (None, None, "untraceable"),
+        (16, None, "A", "P", -1, 1.0): (None, None, "untraceable"),
+    }
+    sales = [*purchases, *returns]
+    rows = [(n, day and date(2026, 1, day), who, what, "S", *rest) for n, day, who, what, *rest in sales]
+    matched = match_returns(with_amount(frame(spark, SALES.types, rows)))
+    expected = [(sale[0], *outcome) for sale, outcome in returns.items()]
+    assert_same_rows(matched.select("sale_id", "purchase_id", "days_kept", "status"), expected)
+
+
+def test_gaps_lie_between_the_delivered_sale_ids(spark):
+    delivered = frame(spark, "sale_id bigint", zip([5, 3, 3, None, 6, 2**40, 10]))
+    assert_same_rows(reconciliation.sale_id_gaps(delivered), [(4, 4, 1), (7, 9, 3), (11, 2**40 - 1, 2**40 - 11)])
