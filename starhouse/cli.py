@@ -1,18 +1,23 @@
 """Build and query a retail data warehouse on Apache Spark."""
 
 import argparse
+import csv
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.files import export, generator
 from starhouse.files.cleaning import clean_files
+from starhouse.files.full_run import run_files
 from starhouse.files.landing import LANDED_ENTITIES
-from starhouse.files.layout import raw_csv
+from starhouse.files.layout import raw_reader, star_in_files
 from starhouse.files.modelling import build_star_files, version_customer_file
-from starhouse.history.changes import apply_moves
+from starhouse.history import changes
+from starhouse.incremental.run import run_increment
 from starhouse.incremental.totals import merge_and_refresh
 from starhouse.model import DIM_CUSTOMER, ENTITIES
 from starhouse.named_queries import named_queries
@@ -20,6 +25,7 @@ from starhouse.plans.bronze import SourceReader
 from starhouse.plans.full_run import run_warehouse
 from starhouse.plans.star import Star
 from starhouse.plans.warehouse import Warehouse
+from starhouse.quality.parity import differing_sales
 from starhouse.reports import customers, kpis, products, stores
 from starhouse.sources.csv import read_csv
 from starhouse.sources.folders import Folder
@@ -53,8 +59,10 @@ _OPTIONS = {
     "--moves": {"help": "address changes to apply after the load, as Parquet or as a .csv file"},
     "--strict": {"action": "store_true", "help": "stop before any write if a date or number is unreadable"},
     "--count": {"type": int, "default": 500, "help": "number of sales"},
+    "--generate": {"type": int, "metavar": "COUNT", "help": "first replace the raw sales by synthetic ones"},
     "--seed": {"type": int, "default": 0},
     "--output": {"help": "a new folder for the whole result, as Parquet"},
+    "--period": {"type": date.fromisoformat, "nargs": 2, "metavar": "DAY", "help": "first and last day of the sales"},
     "--superseded": {"action": "store_true", "help": "list the folders that are no longer in use instead"},
     "title": {"choices": list(_REPORTS)},
 }
@@ -63,16 +71,31 @@ _OPTIONS = {
 def load(
     spark: SparkSession, source: str, location: str, source_format: str, moves: str | None, run_date: date, strict: bool
 ) -> DataFrame:
-    """Loads bronze, silver and gold from the sources, and reports the KPIs and row counts."""
+    """Loads bronze, silver and gold from the sources, stores the KPIs, and reports the row counts."""
     feed = _read_feed(spark, moves, "customer_moves") if moves else None
     read_source = _source_reader(spark, source, source_format)
     return run_warehouse(Warehouse.open(spark, location), read_source, run_date, feed, strict)
 
 
+def load_changes(spark: SparkSession, source: str, location: str, run_date: date) -> DataFrame:
+    """Applies a folder's product updates, customer moves and sales updates to a warehouse, and stores the KPIs."""
+    feeds = map(Inputs(spark, source).read, ("product_updates", "customer_moves", "sales_updates"))
+    return run_increment(Warehouse.open(spark, location), *feeds, run_date)
+
+
+def load_files(spark: SparkSession, folder: str, moves: str | None, run_date: date, generate: int | None) -> DataFrame:
+    """Runs all file jobs on a folder with raw/ in it, and reports the size of every output."""
+    return run_files(spark, folder, run_date, _read_feed(spark, moves, "customer_moves") if moves else None, generate)
+
+
+def compare(spark: SparkSession, gold_folder: str, location: str) -> DataFrame:
+    """Lists the sales on which the gold CSV tables and a warehouse disagree."""
+    return differing_sales(star_in_files(spark, gold_folder), Star.stored(Warehouse(spark, location)))
+
+
 def record_moves(spark: SparkSession, location: str, feed: str, run_date: date) -> DataFrame:
-    """Records address changes as new versions in a warehouse's customer dimension."""
-    dimension = Warehouse.open(spark, location).dimension(DIM_CUSTOMER)
-    return apply_moves(dimension, _read_feed(spark, feed, "customer_moves"), run_date)
+    """Records address changes as new customer versions, and their outcomes in gold.move_outcomes."""
+    return changes.record_moves(Warehouse.open(spark, location), _read_feed(spark, feed, "customer_moves"), run_date)
 
 
 def history(spark: SparkSession, location: str, customer_id: str) -> DataFrame:
@@ -101,15 +124,20 @@ def load_landed(spark: SparkSession, landing_folder: str, location: str) -> None
             drain(load_landing_folder(warehouse, landing_folder, entity))
 
 
-def report(spark: SparkSession, location: str, title: str, output: str | None) -> DataFrame:
+def report(spark: SparkSession, location: str, title: str, period: tuple[date, date] | None) -> DataFrame:
     """Computes a KPI or another report from a loaded warehouse."""
-    return _saved(_REPORTS[title](Star.stored(Warehouse(spark, location))), output)
+    return _REPORTS[title](Star.stored(Warehouse(spark, location), period))
 
 
-def generate(spark: SparkSession, source: str, raw_folder: str, source_format: str, count: int, seed: int) -> DataFrame:
+def generate(spark: SparkSession, source: str, raw_folder: str, source_format: str, count: int, seed: int) -> None:
     """Writes synthetic sales, drawn from the source's master tables, as CSV."""
-    masters = generator.master_choices(_source_reader(spark, source, source_format))
-    return generator.write_sales_file(generator.draw_sales(masters, count, seed), raw_folder)
+    masters = generator.master_choices(_source_reader(spark, source, source_format, position="row_no"))
+    generator.write_sales_file(generator.draw_sales(masters, count, seed), raw_folder)
+
+
+def build_files(spark: SparkSession, processed_folder: str, gold_folder: str) -> None:
+    """Builds the three dimensions and the fact as CSV from the processed tables."""
+    build_star_files(spark, processed_folder, gold_folder)
 
 
 def record_moves_in_file(spark: SparkSession, gold_folder: str, feed: str, run_date: date) -> DataFrame:
@@ -117,12 +145,12 @@ def record_moves_in_file(spark: SparkSession, gold_folder: str, feed: str, run_d
     return version_customer_file(spark, gold_folder, _read_feed(spark, feed, "customer_moves"), run_date)
 
 
-def query(spark: SparkSession, name: str, source: str, output: str | None) -> DataFrame:
+def query(spark: SparkSession, name: str, source: str) -> DataFrame:
     """Runs a named query over a folder of input tables."""
     queries = named_queries()
     if name not in queries:
         raise SystemExit(f"There is no query {name}. Choose from: {', '.join(sorted(queries))}")
-    return _saved(queries[name](spark, source), output)
+    return queries[name](spark, source)
 
 
 def folders(spark: SparkSession, table_path: str, superseded: bool) -> None:
@@ -134,19 +162,22 @@ def folders(spark: SparkSession, table_path: str, superseded: bool) -> None:
 
 _COMMANDS: dict[str, tuple[Callable[..., DataFrame | None], str]] = {
     "load": (load, "source location --source-format --moves --run-date --strict"),
+    "load-changes": (load_changes, "source location --run-date"),
+    "load-files": (load_files, "folder --moves --run-date --generate"),
+    "compare": (compare, "gold_folder location"),
     "record-moves": (record_moves, "location feed --run-date"),
     "history": (history, "location customer_id"),
     "counts": (counts, "location"),
     "merge-sales": (merge_sales, "location feed"),
     "load-landed": (load_landed, "landing_folder location"),
-    "report": (report, "location title --output"),
+    "report": (report, "location title --period"),
     "generate": (generate, "source raw_folder --source-format --count --seed"),
     "clean-files": (clean_files, "raw_folder processed_folder --strict"),
-    "build-files": (build_star_files, "processed_folder gold_folder"),
+    "build-files": (build_files, "processed_folder gold_folder"),
     "record-moves-in-file": (record_moves_in_file, "gold_folder feed --run-date"),
     "export-processed": (export.processed_to_parquet, "processed_folder out_folder"),
     "export-gold": (export.gold_to_parquet, "gold_folder out_folder"),
-    "query": (query, "name source --output"),
+    "query": (query, "name source"),
     "folders": (folders, "table_path --superseded"),
 }
 
@@ -158,33 +189,37 @@ def main(argv: Sequence[str] | None = None) -> None:
         summary = job.__doc__.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(job=job)
-        for parameter in parameters.split():
+        has_result = get_type_hints(job)["return"] is DataFrame
+        for parameter in parameters.split() + ["--output"] * has_result:
             command.add_argument(parameter, **_OPTIONS.get(parameter, {}))
     arguments = vars(parser.parse_args(argv))
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starhouse").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("starhouse").config("spark.ui.enabled", "false").getOrCreate()
+    output = arguments.pop("output", None)
     result = arguments.pop("job")(spark, **arguments)
-    if result is not None:
-        result.show(50, truncate=60)
+    if output is not None:
+        result.write.parquet(output)
+    elif result is not None:
+        _print(result)
 
 
-def _source_reader(spark: SparkSession, source: str, source_format: str) -> SourceReader:
-    entities = {entity.source: entity for entity in ENTITIES}
+def _source_reader(spark: SparkSession, source: str, source_format: str, position: str | None = None) -> SourceReader:
     if source_format == "csv":
-        return lambda name: raw_csv(spark, source, entities[name]).read()
+        return raw_reader(spark, source, position)
     if source_format == "catalog":
+        entities = {entity.source: entity for entity in ENTITIES}
         return lambda name: spark.table(f"{source}.{entities[name].name}")
     return Inputs(spark, source).read_as_stored
 
 
-def _saved(result: DataFrame, output: str | None) -> DataFrame:
-    if output is None:
-        return result
-    result.write.parquet(output)
-    return result.sparkSession.read.parquet(output)
+def _print(result: DataFrame) -> None:
+    """Prints every row as CSV, holding one partition at a time."""
+    writer = csv.writer(sys.stdout, lineterminator="\n")
+    writer.writerow(result.columns)
+    writer.writerows(result.toLocalIterator())
 
 
 def _read_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return read_csv(spark, [path], INPUT_TYPES[name]) if path.endswith(".csv") else spark.read.parquet(path)
+    return read_csv(spark, path, INPUT_TYPES[name]) if path.endswith(".csv") else spark.read.parquet(path)

@@ -33,10 +33,21 @@ def append_new_sales(warehouse: Warehouse, feed: DataFrame) -> None:
     warehouse.fact.append(keyed_by(warehouse, arrivals.join(stored_ids, "sale_id", "anti")))
 
 
-def fact_changes(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """The fact rows that :func:`latest_updates` would remove (sign -1) and add (sign +1)."""
-    replaced = matching_rows(warehouse.fact.read(), updates, "sale_id")
-    return net_changes(replaced, keyed_by(warehouse, updates.where(~F.col("is_void"))))
+def fact_changes(warehouse: Warehouse, updates: DataFrame, keep_versions: bool = False) -> DataFrame:
+    """The fact rows that :func:`latest_updates` would remove (sign -1) and add (sign +1).
+
+    New rows are bound to current customer versions. With ``keep_versions``, a replaced sale that still names the
+    same customer keeps its stored one.
+    """
+    replaced, kept = matching_rows(warehouse.fact.read(), updates, "sale_id"), updates.where(~F.col("is_void"))
+    entering = keyed_by(warehouse, kept)
+    if keep_versions:
+        replaced, versions = materialize(replaced), warehouse.dimension(DIM_CUSTOMER).read()
+        named = lookup(replaced, versions.select("customer_sk", "customer_id"), "customer_sk", "inner")
+        same = named.join(kept, ["sale_id", "customer_id"], "semi").selectExpr("sale_id", "customer_sk AS stored_sk")
+        entering = entering.join(same, "sale_id", "left")
+        entering = entering.withColumn("customer_sk", F.coalesce("stored_sk", "customer_sk")).drop("stored_sk")
+    return net_changes(replaced, entering)
 
 
 def merge_updates(warehouse: Warehouse, feed: DataFrame) -> list[str]:

@@ -11,11 +11,11 @@ import pytest
 from starhouse.cli import main
 from starhouse.files import generator, queries
 from starhouse.files.cleaning import clean_files
-from starhouse.files.layout import gold_csv, processed_csv, raw_csv
+from starhouse.files.layout import processed_csv, raw_csv
 from starhouse.model import OPEN_END, PRODUCTS, SALES
+from starhouse.plans.silver import clean
 from starhouse.plans.warehouse import Warehouse
 from starhouse.quality.errors import DataQualityError
-from starhouse.sources.tables import Table
 from tests.support import ask, assert_same_rows, rows_of, settings, sql_rows
 
 RAW_FILES = {
@@ -66,30 +66,31 @@ def test_strict_cleaning_writes_nothing_if_a_value_is_unreadable(spark, raw, tmp
     assert not (tmp_path / "processed").exists()
 
 
-def test_the_file_commands_lead_from_raw_csv_to_typed_parquet(spark, raw, tmp_path, capsys):
+def test_the_file_commands_lead_from_raw_csv_to_typed_parquet(spark, raw, tmp_path):
     processed, gold, out = (f"{tmp_path}/{name}" for name in ("processed", "gold", "parquet"))
     main(["clean-files", raw, processed])
     main(["build-files", processed, gold])
     for _ in range(2):
         main(["record-moves-in-file", gold, f"{raw}/moves.csv", "--run-date", "2026-09-19"])
+        main(["export-gold", gold, out])
     main(["export-processed", processed, out])
-    main(["export-gold", gold, out])
 
-    assert gold_csv(spark, gold, "dim_customer").version() == 2
-    assert sorted(rows_of(Table(spark, f"{out}/dim_customer").read())) == [
+    assert len(list(Path(gold).glob("_previous/dim_customer.csv/*"))) == 1
+    assert spark.read.csv(f"{gold}/dim_customer.csv", header=True, multiLine=True, escape='"').count() == 4
+    assert spark.read.csv(f"{gold}/move_outcomes.csv", header=True).first().outcome == "unchanged"
+    assert pq.read_table(f"{out}/dim_customer.parquet").num_rows == 4
+    assert sorted(rows_of(spark.read.parquet(f"{out}/dim_customer.parquet"))) == [
         (1, "K2", 'Lo, "Ana"\nsecond line', "ana@mail.test", "Alder", "North", date(2025, 2, 5), OPEN_END, True),
         (2, "K10", " Bo ", "NA", "Birch", "South", date(2025, 3, 1), OPEN_END, True),
         (3, "K1", "Cy", None, "Alder", "North", None, date(2026, 9, 19), False),
         (4, "K1", "Cy", None, "Cedar", "North", date(2026, 9, 19), OPEN_END, True),
     ]
-    assert sorted(rows_of(Table(spark, f"{out}/fact_sales").read())) == [
+    assert sorted(rows_of(spark.read.parquet(f"{out}/fact_sales.parquet"))) == [
         (1, date(2026, 1, 5), 3, 2, 1, 3, 2.5, 7.5),
         (2, date(2026, 1, 6), 1, 1, None, 1, 10.0, 10.0),
         (2, date(2026, 1, 6), 1, 3, None, 1, 10.0, 10.0),
     ]
-    capsys.readouterr()
-    main(["folders", f"{out}/sales_clean"])
-    (part,) = Path(capsys.readouterr().out.strip()).glob("*.parquet")
+    (part,) = Path(out).glob("sales_clean.parquet/*.parquet")
     assert pq.read_metadata(part).row_group(0).column(0).compression == "SNAPPY"
 
 
@@ -102,8 +103,11 @@ def test_the_warehouse_commands_load_update_and_report(spark, raw, tmp_path, cap
     main(["report", location, "sales_by_state"])
     main(["history", location, "K1"])
     main(["counts", location])
-    shown = capsys.readouterr().out.replace(" ", "")
-    assert "|North|47.5|" in shown and "|4|K1|Cy|NULL|Cedar|North|" in shown and "|gold|dim_customer|4|" in shown
+    main(["report", location, "sales_by_state", "--period", "2025-12-01", "2026-01-05"])
+    main(["folders", f"{location}/gold/dim_store"])
+    shown = capsys.readouterr().out
+    assert "North,47.5" in shown and "4,K1,Cy,,Cedar,North," in shown and "gold,dim_customer,4" in shown
+    assert "North,7.5" in shown and pq.read_table(shown.splitlines()[-1]).num_rows == 1
     assert spark.table("gold.dim_customer").count() == 4
     assert rows_of(spark.sql("SELECT customer_city FROM gold.v_sales_summary WHERE sale_id = 1")) == [("Alder",)]
 
@@ -112,6 +116,19 @@ def test_the_warehouse_commands_load_update_and_report(spark, raw, tmp_path, cap
     assert_same_rows(spark.table("silver.sales"), spark.table("delivered_silver.sales"))
 
 
+def test_no_category_and_no_outcome_is_left_out_of_a_long_report(spark, raw, tmp_path, capsys):
+    city, location = "Long" * 30, f"{tmp_path}/warehouse"
+    more = {"customers": "M#,,,,,", "products": "Q#,,Kind #,1", "sales": "10#,,M#,Q#,S1,1,1", "moves": f"#,M#,{city},,"}
+    for name, line in more.items():
+        lines = [RAW_FILES[name].splitlines()[0], *(line.replace("#", str(number)) for number in range(60))]
+        Path(raw, f"{name}.csv").write_text("\n".join(lines))
+    main(["load", raw, location, "--source-format", "csv"])
+    main(["record-moves", location, f"{raw}/moves.csv"])
+    assert capsys.readouterr().out.count(city) == 60
+    assert spark.table("gold.move_outcomes").where("outcome = 'changed'").count() == 60
+    assert spark.table("gold.kpi_sales_by_category").count() == 60
+
+
 def test_landed_files_are_loaded_once_by_the_command(spark, tmp_path):
     (tmp_path / "landing" / "sales").mkdir(parents=True)
     (tmp_path / "landing" / "sales" / "monday.csv").write_text(RAW_FILES["sales"] + '4,"cut short\n')
@@ -129,10 +146,11 @@ def test_a_named_query_can_be_run_and_saved(spark, small, tmp_path):
 
 
 def test_generated_sales_replace_the_raw_ones_at_the_first_list_price(spark, raw):
+    Path(raw, "products.csv").write_text(RAW_FILES["products"] + "P3,Yacht,,12000000\nP4,Pin,,0.0005\n")
     main(["generate", raw, raw, "--source-format", "csv", "--count", "50"])
-    sales = raw_csv(spark, raw, SALES).read()
-    assert sales.count() == 50
-    assert_same_rows(sales.select("product_id", "unit_price").distinct(), [("P1", "10.0"), ("P2", "2.5")])
+    prices = clean(raw_csv(spark, raw, SALES).read(), SALES).select("product_id", "unit_price")
+    assert prices.count() == spark.read.csv(f"{raw}/sales.csv", header=True).count() == 50
+    assert_same_rows(prices.distinct(), [("P1", 10.0), ("P2", 2.5), ("P3", 12e6), ("P4", 0.0005)])
 
 
 def test_generated_sales_are_drawn_evenly_and_independently(spark, awkward):

@@ -4,14 +4,15 @@ from datetime import date, datetime
 
 import pytest
 
-from starhouse.incremental import dimensions, facts, totals
-from starhouse.model import CUSTOMERS, DIM_CUSTOMER, DIM_PRODUCT, SALES
+from starhouse.incremental import dimensions, facts, queries, totals
+from starhouse.incremental.run import run_increment
+from starhouse.model import CUSTOMERS, DIM_CUSTOMER, DIM_PRODUCT, RUN_DATE, SALES
 from starhouse.plans.gold import load_fact
 from starhouse.plans.silver import clean, clean_input
 from starhouse.plans.trial import warehouse_with_dimension, warehouse_with_gold
 from starhouse.sources.inputs import INPUT_TYPES, Inputs
 from tests.awkward_inputs import write_inputs
-from tests.support import assert_same_rows, frame, rows_of, sql_rows, stopped_before_publishing
+from tests.support import ask, assert_same_rows, frame, rows_of, sql_rows, stopped_before_publishing
 
 
 def test_only_months_that_really_change_are_rewritten(spark, tmp_path):
@@ -88,3 +89,28 @@ def test_placeholders_survive_stops_and_leave_no_sale_without_a_customer(small):
     assert fact.where("customer_sk IS NULL").isEmpty()
     assert_same_rows(dimensions.inferred_customers(warehouse), sql_rows(small, "inferred_customers"))
     assert set(sql_rows(small, "dim_customer")) < set(rows_of(warehouse.dimension(DIM_CUSTOMER).read()))
+
+
+def test_rebinding_moves_only_the_sales_that_another_version_covers(spark, tmp_path):
+    days = {1: "2025-12-31", 2: "2026-02-28", 3: "2026-03-01", 4: None}
+    tables = {
+        "raw_customers": [(1, "CU2", "Al", None, "Alder", "North", "2026-01-01")],
+        "raw_sales": [(sale, day, "CU2", "PR2", "ST2", "1", "10", datetime(2026, 6, 1)) for sale, day in days.items()],
+        "customer_moves": [(1, "CU2", "Birch", "South", date(2026, 3, 1))],
+    }
+    inputs = Inputs(spark, write_inputs(tmp_path, tables))
+    rebound = queries.fact_rebind_versions(spark, inputs.folder).select("sale_id", "customer_sk")
+    assert dict(rebound.collect()) == {1: 1, 2: 1, 3: 2, 4: 1}
+
+
+def test_a_daily_load_survives_stops_and_changes_nothing_the_second_time(spark, small):
+    warehouse = warehouse_with_gold(small, in_catalog=True)
+    feeds = [small.read(name) for name in ("product_updates", "customer_moves", "sales_updates")]
+    for table in ("dim_customer", "fact_sales"):
+        with stopped_before_publishing(table):
+            run_increment(warehouse, *feeds, RUN_DATE)
+    for _ in range(2):
+        run_increment(warehouse, *feeds, RUN_DATE)
+    expected = ask(small, "SELECT * EXCLUDE (customer_sk) FROM warehouse_incremental_run")
+    assert_same_rows(spark.table(warehouse.sql_name("gold", "v_sales_summary")), expected)
+    assert warehouse.fact.version() == 2
