@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.llm.text import words
-from starhouse.operators.ordering import number_rows, running_total
+from starhouse.operators.frames import spread_by
+from starhouse.operators.ordering import number_rows, running_total, scan_groups, sum_before
 from starhouse.operators.skew import lookup
 from starhouse.sources.scratch import materialize
 
@@ -122,13 +123,15 @@ class _Layout:
 
     def __init__(self, sized: DataFrame, total: int):
         self._bucket = F.pmod("lot", F.lit(max(math.ceil(total / _BUCKET_WORDS), 1))).alias("bucket")
-        sizes = sized.groupBy("origin", self._bucket).agg(F.sum("size").alias("size"))
-        self._starts = materialize(sizes.select("origin", "bucket", _sum_before("size", ["origin"], "bucket")))
+        sizes = materialize(sized.groupBy("origin", self._bucket).agg(F.sum("size").alias("size")))
+        self._starts = scan_groups(sizes, "origin", ["bucket"], before=sum_before(F.col("size"))).drop("size")
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Adds the place of each document's first word in its source as ``start``, or null if it has none."""
         bucketed = rows.select("*", self._bucket).join(self._starts, ["origin", "bucket"])
-        start = F.col("before") + _sum_before("size", ["origin", "bucket"], "lot", "doc_id", "size")
+        in_bucket = Window.partitionBy("origin", "bucket").orderBy("lot", "doc_id", "size")
+        so_far = F.sum("size").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+        start = F.zeroifnull("before") + so_far - F.col("size")
         return bucketed.withColumn("start", F.when(F.col("size") > 0, start))
 
 
@@ -165,15 +168,15 @@ def _slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -
     per_epoch, whole_blocks = _div(size + block_words - 1, block_words), _div(size, block_words)
     draws = _div(quota, size) * per_epoch + _div(quota % size + block_words - 1, block_words)
     counts = _shard_counts(sources.where(quota > 0).select("origin", draws.alias("draws")), shard_blocks, seed)
-    drawn_before = counts.select("origin", "shard", _sum_before("count", ["origin"], "shard"))
-    numbered = counts.join(drawn_before, ["origin", "shard"]).select("*", F.posexplode("slots").alias("number", "slot"))
+    counts = scan_groups(counts, "origin", ["shard"], before=sum_before(F.col("count")))
+    numbered = counts.select("origin", "shard", "before", F.posexplode("slots").alias("number", "slot"))
 
     # The short block comes last in every epoch, so the words before a draw follow from its number.
     epoch, place = _div(draw, per_epoch), draw % per_epoch
     shuffled = permuted(place, whole_blocks, F.lit(seed), F.col("origin"), epoch)
     n_words = F.least(F.least(size, quota - epoch * size) - place * block_words, F.lit(block_words))
     return materialize(
-        lookup(numbered.withColumn("draw", F.col("before") + F.col("number")), sources, "origin").select(
+        lookup(numbered.withColumn("draw", F.zeroifnull("before") + F.col("number")), sources, "origin").select(
             "shard",
             "slot",
             "origin",
@@ -194,10 +197,8 @@ def _shard_counts(wanted: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     last = F.col("running_total") - 1
     starts = F.sequence(last + 1 - F.col("draws"), last, F.lit(_DRAWS_PER_ROW))
     tickets = F.sequence("first", F.least(F.col("first") + _DRAWS_PER_ROW - 1, last))
-    partitions = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return materialize(
-        ranged.withColumn("first", F.explode(starts))
-        .repartition(partitions, "first")
+        spread_by(ranged.withColumn("first", F.explode(starts)), "first")
         .withColumn("ticket", F.explode(tickets))
         .select("origin", permuted(F.col("ticket"), F.col("grand_total"), F.lit(seed)).alias("place"))
         .groupBy("origin", _div(F.col("place"), shard_blocks).alias("shard"))
@@ -220,10 +221,5 @@ def _fill(slots: DataFrame, packed: DataFrame) -> DataFrame:
     )
 
 
-def _sum_before(value: str, groups: list[str], *order: str) -> Column:
-    earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.zeroifnull(F.sum(value).over(earlier)).alias("before")
-
-
 def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
