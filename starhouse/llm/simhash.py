@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starhouse.llm.storage import early_shuffle_cleanup
 from starhouse.llm.text import Words, map_texts, offsets, runs, spread
 from starhouse.operators.dedup import first_per_key
-from starhouse.operators.frames import union_all
+from starhouse.operators.frames import spread_by, union_all
 from starhouse.operators.graph import connected_components
 from starhouse.operators.skew import lookup
 from starhouse.sources.scratch import materialize
@@ -90,9 +90,7 @@ def near_links(fingerprints: DataFrame, radius: int = 4, variants_per_task: int
     def collide(stem: pa.Table) -> pa.Table:
         return _colliding_pairs(stem, radius)
 
-    # A row stands for many variants, so Spark must not merge partitions by their size.
-    partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_stem = union_all(settled).repartition(partitions, "free", "stem").groupBy("free", "stem")
+    by_stem = spread_by(union_all(settled), "free", "stem").groupBy("free", "stem")
     return by_stem.applyInArrow(collide, "a bigint, b bigint")
 
 

@@ -41,7 +41,8 @@ def test_block_max_wand_retrieves_what_scoring_everything_does(threshold, block_
 
     hits = index.search(*np.array([(n, term) for n, query in enumerate(queries) for term in query]).T, threshold)
 
-    expected = {pair: score for pair, score in exhaustive_scores(entries, queries).items() if score >= threshold - 1e-13}
+    scores = exhaustive_scores(entries, queries)
+    expected = {pair: score for pair, score in scores.items() if score >= threshold - 1e-13}
     assert len(hits) == len(expected) >= 20
     assert {(query, entry): score for query, entry, score in hits} == pytest.approx(expected)
 
@@ -76,7 +77,8 @@ def test_disguised_items_go_and_mere_shared_words_stay(spark, index_bytes):
 def test_items_split_at_their_marker_or_last_line_or_sentence(spark):
     texts = ["Why?\nANSWER: So.\nYes.", "One. Two\nThree. Four\n", "Why? So.", "Whole", None]
     split = questions_and_answers(frame(spark, "item_id bigint, text string", enumerate(texts))).drop("item_id")
-    assert split.collect() == [("Why?\n", " So.\nYes."), ("One. Two", "Three. Four"), ("Why?", "So."), ("Whole", ""), ("", "")]
+    expected = [("Why?\n", " So.\nYes."), ("One. Two", "Three. Four"), ("Why?", "So."), ("Whole", ""), ("", "")]
+    assert split.collect() == expected
 
 
 def test_without_items_everything_stays(spark):

@@ -15,7 +15,8 @@ WEIGHT = "source string, weight double"
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     draw = random.Random(0)
-    return [(n, prose(n, draw.randrange(120)), "en", draw.choices(["big", "tiny", None], [20, 1, 8])[0]) for n in range(600)]
+    sources = draw.choices(["big", "tiny", None], [20, 1, 8], k=600)
+    return [(n, prose(n, draw.randrange(120)), "en", source) for n, source in enumerate(sources)]
 
 
 @pytest.fixture(scope="module")

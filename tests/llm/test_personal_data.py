@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starhouse.llm import gazetteers
+from starhouse.llm.gazetteers import FAMILY_NAMES, GIVEN_NAMES
 from starhouse.llm.labelers import pattern_spans
 from starhouse.llm.personal_data import estimate_reliabilities, find_personal_data, fit_model, redact_personal_data
 from tests.llm.support import ODD_TEXTS, documents, prose
@@ -36,7 +36,7 @@ def planted(seed: int) -> tuple[str, tuple]:
     draw = random.Random(seed)
 
     def filled(template: str) -> str:
-        given, family = (draw.choice(sorted(names)).title() for names in (gazetteers.GIVEN_NAMES, gazetteers.FAMILY_NAMES))
+        given, family = (draw.choice(sorted(names)).title() for names in (GIVEN_NAMES, FAMILY_NAMES))
         word = prose(draw.random(), 1)
         text = template.format(given=given, family=family, word=word, Word=word.title())
         return re.sub("#", lambda _: str(draw.randint(1, 9)), text)

@@ -49,7 +49,8 @@ def test_empty_tables_give_the_usual_columns_and_no_rows(spark, small, tmp_path)
 def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, small, tmp_path):
     item = small.read_as_stored("benchmark").first().text
     small.read_as_stored("benchmark").write.parquet(str(tmp_path / "benchmark.parquet"))
-    rows = [(n, prose(n, 300), "en", [None, "a", "b"][n % 3]) for n in range(30)] + [(None, prose(30, 60_000), None, None)]
+    rows = [(n, prose(n, 300), "en", [None, "a", "b"][n % 3]) for n in range(30)]
+    rows += [(None, prose(30, 60_000), None, None)]
     # The password is made up.
     rows += [(40, f"{prose(40, 300)} password=0123456789abcdef01"), (50, f"{prose(50, 300)} {item}")]
     rows += [rows[0], (60, prose(1, 300).upper()), (70, prose(70, 300).replace(" ", " | ")), *enumerate(ODD_TEXTS, 80)]

@@ -3,6 +3,7 @@
 import random
 
 from starhouse.llm.quotations import link_conversations, transcripts
+from starhouse.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns, without_python_tasks
 from tests.support import assert_same_rows, frame, physical_plan
 
@@ -10,15 +11,18 @@ MESSAGE = "forum string, message_id bigint, sent_at bigint, author string, text
 
 
 def linked(spark, rows: list[tuple]):
-    return link_conversations(with_clashing_columns(frame(spark, MESSAGE, rows)))
+    """The rows are stored first, since Spark would parse literal ones while planning, and hide a wasteful plan."""
+    return link_conversations(with_clashing_columns(materialize(frame(spark, MESSAGE, rows))))
 
 
 def test_a_thread_by_hand(spark):
+    interleaved = "Ann wrote:\r\n> which food suits\r\n> an OLD cat?\r\nSoft food.\r\n> Mine is fussy.\r\nAll are."
+    on_top = "I will try.\n\nBob a écrit :\n> > Which food suits an old cat? Mine is fussy.\n> Soft food."
     rows = [
         ("pets", 1, 10, "ann", "Which food suits an old cat? Mine is\nfussy. Thanks."),
-        ("pets", 2, 20, "bob", "Ann wrote:\r\n> which food suits\r\n> an OLD cat?\r\nSoft food.\r\n> Mine is fussy.\r\nAll are."),
+        ("pets", 2, 20, "bob", interleaved),
         ("pets", 3, 30, None, "> Which food suits an old cat? Mine is\nAsk a vet. Thanks."),
-        ("pets", 4, 40, "ann", "I will try.\n\nBob a écrit :\n> > Which food suits an old cat? Mine is fussy.\n> Soft food."),
+        ("pets", 4, 40, "ann", on_top),
         ("pets", 5, 50, "dan", ">> Ask a vet.\n> A message that is lost.\nAgreed, 2 > 1."),
         ("cars", 6, 60, "eve", "> Soft food.\nWrong forum."),
     ]
@@ -62,7 +66,8 @@ def test_deep_and_wide_trees_are_recovered_from_their_quotations(spark, like_a_c
 def test_odd_messages(spark):
     long = prose(0, 100_000)
     rows = [(None, None, None, None, "Hello."), *[(None, 1, None, None, "> Hello.\nHi.")] * 2]
-    rows += [("f", 2, 1, "a", "Same."), ("f", 3, 1, "a", "Same."), ("f", 4, 2, "a", "> Same."), ("f", 5, 3, "a", "Same.")]
+    rows += [("f", 2, 1, "a", "Same."), ("f", 3, 1, "a", "Same.")]
+    rows += [("f", 4, 2, "a", "> Same."), ("f", 5, 3, "a", "Same.")]
     rows += [("g", 6, 1, "a", "> Myself.\nMyself."), ("g", 7, 1, "a", long)]
     rows += [("g", 8, 1, "a", f">{long}".replace("\n", "\n>"))]
     rows += [("h", n, 1, "a", text) for n, text in enumerate(ODD_TEXTS, 10)]

@@ -70,8 +70,10 @@ def test_redaction_changes_only_the_secrets_and_the_length(spark):
     clean = f"{long} é [REDACTED]' or [REDACTED], Bearer [REDACTED]"
 
     def corpus(text: str):
-        return documents(spark, [(None, text), (None, text), *enumerate(ODD_TEXTS)]).withColumn("n_chars", F.length("text"))
+        rows = [(None, text), (None, text), *enumerate(ODD_TEXTS)]
+        return documents(spark, rows).withColumn("n_chars", F.length("text"))
 
     assert_same_rows(redact_secrets(corpus(dirty)), corpus(clean))
     kinds = find_secrets(corpus(dirty)).select("doc_id", "spans.kind")
-    assert_same_rows(kinds, [*[(None, ["assign", "hex", "access", "novel"])] * 2, *[(n, []) for n in range(len(ODD_TEXTS))]])
+    expected = [(None, ["assign", "hex", "access", "novel"])] * 2 + [(n, []) for n in range(len(ODD_TEXTS))]
+    assert_same_rows(kinds, expected)

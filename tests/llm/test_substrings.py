@@ -61,7 +61,7 @@ def test_matching_statistics_are_those_of_a_plain_search(indexed, streamed, long
 
     streamed = streamed + [(owner + 1, text[1:] + "d" + text) for owner, text in indexed]
     statistics = FmIndex(*as_words(indexed), longest).matching_statistics(*as_words(streamed))
-    assert statistics.tolist() == [match_length(owner, text[at:]) for owner, text in streamed for at in range(len(text))]
+    assert list(statistics) == [match_length(owner, text[at:]) for owner, text in streamed for at in range(len(text))]
 
 
 @pytest.mark.parametrize("window, anchor_words", [(7, 2), (5, 5)])
@@ -74,7 +74,7 @@ def test_texts_of_few_distinct_words_over_many_shards(spark, like_a_cluster, win
 def test_copies_a_common_passage_and_odd_rows(spark):
     licence, long = prose(0, 60), prose(1, 50_000)
     rows = [(100 + seed, f"{prose(seed, 30)} {licence} {prose(-seed, seed % 20)}") for seed in range(2, 200)]
-    rows += [(7, long), (8, long.replace("\n", " edit ", 50)), (8, long), (None, long), (1, "la " * 500), (1, "la " * 500)]
+    rows += [(7, long), (8, long.replace("\n", " edit ", 50)), (8, long), (None, long), *[(1, "la " * 500)] * 2]
     assert_as_by_brute_force(spark, rows + list(enumerate(ODD_TEXTS, 20)), 13, shard_words=3000)
 
 

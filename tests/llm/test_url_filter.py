@@ -57,4 +57,5 @@ def test_site_rules_go_before_the_blocklist_and_odd_urls_are_allowed(spark, tmp_
 
 def test_no_rules_fit_nothing(spark, tmp_path):
     stored = store_rules(frame(spark, RULE, []), str(tmp_path / "rules")).copied_to_executors(spark)
-    assert frame(spark, "url string", [("http://a/",), (None,)]).select(stored.best_rule("url")).collect() == [(None,)] * 2
+    urls = frame(spark, "url string", [("http://a/",), (None,)])
+    assert urls.select(stored.best_rule("url")).collect() == [(None,)] * 2

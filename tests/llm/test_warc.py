@@ -14,7 +14,7 @@ PAGE = "page_id bigint, url string, html string"
 # Made-up records, one of which holds what looks like another.
 RECORDS = [
     encode_record({"WARC-Type": "warcinfo"}, b"software: test"),
-    encode_record({"WARC-Type": "resource", "WARC-Target-URI": "a:b"}, encode_record({"WARC-Type": "decoy"}, b"\0\xff")),
+    encode_record({"WARC-Type": "resource"}, encode_record({"WARC-Type": "decoy"}, b"\0\xff")),
     encode_record({"WARC-Type": "resource"}, b""),
     encode_record({"WARC-Type": "resource"}, prose(0, 400_000).encode()),
     *[encode_record({"WARC-Type": "metadata"}, prose(seed, 50).encode()) for seed in range(40)],
