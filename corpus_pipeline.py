@@ -5,6 +5,8 @@ All but the last return their input's columns. Every stage accepts empty tables,
 rows and extra columns.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.llm.decontamination import drop_contaminated, questions_and_answers
@@ -64,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate(), arguments.source, arguments.output)
