@@ -10,7 +10,7 @@ from starhouse.history.replay import replay_moves
 from starhouse.incremental import dimensions, facts, totals
 from starhouse.incremental.run import run_increment
 from starhouse.model import CUSTOMERS, DIM_CUSTOMER, DIM_PRODUCT, DIMENSIONS, RUN_DATE, SALES
-from starhouse.plans.gold import load_dimensions, load_fact
+from starhouse.plans.gold import load_dimensions, load_fact, load_gold
 from starhouse.plans.silver import clean, clean_input, load_silver_table
 from starhouse.plans.star import Star
 from starhouse.plans.trial import warehouse_with_dimension, warehouse_with_gold
@@ -21,9 +21,10 @@ from starhouse.sources.inputs import Inputs
 def warehouse_incremental_run(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """One wide row per sale after a single load of the catalogue changes, customer moves and sales updates."""
     inputs = Inputs(spark, source_dir)
-    warehouse = warehouse_with_gold(inputs, in_catalog=True)
     feeds = map(inputs.read, ("product_updates", "customer_moves", "sales_updates"))
-    run_increment(warehouse, *feeds, run_date)
+    with Warehouse.temporary_in_catalog(spark) as warehouse:
+        load_gold(warehouse, partial(clean_input, inputs))
+        run_increment(warehouse, *feeds, run_date)
     shown = ["customer_sk", *(name for dimension in DIMENSIONS for name in dimension.shown)]
     sales = Star.stored(warehouse).sales("sale_id", *shown, "unit_price")
     return sales.select("sale_id", "sale_date", *shown, "quantity", "unit_price", "sales_amount")

@@ -48,7 +48,7 @@ def publish_reports(warehouse: Warehouse) -> None:
     """Stores the four headline KPIs whole, as ``kpi_NAME`` in gold, and renews the summary view in the catalog."""
     if warehouse.schema_prefix is not None:
         create_summary_view(warehouse)
-    star = Star.stored(warehouse)
+    star = Star.stored(warehouse).presummed()
 
     def publish(name: str) -> None:
         store(warehouse.table("gold", f"kpi_{name}"), HEADLINE_KPIS[name](star))

@@ -1,6 +1,7 @@
 """The load jobs as one-call queries over a folder of input tables, each into a temporary warehouse."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from starhouse.model import (
 )
 from starhouse.plans import bronze, silver
 from starhouse.plans.full_run import run_warehouse
+from starhouse.plans.gold import load_gold
 from starhouse.plans.star import create_summary_view
 from starhouse.plans.trial import warehouse_with_dimension, warehouse_with_gold
 from starhouse.plans.warehouse import Warehouse
@@ -28,15 +30,15 @@ from starhouse.sources.inputs import Inputs
 def warehouse_full_run(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Runs the whole load and returns the row count of each of the twelve tables."""
     inputs = Inputs(spark, source_dir)
-    warehouse = Warehouse.temporary(spark, in_catalog=True)
-    return run_warehouse(warehouse, inputs.read_as_stored, run_date, inputs.read("customer_moves"))
+    with Warehouse.temporary_in_catalog(spark) as warehouse:
+        return run_warehouse(warehouse, inputs.read_as_stored, run_date, inputs.read("customer_moves"))
 
 
 def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copies the four sources unchanged into bronze and returns the copies' control totals."""
-    warehouse = Warehouse.temporary(spark, in_catalog=True)
-    bronze.load_bronze(warehouse, Inputs(spark, source_dir).read_as_stored)
-    return bronze.bronze_totals(warehouse)
+    with Warehouse.temporary_in_catalog(spark) as warehouse:
+        bronze.load_bronze(warehouse, Inputs(spark, source_dir).read_as_stored)
+        return bronze.bronze_totals(warehouse)
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,9 +89,10 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_summary(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """One wide row per sale, read through the summary view after the customers' moves."""
     inputs = Inputs(spark, source_dir)
-    warehouse = warehouse_with_gold(inputs, in_catalog=True)
-    apply_moves(warehouse.dimension(DIM_CUSTOMER), inputs.read("customer_moves"), run_date)
-    return spark.table(create_summary_view(warehouse))
+    with Warehouse.temporary_in_catalog(spark) as warehouse:
+        load_gold(warehouse, partial(silver.clean_input, inputs))
+        apply_moves(warehouse.dimension(DIM_CUSTOMER), inputs.read("customer_moves"), run_date)
+        return spark.table(create_summary_view(warehouse))
 
 
 def _silver_table(spark: SparkSession, source_dir: str, entity: Entity) -> DataFrame:

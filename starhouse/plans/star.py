@@ -1,10 +1,10 @@
 """The star schema as reports see it."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.money import exact_amount
@@ -14,6 +14,7 @@ from starhouse.plans.gold import DimensionReader
 from starhouse.plans.silver import clean_input
 from starhouse.plans.warehouse import Warehouse
 from starhouse.sources.inputs import Inputs
+from starhouse.sources.scratch import materialize
 
 SUMMARY_VIEW = "v_sales_summary"
 
@@ -61,6 +62,7 @@ class Star:
 
     fact: DataFrame
     read_dimension: DimensionReader
+    key_totals: DataFrame | None = None
 
     @classmethod
     def stored(cls, warehouse: Warehouse, period: tuple[date, date] | None = None) -> "Star":
@@ -95,20 +97,26 @@ class Star:
         The fact is summed per key before the join, which leaves no hot key and few rows to join.
         """
         (dimension,) = _suppliers(columns)
-        measures = {
-            "transactions": F.count("*"),
-            "units_sold": F.sum("quantity"),
-            "amount": F.sum(exact_amount()),
-            "amount_count": F.count("sales_amount"),
-        }
+        key, measures = dimension.surrogate, _measures()
+        if self.key_totals is None:
+            per_key = self.fact.groupBy(key).agg(*[measure.alias(name) for name, measure in measures.items()])
+        else:
+            per_key = self.key_totals.where(F.col(f"by_{key}")).select(key, *measures)
         return (
-            self.fact.groupBy(dimension.surrogate)
-            .agg(*[measure.alias(name) for name, measure in measures.items()])
-            .join(self._labels(dimension, columns), dimension.surrogate, "left")
+            per_key.join(self._labels(dimension, columns), key, "left")
             .groupBy(*columns)
             .agg(*[F.sum(name).alias(name) for name in measures])
         )
 
+    def presummed(self) -> "Star":
+        """The same star, after a single scan of the fact that serves all later :meth:`totals`."""
+        keys = [dimension.surrogate for dimension in DIMENSIONS]
+        summed = self.fact.groupingSets([[key] for key in keys], *keys).agg(
+            *[(F.grouping(key) == 0).alias(f"by_{key}") for key in keys],
+            *[measure.alias(name) for name, measure in _measures().items()],
+        )
+        return replace(self, key_totals=materialize(summed))
+
     def dated_sales(self, member_id: str, *columns: str) -> DataFrame:
         """The :meth:`sales` that have a date and whose ``member_id`` is known to its dimension."""
         return self.sales(member_id, *columns).where(F.isnotnull(member_id) & F.isnotnull("sale_date"))
@@ -131,5 +139,14 @@ class Star:
         return self.read_dimension(dimension).select(dimension.surrogate, *shown)
 
 
+def _measures() -> dict[str, Column]:
+    return {
+        "transactions": F.count("*"),
+        "units_sold": F.sum("quantity"),
+        "amount": F.sum(exact_amount()),
+        "amount_count": F.count("sales_amount"),
+    }
+
+
 def _suppliers(columns: Sequence[str]) -> list[Dimension]:
     return [dimension for dimension in DIMENSIONS if any(name in dimension.shown for name in columns)]

@@ -16,8 +16,8 @@ def warehouse_with_dimension(inputs: Inputs, dimension: Dimension) -> Warehouse:
     return warehouse
 
 
-def warehouse_with_gold(inputs: Inputs, in_catalog: bool = False) -> Warehouse:
+def warehouse_with_gold(inputs: Inputs) -> Warehouse:
     """A temporary warehouse that holds the three dimensions and the fact."""
-    warehouse = Warehouse.temporary(inputs.spark, in_catalog)
+    warehouse = Warehouse.temporary(inputs.spark)
     load_gold(warehouse, partial(clean_input, inputs))
     return warehouse

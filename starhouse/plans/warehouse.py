@@ -43,8 +43,7 @@ class Warehouse:
         folder = Folder(spark, location)
         warehouse = cls(spark, folder.url(), schema_prefix)
         for layer in CORE_TABLES:
-            path = f"{warehouse.location}/{layer}".replace("\\", "\\\\").replace("'", "\\'")
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_prefix}{layer} LOCATION '{path}'")
+            _create_schema(spark, schema_prefix + layer, f"{warehouse.location}/{layer}")
             for name in folder.subfolders(layer):
                 table = warehouse.table(layer, name)
                 if table.exists():
@@ -52,10 +51,24 @@ class Warehouse:
         return warehouse
 
     @classmethod
-    def temporary(cls, spark: SparkSession, in_catalog: bool = False) -> "Warehouse":
+    def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in working storage, which lasts as long as the application."""
-        location = scratch_folder(spark, "warehouse")
-        return cls.open(spark, location, f"trial_{uuid4().hex[:8]}_") if in_catalog else cls(spark, location)
+        return cls(spark, scratch_folder(spark, "warehouse"))
+
+    @classmethod
+    @contextmanager
+    def temporary_in_catalog(cls, spark: SparkSession) -> Iterator["Warehouse"]:
+        """A :meth:`temporary` warehouse that SQL knows inside the block. Frames made there stay readable."""
+        prefix = f"trial_{uuid4().hex[:8]}_"
+        # Dropping a schema removes its folder, so these are kept apart from the tables.
+        homes = scratch_folder(spark, "schemas")
+        try:
+            for layer in CORE_TABLES:
+                _create_schema(spark, prefix + layer, f"{homes}/{layer}")
+            yield cls(spark, scratch_folder(spark, "warehouse"), prefix)
+        finally:
+            for layer in CORE_TABLES:
+                spark.sql(f"DROP SCHEMA IF EXISTS {prefix}{layer} CASCADE")
 
     def sql_name(self, layer: str, name: str) -> str | None:
         return None if self.schema_prefix is None else f"{self.schema_prefix}{layer}.{name}"
@@ -102,3 +115,8 @@ def counted(rows: DataFrame, destination: str) -> Iterator[DataFrame]:
     tally = Observation()
     yield rows.observe(tally, F.count("*").alias("rows"))
     log.info("%s holds %d rows", destination, tally.get["rows"])
+
+
+def _create_schema(spark: SparkSession, name: str, location: str) -> None:
+    path = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION '{path}'")

@@ -104,7 +104,7 @@ def test_rebinding_moves_only_the_sales_that_another_version_covers(spark, tmp_p
 
 
 def test_a_daily_load_survives_stops_and_changes_nothing_the_second_time(spark, small):
-    warehouse = warehouse_with_gold(small, in_catalog=True)
+    warehouse = Warehouse.open(spark, warehouse_with_gold(small).location, "daily_")
     feeds = [small.read(name) for name in ("product_updates", "customer_moves", "sales_updates")]
     for table in ("dim_customer", "fact_sales"):
         with stopped_before_publishing(table):

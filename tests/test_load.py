@@ -85,6 +85,7 @@ def test_fact_and_view_are_right_when_hot_keys_are_salted(spark, tmp_path, like_
     summary = queries.sales_summary(spark, inputs.folder)
     assert physical_plan(summary).count("Generate explode") == 3
     assert_same_rows(summary, sql_rows(inputs, "sales_summary"))
+    assert spark.catalog.listDatabases("trial_*") == []
 
 
 def test_salting_keeps_pruning_and_pushdown_at_the_scan_of_the_fact(medium, like_a_cluster):

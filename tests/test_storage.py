@@ -190,7 +190,8 @@ def test_a_large_file_with_quoted_line_breaks_is_shared_by_tasks_and_keeps_its_o
 
     content = "".join(f"{field()},{field()}\n" for _ in range(2000))
     (tmp_path / "large.csv").write_bytes(f"a,b\n{content}".encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}), mock.patch.object(csv_records, "_BLOCK_LINES", 5):
+    small_splits = settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"})
+    with small_splits, mock.patch.object(csv_records, "_BLOCK_LINES", 5):
         assert largest_partition_share(read_lines(spark, str(tmp_path))) < 0.3
         rows = read_csv(spark, f"{tmp_path}/large.csv", {"a": "string", "b": "string"}, position="position")
     expected = [(a or None, b or None) for a, b in csv.reader(io.StringIO(content, newline=""))]
