@@ -4,7 +4,6 @@ Spark's defaults would alter data: the writer trims values and puts exponents on
 by a backslash, a line break inside quotes ends the record, and a value of the wrong type silently becomes null.
 """
 
-import csv
 from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
@@ -12,9 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.model import ddl
-from starhouse.sources.csv_records import to_records
+from starhouse.sources.csv_records import read_records
 from starhouse.sources.folders import Folder
-from starhouse.sources.lines import read_lines
 from starhouse.sources.outputs import NamedOutput
 from starhouse.sources.scratch import scratch_folder
 
@@ -38,18 +36,11 @@ def read_csv(
     Empty fields are null, and so is text among the ``null_markers``; with ``keep_empty_text`` a quoted empty field
     is empty text. A column named by ``position`` sorts the rows as they stand in their files.
     """
-    lines = read_lines(spark, path)
-    headers = lines.where("line_no = 1").select("line_text").distinct().collect()
-    names = [next(csv.reader([header.line_text])) for header in headers]
-    expected = list(types or names[0])
-    if misfits := [found for found in names if list(map(str.lower, found)) != list(map(str.lower, expected))]:
-        raise ValueError(f"Malformed CSV header in {path}: {misfits[0]} instead of {expected}")
-
-    # Headers are blanked, because with a mere filter Spark may parse a line before it drops it.
-    records = to_records(lines.withColumn("line_text", F.when(F.col("line_no") > 1, F.col("line_text")).otherwise("")))
-    schema = ddl(types) if types else _inferred_schema(records, expected)
+    names = list(types or spark.read.csv(path, header=True, escape='"').columns)
+    records = read_records(spark, path, names)
+    schema = ddl(types) if types else _inferred_schema(records, names)
     parsed = records.withColumn("fields", F.from_csv("record", F.lit(schema), _read_options(keep_empty_text)))
-    rows = parsed.select("fields.*", *_position(position, "file_name", "line_no"))
+    rows = parsed.select("fields.*", *_position(position, "file_path", "block", "row"))
     return rows.replace(list(null_markers), None) if null_markers else rows
 
 
@@ -99,9 +90,9 @@ def _read_options(keep_empty_text: bool) -> dict[str, str]:
     return {**_DIALECT, "mode": "FAILFAST", "nullValue": uuid4().hex if keep_empty_text else ""}
 
 
-def _position(name: str | None, file: str, row: Column | str) -> list[Column]:
+def _position(name: str | None, file: str, *place: Column | str) -> list[Column]:
     """Shorter file names come first, so that ``part-99999`` precedes ``part-100000``."""
-    return [F.struct(F.length(file), file, row).alias(name)] if name else []
+    return [F.struct(F.length(file), file, *place).alias(name)] if name else []
 
 
 def _inferred_schema(records: DataFrame, names: Sequence[str]) -> str:

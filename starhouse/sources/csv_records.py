@@ -5,32 +5,46 @@ it, so each block of lines is traced for both cases, and only the blocks' summar
 Pairs here are indexed by such a state: 0 is outside quotes, and 1 is inside.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starhouse.functions.columns import empty_as_null
 from starhouse.operators.skew import lookup
+from starhouse.sources.lines import read_lines
 from starhouse.sources.scratch import materialize
 
-_BLOCK_LINES = 100_000
-_BLOCK = ["file_name", "block"]
+_BLOCK = ["file_path", "block"]
 _STATES = (0, 1)
 
 # A quote opens a value only at the start of a field. Anywhere else, as in 5" nail, it is ordinary text.
 _OPENING_QUOTE = '(?<![^,])"'
 
 
-def to_records(lines: DataFrame) -> DataFrame:
-    """Joins numbered lines into a ``record`` each, at the ``line_no`` where it starts.
+def read_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Each ``record`` below a header of these names, with the ``file_path``, ``block`` and ``row`` that order it.
 
     A carriage return before a record's end is dropped, and empty lines between records are skipped.
     """
-    text = F.col("line_text")
-    if not lines.where(_ends_inside(text)).isEmpty():
-        effect = F.array(_ends_inside(text), _ends_inside(F.concat(F.lit('"'), text))).cast("array<int>")
-        lines = _stitched(lines.withColumns({"effect": effect, "block": F.floor(F.col("line_no") / _BLOCK_LINES)}))
-    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.select("file_name", "line_no", empty_as_null(record).alias("record")).where(F.isnotnull("record"))
+    lines = read_lines(spark, path).withColumnRenamed("file_block_start", "block")
+    lines, text = lines.withColumn("row", F.monotonically_increasing_id()), F.col("line_text")
+    is_header = text.rlike(r"(?i)\A" + ",".join(f'"?{re.escape(name)}"?' for name in names) + r"\r?\z")
+    at_top = F.when(F.col("block") == 0, F.col("row"))
+    files = lines.groupBy("file_path").agg(
+        F.min(at_top).eqNullSafe(F.min(F.when(is_header, at_top))).alias("has_header"),
+        ((F.count_if(is_header) > 1) | F.bool_or(_ends_inside(text))).alias("order_matters"),
+    )
+    misfit, order_matters = files.selectExpr("min(IF(has_header, NULL, file_path))", "bool_or(order_matters)").first()
+    if misfit:
+        raise ValueError(f"Malformed CSV: {misfit} does not begin with the header {','.join(names)}")
+    if order_matters:
+        lines, is_header = _stitched(lines), (F.col("block") == 0) & (F.col("row") == 1)
+
+    # What is no record becomes null, because with a mere filter Spark may parse a line before it drops it.
+    record = F.when(is_header, "").when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.select(*_BLOCK, "row", empty_as_null(record).alias("record")).where(F.isnotnull("record"))
 
 
 def _ends_inside(line: Column) -> Column:
@@ -40,28 +54,32 @@ def _ends_inside(line: Column) -> Column:
 
 
 def _stitched(lines: DataFrame) -> DataFrame:
-    in_block, in_file = Window.partitionBy(*_BLOCK).orderBy("line_no"), Window.partitionBy("file_name").orderBy("block")
+    """Joins each record's lines at the place of the first, counting the rows of a block from 1."""
+    in_block, in_file = Window.partitionBy(*_BLOCK).orderBy("row"), Window.partitionBy("file_path").orderBy("block")
     before, effect, start = F.col("before"), F.col("effect"), F.col("start")
-    starts = [F.max(F.when(before[state] == 0, F.col("line_no"))).over(in_block) for state in _STATES]
-    traced = materialize(_with_state_before(lines, in_block).withColumn("start", F.array(*starts)))
+    ends_inside = F.array(*[_ends_inside(F.concat(F.lit('"' * state), "line_text")).cast("int") for state in _STATES])
+    place = F.named_struct(F.lit("block"), "block", F.lit("row"), F.row_number().over(in_block))
+    lines = lines.withColumns({"effect": ends_inside, "place": place})
+    starts = F.array(*[F.max(F.when(before[state] == 0, F.col("place"))).over(in_block) for state in _STATES])
+    traced = materialize(_with_state_before(lines, in_block).withColumn("start", starts))
 
     summaries = traced.groupBy(*_BLOCK).agg(
-        F.array(*[F.max_by(effect[before[state]], "line_no") for state in _STATES]).alias("effect"),
+        F.array(*[F.max_by(effect[before[state]], "row") for state in _STATES]).alias("effect"),
         F.array(*[F.max(start[state]) for state in _STATES]).alias("start"),
     )
     never_closes = F.lead("block").over(in_file).isNull() & (effect[before[0]] == 1)
-    complaint = F.raise_error(F.format_string("A quoted value in %s never ends.", "file_name"))
+    complaint = F.raise_error(F.format_string("A quoted value in %s never ends.", "file_path"))
     blocks = _with_state_before(summaries, in_file).select(
         *_BLOCK,
         F.when(never_closes, complaint).otherwise(before[0]).alias("entered_in"),
         F.max(start[before[0]]).over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_start"),
     )
-    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    parts = F.sort_array(F.collect_list(F.struct("place", "line_text")))
     return (
         lookup(traced, materialize(blocks), _BLOCK)
-        .groupBy("file_name", F.coalesce(start[F.col("entered_in")], "earlier_start").alias("first_line"))
+        .groupBy("file_path", F.coalesce(start[F.col("entered_in")], "earlier_start").alias("first_line"))
         .agg(F.array_join(parts["line_text"], "\n").alias("line_text"))
-        .withColumnRenamed("first_line", "line_no")
+        .select("file_path", "first_line.*", "line_text")
     )
 
 

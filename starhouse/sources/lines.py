@@ -13,8 +13,8 @@ _BLOCK = ["file_path", "file_block_start"]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of a file, or of all files below a folder. Spark's reader drops a byte order mark."""
-    return number_lines(_with_origin(spark.read.text(path, **_TEXT_OPTIONS)), path)
+    """The lines of a file, or of all below a folder, with their origin. Spark's reader drops a byte order mark."""
+    return _with_origin(spark.read.text(path, **_TEXT_OPTIONS))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -32,7 +32,7 @@ def number_lines(lines: DataFrame, folder: str) -> DataFrame:
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     path = F.url_decode(F.replace(F.parse_url("file_path", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
     root = Folder(lines.sparkSession, folder).absolute_path().rstrip("/") + "/"
-    name = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
+    name = F.substr(path, F.lit(len(root) + 1))
     blocks = (
         placed.groupBy(*_BLOCK)
         .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))

@@ -13,10 +13,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from starhouse.sources import csv_records
 from starhouse.sources.csv import CsvTable, read_csv
 from starhouse.sources.folders import Folder
-from starhouse.sources.lines import read_lines
+from starhouse.sources.lines import number_lines, read_lines
 from starhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 from starhouse.sources.tables import Partitioning, Table
 from tests.support import assert_same_rows, frame, largest_partition_share, rows_of, settings, stopped_before_publishing
@@ -188,10 +187,9 @@ def test_a_large_file_with_quoted_line_breaks_is_shared_by_tasks_and_keeps_its_o
         quoted = "".join(draw.choices(['""', ",", "\n", "\n", "\r", "a"], k=draw.choice([0, 1, 2, 3, 5, 40])))
         return draw.choice([f'"{quoted}"', f'"{quoted}"', "plain", '5" nail', '55"', ""])
 
-    content = "".join(f"{field()},{field()}\n" for _ in range(2000))
+    content = "".join(f"{field()},{field()}\n" for _ in range(800)) + '"' + "\n" * 1000 + '",last\na,b'
     (tmp_path / "large.csv").write_bytes(f"a,b\n{content}".encode())
-    small_splits = settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"})
-    with small_splits, mock.patch.object(csv_records, "_BLOCK_LINES", 5):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         assert largest_partition_share(read_lines(spark, str(tmp_path))) < 0.3
         rows = read_csv(spark, f"{tmp_path}/large.csv", {"a": "string", "b": "string"}, position="position")
     expected = [(a or None, b or None) for a, b in csv.reader(io.StringIO(content, newline=""))]
@@ -213,7 +211,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     (tmp_path / "in box" / "a+b 1%.csv").write_bytes("".join(f"{line}\n" for line in lines).encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"only"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        numbered = read_lines(spark, str(tmp_path))
+        numbered = number_lines(read_lines(spark, str(tmp_path)), str(tmp_path))
     expected = [("in box/a+b 1%.csv", number, line) for number, line in enumerate(lines, 1)]
     assert_same_rows(numbered, [*expected, ("packed.csv.gz", 1, "only")])
 
