@@ -15,7 +15,7 @@ from starhouse.model import ENTITIES, FACT, GOLD_TYPES, Dimension
 from starhouse.operators.frames import union_all
 from starhouse.sources.folders import Folder
 from starhouse.sources.scratch import scratch_folder
-from starhouse.sources.tables import Partitioning, Table
+from starhouse.sources.tables import Partitioning, Table, Transform
 
 log = logging.getLogger(__name__)
 
@@ -104,16 +104,19 @@ class Warehouse:
 
 def store(table: Table, rows: DataFrame) -> DataFrame:
     """Rebuilds the table from the rows, logs how many they are, and returns them as stored."""
-    with counted(rows, table.catalog_name or table.path) as watched:
-        table.rebuild(watched)
+    with counting(table.catalog_name or table.path) as watch:
+        table.rebuild(rows, watch)
     return table.read()
 
 
 @contextmanager
-def counted(rows: DataFrame, destination: str) -> Iterator[DataFrame]:
-    """Gives the rows to be written once, and then logs how many went by. That costs no scan of its own."""
+def counting(destination: str) -> Iterator[Transform]:
+    """Logs how many rows are written inside, without a scan of its own.
+
+    Apply the given step last before the write: Spark forgets a count that precedes a shuffle of no rows.
+    """
     tally = Observation()
-    yield rows.observe(tally, F.count("*").alias("rows"))
+    yield lambda rows: rows.observe(tally, F.count("*").alias("rows"))
     log.info("%s holds %d rows", destination, tally.get["rows"])
 
 

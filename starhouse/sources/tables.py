@@ -35,6 +35,10 @@ _NOTES = "_published"
 _PATH_IN_TABLE = r"[^/]+/([^/]+=[^/]*/)?[^/]+$"
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """Splits a table into one folder per value of ``label``, a short plain text that is never null."""
@@ -109,10 +113,13 @@ class Table:
         """Makes ``rows`` the table's whole content. They may be derived from the table itself."""
         self._publish(rows, self._note(), [], batch)
 
-    def rebuild(self, rows: DataFrame) -> None:
-        """Replaces the content by rows that owe nothing to it. A stream that fed the table starts over."""
+    def rebuild(self, rows: DataFrame, watch: Transform = _unchanged) -> None:
+        """Replaces the content by rows that owe nothing to it. A stream that fed the table starts over.
+
+        ``watch`` is applied to the rows just before they are written.
+        """
         note = self._note()
-        self._publish(rows, note | {"rebuilds": note.get("rebuilds", 0) + bool(note["version"])}, [], None)
+        self._publish(rows, note | {"rebuilds": note.get("rebuilds", 0) + bool(note["version"])}, [], None, watch)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Adds rows, matching columns by name, and leaves the stored files alone."""
@@ -181,10 +188,12 @@ class Table:
         files = [f"{entry}/{name}" for entry in entries if entry in folders for name in self._folder.data_files(entry)]
         return [entry for entry in entries if entry not in folders] + files
 
-    def _publish(self, rows: DataFrame, base: dict, staying: list[str], batch: str | None) -> None:
+    def _publish(
+        self, rows: DataFrame, base: dict, staying: list[str], batch: str | None, watch: Transform = _unchanged
+    ) -> None:
         version = base["version"] + 1
         name = f"{version:06d}-{uuid4().hex[:8]}"
-        self._write_files(rows, f"{self.path}/{name}")
+        self._write_files(rows, f"{self.path}/{name}", watch)
         folders = [*staying, *self._leaves(name)]
         note = base | {"version": version, "folders": folders, "batch": batch, "schema": rows.schema.jsonValue()}
         self._folder.create_text(_note_name(version), json.dumps(note, indent=1))
@@ -194,14 +203,14 @@ class Table:
     def _leaves(self, name: str) -> list[str]:
         return [f"{name}/{partition}" for partition in self._folder.subfolders(name)] or [name]
 
-    def _write_files(self, rows: DataFrame, path: str) -> None:
+    def _write_files(self, rows: DataFrame, path: str, watch: Transform) -> None:
         if self.partitioning is None:
-            rows.write.parquet(path, compression="snappy")
+            watch(rows).write.parquet(path, compression="snappy")
             return
         # Rebalancing gives each partition few files, yet splits a large one over many tasks.
         by = self.partitioning.name
         labelled = rows.withColumn(by, self.partitioning.label).hint("rebalance", by)
-        labelled.write.parquet(path, partitionBy=by, compression="snappy")
+        watch(labelled).write.parquet(path, partitionBy=by, compression="snappy")
         if not Folder(self.spark, path).subfolders():
             # Without rows a partitioned write leaves no file, and SQL readers need one for the schema.
             rows.limit(0).write.parquet(path, mode="append")
