@@ -1,6 +1,7 @@
 """Files that tasks read and write themselves, and the disk that jobs of several steps hold."""
 
 import posixpath
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
@@ -58,4 +59,4 @@ def early_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
 
 
 def _locate(url: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(url, safe=":/@"))
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", url), safe=":/@"))

@@ -1,8 +1,10 @@
 """The one-call queries and the pipeline on the sample tables and on empty ones."""
 
+import hashlib
 import inspect
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -29,12 +31,36 @@ def test_quality_counts_are_what_their_sql_states(spark, small):
     assert_same_rows(counts, sql_rows(small, "quality_counts"))
 
 
+def test_site_rules_are_applied_as_their_sql_states_and_the_blocklist_judges_the_rest(spark, medium):
+    verdicts = queries.url_verdicts(spark, medium.folder)
+    by_rule = verdicts.selectExpr("page_id", "host", "path", "rule", "IF(rule IS NULL, NULL, verdict)")
+    assert_same_rows(by_rule, sql_rows(medium, "site_rule_verdicts"))
+    others = verdicts.where("rule IS NULL").selectExpr("verdict", "listed_as IS NOT NULL").distinct()
+    assert_same_rows(others, [("allow", False), ("block", True)])
+
+
 def test_the_leaks_in_the_sample_are_its_verbatim_items(spark, medium):
     verbatim = ask(medium, "SELECT doc_id, item_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)")
     assert verbatim
     assert_same_rows(queries.benchmark_leaks(spark, medium.folder).select("doc_id", "item_id"), verbatim)
 
 
+def test_reports_spell_spans_digests_and_fingerprints_as_documented(spark, tmp_path):
+    # The address and the token are made up.
+    rows = [(1, f"𝔘 1.2.3.4@a.bc token={'f' * 16} call 212-555-0100"), (2, "Word"), (3, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def report(doc_id: int, counts: tuple[int, ...], by_pattern: str = "", added: str = "") -> tuple:
+        return doc_id, *counts, hashlib.sha256(by_pattern.encode()).hexdigest(), by_pattern + added
+
+    personal = report(1, (1, 1, 0, 0), "email:2:14,ip:2:9", ",phone:43:55"), report(2, (0,) * 4), report(3, (0,) * 4)
+    assert_same_rows(queries.personal_data_spans(spark, str(tmp_path)), personal)
+    secrets = report(1, (1, 0, 1), "assign:15:37,hex:21:37"), report(2, (0,) * 3), report(3, (0,) * 3)
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)), secrets)
+    groups = queries.near_duplicate_groups(spark, str(tmp_path)).where("doc_id > 1")
+    assert_same_rows(groups, [(2, xxhash.xxh64_hexdigest(b"word", 42), 2), (3, "0" * 16, 3)])
+
+
 def test_empty_tables_give_the_usual_columns_and_no_rows(spark, small, tmp_path):
     for table in ("documents", "pages", "benchmark"):
         small.read_as_stored(table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
