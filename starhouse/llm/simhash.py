@@ -94,11 +94,23 @@ def near_links(fingerprints: DataFrame, radius: int = 4, variants_per_task: int
     return by_stem.applyInArrow(collide, "a bigint, b bigint")
 
 
+def shortened(links: DataFrame, links_per_task: int = 2**20) -> DataFrame:
+    """Links that connect the same, with the chains inside each task's share turned into stars.
+
+    It spares the search for components most of its passes, each of which takes several shuffles.
+    """
+    links = materialize(links)
+    shares = max(math.ceil(links.count() / links_per_task), 1)
+    by_share = links.withColumn("share", F.pmod(F.xxhash64("a", "b"), F.lit(shares))).groupBy("share")
+    return by_share.applyInArrow(_stars, links.schema)
+
+
 def _first_of_group(marked: DataFrame, order: str, radius: int) -> DataFrame:
     """For each distinct ``fingerprint``, the ``first`` value of the column ``order`` in its group."""
     with early_shuffle_cleanup(marked.sparkSession):
         distinct = materialize(marked.groupBy("fingerprint").agg(F.min(order).alias("first")))
-        components = connected_components(near_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
+        links = shortened(near_links(distinct, radius))
+        components = connected_components(links).withColumnRenamed("node", "fingerprint")
         linked = materialize(distinct.join(components, "fingerprint"))
         firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
         grouped = lookup(linked.select("fingerprint", "component"), firsts, "component").drop("component")
@@ -159,6 +171,17 @@ def _shared_variants(stem: pa.Table, half: int) -> tuple[np.ndarray, np.ndarray]
     return variants[shared], fingerprints[order[np.searchsorted(ends, shared, "right")]]
 
 
+def _stars(links: pa.Table) -> pa.Table:
+    """Links each node straight to the least one that it reaches."""
+    nodes, ends = np.unique([links["a"].to_numpy(), links["b"].to_numpy()], return_inverse=True)
+    least = np.arange(len(nodes))
+    while (least[ends[0]] != least[ends[1]]).any():
+        np.minimum.at(least, least[ends].max(axis=0), least[ends].min(axis=0))
+        while (least != least[least]).any():
+            least = least[least]
+    return pa.table({"a": nodes[least], "b": nodes}).filter(nodes[least] != nodes)
+
+
 def _masks(bits: int, most: int) -> np.ndarray:
     """All numbers of this many bits in which at most ``most`` are set."""
     singles = [1 << bit for bit in range(bits)]

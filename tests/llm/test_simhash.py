@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from starhouse.llm.simhash import drop_near_duplicates, group_near_duplicates, near_links
+from starhouse.llm.simhash import drop_near_duplicates, group_near_duplicates, near_links, shortened
 from tests.llm.support import ODD_TEXTS, documents, prose, split_words
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -58,6 +58,15 @@ def test_links_connect_what_comparing_all_pairs_connects(spark, radius, variants
     assert groups_of(fingerprints, links) == true_groups(fingerprints, radius)
 
 
+@pytest.mark.parametrize("links_per_task", [150, 1000])
+def test_shortened_links_connect_the_same(spark, links_per_task):
+    draw = random.Random(0)
+    nodes = range(-300, 300)
+    links = [tuple(draw.sample(nodes, 2)) for _ in range(400)]
+    stars = rows_of(shortened(frame(spark, "a bigint, b bigint", links), links_per_task))
+    assert groups_of(nodes, stars) == groups_of(nodes, links) and len(stars) <= len(links)
+
+
 def test_documents_are_grouped_as_by_brute_force(spark, like_a_cluster):
     edits = [prose(seed % 5, 600) + f" {prose(seed, seed % 9)}" for seed in range(60)]
     texts = [*edits, prose(0, 600).upper(), "a b", "A\tB", "a b c d e", "a a a a a a b", prose(7, 30_000), *ODD_TEXTS]
