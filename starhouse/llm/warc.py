@@ -29,6 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from starhouse.llm.storage import create_file, early_shuffle_cleanup, new_folder, open_file
 from starhouse.llm.warc_format import RECORD_END, DamagedArchive, encode_record, parse_fields, read_block, read_head
+from starhouse.operators.frames import spread_by
 from starhouse.operators.skew import lookup
 from starhouse.sources.folders import Folder
 from starhouse.sources.scratch import materialize
@@ -95,7 +96,7 @@ def normalize_archives(spark: SparkSession, source: str, target: str, level: int
         for file in _rows(batches):
             yield pa.RecordBatch.from_pylist([_normalize_file(file["path"], target, level, strict)], _NORMALIZED)
 
-    one_per_task = paths.repartition(max(paths.count(), 1))
+    one_per_task = paths.repartitionByRange(max(paths.count(), 1), "path")
     return materialize(one_per_task.mapInArrow(normalize, from_arrow_schema(_NORMALIZED)))
 
 
@@ -111,12 +112,9 @@ def read_records(spark: SparkSession, folder: str, where: Column | str = "true",
     ``payload``. A record that holds no HTTP message has its whole content as payload.
     """
     folder = Folder(spark, folder).url()
+    wanted = read_index(spark, folder).where(where).withColumn("split", F.floor(F.col("offset") / split_bytes))
     splits = (
-        read_index(spark, folder)
-        .where(where)
-        .select("archive", F.floor(F.col("offset") / split_bytes).alias("split"), "offset", "length")
-        # Index rows are tiny beside the bytes that they stand for, so Spark must not merge partitions by size.
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "archive", "split")
+        spread_by(wanted, "archive", "split")
         .groupBy("archive", "split")
         .agg(F.sort_array(F.collect_list(F.array("offset", "length"))).alias("members"))
     )
