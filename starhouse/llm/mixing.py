@@ -91,15 +91,15 @@ def cycled_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return numbered.select("source", F.lit(list(cycle))[(F.col("place") - 1) % len(cycle)].alias("weight"))
 
 
-def permuted(index: Column, count: Column, *key: Column) -> Column:
+def permuted(index: Column, count: Column, key: Column) -> Column:
     """Where a keyed permutation of 0 to ``count`` - 1 sends an index, without any sorting.
 
     This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012), which works for any count.
     """
 
     def swap_or_not(place: Column, step: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(*key, step), count) - place, count)
-        return F.when(F.xxhash64(*key, step, F.greatest(place, partner)) < 0, partner).otherwise(place)
+        partner = F.pmod(F.pmod(F.xxhash64(key, step), count) - place, count)
+        return F.when(F.xxhash64(key, step, F.greatest(place, partner)) < 0, partner).otherwise(place)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAPS)), index.cast("bigint"), swap_or_not)
 
@@ -169,21 +169,16 @@ def _slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -
     draws = _div(quota, size) * per_epoch + _div(quota % size + block_words - 1, block_words)
     counts = _shard_counts(sources.where(quota > 0).select("origin", draws.alias("draws")), shard_blocks, seed)
     counts = scan_groups(counts, "origin", ["shard"], before=sum_before(F.col("count")))
-    numbered = counts.select("origin", "shard", "before", F.posexplode("slots").alias("number", "slot"))
+    numbered = spread_by(counts, "origin", "shard").select("*", F.posexplode("slots").alias("number", "slot"))
+    numbered = numbered.select("origin", "shard", "slot", (F.zeroifnull("before") + F.col("number")).alias("draw"))
 
     # The short block comes last in every epoch, so the words before a draw follow from its number.
     epoch, place = _div(draw, per_epoch), draw % per_epoch
-    shuffled = permuted(place, whole_blocks, F.lit(seed), F.col("origin"), epoch)
+    keyed = lookup(numbered, sources, "origin").withColumn("key", F.xxhash64(F.lit(seed), "origin", epoch))
+    block = F.when(place < whole_blocks, permuted(place, whole_blocks, F.col("key"))).otherwise(place)
     n_words = F.least(F.least(size, quota - epoch * size) - place * block_words, F.lit(block_words))
     return materialize(
-        lookup(numbered.withColumn("draw", F.zeroifnull("before") + F.col("number")), sources, "origin").select(
-            "shard",
-            "slot",
-            "origin",
-            epoch.alias("epoch"),
-            F.when(place < whole_blocks, shuffled).otherwise(place).alias("block"),
-            n_words.alias("n_words"),
-        )
+        keyed.select("shard", "slot", "origin", epoch.alias("epoch"), block.alias("block"), n_words.alias("n_words"))
     )
 
 
