@@ -57,8 +57,9 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: i
     """
     identity = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64("text").alias("text"))
     marked = documents.select(identity.alias("identity"), fingerprint("text", shingle_words).alias("fingerprint"))
-    survivors = _first_of_group(marked, "identity", radius).select(F.col("first").alias("identity"))
-    rows = documents.select(identity.alias("identity"), F.struct("*").alias("row")).join(survivors, "identity", "semi")
+    survivors = _first_of_group(marked, "identity", radius).select(F.col("first").alias("identity")).distinct()
+    # After an inner join, unlike a semi join, Spark knows that the rows are already partitioned by identity.
+    rows = documents.select(identity.alias("identity"), F.struct("*").alias("row")).join(survivors, "identity")
     return first_per_key(rows, ["identity"], [F.col("row").dropFields("text").cast("string")]).select("row.*")
 
 
