@@ -40,6 +40,12 @@ def path_of(url: Column | str) -> Column:
     return F.regexp_extract(valid_text(url), _ADDRESS, 2)
 
 
+def with_bare_host(url: Column | str) -> Column:
+    """The URL from ``://`` to the end of its path, without the user name, port or final dot that can hide its host."""
+    host = F.regexp_replace(host_of(url), r"(?s)\A.*@|\.?(?::[0-9]*)?\z", "")
+    return F.concat(F.lit("://"), host, path_of(url))
+
+
 @dataclass(frozen=True)
 class DigestArray:
     """Stored rules. Each file holds the entries whose digest leaves one remainder, in digest order."""
@@ -140,10 +146,10 @@ def judge_urls(pages: DataFrame, rules: DigestArray, blocklist: DigestArray) ->
 
     Returns page_id, host, path, the site ``rule``, the ``verdict``, and the blocklist's rule as ``listed_as``.
     A URL that nothing fits is allowed, and so is a null one or one without ``://``. Every row gives one row.
+    Site rules see the host as it is written. The blocklist is not evaded by a user name, a port or a final dot.
     """
-    found = pages.select(
-        "page_id", "url", rules.best_rule("url").alias("site"), blocklist.best_rule("url").alias("listed")
-    )
+    site, listed = rules.best_rule("url"), blocklist.best_rule(with_bare_host("url"))
+    found = pages.select("page_id", "url", site.alias("site"), listed.alias("listed"))
     return found.select(
         "page_id",
         host_of("url").alias("host"),

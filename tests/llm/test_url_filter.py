@@ -59,3 +59,17 @@ def test_no_rules_fit_nothing(spark, tmp_path):
     stored = store_rules(frame(spark, RULE, []), str(tmp_path / "rules")).copied_to_executors(spark)
     urls = frame(spark, "url string", [("http://a/",), (None,)])
     assert urls.select(stored.best_rule("url")).collect() == [(None,)] * 2
+
+
+def test_a_user_name_port_or_final_dot_does_not_hide_a_listed_host(spark, tmp_path):
+    def stored(name: str, rule: tuple):
+        return store_rules(frame(spark, "host string, path string, verdict string", [rule]), str(tmp_path / name))
+
+    # The sites and the login are made up for the test.
+    hidden = ["http://bad.test:8080/a", "http://BAD.test./", "http://me:pw@www.bad.test.:80?q", "http://a@b@bad.test:"]
+    others = ["http://bad.test@good.test/", "http://good.test/@bad.test", "http://notbad.test:80/", "bad.test:80", None]
+    pages = frame(spark, "page_id bigint, url string", enumerate(hidden + others))
+    judged = judge_urls(pages, stored("site", ("test", "/a", "allow")), stored("list", ("bad.test", "", "block")))
+    rows = sorted(judged.collect())
+    assert [row.verdict for row in rows] == ["block"] * len(hidden) + ["allow"] * len(others)
+    assert rows[0][1:] == ("bad.test:8080", "/a", None, "block", "bad.test")
