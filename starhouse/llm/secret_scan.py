@@ -37,6 +37,8 @@ _SENSITIVE_PLACE = (
 )
 _CANDIDATE = re.compile(rf"(?:{_SENSITIVE_PLACE})([\w+/.=!#$%*^~-]{{{_SHORTEST_VALUE},}})", re.ASCII | re.IGNORECASE)
 _ANY_SIGN = rf"(?i:{_SENSITIVE_PLACE}|{_ASSIGN.pattern})|{_ACCESS.pattern}|{_HEX.pattern}"
+# Code that computes or fetches a value, such as hashlib.sha256(data). In quotes it would be a value itself.
+_CALL = re.compile(r"""(?<!["'`])[A-Za-z_]\w*(?:\.[A-Za-z_]\w*)+[(\[]""", re.ASCII)
 _IDENTIFIER_PART = re.compile(r"(?<![0-9a-z])[A-Z]?[a-z]{4,24}(?![0-9a-z])")
 _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, "+/_.=!#$%*^~-")
 _ALPHABET_OF = {char: alphabet for alphabet in _ALPHABETS for char in alphabet}
@@ -139,7 +141,7 @@ def _pattern_spans(text: str) -> list[Span]:
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
     for match in _CANDIDATE.finditer(text):
-        if len(value := match[1].rstrip(".")) >= _SHORTEST_VALUE:
+        if len(value := match[1].rstrip(".")) >= _SHORTEST_VALUE and not _CALL.match(text, match.start(1)):
             yield match.start(1), match.start(1) + len(value)
 
 

@@ -56,6 +56,13 @@ def test_random_strings_are_reported_and_names_and_placeholders_are_not(place):
     assert novel_values([f"The checksum of the release is {secrets[0]}."]) == []
 
 
+def test_calls_are_code_unless_they_are_quoted():
+    calls = ["hashlib.sha256(data)", "kdf.pbkdf2_hmac(salt)", "jwk.RSA256Keys[kid]"]
+    assert novel_values([f"key = {call}" for call in calls]) == []
+    dotted, plain = "u8Zq3LxW.vKt2RbN7mYc", "u8Zq3LxW9vKt2RbN7mYc"
+    assert novel_values([f'key = "{dotted}(4"', f"key = {dotted}", f"key = {plain}(4"]) == [dotted, dotted, plain]
+
+
 def test_the_surrounding_code_and_the_corpus_make_a_name_familiar(spark):
     name, secret = "Zwyqvox_Kjubzhaq", "qzvjwkxhgfybqpzxvjkw"
     assert novel_values([CODE % name]) == [name]
