@@ -74,13 +74,21 @@ def _stitched(lines: DataFrame) -> DataFrame:
         F.when(never_closes, complaint).otherwise(before[0]).alias("entered_in"),
         F.max(start[before[0]]).over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_start"),
     )
+    return _joined(lookup(traced, materialize(blocks), _BLOCK))
+
+
+def _joined(traced: DataFrame) -> DataFrame:
+    """The records of lines whose blocks are known to be ``entered_in`` a state. Those of one line are not shuffled."""
+    entered_in = F.col("entered_in")
+    is_whole = (F.col("before")[entered_in] == 0) & (F.col("effect")[0] == 0)
     parts = F.sort_array(F.collect_list(F.struct("place", "line_text")))
-    return (
-        lookup(traced, materialize(blocks), _BLOCK)
-        .groupBy("file_path", F.coalesce(start[F.col("entered_in")], "earlier_start").alias("first_line"))
+    spanning = (
+        traced.where(~is_whole)
+        .groupBy("file_path", F.coalesce(F.col("start")[entered_in], "earlier_start").alias("place"))
         .agg(F.array_join(parts["line_text"], "\n").alias("line_text"))
-        .select("file_path", "first_line.*", "line_text")
     )
+    records = traced.where(is_whole).select(*spanning.columns).unionByName(spanning)
+    return records.select("file_path", "place.*", "line_text")
 
 
 def _with_state_before(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
