@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.bm25 import Bm25Index
-from starhouse.llm.text import Words, map_texts, spread, valid_text
+from starhouse.llm.text import Words, map_texts, offsets, spread, valid_text
 from starhouse.operators.frames import union_all
 from starhouse.sources.scratch import materialize
 
@@ -31,6 +31,7 @@ class LeakRule:
     one. A passage must reach ``least_score`` of a piece's own BM25 score. Around that passage, the item's
     phrases of ``phrase_words`` must then cover ``least_overlap`` of the question or of the answer, and in all
     ``fewest_words`` words, or the whole of a shorter item. An item shorter than a phrase matches nothing.
+    If question and answer each have ``fewest_words``, they share no piece, so either is found without the other.
     """
 
     least_score: float = 0.5
@@ -95,9 +96,7 @@ class _Benchmark:
         self._vocabulary, self._terms, self._bounds = encoded.dictionary, encoded.indices.to_numpy(), words.bounds
         self._question_words = _terms(items["question"].combine_chunks()).counts
 
-        pieces = -(-words.counts // rule.piece_words)
-        item, number = spread(pieces)
-        start, stop = (words.bounds[item] + words.counts[item] * (number + end) // pieces[item] for end in (0, 1))
+        item, start, stop = _pieces(self._question_words, words.counts, rule)
         # Pieces of like length have like weights, so in this order the maxima of blocks are tight.
         order = np.argsort(stop - start, kind="stable")
         piece, place = spread((stop - start)[order])
@@ -140,6 +139,17 @@ class _Benchmark:
         return overlaps if max(overlap or 0 for overlap in overlaps) >= rule.least_overlap else None
 
 
+def _pieces(question_words: np.ndarray, item_words: np.ndarray, rule: LeakRule) -> tuple[np.ndarray, ...]:
+    """Each piece's item, and where it starts and stops among the words of all items."""
+    is_divided = np.minimum(question_words, item_words - question_words) >= rule.fewest_words
+    first_part = np.where(is_divided, question_words, item_words)
+    sizes = np.column_stack([first_part, item_words - first_part]).ravel()
+    pieces = -(-sizes // rule.piece_words)
+    part, number = spread(pieces)
+    start, stop = (offsets(sizes)[part] + sizes[part] * (number + end) // pieces[part] for end in (0, 1))
+    return part // 2, start, stop
+
+
 def _terms(texts: pa.Array) -> Words:
     """Runs of letters and digits in lower case. In scripts that use no spaces, each character is a term."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN\pM ]+", " ")

@@ -74,6 +74,13 @@ def test_disguised_items_go_and_mere_shared_words_stay(spark, index_bytes):
     assert_same_rows(found, [(1, 1, 1.0, 1.0), (2, 1, 0.9, 0.8), (3, 1, 1.0, 0.0), *[(None, None, 1.0, None)] * 2])
 
 
+def test_a_short_question_or_answer_is_found_without_the_longer_part(spark):
+    items = frame(spark, ITEM, [(1, prose(1, 15), prose(2, 45)), (2, prose(3, 300), prose(4, 10))])
+    parts = [prose(1, 15), prose(4, 10), prose(4, 9)]
+    rows = [(number, f"{prose(5, 250)} {part} {prose(6, 30)}") for number, part in enumerate(parts)]
+    assert_same_rows(find_leaks(documents(spark, rows), items), [(0, 1, 1.0, 1.0, 0.0), (1, 2, 1.0, 0.0, 1.0)])
+
+
 def test_items_split_at_their_marker_or_last_line_or_sentence(spark):
     texts = ["Why?\nANSWER: So.\nYes.", "One. Two\nThree. Four\n", "Why? So.", "Whole", None]
     split = questions_and_answers(frame(spark, "item_id bigint, text string", enumerate(texts))).drop("item_id")
