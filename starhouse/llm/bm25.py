@@ -6,7 +6,9 @@ together (Ding and Suel, "Faster top-k document retrieval using block-max indexe
 
 import numpy as np
 
-from starhouse.llm.text import runs, spread
+from starhouse.llm.text import offsets, runs, spread
+
+_ROUNDING = 1e-6
 
 
 class Bm25Index:
@@ -28,6 +30,12 @@ class Bm25Index:
         weight = idf[term] * frequency * (k1 + 1) / (frequency + saturation[entry])
         self._weight = weight / np.bincount(entry, weight)[entry] * (entry < self._end)
 
+        # What an entry scores by a posting's term and all of its more common terms.
+        common_first = np.lexsort((-list_lengths[term], entry))
+        entry_starts = offsets(np.bincount(entry))[entry[common_first]]
+        totals = np.concatenate([[0], np.cumsum(self._weight[common_first])])
+        self._score_through = (totals[1:] - totals[entry_starts])[np.argsort(common_first)]
+
         block_starts, block_lengths = runs(term, spread(list_lengths)[1] // block_size, entry == self._end)
         self._block_keys = self._keys[block_starts + block_lengths - 1]
         self._block_max = np.maximum.reduceat(self._weight, block_starts)
@@ -44,7 +52,10 @@ class Bm25Index:
         """Every query, entry and score that reaches a positive threshold. Queries come as (query, term) pairs."""
         # Bounds and scores are summed in different orders, which must not lose an entry on the threshold.
         threshold *= 1 - 1e-12
+        pairs = np.sort(queries * len(self._first_cursor) + terms)
+        queries, terms = np.divmod(pairs[runs(pairs)[0]], len(self._first_cursor))
         active, cursors = self._open_cursors(queries, terms)
+        stops = np.sort(np.concatenate([self._within_reach(queries, terms, threshold), self._key(active, self._end)]))
         hits = []
         while len(active):
             cursors.sort(axis=1)
@@ -70,14 +81,23 @@ class Bm25Index:
             # Where the blocks' maxima fall short, so does every entry until a block ends or another list joins in.
             skip_to = self._entry[cursors[rows, leaders]]
             np.minimum.at(skip_to, row, self._block_keys[blocks] - lists + 1)
-            target = np.where(is_promising, pivot + 1, skip_to)
+            earliest = self._key(active, np.where(is_promising, pivot + 1, skip_to))
+            target = stops[np.searchsorted(stops, earliest)] % (self._end + 1)
             cursors[is_leading] = self._cursor[np.searchsorted(self._keys, lists + target[row])]
         return hits
 
+    def _within_reach(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> np.ndarray:
+        """Keys of query and entry that cursors must not skip.
+
+        An entry's most common terms fall short of the threshold together, so a query needs one of the others.
+        """
+        needed = self._keys[self._score_through >= threshold - _ROUNDING]
+        first = np.searchsorted(needed, self._key(terms, 0))
+        pair, step = spread(np.searchsorted(needed, self._key(terms, self._end)) - first)
+        return self._key(queries[pair], needed[first[pair] + step] % (self._end + 1))
+
     def _open_cursors(self, queries: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The queries, and for each a row with a cursor per distinct term, filled up with resting cursors."""
-        pairs = np.sort(queries * len(self._first_cursor) + terms)
-        queries, terms = np.divmod(pairs[runs(pairs)[0]], len(self._first_cursor))
+        """The queries, and for each a row with a cursor per term, filled up with resting cursors."""
         firsts, sizes = runs(queries)
         cursors = np.full((len(sizes), sizes.max(initial=0) + 1), len(self._entry) - 1, np.int32)
         cursors[spread(sizes)] = self._first_cursor[terms]
