@@ -4,9 +4,8 @@ The model looks back by one horizon: it describes each customer as of then, lear
 and applies that to the same description as of the cutoff.
 """
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +33,7 @@ def predict_return(visits: DataFrame, cutoff: Column, horizon_days: int = 90) ->
         scored = customers.withColumn("probability", F.lit((returned + 1) / (total + 2)))
     else:
         model = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-5).fit(assembler.transform(examples))
-        scored = model.transform(assembler.transform(customers))
-        scored = scored.withColumn("probability", vector_to_array("probability")[1])
+        scored = customers.withColumn("probability", _probability(model))
     return scored.select("customer_id", "recency_days", "probability")
 
 
@@ -48,6 +46,16 @@ def backtest(visits: DataFrame, horizon_days: int = 90) -> DataFrame:
     return tested.select("customer_id", "recency_days", "bought_again", "probability")
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's prediction as a plain expression.
+
+    ``transform`` would send the model's training summary to the tasks, and with it the session, which cannot be
+    serialized once it has observed a metric.
+    """
+    terms = [F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients.toArray(), strict=True)]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def _describe(visits: DataFrame, as_of: Column) -> DataFrame:
     """Features of the customers who had bought by ``as_of``, and as ``label`` whether they did later."""
     age = F.datediff(as_of, "sale_date")

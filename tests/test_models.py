@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starhouse.baskets.affinity import Baskets
@@ -63,6 +64,16 @@ def test_a_measure_that_does_not_vary_scores_zero_under_any_partitioning(spark,
     assert rows_of(segments.standardize(rfm).select("frequency_z", "monetary_z").distinct()) == [(0.0, 0.0)]
 
 
+def test_customers_are_scored_in_a_session_that_has_observed_a_metric(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    # Even customers come all year, and odd ones stop early.
+    days = [(number, day) for number in range(20) for day in range(number, 100 if number % 2 else 400, 20)]
+    visits = [(f"C{number}", date(2025, 1, 1) + timedelta(days=day)) for number, day in days]
+    scores = repeat_purchase.backtest(frame(spark, "customer_id string, sale_date date", visits)).collect()
+    assert len(scores) == 20
+    assert all(0 < row.probability < 1 and (row.probability > 0.5) == row.bought_again for row in scores)
+
+
 def test_repeat_purchase_scores_beat_recency_and_the_base_rate(spark, medium):
     scored = queries.repeat_purchase_scores(spark, medium.folder).toPandas()
     facts = ask(
