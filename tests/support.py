@@ -4,12 +4,13 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from typing import NamedTuple
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -75,6 +76,49 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+class Shuffle(NamedTuple):
+    columns: list[str]
+    rows: int
+    tasks: int
+
+
+def shuffles_of(rows: DataFrame) -> list[Shuffle]:
+    """Computes the rows and returns the shuffles that it took, the last one first."""
+
+    def below(node) -> Iterator[Shuffle]:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from below(node.plan())
+        elif kind == "ShuffleExchangeExec":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            yield Shuffle(list(node.schema().fieldNames()), written, node.outputPartitioning().numPartitions())
+        for index in range(children.size()):
+            yield from below(children.apply(index))
+
+    plan = rows.select("*")._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    return list(below(plan))
+
+
+@contextmanager
+def shuffles_of_writes() -> Iterator[list[Shuffle]]:
+    """Collects the shuffles behind everything that is written inside."""
+    collected, start_writer = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        collected.extend(shuffles_of(rows))
+        start_writer(writer, rows)
+
+    with mock.patch.object(DataFrameWriter, "__init__", record):
+        yield collected
+
+
+def rows_carrying(column: str, shuffles: Iterable[Shuffle]) -> int:
+    return sum(shuffle.rows for shuffle in shuffles if column in shuffle.columns)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}
