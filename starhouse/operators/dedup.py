@@ -1,10 +1,11 @@
 """Choosing one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhouse.operators.sieve import Sieve
 from starhouse.sources.scratch import materialize
 
 
@@ -28,3 +29,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that occur more than once, and their ``count``. Only that column is shuffled."""
     return materialize(rows.groupBy(key).count().where(F.col("count") > 1))
+
+
+def merge_repeats(rows: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``merge(rows)``, for a ``merge`` that treats each key on its own and leaves a key's only row as it is.
+
+    Of such a row just the key is shuffled, which pays where few keys repeat. The rows are read three times.
+    """
+    repeated = Sieve.of(repeated_keys(rows, key).select(key))
+    return repeated.failing(rows).unionByName(materialize(merge(repeated.passing(rows))))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starhouse.model import DIMENSIONS, FACT_TYPES, OPEN_END, SALES, Dimension, Entity
 from starhouse.operators.frames import side_by_side
 from starhouse.operators.ordering import number_rows
-from starhouse.operators.skew import Probe, expand, lookup
+from starhouse.operators.sizing import tasks_for
+from starhouse.operators.skew import Probe, expand, is_small, lookup
 from starhouse.plans.silver import with_amount
 from starhouse.plans.warehouse import Warehouse, store
 
@@ -44,12 +45,10 @@ def build_fact(sales: DataFrame, read_dimension: DimensionReader, ids_repeat: bo
     """
     fact, join = sales, expand if ids_repeat else lookup
     probe = Probe(sales, None if ids_repeat else "sale_id", [dimension.key for dimension in DIMENSIONS])
-    for dimension in DIMENSIONS:
-        members = read_dimension(dimension)
-        if dimension.tracked:
-            members = members.where("is_current")
-        keys = members.select(dimension.key, dimension.surrogate)
-        fact = join(fact, keys, dimension.key, probe=probe)
+    keys = {dimension: _current_keys(read_dimension(dimension), dimension) for dimension in DIMENSIONS}
+    # Broadcast lookups come first, because a surrogate key is less to shuffle than the id that it replaces.
+    for dimension in sorted(DIMENSIONS, key=lambda dimension: not is_small(keys[dimension])):
+        fact = join(fact, keys[dimension], dimension.key, probe=probe, tasks=tasks_for(sales))
     return with_amount(fact).select(*FACT_TYPES)
 
 
@@ -73,11 +72,21 @@ def load_dimensions(warehouse: Warehouse, read_silver: SilverReader) -> None:
 
 
 def load_fact(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
-    """Rebuilds the fact against the stored dimensions and returns it as stored."""
-    return store(warehouse.fact, keyed_by(warehouse, sales))
+    """Rebuilds the fact against the stored dimensions and returns it as stored.
+
+    A dimension that is too big to broadcast leaves the sales in tasks of even size. Each of these then writes its
+    own file per month, which saves shuffling the whole fact once more.
+    """
+    keys = (_current_keys(warehouse.dimension(dimension).read(), dimension) for dimension in DIMENSIONS)
+    return store(warehouse.fact, keyed_by(warehouse, sales), gather=all(map(is_small, keys)))
 
 
 def load_gold(warehouse: Warehouse, read_silver: SilverReader) -> DataFrame:
     """Rebuilds the dimensions and then the fact, which it returns."""
     load_dimensions(warehouse, read_silver)
     return load_fact(warehouse, read_silver(SALES))
+
+
+def _current_keys(members: DataFrame, dimension: Dimension) -> DataFrame:
+    current = members.where("is_current") if dimension.tracked else members
+    return current.select(dimension.key, dimension.surrogate)

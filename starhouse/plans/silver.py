@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from starhouse.functions.columns import all_of, is_filled
 from starhouse.functions.parsing import TEXT
 from starhouse.model import ENTITIES, PRODUCTS, SALES, Entity
-from starhouse.operators.dedup import first_per_key
+from starhouse.operators.dedup import first_per_key, merge_repeats
 from starhouse.operators.frames import side_by_side
+from starhouse.operators.sizing import tasks_for
 from starhouse.plans.warehouse import Warehouse, store
 from starhouse.sources.inputs import Inputs
 
@@ -54,7 +55,11 @@ def with_amount(sales: DataFrame) -> DataFrame:
 
 def clean(raw: DataFrame, entity: Entity) -> DataFrame:
     """The silver table of an entity: typed, without rows that lack an id, one row per key."""
-    rows = preferred_rows(identified(raw, entity), entity)
+    rows = identified(raw, entity)
+    if entity is SALES and tasks_for(rows) > 1:
+        rows = merge_repeats(rows, entity.key, lambda repeats: preferred_rows(repeats, entity))
+    else:
+        rows = preferred_rows(rows, entity)
     return with_amount(rows) if entity is SALES else rows
 
 

@@ -102,10 +102,10 @@ class Warehouse:
         )
 
 
-def store(table: Table, rows: DataFrame) -> DataFrame:
+def store(table: Table, rows: DataFrame, gather: bool = True) -> DataFrame:
     """Rebuilds the table from the rows, logs how many they are, and returns them as stored."""
     with counting(table.catalog_name or table.path) as watch:
-        table.rebuild(rows, watch)
+        table.rebuild(rows, watch, gather)
     return table.read()
 
 

@@ -113,13 +113,15 @@ class Table:
         """Makes ``rows`` the table's whole content. They may be derived from the table itself."""
         self._publish(rows, self._note(), [], batch)
 
-    def rebuild(self, rows: DataFrame, watch: Transform = _unchanged) -> None:
+    def rebuild(self, rows: DataFrame, watch: Transform = _unchanged, gather: bool = True) -> None:
         """Replaces the content by rows that owe nothing to it. A stream that fed the table starts over.
 
-        ``watch`` is applied to the rows just before they are written.
+        ``watch`` is applied to the rows just before they are written. Without ``gather`` they are not shuffled by
+        partition first, so every task writes a file to each partition that it has rows of.
         """
         note = self._note()
-        self._publish(rows, note | {"rebuilds": note.get("rebuilds", 0) + bool(note["version"])}, [], None, watch)
+        rebuilds = note.get("rebuilds", 0) + bool(note["version"])
+        self._publish(rows, note | {"rebuilds": rebuilds}, [], None, watch, gather)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Adds rows, matching columns by name, and leaves the stored files alone."""
@@ -189,11 +191,17 @@ class Table:
         return [entry for entry in entries if entry not in folders] + files
 
     def _publish(
-        self, rows: DataFrame, base: dict, staying: list[str], batch: str | None, watch: Transform = _unchanged
+        self,
+        rows: DataFrame,
+        base: dict,
+        staying: list[str],
+        batch: str | None,
+        watch: Transform = _unchanged,
+        gather: bool = True,
     ) -> None:
         version = base["version"] + 1
         name = f"{version:06d}-{uuid4().hex[:8]}"
-        self._write_files(rows, f"{self.path}/{name}", watch)
+        self._write_files(rows, f"{self.path}/{name}", watch, gather)
         folders = [*staying, *self._leaves(name)]
         note = base | {"version": version, "folders": folders, "batch": batch, "schema": rows.schema.jsonValue()}
         self._folder.create_text(_note_name(version), json.dumps(note, indent=1))
@@ -203,13 +211,15 @@ class Table:
     def _leaves(self, name: str) -> list[str]:
         return [f"{name}/{partition}" for partition in self._folder.subfolders(name)] or [name]
 
-    def _write_files(self, rows: DataFrame, path: str, watch: Transform) -> None:
+    def _write_files(self, rows: DataFrame, path: str, watch: Transform, gather: bool) -> None:
         if self.partitioning is None:
             watch(rows).write.parquet(path, compression="snappy")
             return
-        # Rebalancing gives each partition few files, yet splits a large one over many tasks.
         by = self.partitioning.name
-        labelled = rows.withColumn(by, self.partitioning.label).hint("rebalance", by)
+        labelled = rows.withColumn(by, self.partitioning.label)
+        if gather:
+            # Rebalancing gives each partition few files, yet splits a large one over many tasks.
+            labelled = labelled.hint("rebalance", by)
         watch(labelled).write.parquet(path, partitionBy=by, compression="snappy")
         if not Folder(self.spark, path).subfolders():
             # Without rows a partitioned write leaves no file, and SQL readers need one for the schema.

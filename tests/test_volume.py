@@ -5,13 +5,15 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from starhouse.model import FACT_TYPES
+from starhouse.model import FACT_TYPES, SALES
 from starhouse.operators.sieve import Sieve
+from starhouse.plans.silver import clean_input
 from starhouse.plans.star import Star
+from starhouse.plans.trial import warehouse_with_gold
 from starhouse.quality.parity import differing_sales
 from starhouse.sources.inputs import Inputs
 from tests.awkward_inputs import write_inputs
-from tests.support import assert_same_rows, frame, rows_carrying, shuffles_of
+from tests.support import assert_same_rows, frame, rows_carrying, settings, shuffles_of, shuffles_of_writes, sql_rows
 
 SALE_COUNT = 3000
 LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
@@ -59,3 +61,15 @@ def test_only_doubtful_sales_are_compared_by_their_members(spark):
     expected += [(1, "one_side_only", 1, 0, 2.0, 0.0), (6, "one_side_only", 0, 1, 0.0, 2.0)]
     assert_same_rows(differing, [*expected, (2, "multiplied", 2, 1, 4.0, 2.0)])
     assert rows_carrying("sale_id", shuffles_of(differing)) < 0.1 * SALE_COUNT
+
+
+def test_many_awkward_sales_are_cleaned_like_few(spark, awkward):
+    with settings(spark, LARGE):
+        assert_same_rows(clean_input(awkward, SALES), sql_rows(awkward, "silver_sales"))
+
+
+def test_a_load_shuffles_whole_sales_only_to_meet_the_dimensions(spark, shop):
+    with settings(spark, LARGE), shuffles_of_writes() as shuffles:
+        warehouse = warehouse_with_gold(shop)
+    assert_same_rows(warehouse.fact.read(), sql_rows(shop, "fact_sales"))
+    assert rows_carrying("unit_price", shuffles) < 3.2 * SALE_COUNT
