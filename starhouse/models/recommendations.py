@@ -4,7 +4,9 @@ A product's score for a customer is the best reason to offer it: its share of al
 of a basket rule that leads to it from one of the customer's products, divided by how many those are.
 """
 
-from pyspark.sql import Column, DataFrame
+import itertools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.baskets.affinity import BASKET, Baskets, frequent_pairs
@@ -13,7 +15,8 @@ from starhouse.models.holdout import cutoff_before_end
 from starhouse.operators.dedup import top_per_key
 from starhouse.operators.frames import union_all
 from starhouse.operators.ordering import number_in_groups
-from starhouse.operators.skew import Probe, lookup
+from starhouse.operators.sizing import tasks_for
+from starhouse.operators.skew import SALT, Probe, lookup
 from starhouse.plans.star import Star
 from starhouse.sources.scratch import materialize
 
@@ -52,38 +55,99 @@ def recommend(baskets: Baskets, count: int = 10) -> DataFrame:
     pages = _paged(shares.select(everyone, "product_id", "strength").union(rules), first_page=2 * count)
 
     weights = materialize(bought.groupBy("customer_id").agg((1 / F.count("*")).alias("weight")))
+    own_list = F.array("product_id").alias("list")
+    probe = Probe(bought.select(own_list).union(weights.select(everyone)))
     readers = (
         lookup(bought, weights, "customer_id")
-        .select("customer_id", F.array("product_id").alias("list"), "weight")
+        .select("customer_id", own_list, "weight")
         .unionByName(weights.select("customer_id", everyone, F.lit(1.0).alias("weight")))
-        .withColumns({"page": F.lit(0), "found": F.lit(0)})
+        .withColumn("skipped", F.lit(0))
     )
-    offers, owned = [], bought.withColumn("is_owned", F.lit(True))
-    while not offers or not readers.isEmpty():
-        read = lookup(readers, pages, ["list", "page"], "inner")
-        read = materialize(read.join(owned, ["customer_id", "product_id"], "left"))
-        offers.append(read.where(F.isnull("is_owned")))
+    offers, owned = [], bought
+    for page in itertools.count():
+        opened = lookup(readers, pages.where(F.col("page") == page).drop("page"), "list", "inner", probe)
+        spare = 2 * count * _PAGE_GROWTH**page - count
+        read = materialize(_read_pages(opened, owned, count, spare))
+        offers.append(read.where(F.isnull("list")))
         readers = materialize(
-            read.where("goes_on")
-            .groupBy("customer_id", "list", "weight", (F.col("page") + 1).alias("page"))
-            .agg((F.max("found") + F.count_if(F.isnull("is_owned"))).alias("found"))
-            .where(F.col("found") < count)
+            read.where(F.isnotnull("list"))
+            .groupBy("customer_id", "list", "weight")
+            .agg((F.max("skipped_before") + F.sum("skipped_here")).alias("skipped"))
+            .where(F.col("skipped") > spare)
         )
-
-    score = F.max(F.col("weight") * F.col("strength")).alias("score")
-    scored = union_all(offers).groupBy("customer_id", "product_id").agg(score)
-    best = top_per_key(scored, ["customer_id"], [F.desc("score"), "product_id"], count, "rec_rank")
+        if readers.isEmpty():
+            break
+        probe = Probe(readers)
+        owned = materialize(lookup(owned, readers.select("customer_id").distinct(), "customer_id", "semi"))
+
+    offered = union_all(offers).select("customer_id", "product_id", "score")
+    scored = _by_customer(offered, tasks_for(offered, 8)).groupBy("customer_id", "product_id").max("score")
+    best = top_per_key(scored.toDF(*offered.columns), ["customer_id"], _best_first(), count, "rec_rank")
     return best.select("customer_id", "rec_rank", "product_id", "score")
 
 
+def _read_pages(opened: DataFrame, owned: DataFrame, count: int, spare: int) -> DataFrame:
+    """Each customer's ``count`` best new products on the opened pages, and the lists that they may read further.
+
+    The former have a ``product_id`` and ``score``, the latter a ``list`` and how many entries were skipped as owned,
+    which matters once they are more than the pages so far have to ``spare``. Pages are unpacked only after they have
+    reached the customer's task, so the many offers that lose are neither shuffled one by one nor stored. Several tasks
+    share a busy customer, each for some products, and each gives its own rows.
+    """
+    hot, customer = Probe(owned).hot_keys(["customer_id"]), ["customer_id", SALT]
+    both = opened.unionByName(
+        owned.select("customer_id", F.array("product_id").alias("product_id")), allowMissingColumns=True
+    )
+    is_owned, splits = F.col("is_owned"), F.expr(hot.splits_sql())
+    may_read_on = (splits > 1) | (F.col("skipped_before") + F.col("skipped_here") > spare)
+    return (
+        _by_customer(hot.replicate(both), tasks_for(owned, 12 * count), SALT)
+        .withColumn("entry", F.explode(F.arrays_zip("product_id", F.coalesce("strength", F.array()).alias("strength"))))
+        .select(*customer, "list", "weight", "skipped", "goes_on", "entry.*")
+        .where(F.pmod(F.hash("product_id"), splits) == F.col(SALT))
+        .withColumn("is_owned", F.bool_or(F.isnull("list")).over(Window.partitionBy(*customer, "product_id")))
+        .where(~is_owned | F.col("goes_on"))
+        .withColumns({"product_id": F.when(~is_owned, F.col("product_id")), "list": F.when(is_owned, F.col("list"))})
+        .groupBy(*customer, "product_id", "list")
+        .agg(
+            F.max(F.when(~is_owned, F.col("weight") * F.col("strength"))).alias("score"),
+            F.max(F.when(is_owned, F.col("weight"))).alias("weight"),
+            F.max("skipped").alias("skipped_before"),
+            F.count_if(is_owned).alias("skipped_here"),
+        )
+        .withColumn("place", F.row_number().over(Window.partitionBy(*customer).orderBy(*_best_first())))
+        .where(F.when(F.isnull("list"), F.col("place") <= count).otherwise(may_read_on))
+        .drop(SALT, "place")
+    )
+
+
+def _by_customer(rows: DataFrame, tasks: int, *further_keys: str) -> DataFrame:
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), "customer_id", *further_keys)
+
+
+def _best_first() -> list[Column]:
+    return [F.desc_nulls_last("score"), F.asc("product_id")]
+
+
 def _paged(entries: DataFrame, first_page: int) -> DataFrame:
-    """Puts each ``list``'s entries on pages of growing size, strongest first, and notes if the list ``goes_on``."""
+    """Puts each ``list``'s entries on pages of growing size, strongest first, and notes if the list ``goes_on``.
+
+    A row holds up to ``first_page`` entries of one page, as arrays of ``product_id`` and ``strength``.
+    """
     ranked = materialize(entries.withColumn("weakness", -F.col("strength")))
     placed = number_in_groups(ranked, "list", ["weakness", "product_id"], "place")
 
+    def row_of(place: str) -> Column:
+        return F.floor((F.col(place) - 1) / first_page)
+
     def page_of(place: str) -> Column:
-        return F.greatest(F.ceil(F.log(float(_PAGE_GROWTH), F.col(place) / first_page)), F.lit(0)).cast("int")
+        digits = F.length(F.conv(row_of(place).cast("string"), 10, _PAGE_GROWTH))
+        return F.when(row_of(place) == 0, 0).otherwise(digits)
 
     sized = lookup(placed, materialize(ranked.groupBy("list").count()), "list", probe=Probe(ranked))
-    paged = sized.withColumns({"page": page_of("place"), "goes_on": page_of("count") > page_of("place")})
-    return materialize(paged.select("list", "page", "product_id", "strength", "goes_on"))
+    return materialize(
+        sized.withColumns({"page": page_of("place"), "goes_on": page_of("count") > page_of("place")})
+        .groupBy("list", "page", "goes_on", row_of("place"))
+        .agg(F.collect_list(F.struct("product_id", "strength")).alias("entries"))
+        .select("list", "page", "entries.product_id", "entries.strength", "goes_on")
+    )

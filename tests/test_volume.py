@@ -5,7 +5,9 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from starhouse.baskets.affinity import Baskets
 from starhouse.model import FACT_TYPES, SALES
+from starhouse.models.recommendations import recommend
 from starhouse.operators.sieve import Sieve
 from starhouse.plans.silver import clean_input
 from starhouse.plans.star import Star
@@ -73,3 +75,27 @@ def test_a_load_shuffles_whole_sales_only_to_meet_the_dimensions(spark, shop):
         warehouse = warehouse_with_gold(shop)
     assert_same_rows(warehouse.fact.read(), sql_rows(shop, "fact_sales"))
     assert rows_carrying("unit_price", shuffles) < 3.2 * SALE_COUNT
+
+
+def test_losing_offers_are_not_shuffled_one_by_one(spark):
+    # Three regulars bought thirty products together, and everyone else one of them.
+    bought = [(f"R{n}", f"P{product:02d}") for n in range(3) for product in range(30)]
+    bought += [(f"C{n}", f"P{n % 30:02d}") for n in range(300)]
+    sales = frame(spark, "customer_id string, product_id string", bought)
+    baskets = Baskets.from_sales(sales.withColumns({"store_id": F.lit("S"), "sale_date": F.lit(date(2026, 1, 1))}))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffles_of_writes() as shuffles:
+        found = recommend(baskets).select("customer_id", "rec_rank", "product_id").collect()
+    others = {n: [product for product in range(30) if product != n % 30][:10] for n in range(300)}
+    assert_same_rows(found, [(f"C{n}", rank, f"P{p:02d}") for n in others for rank, p in enumerate(others[n], 1)])
+    assert max(shuffle.rows for shuffle in shuffles) < 4 * len(bought)
+
+
+def test_a_customer_with_most_purchases_reads_on_to_the_last_page(spark):
+    bought = [("busy", f"P{n:04d}", f"S{n}") for n in range(5, 5000)]
+    bought += [("modest", f"Q{n:02d}", f"S{n}") for n in range(12)]
+    sales = frame(spark, "customer_id string, product_id string, store_id string", bought)
+    baskets = Baskets.from_sales(sales.withColumn("sale_date", F.lit(date(2026, 1, 1))))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = recommend(baskets).select("customer_id", "rec_rank", "product_id").collect()
+    expected = [row for n in range(10) for row in (("busy", n + 1, f"Q{n:02d}"), ("modest", n + 1, f"P{n + 5:04d}"))]
+    assert_same_rows(found, expected)
