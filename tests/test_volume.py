@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse.baskets.affinity import Baskets
-from starhouse.model import FACT_TYPES, SALES
+from starhouse.files.cleaning import clean_files
+from starhouse.files.layout import raw_csv
+from starhouse.files.modelling import build_star_files
+from starhouse.model import ENTITIES, FACT_TYPES, SALES
 from starhouse.models.recommendations import recommend
 from starhouse.operators.sieve import Sieve
 from starhouse.plans.silver import clean_input
@@ -99,3 +102,15 @@ def test_a_customer_with_most_purchases_reads_on_to_the_last_page(spark):
         found = recommend(baskets).select("customer_id", "rec_rank", "product_id").collect()
     expected = [row for n in range(10) for row in (("busy", n + 1, f"Q{n:02d}"), ("modest", n + 1, f"P{n + 5:04d}"))]
     assert_same_rows(found, expected)
+
+
+def test_the_file_fact_is_shuffled_only_to_meet_the_dimensions_and_by_enough_tasks(spark, shop, tmp_path):
+    for entity in ENTITIES:
+        raw_csv(spark, f"{tmp_path}/raw", entity).replace(shop.read(entity.source))
+    with settings(spark, LARGE | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        with shuffles_of_writes() as shuffles:
+            clean_files(spark, f"{tmp_path}/raw", f"{tmp_path}/processed")
+            fact = build_star_files(spark, f"{tmp_path}/processed", f"{tmp_path}/gold")
+    assert fact.count() == shop.read(SALES.source).distinct().count()
+    assert rows_carrying("unit_price", shuffles) < 3.2 * SALE_COUNT
+    assert min(s.tasks for s in shuffles if "unit_price" in s.columns and s.rows >= SALE_COUNT) > 8
