@@ -1,6 +1,6 @@
 """The star schema as reports see it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.money import exact_amount
 from starhouse.model import DIMENSIONS, SALES, Dimension
+from starhouse.operators.sizing import estimated_bytes, tasks_for
 from starhouse.operators.skew import Probe, is_small, lookup
 from starhouse.plans.gold import DimensionReader
 from starhouse.plans.silver import clean_input
@@ -26,7 +27,8 @@ def create_summary_view(warehouse: Warehouse) -> str:
     """
     shown = [f"{d.role}.{column} AS {name}" for d in DIMENSIONS for name, column in d.shown.items()]
     probe = Probe(warehouse.fact.read(), columns=[dimension.surrogate for dimension in DIMENSIONS])
-    joins = [_view_join(warehouse, dimension, probe) for dimension in DIMENSIONS]
+    order = _join_order({dimension: warehouse.dimension(dimension).read() for dimension in DIMENSIONS})
+    joins = [_view_join(warehouse, dimension, probe) for dimension in order]
     view = warehouse.sql_name("gold", SUMMARY_VIEW)
     warehouse.spark.sql(
         f"CREATE OR REPLACE VIEW {view} AS"
@@ -36,6 +38,11 @@ def create_summary_view(warehouse: Warehouse) -> str:
     return view
 
 
+def _join_order(labels: Mapping[Dimension, DataFrame]) -> list[Dimension]:
+    """Labels travel through every later shuffle. So the largest shuffled table comes late, and broadcast ones last."""
+    return sorted(labels, key=lambda dimension: (is_small(labels[dimension]), estimated_bytes(labels[dimension])))
+
+
 def _view_join(warehouse: Warehouse, dimension: Dimension, probe: Probe) -> str:
     """The view's join to a dimension, salted if the fact has hot keys and the dimension is too big to broadcast.
 
@@ -87,8 +94,9 @@ class Star:
         """One row per sale: its date and measures, its exact ``amount`` and the named summary or fact columns."""
         suppliers = _suppliers(columns)
         rows, probe = self.fact, Probe(self.fact, "sale_id", [dimension.surrogate for dimension in suppliers])
-        for dimension in suppliers:
-            rows = lookup(rows, self._labels(dimension, columns), dimension.surrogate, probe=probe)
+        labels = {dimension: self._labels(dimension, columns) for dimension in suppliers}
+        for dimension in _join_order(labels):
+            rows = lookup(rows, labels[dimension], dimension.surrogate, probe=probe, tasks=tasks_for(self.fact))
         return rows.select("sale_date", *columns, "quantity", "sales_amount", exact_amount().alias("amount"))
 
     def totals(self, *columns: str) -> DataFrame:

@@ -114,3 +114,10 @@ def test_the_file_fact_is_shuffled_only_to_meet_the_dimensions_and_by_enough_tas
     assert fact.count() == shop.read(SALES.source).distinct().count()
     assert rows_carrying("unit_price", shuffles) < 3.2 * SALE_COUNT
     assert min(s.tasks for s in shuffles if "unit_price" in s.columns and s.rows >= SALE_COUNT) > 8
+
+
+def test_customer_labels_are_not_carried_through_other_joins(spark, shop):
+    star = Star.stored(warehouse_with_gold(shop))
+    with settings(spark, LARGE):
+        shuffles = shuffles_of(star.sales("customer_name", "customer_id", "product_name"))
+    assert rows_carrying("customer_name", shuffles) == 200
