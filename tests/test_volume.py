@@ -7,18 +7,28 @@ from pyspark.sql import functions as F
 
 from starhouse.baskets.affinity import Baskets
 from starhouse.files.cleaning import clean_files
-from starhouse.files.layout import raw_csv
+from starhouse.files.export import processed_to_parquet
+from starhouse.files.layout import processed_csv, raw_csv
 from starhouse.files.modelling import build_star_files
 from starhouse.model import ENTITIES, FACT_TYPES, SALES
 from starhouse.models.recommendations import recommend
 from starhouse.operators.sieve import Sieve
-from starhouse.plans.silver import clean_input
+from starhouse.plans.silver import clean_input, typed
 from starhouse.plans.star import Star
 from starhouse.plans.trial import warehouse_with_gold
 from starhouse.quality.parity import differing_sales
 from starhouse.sources.inputs import Inputs
 from tests.awkward_inputs import write_inputs
-from tests.support import assert_same_rows, frame, rows_carrying, settings, shuffles_of, shuffles_of_writes, sql_rows
+from tests.support import (
+    assert_same_rows,
+    frame,
+    physical_plan,
+    rows_carrying,
+    settings,
+    shuffles_of,
+    shuffles_of_writes,
+    sql_rows,
+)
 
 SALE_COUNT = 3000
 LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
@@ -121,3 +131,12 @@ def test_customer_labels_are_not_carried_through_other_joins(spark, shop):
     with settings(spark, LARGE):
         shuffles = shuffles_of(star.sales("customer_name", "customer_id", "product_name"))
     assert rows_carrying("customer_name", shuffles) == 200
+
+
+def test_an_export_counts_distinct_values_without_multiplying_its_rows(spark, shop, tmp_path):
+    for entity in ENTITIES:
+        processed_csv(spark, str(tmp_path), entity).replace(typed(shop.read(entity.source), entity))
+    described = processed_to_parquet(spark, str(tmp_path), f"{tmp_path}/parquet")
+    assert "Expand" not in physical_plan(described)
+    counts = {row.column_name: row.distinct_count for row in described.where("table_name = 'sales_clean'").collect()}
+    assert counts == dict(zip(SALES.columns, (SALE_COUNT, 3, 200, 47, 5, 3, 1)))
