@@ -18,6 +18,8 @@ from starhouse.plans.star import Star
 from starhouse.plans.trial import warehouse_with_gold
 from starhouse.quality.parity import differing_sales
 from starhouse.sources.inputs import Inputs
+from starhouse.streaming.batches import drain
+from starhouse.streaming.sales import maintain_fact
 from tests.awkward_inputs import write_inputs
 from tests.support import (
     assert_same_rows,
@@ -140,3 +142,11 @@ def test_an_export_counts_distinct_values_without_multiplying_its_rows(spark, sh
     assert "Expand" not in physical_plan(described)
     counts = {row.column_name: row.distinct_count for row in described.where("table_name = 'sales_clean'").collect()}
     assert counts == dict(zip(SALES.columns, (SALE_COUNT, 3, 200, 47, 5, 3, 1)))
+
+
+def test_a_stream_of_updates_shuffles_untouched_sales_only_to_write_them(spark, shop):
+    warehouse = warehouse_with_gold(shop)
+    with settings(spark, LARGE), shuffles_of_writes() as shuffles:
+        drain(maintain_fact(warehouse, shop.stream("sales_updates")))
+    assert_same_rows(warehouse.fact.read(), sql_rows(shop, "fact_merge_updates"))
+    assert rows_carrying("unit_price", shuffles) < 1.3 * SALE_COUNT
