@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.columns import any_of, month_of
 from starhouse.functions.money import average_money, money
+from starhouse.operators.sizing import tasks_for
 from starhouse.plans.star import Star
 
 _CUBE_AXES = {"store_state": 4, "category": 2, "sale_month": 1}
+# A task holds its rows in three sorts at once, so it gets a smaller share of them than a join does.
+_MARKING_GROWTH = 12
 
 
 def overall(star: Star) -> DataFrame:
@@ -48,14 +51,17 @@ def cube(star: Star) -> DataFrame:
 
     A cube with a distinct count would shuffle every sale eight times. Instead each customer is marked
     once in every group they bought in. That makes all figures additive, and only small totals are cubed.
+    The marking is shared by more tasks as the sales grow, so that each needs the same memory.
     """
     marks = _customer_marks()
+    tasks = max(tasks_for(star.fact, _MARKING_GROWTH), star.fact.sparkSession.sparkContext.defaultParallelism)
     figures = ["transactions", "units_sold", "amount", *marks]
     cells = (
         star.sales("store_state", "category", "customer_id")
         .withColumn("sale_month", month_of("sale_date"))
         .groupBy("customer_id", *_CUBE_AXES)
         .agg(F.count("*").alias("transactions"), F.sum("quantity").alias("units_sold"), F.sum("amount").alias("amount"))
+        .repartition(tasks, "customer_id")
         .withColumns(marks)
         .groupBy(*_CUBE_AXES)
         .agg(*[F.sum(name).alias(name) for name in figures])

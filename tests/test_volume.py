@@ -17,6 +17,7 @@ from starhouse.plans.silver import clean_input, typed
 from starhouse.plans.star import Star
 from starhouse.plans.trial import warehouse_with_gold
 from starhouse.quality.parity import differing_sales
+from starhouse.reports.kpis import cube
 from starhouse.sources.inputs import Inputs
 from starhouse.streaming.batches import drain
 from starhouse.streaming.sales import maintain_fact
@@ -150,3 +151,10 @@ def test_a_stream_of_updates_shuffles_untouched_sales_only_to_write_them(spark,
         drain(maintain_fact(warehouse, shop.stream("sales_updates")))
     assert_same_rows(warehouse.fact.read(), sql_rows(shop, "fact_merge_updates"))
     assert rows_carrying("unit_price", shuffles) < 1.3 * SALE_COUNT
+
+
+def test_the_cube_marks_customers_in_more_tasks_than_the_session_has_partitions(spark, shop):
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        cells = cube(Star.from_inputs(shop))
+        assert_same_rows(cells, sql_rows(shop, "sales_cube"))
+        assert next(shuffle.tasks for shuffle in shuffles_of(cells) if "customer_id" in shuffle.columns) > 8
