@@ -10,6 +10,7 @@ from starhouse.files.cleaning import clean_files
 from starhouse.files.export import processed_to_parquet
 from starhouse.files.layout import processed_csv, raw_csv
 from starhouse.files.modelling import build_star_files
+from starhouse.incremental.totals import daily_store_totals, merge_and_refresh
 from starhouse.model import ENTITIES, FACT_TYPES, SALES
 from starhouse.models.recommendations import recommend
 from starhouse.operators.sieve import Sieve
@@ -158,3 +159,11 @@ def test_the_cube_marks_customers_in_more_tasks_than_the_session_has_partitions(
         cells = cube(Star.from_inputs(shop))
         assert_same_rows(cells, sql_rows(shop, "sales_cube"))
         assert next(shuffle.tasks for shuffle in shuffles_of(cells) if "customer_id" in shuffle.columns) > 8
+
+
+def test_refreshing_totals_shuffles_untouched_sales_only_to_write_them(spark, shop):
+    warehouse = warehouse_with_gold(shop)
+    with settings(spark, LARGE), shuffles_of_writes() as shuffles:
+        merge_and_refresh(warehouse, shop.read("sales_updates"))
+    assert_same_rows(daily_store_totals(warehouse).read(), sql_rows(shop, "daily_totals_refresh"))
+    assert rows_carrying("unit_price", shuffles) < 1.3 * SALE_COUNT
