@@ -10,6 +10,7 @@ from starhouse.files.cleaning import clean_files
 from starhouse.files.export import processed_to_parquet
 from starhouse.files.layout import processed_csv, raw_csv
 from starhouse.files.modelling import build_star_files
+from starhouse.incremental.facts import merge_updates
 from starhouse.incremental.totals import daily_store_totals, merge_and_refresh
 from starhouse.model import ENTITIES, FACT_TYPES, SALES
 from starhouse.models.recommendations import recommend
@@ -167,3 +168,11 @@ def test_refreshing_totals_shuffles_untouched_sales_only_to_write_them(spark, sh
         merge_and_refresh(warehouse, shop.read("sales_updates"))
     assert_same_rows(daily_store_totals(warehouse).read(), sql_rows(shop, "daily_totals_refresh"))
     assert rows_carrying("unit_price", shuffles) < 1.3 * SALE_COUNT
+
+
+def test_a_merge_shuffles_untouched_sales_only_to_write_them(spark, shop):
+    warehouse = warehouse_with_gold(shop)
+    with settings(spark, LARGE), shuffles_of_writes() as shuffles:
+        merge_updates(warehouse, shop.read("sales_updates"))
+    assert_same_rows(warehouse.fact.read(), sql_rows(shop, "fact_merge_updates"))
+    assert rows_carrying("unit_price", shuffles) < 1.3 * SALE_COUNT
