@@ -176,3 +176,15 @@ def test_a_merge_shuffles_untouched_sales_only_to_write_them(spark, shop):
         merge_updates(warehouse, shop.read("sales_updates"))
     assert_same_rows(warehouse.fact.read(), sql_rows(shop, "fact_merge_updates"))
     assert rows_carrying("unit_price", shuffles) < 1.3 * SALE_COUNT
+
+
+def test_a_large_awkward_sales_file_is_cleaned_like_a_small_one_with_less_shuffling(spark, awkward, tmp_path):
+    for entity in ENTITIES:
+        raw_csv(spark, f"{tmp_path}/raw", entity).replace(awkward.read(entity.source))
+    expected = clean_files(spark, f"{tmp_path}/raw", f"{tmp_path}/small")
+    with settings(spark, LARGE), shuffles_of_writes() as shuffles:
+        account = clean_files(spark, f"{tmp_path}/raw", f"{tmp_path}/large")
+    assert_same_rows(account, expected)
+    assert_same_rows(*[processed_csv(spark, f"{tmp_path}/{size}", SALES).read() for size in ("large", "small")])
+    distinct_sales = raw_csv(spark, f"{tmp_path}/raw", SALES).read().distinct()
+    assert rows_carrying("unit_price", shuffles) < 0.8 * distinct_sales.count()
