@@ -188,3 +188,10 @@ def test_a_large_awkward_sales_file_is_cleaned_like_a_small_one_with_less_shuffl
     assert_same_rows(*[processed_csv(spark, f"{tmp_path}/{size}", SALES).read() for size in ("large", "small")])
     distinct_sales = raw_csv(spark, f"{tmp_path}/raw", SALES).read().distinct()
     assert rows_carrying("unit_price", shuffles) < 0.8 * distinct_sales.count()
+
+
+def test_corrections_to_one_month_do_not_shuffle_the_others(spark, shop):
+    warehouse, feed = warehouse_with_gold(shop), shop.read("sales_updates").where("sale_date = '2026-02-15'")
+    with settings(spark, LARGE), shuffles_of_writes() as shuffles:
+        assert merge_updates(warehouse, feed) == ["2026-02"]
+    assert rows_carrying("unit_price", shuffles) < 0.5 * SALE_COUNT
