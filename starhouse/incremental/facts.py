@@ -9,7 +9,8 @@ from starhouse.history.as_of import with_version_at_sale
 from starhouse.model import DIM_CUSTOMER, SALES
 from starhouse.operators.dedup import first_per_key, repeated_keys
 from starhouse.operators.merge import SIGN, apply_changes, in_key_range, matching_rows, net_changes
-from starhouse.operators.skew import lookup
+from starhouse.operators.sieve import Sieve
+from starhouse.operators.skew import is_small, lookup
 from starhouse.plans.gold import keyed_by
 from starhouse.plans.silver import identified
 from starhouse.plans.warehouse import Warehouse
@@ -66,7 +67,9 @@ def rebind_customers(warehouse: Warehouse) -> list[str]:
     """
     versions, fact = warehouse.dimension(DIM_CUSTOMER).read(), warehouse.fact.read()
     movers = materialize(lookup(versions, repeated_keys(versions, "customer_id"), "customer_id", "semi"))
-    sales = materialize(lookup(fact, movers.select("customer_sk", "customer_id"), "customer_sk", "inner"))
+    ids = movers.select("customer_sk", "customer_id")
+    candidates = fact if is_small(ids) else Sieve.of(ids.select("customer_sk")).passing(fact)
+    sales = materialize(lookup(candidates, ids, "customer_sk", "inner"))
     dated = with_version_at_sale(sales.withColumnRenamed("customer_sk", "stored_sk"), movers, [])
     both_keys = F.stack(F.lit(2), "stored_sk", F.lit(-1), "rebound_sk", F.lit(1)).alias("customer_sk", SIGN)
     misbound = dated.withColumnRenamed("customer_sk", "rebound_sk").where("rebound_sk != stored_sk")

@@ -10,9 +10,10 @@ from starhouse.files.cleaning import clean_files
 from starhouse.files.export import processed_to_parquet
 from starhouse.files.layout import processed_csv, raw_csv
 from starhouse.files.modelling import build_star_files
-from starhouse.incremental.facts import merge_updates
+from starhouse.history.replay import replay_moves
+from starhouse.incremental.facts import merge_updates, rebind_customers
 from starhouse.incremental.totals import daily_store_totals, merge_and_refresh
-from starhouse.model import ENTITIES, FACT_TYPES, SALES
+from starhouse.model import DIM_CUSTOMER, ENTITIES, FACT_TYPES, SALES
 from starhouse.models.recommendations import recommend
 from starhouse.operators.sieve import Sieve
 from starhouse.plans.silver import clean_input, typed
@@ -195,3 +196,13 @@ def test_corrections_to_one_month_do_not_shuffle_the_others(spark, shop):
     with settings(spark, LARGE), shuffles_of_writes() as shuffles:
         assert merge_updates(warehouse, feed) == ["2026-02"]
     assert rows_carrying("unit_price", shuffles) < 0.5 * SALE_COUNT
+
+
+def test_rebinding_does_not_join_the_sales_of_customers_who_never_moved(spark, shop):
+    warehouse = warehouse_with_gold(shop)
+    customers = warehouse.dimension(DIM_CUSTOMER)
+    customers.replace(replay_moves(customers.read(), shop.read("customer_moves")))
+    with settings(spark, LARGE), shuffles_of_writes() as shuffles:
+        rebind_customers(warehouse)
+    assert_same_rows(warehouse.fact.read(), sql_rows(shop, "fact_rebind_versions"))
+    assert rows_carrying("unit_price", shuffles) < 1.3 * SALE_COUNT
