@@ -8,7 +8,7 @@ from starhouse.functions.money import exact_amount, money_or_zero
 from starhouse.history.as_of import with_version_at_sale
 from starhouse.model import DIM_CUSTOMER, SALES
 from starhouse.operators.dedup import first_per_key, repeated_keys
-from starhouse.operators.merge import SIGN, apply_changes, in_key_range, matching_rows, net_changes
+from starhouse.operators.merge import SIGN, apply_changes, in_key_range, matching_rows, net_changes, replacement_changes
 from starhouse.operators.sieve import Sieve
 from starhouse.operators.skew import is_small, lookup
 from starhouse.plans.gold import keyed_by
@@ -40,14 +40,16 @@ def fact_changes(warehouse: Warehouse, updates: DataFrame, keep_versions: bool =
     New rows are bound to current customer versions. With ``keep_versions``, a replaced sale that still names the
     same customer keeps its stored one.
     """
-    replaced, kept = matching_rows(warehouse.fact.read(), updates, "sale_id"), updates.where(~F.col("is_void"))
+    stored, kept = warehouse.fact.read(), updates.where(~F.col("is_void"))
     entering = keyed_by(warehouse, kept)
-    if keep_versions:
-        replaced, versions = materialize(replaced), warehouse.dimension(DIM_CUSTOMER).read()
-        named = lookup(replaced, versions.select("customer_sk", "customer_id"), "customer_sk", "inner")
-        same = named.join(kept, ["sale_id", "customer_id"], "semi").selectExpr("sale_id", "customer_sk AS stored_sk")
-        entering = entering.join(same, "sale_id", "left")
-        entering = entering.withColumn("customer_sk", F.coalesce("stored_sk", "customer_sk")).drop("stored_sk")
+    if not keep_versions:
+        return replacement_changes(stored, entering, updates, "sale_id", deletes=F.col("is_void"))
+    replaced = materialize(matching_rows(stored, updates, "sale_id"))
+    versions = warehouse.dimension(DIM_CUSTOMER).read()
+    named = lookup(replaced, versions.select("customer_sk", "customer_id"), "customer_sk", "inner")
+    same = named.join(kept, ["sale_id", "customer_id"], "semi").selectExpr("sale_id", "customer_sk AS stored_sk")
+    entering = entering.join(same, "sale_id", "left")
+    entering = entering.withColumn("customer_sk", F.coalesce("stored_sk", "customer_sk")).drop("stored_sk")
     return net_changes(replaced, entering)
 
 

@@ -11,23 +11,28 @@ from starhouse.files.export import processed_to_parquet
 from starhouse.files.layout import processed_csv, raw_csv
 from starhouse.files.modelling import build_star_files
 from starhouse.history.replay import replay_moves
-from starhouse.incremental.facts import merge_updates, rebind_customers
+from starhouse.incremental.facts import fact_changes, latest_updates, merge_updates, rebind_customers
 from starhouse.incremental.totals import daily_store_totals, merge_and_refresh
 from starhouse.model import DIM_CUSTOMER, ENTITIES, FACT_TYPES, SALES
 from starhouse.models.recommendations import recommend
+from starhouse.operators.dedup import repeated_keys
+from starhouse.operators.merge import replacement_changes
 from starhouse.operators.sieve import Sieve
+from starhouse.operators.skew import lookup
 from starhouse.plans.silver import clean_input, typed
 from starhouse.plans.star import Star
 from starhouse.plans.trial import warehouse_with_gold
 from starhouse.quality.parity import differing_sales
 from starhouse.reports.kpis import cube
 from starhouse.sources.inputs import Inputs
+from starhouse.sources.scratch import materialize
 from starhouse.streaming.batches import drain
 from starhouse.streaming.sales import maintain_fact
 from tests.awkward_inputs import write_inputs
 from tests.support import (
     assert_same_rows,
     frame,
+    largest_partition_share,
     physical_plan,
     rows_carrying,
     settings,
@@ -206,3 +211,62 @@ def test_rebinding_does_not_join_the_sales_of_customers_who_never_moved(spark, s
         rebind_customers(warehouse)
     assert_same_rows(warehouse.fact.read(), sql_rows(shop, "fact_rebind_versions"))
     assert rows_carrying("unit_price", shuffles) < 1.3 * SALE_COUNT
+
+
+def test_refreshing_totals_rewrites_files_without_shuffling_their_other_sales(spark, shop):
+    warehouse = warehouse_with_gold(shop)
+    with settings(spark, LARGE), shuffles_of_writes() as shuffles:
+        merge_and_refresh(warehouse, shop.read("sales_updates"))
+    assert_same_rows(warehouse.fact.read(), sql_rows(shop, "fact_merge_updates"))
+    assert_same_rows(daily_store_totals(warehouse).read(), sql_rows(shop, "daily_totals_refresh"))
+    assert rows_carrying("unit_price", shuffles) < 0.1 * SALE_COUNT
+
+
+def test_a_lookup_in_many_tasks_splits_keys_that_are_too_common_for_one_of_them(spark):
+    rows = spark.range(0, 100_000, numPartitions=16).selectExpr("id", "IF(id % 20 = 0, 0, id) AS member")
+    members = spark.range(100_000).selectExpr("id AS member", "-id AS label")
+    with settings(spark, LARGE):
+        joined = lookup(rows, members, "member", tasks=64).where("label <=> -member")
+        assert joined.count() == 100_000
+        assert largest_partition_share(joined) < 0.04
+
+
+def test_old_and_new_rows_of_corrected_sales_are_shuffled_once(spark, shop):
+    warehouse, updates = warehouse_with_gold(shop), latest_updates(shop.read("sales_updates"))
+    expected = fact_changes(warehouse, updates)
+    with settings(spark, LARGE), shuffles_of_writes() as shuffles:
+        changes = fact_changes(warehouse, updates)
+    assert_same_rows(changes, expected)
+    assert rows_carrying("sales_amount", shuffles) < 1.2 * expected.count()
+
+
+def test_many_replacements_leave_resent_and_unnamed_rows_alone(spark):
+    stored = spark.range(20_000).selectExpr("id", "IF(id % 3 = 0, NULL, 'old') AS value")
+    named = range(0, 21_000, 10)
+    updates = frame(spark, "id bigint, value string, gone boolean", [(n, None, n % 70 == 0) for n in named])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        changes = replacement_changes(stored, updates.where("NOT gone").drop("gone"), updates, "id", F.col("gone"))
+    old = {(n, "old" if n % 3 else None) for n in named if n < 20_000}
+    new = {(n, None) for n in named if n % 70}
+    assert_same_rows(changes, [(*row, -1) for row in old - new] + [(*row, 1) for row in new - old])
+
+
+@pytest.mark.parametrize("missing", [0, 30_000])
+def test_repeated_ids_are_counted_in_tasks_that_follow_their_number(spark, missing):
+    ids = materialize(spark.range(60_003 + missing).selectExpr("IF(id < 60003, string(id % 60000), NULL) AS id"))
+    with settings(spark, LARGE | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        with shuffles_of_writes() as shuffles:
+            repeated = repeated_keys(ids, "id")
+    assert_same_rows(repeated, [("0", 2), ("1", 2), ("2", 2)] + [(None, missing)] * bool(missing))
+    assert max(shuffles, key=lambda shuffle: shuffle.rows).tasks > 8
+    assert rows_carrying("id", shuffles) < 61_000
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "4k"])
+def test_a_month_is_rewritten_without_shuffling_its_unchanged_sales(spark, shop, broadcast_limit):
+    warehouse = warehouse_with_gold(shop)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}), shuffles_of_writes() as shuffles:
+        months = merge_updates(warehouse, shop.read("sales_updates"))
+    assert_same_rows(warehouse.fact.read(), sql_rows(shop, "fact_merge_updates"))
+    assert [folder.rpartition("=")[2] for folder in warehouse.fact.folders()] == months
+    assert rows_carrying("unit_price", shuffles) < 0.1 * SALE_COUNT
