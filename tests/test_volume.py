@@ -270,3 +270,15 @@ def test_a_month_is_rewritten_without_shuffling_its_unchanged_sales(spark, shop,
     assert_same_rows(warehouse.fact.read(), sql_rows(shop, "fact_merge_updates"))
     assert [folder.rpartition("=")[2] for folder in warehouse.fact.folders()] == months
     assert rows_carrying("unit_price", shuffles) < 0.1 * SALE_COUNT
+
+
+def test_awkward_updates_that_are_sent_again_neither_count_twice_nor_shuffle_the_fact(spark, awkward):
+    warehouse, feed = warehouse_with_gold(awkward), awkward.read("sales_updates")
+    with settings(spark, LARGE):
+        merge_and_refresh(warehouse, feed)
+        version = warehouse.fact.version()
+        with shuffles_of_writes() as shuffles:
+            merge_and_refresh(warehouse, feed.where("sale_id % 20 = 0"))
+    assert warehouse.fact.version() == version
+    assert_same_rows(daily_store_totals(warehouse).read(), sql_rows(awkward, "daily_totals_refresh"))
+    assert rows_carrying("unit_price", shuffles) < 0.1 * warehouse.fact.read().count()
