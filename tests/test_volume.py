@@ -39,6 +39,7 @@ from tests.support import (
     shuffles_of,
     shuffles_of_writes,
     sql_rows,
+    stopped_before_publishing,
 )
 
 SALE_COUNT = 3000
@@ -282,3 +283,15 @@ def test_awkward_updates_that_are_sent_again_neither_count_twice_nor_shuffle_the
     assert warehouse.fact.version() == version
     assert_same_rows(daily_store_totals(warehouse).read(), sql_rows(awkward, "daily_totals_refresh"))
     assert rows_carrying("unit_price", shuffles) < 0.1 * warehouse.fact.read().count()
+
+
+def test_a_large_merge_that_stops_leaves_the_old_fact_and_is_repeated_with_little_shuffling(spark, shop):
+    warehouse, feed = warehouse_with_gold(shop), shop.read("sales_updates")
+    with settings(spark, LARGE):
+        with stopped_before_publishing("fact_sales"):
+            merge_updates(warehouse, feed)
+        assert_same_rows(warehouse.fact.read(), sql_rows(shop, "fact_sales"))
+        with shuffles_of_writes() as shuffles:
+            merge_updates(warehouse, feed)
+    assert_same_rows(warehouse.fact.read(), sql_rows(shop, "fact_merge_updates"))
+    assert rows_carrying("unit_price", shuffles) < 0.1 * SALE_COUNT
