@@ -22,6 +22,7 @@ from starhouse.operators.skew import lookup
 from starhouse.plans.silver import clean_input, typed
 from starhouse.plans.star import Star
 from starhouse.plans.trial import warehouse_with_gold
+from starhouse.quality.errors import DataQualityError
 from starhouse.quality.parity import differing_sales
 from starhouse.reports.kpis import cube
 from starhouse.sources.inputs import Inputs
@@ -295,3 +296,16 @@ def test_a_large_merge_that_stops_leaves_the_old_fact_and_is_repeated_with_littl
             merge_updates(warehouse, feed)
     assert_same_rows(warehouse.fact.read(), sql_rows(shop, "fact_merge_updates"))
     assert rows_carrying("unit_price", shuffles) < 0.1 * SALE_COUNT
+
+
+def test_strict_cleaning_refuses_a_large_file_without_shuffling_its_unique_sales(spark, shop, tmp_path):
+    for entity in ENTITIES:
+        rows = shop.read(entity.source)
+        if entity is SALES:
+            # One quantity is spoilt on purpose; the value is made up for the test.
+            rows = rows.withColumn("quantity", F.expr("IF(sale_id = 7, '3 pcs', quantity)"))
+        raw_csv(spark, f"{tmp_path}/raw", entity).replace(rows)
+    with settings(spark, LARGE), shuffles_of_writes() as shuffles, pytest.raises(DataQualityError, match="3 pcs"):
+        clean_files(spark, f"{tmp_path}/raw", f"{tmp_path}/processed", strict=True)
+    assert not (tmp_path / "processed").exists()
+    assert rows_carrying("unit_price", shuffles) < 0.1 * SALE_COUNT
