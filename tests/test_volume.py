@@ -309,3 +309,15 @@ def test_strict_cleaning_refuses_a_large_file_without_shuffling_its_unique_sales
         clean_files(spark, f"{tmp_path}/raw", f"{tmp_path}/processed", strict=True)
     assert not (tmp_path / "processed").exists()
     assert rows_carrying("unit_price", shuffles) < 0.1 * SALE_COUNT
+
+
+def test_a_large_month_is_emptied_without_rewriting_or_shuffling_the_others(spark, shop):
+    warehouse = warehouse_with_gold(shop)
+    others = [folder for folder in warehouse.fact.folders() if not folder.endswith("2026-02")]
+    february = shop.read(SALES.source).where("sale_date = '2026-02-15'").dropDuplicates(["sale_id"])
+    feed = february.selectExpr("sale_id AS update_id", *SALES.columns, "true AS is_void")
+    with settings(spark, LARGE), shuffles_of_writes() as shuffles:
+        assert merge_updates(warehouse, feed) == ["2026-02"]
+    assert [folder for folder in warehouse.fact.folders() if "sale_month=" in folder] == others
+    assert_same_rows(warehouse.fact.read(), [row for row in sql_rows(shop, "fact_sales") if row[1].month != 2])
+    assert rows_carrying("unit_price", shuffles) < 0.8 * SALE_COUNT
