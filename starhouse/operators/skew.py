@@ -96,6 +96,10 @@ class Probe:
                 hashes_by_splits[2 ** math.ceil(math.log2(2 * count * slots / total))].append(key_hash)
         return HotKeys(keys, dict(hashes_by_splits), self.row_id)
 
+    def common_keys(self, key: str, count: int) -> DataFrame:
+        """The values of ``key`` that were seen most often, ``count`` of them at most."""
+        return self._picked.groupBy(key).count().orderBy(F.desc("count"), key).limit(count).select(key)
+
     @cached_property
     def _picked(self) -> DataFrame:
         if self.row_id is None:
@@ -132,6 +136,21 @@ def lookup(
     return joined.drop(SALT) if hot else joined
 
 
+def split_lookup(rows: DataFrame, table: DataFrame, key: str, probe: Probe, tasks: int = 1) -> DataFrame:
+    """A left :func:`lookup` that does not shuffle the rows with the most common keys. It reads the rows twice.
+
+    Their part of the table is broadcast, once to join them and once to set the others apart, so it gets half of
+    the broadcast limit. Rows that need no more than one task are not worth splitting.
+    """
+    room = broadcast_limit(rows.sparkSession) // 2
+    if tasks == 1 or room <= 0 or is_small(table):
+        return lookup(rows, table, key, probe=probe, tasks=tasks)
+    keys = probe.common_keys(key, table.count() * room // estimated_bytes(table))
+    common = F.broadcast(materialize(table.join(F.broadcast(keys), key, "semi")))
+    others = lookup(rows.join(common, key, "anti"), table, key, probe=probe, tasks=tasks)
+    return rows.join(common, key).unionByName(others)
+
+
 def expand(
     rows: DataFrame, table: DataFrame, key: str, probe: Probe | None = None, block_rows: int = 1000, tasks: int = 1
 ) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starhouse.model import DIMENSIONS, FACT_TYPES, OPEN_END, SALES, Dimension, Entity
 from starhouse.operators.frames import side_by_side
 from starhouse.operators.ordering import number_rows
-from starhouse.operators.sizing import tasks_for
-from starhouse.operators.skew import Probe, expand, is_small, lookup
+from starhouse.operators.sizing import estimated_bytes, tasks_for
+from starhouse.operators.skew import Probe, expand, is_small, lookup, split_lookup
 from starhouse.plans.silver import with_amount
 from starhouse.plans.warehouse import Warehouse, store
 
@@ -47,8 +47,13 @@ def build_fact(sales: DataFrame, read_dimension: DimensionReader, ids_repeat: bo
     probe = Probe(sales, None if ids_repeat else "sale_id", [dimension.key for dimension in DIMENSIONS])
     keys = {dimension: _current_keys(read_dimension(dimension), dimension) for dimension in DIMENSIONS}
     # Broadcast lookups come first, because a surrogate key is less to shuffle than the id that it replaces.
-    for dimension in sorted(DIMENSIONS, key=lambda dimension: not is_small(keys[dimension])):
-        fact = join(fact, keys[dimension], dimension.key, probe=probe, tasks=tasks_for(sales))
+    by_size = sorted(DIMENSIONS, key=lambda dimension: estimated_bytes(keys[dimension]))
+    large = [dimension for dimension in by_size if not is_small(keys[dimension])]
+    # The last shuffle must take all sales, to leave them in tasks of even size.
+    split = large[0] if len(large) > 1 and not ids_repeat else None
+    for dimension in by_size:
+        step = split_lookup if dimension is split else join
+        fact = step(fact, keys[dimension], dimension.key, probe=probe, tasks=tasks_for(sales))
     return with_amount(fact).select(*FACT_TYPES)
 
 

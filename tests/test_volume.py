@@ -18,7 +18,9 @@ from starhouse.models.recommendations import recommend
 from starhouse.operators.dedup import repeated_keys
 from starhouse.operators.merge import replacement_changes
 from starhouse.operators.sieve import Sieve
+from starhouse.operators.sizing import estimated_bytes
 from starhouse.operators.skew import lookup
+from starhouse.plans.gold import build_fact
 from starhouse.plans.silver import clean_input, typed
 from starhouse.plans.star import Star
 from starhouse.plans.trial import warehouse_with_gold
@@ -321,3 +323,22 @@ def test_a_large_month_is_emptied_without_rewriting_or_shuffling_the_others(spar
     assert [folder for folder in warehouse.fact.folders() if "sale_month=" in folder] == others
     assert_same_rows(warehouse.fact.read(), [row for row in sql_rows(shop, "fact_sales") if row[1].month != 2])
     assert rows_carrying("unit_price", shuffles) < 0.8 * SALE_COUNT
+
+
+def test_sales_of_popular_products_are_shuffled_only_to_meet_the_customers(spark):
+    def members(role: str, count: int):
+        columns = f"string(id) AS {role}_id", f"id + 1 AS {role}_sk", "true AS is_current"
+        return materialize(spark.range(0, count, numPartitions=1).selectExpr(*columns))
+
+    dimensions = {role: members(role, count) for role, count in (("customer", 9000), ("product", 4000), ("store", 5))}
+    # Three sales in four are of ten products. Of the others, some name an unknown product or none.
+    product = "CASE WHEN id % 4 > 0 THEN id % 10 WHEN id % 100 > 0 THEN id % 4999 END"
+    numbers = spark.range(20_000).selectExpr("id", "DATE '2026-01-15' AS sale_date", f"{product} AS product")
+    ids = "string(id % 9000) AS customer_id", "string(product) AS product_id", "string(id % 5) AS store_id"
+    sales = materialize(numbers.selectExpr("id AS sale_id", "sale_date", *ids, "2L AS quantity", "2.5D AS unit_price"))
+    limit = str(estimated_bytes(dimensions["product"]) // 4)
+    with settings(spark, LARGE | {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        fact = build_fact(sales, lambda dimension: dimensions[dimension.role])
+        keys = "id % 9000 + 1", "IF(product < 4000, product + 1, NULL)", "id % 5 + 1"
+        assert_same_rows(fact, numbers.selectExpr("id", "sale_date", *keys, "2", "2.5D", "5D"))
+        assert rows_carrying("unit_price", shuffles_of(fact)) < 1.3 * 20_000
