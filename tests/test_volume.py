@@ -16,7 +16,7 @@ from starhouse.incremental.totals import daily_store_totals, merge_and_refresh
 from starhouse.model import DIM_CUSTOMER, ENTITIES, FACT_TYPES, SALES
 from starhouse.models.recommendations import recommend
 from starhouse.operators.dedup import repeated_keys
-from starhouse.operators.merge import replacement_changes
+from starhouse.operators.merge import matching_rows, replacement_changes
 from starhouse.operators.sieve import Sieve
 from starhouse.operators.sizing import estimated_bytes
 from starhouse.operators.skew import lookup
@@ -342,3 +342,18 @@ def test_sales_of_popular_products_are_shuffled_only_to_meet_the_customers(spark
         keys = "id % 9000 + 1", "IF(product < 4000, product + 1, NULL)", "id % 5 + 1"
         assert_same_rows(fact, numbers.selectExpr("id", "sale_date", *keys, "2", "2.5D", "5D"))
         assert rows_carrying("unit_price", shuffles_of(fact)) < 1.3 * 20_000
+
+
+def test_many_new_sales_do_not_drag_untouched_ones_into_the_merge(spark):
+    stored = spark.range(20_000).selectExpr("id", "'old' AS value")
+    named = spark.range(60_000).where("id % 100 = 0 OR id >= 19999")
+    updates, corrected = named.selectExpr("id", "'new' AS value"), stored.join(named, "id").collect()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with shuffles_of_writes() as shuffles:
+            changes = replacement_changes(stored, updates, updates, "id", F.lit(False))
+        matching = matching_rows(stored, updates, "id")
+        assert_same_rows(matching, corrected)
+        assert rows_carrying("value", shuffles_of(matching)) < 2 * len(corrected)
+        assert matching_rows(stored.limit(0), updates, "id").isEmpty()
+    assert_same_rows(changes, [(*row, -1) for row in corrected] + [(*row, 1) for row in updates.collect()])
+    assert rows_carrying("value", shuffles) < updates.count() + 2 * len(corrected)
