@@ -1,6 +1,8 @@
 """How much the jobs shuffle once their tables count as large. All rows are made up for the tests."""
 
 from datetime import date, datetime
+from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -357,3 +359,21 @@ def test_many_new_sales_do_not_drag_untouched_ones_into_the_merge(spark):
         assert matching_rows(stored.limit(0), updates, "id").isEmpty()
     assert_same_rows(changes, [(*row, -1) for row in corrected] + [(*row, 1) for row in updates.collect()])
     assert rows_carrying("value", shuffles) < updates.count() + 2 * len(corrected)
+
+
+def parquet_bytes(folder: Path | str) -> int:
+    return sum(file.stat().st_size for file in Path(folder).rglob("*.parquet"))
+
+
+def test_cleaning_needs_less_working_storage_than_a_plain_copy_of_the_sales(spark, shop, tmp_path):
+    ids = [f"concat('{kind}', pmod(hash(id, '{kind}'), 900000))" for kind in ("CU", "PR")]
+    sales = spark.range(0, 60_000, numPartitions=1).selectExpr("id", "'2026-01-15'", *ids, "'ST1'", "'2'", "'2.50'")
+    for entity in ENTITIES:
+        rows = sales.toDF(*SALES.columns) if entity is SALES else shop.read(entity.source)
+        raw_csv(spark, f"{tmp_path}/raw", entity).replace(rows)
+    raw_csv(spark, f"{tmp_path}/raw", SALES).read().write.parquet(f"{tmp_path}/plain", compression="snappy")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        with mock.patch("starhouse.sources.scratch._shared_root", return_value=f"file:{tmp_path}/working"):
+            account = clean_files(spark, f"{tmp_path}/raw", f"{tmp_path}/processed")
+    assert_same_rows(account.where("table_name = 'sales'"), [("sales", 60_000, 0, 0, 60_000, 0)])
+    assert 0 < parquet_bytes(tmp_path / "working") < 0.7 * parquet_bytes(tmp_path / "plain")
