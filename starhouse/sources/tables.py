@@ -233,7 +233,8 @@ class Table:
         if gather:
             # Rebalancing gives each partition few files, yet splits a large one over many tasks.
             labelled = labelled.hint("rebalance", by)
-        watch(labelled).write.parquet(path, partitionBy=by, compression="snappy")
+        # A partition is written again with every change and its old files are kept, so tighter packing pays.
+        watch(labelled).write.parquet(path, partitionBy=by, compression="zstd")
         if not Folder(self.spark, path).subfolders():
             # Without rows a partitioned write leaves no file, and SQL readers need one for the schema.
             rows.limit(0).write.parquet(path, mode="append")

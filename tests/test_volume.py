@@ -18,7 +18,7 @@ from starhouse.incremental.totals import daily_store_totals, merge_and_refresh
 from starhouse.model import DIM_CUSTOMER, ENTITIES, FACT_TYPES, SALES
 from starhouse.models.recommendations import recommend
 from starhouse.operators.dedup import repeated_keys
-from starhouse.operators.merge import matching_rows, replacement_changes
+from starhouse.operators.merge import SIGN, apply_changes, matching_rows, replacement_changes
 from starhouse.operators.sieve import Sieve
 from starhouse.operators.sizing import estimated_bytes
 from starhouse.operators.skew import lookup
@@ -377,3 +377,16 @@ def test_cleaning_needs_less_working_storage_than_a_plain_copy_of_the_sales(spar
             account = clean_files(spark, f"{tmp_path}/raw", f"{tmp_path}/processed")
     assert_same_rows(account.where("table_name = 'sales'"), [("sales", 60_000, 0, 0, 60_000, 0)])
     assert 0 < parquet_bytes(tmp_path / "working") < 0.7 * parquet_bytes(tmp_path / "plain")
+
+
+def test_stored_and_rewritten_months_take_less_room_than_plain_copies(spark, warehouse, tmp_path):
+    keys = [f"pmod(xxhash64(id, {count}), {count})" for count in (900_000, 300_000, 160)]
+    day = "add_months(DATE '2026-01-15', int(id % 2))"
+    sales = spark.range(0, 60_000, numPartitions=1).selectExpr("id", day, *keys, "2L", "2.5D", "5D").toDF(*FACT_TYPES)
+    sales.write.parquet(f"{tmp_path}/plain", compression="snappy")
+    warehouse.fact.replace(sales)
+    cancelled = sales.where("sale_id = 1").withColumn(SIGN, F.lit(-1))
+    assert apply_changes(warehouse.fact, cancelled, "sale_id") == ["2026-02"]
+    assert_same_rows(warehouse.fact.read(), sales.where("sale_id != 1"))
+    for month in warehouse.fact.folders():
+        assert 0 < parquet_bytes(month) < 0.8 * parquet_bytes(tmp_path / "plain") / 2
